@@ -25,7 +25,7 @@ _STROKED = {"Ð": "D", "Đ": "D", "Ħ": "H", "Ł": "L", "Ø": "O"}
 def _plain_letters() -> dict[str, str]:
     letters = (chr(point) for block in _FOLDED_BLOCKS for point in block)
     bases = {letter: unicodedata.normalize("NFKD", letter)[0] for letter in letters}
-    plain = {letter: base for letter, base in bases.items() if base.isascii() and not base.islower()}
+    plain = {key: base for key, base in bases.items() if base.isascii() and not base.islower()}
     return plain | _STROKED
 
 

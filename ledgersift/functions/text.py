@@ -62,7 +62,9 @@ def yes_no(condition: Column) -> Column:
     return F.when(condition, "Y").otherwise("N")
 
 
-def recode(column: ColumnLike, mapping: Mapping, default: Column | str | int | None = None) -> Column:
+def recode(
+    column: ColumnLike, mapping: Mapping, default: Column | str | int | None = None
+) -> Column:
     """Translate codes by exact match; other codes and null give ``default``."""
     table = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
     return F.coalesce(F.try_element_at(table, as_column(column)), F.lit(default))

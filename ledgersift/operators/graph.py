@@ -17,11 +17,12 @@ from ledgersift.runtime import materialize, materialize_measured
 def descendants(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Every node beneath each root, the root included, as ``root_id, node_id, depth``.
 
-    ``nodes`` has a unique ``node_id`` and a ``parent_id``; ``roots`` has a unique ``node_id``. Depth
-    is unlimited and cycles are allowed.
+    ``nodes`` has a unique ``node_id`` and a ``parent_id``; ``roots`` has a unique ``node_id``.
+    Depth is unlimited and cycles are allowed.
 
-    The paths found so far are shorter than ``reach``. Next to them the state holds jumps, which lead
-    from any node exactly ``reach`` steps down. Appending a jump to everything doubles the reach.
+    The paths found so far are shorter than ``reach``. Next to them the state holds jumps, which
+    lead from any node exactly ``reach`` steps down. Appending a jump to everything doubles the
+    reach.
     """
     paths = roots.selectExpr("node_id AS top", "node_id", "0L AS depth", "false AS is_jump")
     jumps = nodes.where("parent_id IS NOT NULL").selectExpr(
@@ -49,8 +50,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with one node of its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into
-    the neighbour with the least hash, which shrinks the graph by a constant factor per pass whatever
-    its shape. Hubs cost nothing extra, as the choice is a partial aggregate.
+    the neighbour with the least hash, which shrinks the graph by a constant factor per pass
+    whatever its shape. Hubs cost nothing extra, as the choice is a partial aggregate.
     """
     merges = []
     for seed in count():

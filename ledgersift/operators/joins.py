@@ -15,7 +15,8 @@ from ledgersift.runtime import materialize_measured
 Keys = str | Sequence[str]
 
 HOT_SHARE = 0.01
-TILE_SIDE = 1000
+HOT_SAMPLE = 0.05
+TILE_SIDE = 500
 TILES_PER_TASK = 4
 
 
@@ -60,14 +61,15 @@ def flag_present(rows: DataFrame, other: DataFrame, on: Keys, flag: str) -> Data
 
 
 def hot_keys(rows: DataFrame, keys: Keys, share: float = HOT_SHARE) -> dict[str, list[int]]:
-    """For each key column, the hashes of all values that hold over ``share`` of the rows.
+    """For each key column, the hashes of the values that hold over about ``share`` of the rows.
 
-    One pass without a shuffle gives at most ``1 / share`` hashes per column. Some may belong to
-    rare values, which does no harm.
+    One pass without a shuffle gives at most ``1 / share`` hashes per column. They only steer where
+    rows are sent, never which rows there are, so an estimate from a sample is good enough.
     """
     names = _names(keys)
     hashed = rows.select([F.xxhash64(name).alias(name) for name in names])
-    return dict(zip(names, hashed.freqItems(names, share).first(), strict=True))
+    frequent = hashed.sample(HOT_SAMPLE, seed=0).freqItems(names, share)
+    return frequent.toDF(*names).first().asDict()
 
 
 def salted_lookup(

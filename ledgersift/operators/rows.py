@@ -30,11 +30,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
 
 
-def union_fallback(primary: DataFrame, fallback: DataFrame, key: str) -> DataFrame:
-    """All of ``primary``, plus the ``fallback`` rows of the keys it lacks."""
-    return union_all([primary, fallback.join(primary.select(key).distinct(), key, "left_anti")])
-
-
 def with_missing(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add each of ``columns`` (name to type) that is absent, as null."""
     present = set(rows.columns)

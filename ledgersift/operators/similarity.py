@@ -2,36 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _with_one_deleted(text: Column) -> Column:
-    """The text without each of its characters in turn, and whole."""
-    cuts = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.transform(cuts, lambda cut: F.overlay(text, F.lit(""), cut, 1))
-
-
-def _variants(texts: DataFrame, typos: int, min_length: int) -> DataFrame:
-    text = F.col("text")
-    choices = F.when(F.length(text) > min_length, _with_one_deleted(text)).otherwise(F.array(text))
-    for _ in range(typos):
-        texts = texts.withColumn("text", F.explode(F.array_distinct(choices)))
-    return texts
-
-
 def similar_texts(left: DataFrame, right: DataFrame, typos: int, min_length: int) -> DataFrame:
-    """Pair the rows whose ``text`` becomes equal when up to ``typos`` characters go from each.
+    """Pair the texts that become equal when up to ``typos`` characters are deleted from each.
+
+    Each side has a single text column, under a name of its own, and the result has both.
 
     One deletion on each side covers a wrong, missing or extra character and two swapped ones.
-    Nothing is shortened below ``min_length``, so very short texts must be equal. The result has the
-    other columns of both sides, each combination once.
+    Nothing is shortened below ``min_length``, so very short texts must be equal.
 
-    Each text is expanded into its deletion neighbourhood (Bocek, Hunt and Stiller, 2007) and the two
-    sides are joined on it. Every joined pair is a match and no match is missed. Only near-identical
-    texts share a variant, so once the caller has removed repeats, no common word can make a large
-    bucket.
+    Each distinct text is expanded into its deletion neighbourhood (Bocek, Hunt and Stiller, 2007)
+    and the sides are joined on that, so no match is missed. Only near-identical texts share a
+    variant: neither a frequent text nor a common word can make a large bucket.
     """
     lefts, rights = _variants(left, typos, min_length), _variants(right, typos, min_length)
     # Spark's size estimate ignores the expansion, and could pick either side for a broadcast.
-    return lefts.join(rights.hint("merge"), "text").drop("text").distinct()
+    pairs = lefts.join(rights.hint("merge"), "_variant").drop("_variant").distinct()
+    # Variants travel as hashes. Only a collision can pair texts that are further apart than this.
+    return pairs.where(F.levenshtein(*pairs.columns, threshold=2 * typos) >= 0)
+
+
+def _variants(texts: DataFrame, typos: int, min_length: int) -> DataFrame:
+    (text,) = texts.columns
+    rows = texts.dropna().distinct().withColumn("_variant", F.col(text))
+    # The position after the end deletes nothing, and of a run of equal characters only one counts.
+    end = "length(_variant) + 1"
+    cuts = F.expr(f"explode(sequence(if(length(_variant) > {min_length:d}, 1, {end}), {end}))")
+    for _ in range(typos):
+        rows = (
+            rows.withColumn("_cut", cuts)
+            .where(f"_cut = {end} OR substr(_variant, _cut, 1) <> substr(_variant, _cut + 1, 1)")
+            .select(text, F.expr("overlay(_variant, '', _cut, 1) AS _variant"))
+        )
+    return rows.withColumn("_variant", F.xxhash64("_variant"))

@@ -26,8 +26,9 @@ LOAN_LEDGER_PREFIX = "13"
 
 def cash_account_feed(accounts: DataFrame, run_date: date) -> DataFrame:
     """Current and savings accounts, without the bank's own internal ones."""
+    is_internal = F.col("account_no").startswith(INTERNAL_ACCOUNT_PREFIX)
     return _account_layout(
-        accounts.where("kind = 'CASH'").where(~F.col("account_no").startswith(INTERNAL_ACCOUNT_PREFIX)),
+        accounts.where("kind = 'CASH'").where(~is_internal),
         run_date,
         application="SAV",
         number=F.concat("account_no", F.lit(MAIN_ACCOUNT_SUFFIX)),
@@ -59,7 +60,7 @@ def loan_feed(accounts: DataFrame, rates: DataFrame, run_date: date) -> DataFram
     Principal and balance may be in different currencies, so each is converted at its own rate.
     """
     terms = F.expr("CASE WHEN product IN ('LL', 'LN') THEN loan WHEN product = 'NG' THEN bill END")
-    loans = loan_accounts(accounts).withColumns({"terms": terms, "terms_currency": terms["currency"]})
+    loans = loan_accounts(accounts).withColumns({"terms": terms, "terms_currency": terms.currency})
     loans = with_rate(loans, rates, "terms_currency", "terms_rate")
     loans = with_rate(loans, rates, "currency", "balance_rate")
     principal = F.expr("terms.amount * terms_rate")

@@ -64,13 +64,14 @@ def assessment_feed(customers: DataFrame, codes: CodeBook) -> DataFrame:
 
 
 def latest_statement_items(customers: DataFrame) -> DataFrame:
-    """The line items of each company's latest full-year statement: IFRS if it has any, else GAAP."""
+    """The line items of each company's latest full-year statement: IFRS if any, else GAAP."""
 
     def with_fallback(ifrs: Column) -> Column:
         has_items = F.exists(ifrs, lambda statement: item_count(statement["line_items"]) > 0)
         return F.when(has_items, ifrs).otherwise(_latest_statements("GAAP"))
 
-    chosen = customers.select("customer_seq", F.inline(once(_latest_statements("IFRS"), with_fallback)))
+    statements = once(_latest_statements("IFRS"), with_fallback)
+    chosen = customers.select("customer_seq", F.inline(statements))
     return chosen.select(
         "customer_seq", "basis", "variant_code", "statement_no", "currency", F.inline("line_items")
     )
@@ -113,8 +114,9 @@ def loan_exposure(
     loans = accounts.where("kind = 'LOAN' AND balance > 0").select(
         "node_id", "account_seq", "currency", "balance"
     )
+    of_root = ["node_id", "customer_seq", "parent_syndication"]
     pledges = (
-        _collateral(placed.where("status = '1'"), codes, "node_id", "customer_seq", "parent_syndication")
+        _collateral(placed.where("status = '1'"), codes, *of_root)
         .withColumnRenamed("node_id", "root_id")
         .join(customers.select("customer_seq", "customer_id"), "customer_seq")
     )

@@ -54,8 +54,8 @@ def with_activity_status(
 ) -> DataFrame:
     """Core customers with ``record_status``.
 
-    Guarantors follow their own status codes. Anyone else is open while new, and after that only with
-    a live deposit or credit line.
+    Guarantors follow their own status codes. Anyone else is open while new, and after that only
+    with a live deposit or credit line.
     """
     live_deposits = accounts.where(
         f"""{_IS_DEPOSIT} AND dormant <> 'Y' AND (
@@ -63,7 +63,8 @@ def with_activity_status(
               OR case_status = '01' AND product <> '02' AND NOT contains(special_status, '01'))"""
     )
     live_lines = facilities.where("facility_status = '05'")
-    active = live_deposits.select("customer_seq").union(live_lines.select("customer_seq")).distinct()
+    owners = live_deposits.select("customer_seq").union(live_lines.select("customer_seq"))
+    active = owners.distinct().withColumn("is_active", F.lit(True))
     is_new = parse_date("opened") >= run_date - timedelta(days=ACTIVITY_GRACE_DAYS)
     as_guarantor = recode("guarantor_status", GUARANTOR_STATUSES, open_or_closed())
     status = (
@@ -71,7 +72,7 @@ def with_activity_status(
         .when(is_new | F.col("is_active"), "O")
         .otherwise("C")
     )
-    marked = _core(customers).join(active.withColumn("is_active", F.lit(True)), "customer_seq", "left")
+    marked = _core(customers).join(active, "customer_seq", "left")
     return marked.withColumn("record_status", status).drop("is_active")
 
 
@@ -88,7 +89,10 @@ def with_holdings(customers: DataFrame, accounts: DataFrame, facilities: DataFra
                  OR facility_status IN ('20', '40') AND outstanding <> 0)"""
         )
         .join(parents, "parent_id")
-        .where(~F.col("parent_subject").isin(UMBRELLA_SUBJECTS) | F.col("subject").isin(PRODUCT_SUBJECTS))
+        .where(
+            ~F.col("parent_subject").isin(UMBRELLA_SUBJECTS)
+            | F.col("subject").isin(PRODUCT_SUBJECTS)
+        )
     )
     deposits = accounts.where(f"{_IS_DEPOSIT} AND case_status = '01'")
     counts = (
@@ -115,12 +119,13 @@ def with_classification(
     guarantor, institution = F.expr("guarantor <=> 'Y'"), F.expr("financial_institution <=> 'Y'")
     ordinary, special = ~guarantor & ~institution, F.col("sector") == SPECIAL_SECTOR
     products = F.col("has_products")
-    first_day = run_date - timedelta(days=CLASS_GRACE_DAYS)
-    is_new = F.col("opened").between(compact_text(first_day), compact_text(processing_date(run_date)))
+    first_day, last_day = run_date - timedelta(days=CLASS_GRACE_DAYS), processing_date(run_date)
+    is_new = F.col("opened").between(compact_text(first_day), compact_text(last_day))
     mere_guarantor = guarantor & ~institution & ~products
     customer_class = (
         F.when(ordinary & special, F.when(products, "A2").otherwise("A1"))
-        .when(ordinary & ~special, F.when(products, "B2").when(is_new, "B1_OPEN").otherwise("B1_CLOSE"))
+        .when(ordinary & ~special & products, "B2")
+        .when(ordinary & ~special, F.when(is_new, "B1_OPEN").otherwise("B1_CLOSE"))
         .when(institution & ~guarantor & special & ~products, "C1")
         .when(mere_guarantor & ~special, "D1")
         .when(mere_guarantor & special, "E1")
@@ -128,11 +133,9 @@ def with_classification(
         .otherwise("ELSE")
     )
     by_class = recode("customer_class", CLASS_STATUSES, open_or_closed())
+    status = F.when(F.col("customer_id") == suspense_customer, "C").otherwise(by_class)
     return holders.withColumn("customer_class", customer_class).withColumns(
-        {
-            "record_status": F.when(F.col("customer_id") == suspense_customer, "C").otherwise(by_class),
-            "segment": recode("customer_class", CLASS_SEGMENTS, "CB"),
-        }
+        {"record_status": status, "segment": recode("customer_class", CLASS_SEGMENTS, "CB")}
     )
 
 
@@ -169,17 +172,22 @@ def multi_source_feed(
     A customer of both systems is delivered by the private bank only.
     """
     identified = customers.where(has_text("customer_id"))
-    eligible = identified.where(F.col("id_type") != EXCLUDED_ID_TYPE).where("NOT private_bank <=> 'Y'")
+    eligible = identified.where(
+        (F.col("id_type") != EXCLUDED_ID_TYPE) & ~F.col("private_bank").eqNullSafe("Y")
+    )
     core_type = recode(F.trim("customer_type"), CUSTOMER_TYPES, COMPANY)
     is_person = core_type == PERSON
-    purposes = {kind: recode_tokens("kyc.purposes", codes, ";", "~") for kind, codes in PURPOSES.items()}
+    segment = F.when(F.col("guarantor") == "Y", "NCR").when(is_person, "RB").otherwise("CB")
+    purposes = {
+        kind: recode_tokens("kyc.purposes", codes, ";", "~") for kind, codes in PURPOSES.items()
+    }
     shared = ["customer_seq", "source_system", "customer_id", "established"]
     core = with_activity_status(eligible, accounts, facilities, run_date).select(
         *shared,
         core_type.alias("customer_type"),
         without_controls("english_name").alias("customer_name"),
         "record_status",
-        F.when(F.col("guarantor") == "Y", "NCR").when(is_person, "RB").otherwise("CB").alias("segment"),
+        segment.alias("segment"),
         F.when(is_person, purposes[PERSON]).otherwise(purposes[COMPANY]).alias("purposes"),
     )
     private = identified.where("source_system = 'PRIVATE'").selectExpr(

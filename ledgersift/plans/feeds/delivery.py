@@ -31,8 +31,8 @@ _AMOUNTS = ["amount_in", "amount_out"]
 class Feed:
     """``build`` takes the named ``inputs`` in order, then the run date.
 
-    An input is a source table, ``codes`` or ``rates``. ``date_text`` writes the processing date of a
-    feed whose rows do not carry one.
+    An input is a source table, ``codes`` or ``rates``. ``date_text`` writes the processing date of
+    a feed whose rows do not carry one.
     """
 
     build: Callable[..., DataFrame]
@@ -118,9 +118,11 @@ def control_totals(feeds: Mapping[str, DataFrame], day: date) -> DataFrame:
     parts, blanks = [], []
     for name, rows in feeds.items():
         amounts = [column for column in _AMOUNTS if column in rows.columns]
-        parts.append(rows.select(F.lit(name).alias("feed"), F.lit(1).alias("one"), "customer_id", *amounts))
+        marks = F.lit(name).alias("feed"), F.lit(1).alias("one")
+        parts.append(rows.select(*marks, "customer_id", *amounts))
         blanks.append((name, *(0 if column in amounts else None for column in _AMOUNTS)))
-    every_feed = literal_rows(parts[0].sparkSession, blanks, "feed string, amount_in int, amount_out int")
+    blank_schema = "feed string, amount_in int, amount_out int"
+    every_feed = literal_rows(parts[0].sparkSession, blanks, blank_schema)
     return union_all([*parts, every_feed]).groupBy("feed").agg(
         F.lit(day).alias("processing_date"),
         F.count("one").alias("row_count"),
@@ -134,6 +136,8 @@ def unknown_customers(customer_feed: DataFrame, feeds: Mapping[str, DataFrame])
 
     The monitoring system cannot attach such rows to anyone, so they would go unmonitored.
     """
-    used = union_all(rows.select(F.lit(name).alias("feed"), "customer_id") for name, rows in feeds.items())
+    used = union_all(
+        rows.select(F.lit(name).alias("feed"), "customer_id") for name, rows in feeds.items()
+    )
     counted = used.groupBy("feed", "customer_id").agg(F.count("*").alias("row_count"))
     return absent_from(counted, customer_feed, "customer_id")

@@ -47,29 +47,36 @@ def shareholder_feed(customers: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def joint_parties(customers: DataFrame) -> DataFrame:
+def joint_parties(
+    customers: DataFrame, of_owner: Sequence[str] = (), of_party: Sequence[str] = ()
+) -> DataFrame:
     """Relate the members of each joint account to each other, and the account to its members.
 
-    The interface wants member-to-member rows, so the result is quadratic in an account's size. Large
-    accounts are spread over many tasks. Only a party with several accounts can come up twice, so only
-    those rows are shuffled again to remove repeats.
+    A row leads from ``customer_seq`` to ``party_seq``, with the named columns of either customer.
+
+    The interface wants member-to-member rows, so the result is quadratic in an account's size.
+    Large accounts are spread over many tasks. Only a party with several accounts can come up
+    twice, so only those rows are shuffled again to remove repeats.
     """
     as_member = F.explode(_joint_ids(lambda _: F.lit(True))).alias("joint_id")
-    owners = customers.select("customer_seq", as_member, F.lit(MEMBER).alias("relation")).union(
-        customers.select("customer_seq", "customer_id", F.lit(ACCOUNT))
-    )
+    owner = ["customer_seq", *of_owner]
+    members = customers.select(*owner, as_member, F.lit(MEMBER).alias("relation"))
+    owners = members.union(customers.select(*owner, "customer_id", F.lit(ACCOUNT)))
     by_status = customers.select(
         F.col("customer_seq").alias("party_seq"),
+        *of_party,
         _joint_ids(lambda status: status == "1").alias("O"),
         _joint_ids(lambda status: ~status.eqNullSafe("1")).alias("C"),
     )
-    parties = by_status.unpivot("party_seq", None, "status", "ids").selectExpr(
-        "party_seq", "status", "array_size(ids) > 1 AS may_repeat", "explode(ids) AS joint_id"
+    parties = (
+        by_status.unpivot(["party_seq", *of_party], None, "status", "ids")
+        .selectExpr("*", "array_size(ids) > 1 AS may_repeat", "explode(ids) AS joint_id")
+        .drop("ids")
     )
     related = tiled_join(owners, parties, "joint_id", "customer_seq", "party_seq").where(
         (F.col("relation") == ACCOUNT) | F.expr("customer_seq <> party_seq")
     )
-    columns = ["customer_seq", "party_seq", "relation", "status"]
+    columns = ["customer_seq", "party_seq", "relation", "status", *of_owner, *of_party]
     repeating = related.where("may_repeat").select(columns)
     return related.where("NOT may_repeat").select(columns).union(repeating.distinct())
 
@@ -82,8 +89,7 @@ def _joint_ids(status_test: Callable[[Column], Column]) -> Column:
 
 def related_party_feed(customers: DataFrame) -> DataFrame:
     """Shareholders, joint holders and the parties of two outside systems in one layout."""
-    name = F.coalesce("english_name", "native_name").alias("party_name")
-    birth_date = dashed("established").alias("birth_date")
+    name, birth_date = F.coalesce("english_name", "native_name"), dashed("established")
 
     core = distinct_items(F.filter("holders", lambda holder: holder["origin"] == "CORE"))
     outside = F.filter("holders", lambda holder: holder["origin"].isin(OUTSIDE_ORIGINS))
@@ -95,24 +101,18 @@ def related_party_feed(customers: DataFrame) -> DataFrame:
         F.when(is_core, core_type).otherwise(F.col("holder_type")).alias("party_type"),
         F.expr("if(origin = 'CORE', customer_id || '_' || holder_no, holder_id) AS party_id"),
         F.when(is_core, name).otherwise(F.col("english_name")).alias("party_name"),
-        birth_date,
+        birth_date.alias("birth_date"),
         open_or_closed().alias("status"),
     )
 
-    as_party = customers.where("array_size(joint_accounts) > 0").select(
-        F.col("customer_seq").alias("party_seq"),
-        F.lit(OTHER_PARTY).alias("party_type"),
-        F.expr("customer_id || '_' || customer_seq AS party_id"),
-        name,
-        birth_date,
-    )
-    joint = (
-        joint_parties(customers)
-        .withColumnRenamed("relation", "origin")
-        .join(as_party, "party_seq")
-        .join(customers.select(_OWNER), "customer_seq")
-    )
-    return holders.unionByName(joint.drop("party_seq"))
+    as_party = {
+        "party_type": F.lit(OTHER_PARTY),
+        "party_id": F.expr("customer_id || '_' || customer_seq"),
+        "party_name": name,
+        "birth_date": birth_date,
+    }
+    joint = joint_parties(customers.withColumns(as_party), ["customer_id"], list(as_party))
+    return holders.unionByName(joint.withColumnRenamed("relation", "origin").drop("party_seq"))
 
 
 def joint_networks(customers: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def stale_parties(master: DataFrame, customers: DataFrame, shareholders: DataFra
         .where(has_text("reference") & F.expr("deleted IS NOT TRUE"))
         .withColumn("reference", match_key("reference"))
     )
-    core = customers.where("source_system = 'CORE'").select(match_key("customer_id").alias("number"))
+    core = customers.where("source_system = 'CORE'").withColumn("number", match_key("customer_id"))
     upstream = (
         shareholders.select(match_key("customer_id"), "party_type", match_key("party_id"), "status")
         .toDF(*key, "status")

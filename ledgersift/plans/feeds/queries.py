@@ -15,7 +15,9 @@ from ledgersift.sources.warehouse import Warehouse
 from ledgersift.stamp import DEFAULT_RUN_DATE, processing_date
 
 
-def daily_feed_batch(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def daily_feed_batch(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The control totals of delivering the seven daily feeds."""
     tables, root = SourceTables(spark, data_dir), scratch_folder(spark, "trial")
     return delivery.deliver_feeds(tables, root, run_date).read(delivery.CONTROL_TOTALS)
@@ -58,7 +60,9 @@ def customer_feed_multi_source(
     return _delivered(spark, data_dir, run_date, "customer_feed_multi_source")
 
 
-def shareholder_feed(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def shareholder_feed(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Directors and shareholders in the related-party layout."""
     return parties.shareholder_feed(SourceTables(spark, data_dir)["core_customer"], run_date)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.lists import greatest_item
@@ -20,8 +20,8 @@ USD = "decimal(24,2)"
 def latest_rates(codes: CodeBook, rate_type: str = BOOK_RATE_TYPE) -> DataFrame:
     """Each currency's latest usable rate in dollars, by that currency's own latest date."""
 
-    def is_usable(quote):
-        return (quote["rate_type"] == rate_type) & quote["updated"].isNotNull() & (quote["rate"] > 0)
+    def is_usable(quote: Column) -> Column:
+        return (quote.rate_type == rate_type) & quote.updated.isNotNull() & (quote.rate > 0)
 
     latest = greatest_item(F.filter("rates", is_usable), lambda quote: [quote["updated"]])
     # The long dividend gives the quotient 30 decimals, enough to make its rounding exact.

@@ -97,8 +97,9 @@ def other_transaction_feed(
 
     principal, interest = F.col("principal"), F.col("interest")
     has_principal = _on_ledger([LOAN_LEDGER_PREFIX, *SPECIAL_LEDGERS])
-    money_in = F.when(has_principal, -principal).when(_on_ledger(LOAN_INTEREST_LEDGERS), -interest)
-    money_out = F.when(has_principal, principal).when(_on_ledger(DEPOSIT_INTEREST_LEDGERS), interest)
+    earns, pays = _on_ledger(LOAN_INTEREST_LEDGERS), _on_ledger(DEPOSIT_INTEREST_LEDGERS)
+    money_in = F.when(has_principal, -principal).when(earns, -interest)
+    money_out = F.when(has_principal, principal).when(pays, interest)
     is_lending = _on_ledger([LOAN_LEDGER_PREFIX, *LOAN_INTEREST_LEDGERS])
     teller = F.when(F.col("agent") == "ONLINE", ONLINE_TELLER).otherwise(BRANCH_TELLER)
     return (
@@ -147,7 +148,9 @@ def wire_exclusion_audit(transactions: DataFrame) -> DataFrame:
     return by_day.where("vouchers > 0").withColumn("kept_strict", F.expr(strict)).drop("wires")
 
 
-def unrated_wires(transactions: DataFrame, rates: DataFrame, base_currency: str = "USD") -> DataFrame:
+def unrated_wires(
+    transactions: DataFrame, rates: DataFrame, base_currency: str = "USD"
+) -> DataFrame:
     """Per day and currency, the wires that the feed converts at 1 for want of a rate.
 
     Their dollar amounts are wrong by the missing rate, and with them any threshold alert.

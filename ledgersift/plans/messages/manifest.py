@@ -46,5 +46,5 @@ def checked(files: DataFrame) -> DataFrame:
         .when(F.btrim("body", F.lit(WHITESPACE)) == "", "EMPTY")
         .otherwise("OK")
     )
-    judged = parsed.join(originals, "file_name", "left")
-    return judged.withColumns({"status": status, "body_chars": F.length("body")}).drop("is_original")
+    judged = parsed.join(originals, "file_name", "left").withColumn("status", status)
+    return judged.withColumn("body_chars", F.length("body")).drop("is_original")

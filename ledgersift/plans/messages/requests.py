@@ -26,7 +26,7 @@ MT_TERMINATOR = "-}"
 SOAP_NAMESPACE = "http://schemas.xmlsoap.org/soap/envelope/"
 _CDATA_END = "]]>"
 # Characters that XML 1.0 cannot hold, even escaped.
-_NOT_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+_NOT_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class JsonRequests:
 
 @dataclass(frozen=True)
 class SoapRequests:
-    """Requests for text (MT) messages, which are trimmed and given their terminator if it is missing.
+    """Requests for text (MT) messages, which are trimmed and get their terminator if it is missing.
 
     In the payload, a control character that XML cannot hold becomes a space.
     """
@@ -103,10 +103,9 @@ class SoapRequests:
             "SourceID": _escaped(F.lit(self.source_id)),
         }
         params = _element("Params", *(_element(name, value) for name, value in fields.items()))
-        request = _element("SubmitRequest", params, attributes=f" xmlns={quoteattr(self.namespace)}")
-        envelope = _element(
-            "soap:Envelope", _element("soap:Body", request), attributes=f' xmlns:soap="{SOAP_NAMESPACE}"'
-        )
+        request = _element("SubmitRequest", params, extra=f" xmlns={quoteattr(self.namespace)}")
+        body = _element("soap:Body", request)
+        envelope = _element("soap:Envelope", body, extra=f' xmlns:soap="{SOAP_NAMESPACE}"')
         document = F.concat(F.lit('<?xml version="1.0" encoding="utf-8"?>'), envelope)
         return F.regexp_replace(document, _NOT_XML, " ")
 
@@ -137,7 +136,7 @@ def publish_requests(
     warehouse: Warehouse,
     batch_size: int = BATCH_SIZE,
 ) -> None:
-    """Publish the good files' requests as JSON records by batch, and the others with their reason."""
+    """Publish the good files' requests as JSON records by batch, and the others with a reason."""
     rejected = files.where("status <> 'OK'").selectExpr("file_name", "status AS reason")
     by_batch = replace(JSON_RECORDS, partition_by=["batch_no"])
     with warehouse.publish() as out:
@@ -157,5 +156,5 @@ def _escaped(text: Column) -> Column:
     return text
 
 
-def _element(name: str, *content: Column, attributes: str = "") -> Column:
-    return F.concat(F.lit(f"<{name}{attributes}>"), *content, F.lit(f"</{name}>"))
+def _element(name: str, *content: Column, extra: str = "") -> Column:
+    return F.concat(F.lit(f"<{name}{extra}>"), *content, F.lit(f"</{name}>"))

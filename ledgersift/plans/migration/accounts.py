@@ -82,7 +82,8 @@ def new_accounts(
 def crosswalk(buffer: DataFrame, key_map: DataFrame, xref: DataFrame) -> DataFrame:
     """Old and new customer and account numbers side by side, for staff who field enquiries."""
     listed = key_map.where(F.col("action").isin(*CROSSWALK_CATEGORIES))
-    owners = mapped_sources(buffer, listed, F.array_distinct("accounts.account_no").alias("numbers"))
+    numbers = F.array_distinct("accounts.account_no").alias("numbers")
+    owners = mapped_sources(buffer, listed, numbers)
     accounts = owners.withColumn("account_no", F.explode(F.filter("numbers", has_text)))
     return with_mapped_account(with_padded(accounts), xref).select(
         "source_key",

@@ -86,7 +86,8 @@ def flag_mask_differences(
 def check_renumbering(decisions: DataFrame) -> tuple[DataFrame, int]:
     """Every source that was due a new number, and how many of them did not get it."""
     on_number = customers.key_map(decisions).groupBy("target_no").count()
-    due = decisions.where(F.col("flag").isin(customers.RENUMBER_FLAGS)).where("target_no <> source_no")
+    flagged = decisions.where(F.col("flag").isin(customers.RENUMBER_FLAGS))
+    due = flagged.where("target_no <> source_no")
     checked = lookup(due, on_number, "target_no").select(
         "source_key",
         "source_no",

@@ -26,7 +26,8 @@ class MigrationOptions:
     """``run_id`` names the wave: starting again under the same id resumes it.
 
     ``prefix`` marks unmapped account numbers and the descriptions of migrated lists. With
-    ``shared_numbers`` both banks number their customers alike and no cross-reference is used for them.
+    ``shared_numbers`` both banks number their customers alike and no cross-reference is used for
+    them.
     """
 
     run_id: str = "wave-1"
@@ -79,6 +80,7 @@ class Migration:
         if not pending:
             return
         with self.target.publish() as out:
-            results = concurrently(self.tables.spark, *(partial(step, self, out) for step in pending))
+            tasks = (partial(step, self, out) for step in pending)
+            results = concurrently(self.tables.spark, *tasks)
             for step, counts in zip(pending, results, strict=True):
                 out.finish(self.own(step.__name__), **counts)

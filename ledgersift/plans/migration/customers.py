@@ -37,7 +37,9 @@ ACTIONS = [*MAPPED_ACTIONS, *QUARANTINE_REASONS, "SKIPPED"]
 FOLD_FLAG = "1"
 RENUMBER_FLAGS = ["2", "3"]
 
-PROFILE = "time_key full_name native_name country nationality record_status segment customer_type".split()
+PROFILE = (
+    "time_key full_name native_name country nationality record_status segment customer_type"
+).split()
 
 _FOLDS = f"flag <=> '{FOLD_FLAG}'"
 
@@ -94,8 +96,10 @@ def decide_customers(
     return _decisions(lookup(_source_numbers(buffer), by_number, "source_no"), key_namespace)
 
 
-def decide_by_shared_number(buffer: DataFrame, customers: DataFrame, key_namespace: str) -> DataFrame:
-    """Decisions for banks that share one numbering: a known number matches, any other is created."""
+def decide_by_shared_number(
+    buffer: DataFrame, customers: DataFrame, key_namespace: str
+) -> DataFrame:
+    """Decisions for banks that share one numbering: a known number matches, others are created."""
     known = _target_numbers(customers).groupBy("target_no").agg(
         F.min("customer_key").alias("master_key")
     )

@@ -46,7 +46,8 @@ class Family:
         """This family's rows of both banks, with their kind in a column of its own."""
         record_types = [kind + self.suffix for kind in self.kinds]
         kind = F.substring_index("record_type", " ", 1)
-        return history.where(F.col("record_type").isin(record_types)).withColumn(self.kind_column, kind)
+        members = history.where(F.col("record_type").isin(record_types))
+        return members.withColumn(self.kind_column, kind)
 
     def of_bank(self, history: DataFrame, bank: str) -> DataFrame:
         """One bank's rows in the layout of the target table."""
@@ -90,7 +91,7 @@ def new_account_summaries(
 def new_transactions(
     history: DataFrame, key_map: DataFrame, xref: DataFrame, held: DataFrame, prefix: str
 ) -> DataFrame:
-    """Staged transaction details, but for those that the target has ``held`` on the same account."""
+    """Staged transaction details, but for those that the target has ``held`` on that account."""
     reference = F.when(F.col("txn_type").isin(REFERENCED_TYPES), F.col("reference"))
     identity = reference.otherwise(F.col("txn_date").cast("string"))
     rows = _rekeyed_by_account(TRANSACTIONS.of_bank(history, "SOURCE"), key_map, xref, prefix)
@@ -159,4 +160,5 @@ def _rekeyed_by_account(
     hot = hot_keys(rows, ["source_key", "padded"])
     rekeyed = salted_lookup(rows, _routes(key_map), "source_key", hot["source_key"], "inner")
     final = with_final_account(rekeyed, xref, prefix, hot["padded"])
-    return final.withColumn("account_no", F.col("final_account")).select("target_no", *staged.columns)
+    renumbered = final.withColumn("account_no", F.col("final_account"))
+    return renumbered.select("target_no", *staged.columns)

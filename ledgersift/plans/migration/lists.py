@@ -58,7 +58,9 @@ def new_entries(entries: DataFrame, group_map: DataFrame, held: DataFrame, actor
     ``held`` in any group.
     """
     screened = group_map.where(F.col("list_type") != GOODS_LIST_TYPE).select(
-        F.col("old_group").alias("group_no"), "new_group", entry_kind("list_type").alias("destination")
+        F.col("old_group").alias("group_no"),
+        "new_group",
+        entry_kind("list_type").alias("destination"),
     )
     routed = entries.where("store = 'INCOMING'").join(screened, "group_no")
     content = F.array(*(or_empty(match_key(name)) for name in COMPARED))

@@ -19,7 +19,7 @@ _LOG_SCHEMA = """step int, module string, error_flag string, row_count bigint, m
 
 @dataclass(frozen=True)
 class Module:
-    """``stages`` run in order and the steps of one stage side by side; ``counted`` is what it logs."""
+    """``stages`` run in order, a stage's steps side by side. The log adds up ``counted``."""
 
     sources: Sequence[str]
     stages: Sequence[Sequence[Step]]
@@ -110,7 +110,8 @@ def row_counts(run: Migration) -> dict[str, int]:
 
 def _log_call(run: Migration, module: str, row_count: int = 0, error: str | None = None) -> None:
     message = error or "completed"
-    log.log(logging.ERROR if error else logging.INFO, "%s: %s (%d rows)", module, message, row_count)
+    level = logging.ERROR if error else logging.INFO
+    log.log(level, "%s: %s (%d rows)", module, message, row_count)
     step = run.target.published_count(RUN_LOG) + 1
     record = (step, module, "Y" if error else "N", row_count, message, run.options.run_id)
     row = literal_rows(run.tables.spark, [record], _LOG_SCHEMA)

@@ -21,8 +21,8 @@ def merged_parties(
 ) -> DataFrame:
     """All parties of the migrated customers after the merge, each with its ``operation``.
 
-    A party that the target has gains the staged watch flags (UPDATE) or stays as it is (KEEP). A new
-    one (INSERT) counts as deleted only if every source says so.
+    A party that the target has gains the staged watch flags (UPDATE) or stays as it is (KEEP). A
+    new one (INSERT) counts as deleted only if every source says so.
     """
     identity = ["customer_key", "target_no", "party_role", "reference_key"]
     incoming = (
@@ -43,10 +43,11 @@ def merged_parties(
     }
     values = {name: F.when(is_new, value) for name, value in as_inserted.items()}
     values["flag_mask"] = F.when(is_staged, combine_masks("flag_mask", "staged.mask"))
+    operation = F.when(is_new, "INSERT").when(is_staged, "UPDATE").otherwise("KEEP")
     return (
         held.join(incoming, identity, "full")
         .withColumns({name: value.otherwise(F.col(name)) for name, value in values.items()})
-        .withColumn("operation", F.when(is_new, "INSERT").when(is_staged, "UPDATE").otherwise("KEEP"))
+        .withColumn("operation", operation)
         .select("target_no", *parties.columns, "operation")
     )
 

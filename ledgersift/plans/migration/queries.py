@@ -92,9 +92,8 @@ def migrate_customer_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final number of every staged account."""
     tables = SourceTables(spark, data_dir)
-    return accounts.account_keys(
-        tables["customer_buffer"], tables["txn_history"], tables["key_xref"], MigrationOptions.prefix
-    )
+    staged = tables["customer_buffer"], tables["txn_history"]
+    return accounts.account_keys(*staged, tables["key_xref"], MigrationOptions.prefix)
 
 
 def migrate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +181,7 @@ def migrate_list_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist entries added to the name, country and bank-code tables."""
     added = _added(_regrouped(spark, data_dir, steps.add_list_entries), "list_entries")
-    shown = ["entry_name", "native_name", "country", "id_number", "deleted", "created_by", "created"]
+    shown = "entry_name native_name country id_number deleted created_by created".split()
     return added.selectExpr("entry_id", "destination", "group_no AS new_group", *shown)
 
 
@@ -235,7 +234,9 @@ def flag_mask_sum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.summed_mask_damage(run.buffer, customers.key_map(run.decide()))
 
 
-def _trial(spark: SparkSession, data_dir: str, options: MigrationOptions | None = None) -> Migration:
+def _trial(
+    spark: SparkSession, data_dir: str, options: MigrationOptions | None = None
+) -> Migration:
     return Migration(SourceTables(spark, data_dir), scratch_folder(spark, "trial"), options)
 
 

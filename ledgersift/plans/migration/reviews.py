@@ -22,8 +22,8 @@ def merged_reviews(
     """All reviews of the migrated customers after the merge, each with its ``outcome``.
 
     A customer without a pending review gets one at the earliest staged date (SEEDED). If instead a
-    rating above the customer's level asks for an earlier date, the pending reviews lapse (CLOSED) and
-    a new one replaces them (ADVANCED). Other reviews are KEPT.
+    rating above the customer's level asks for an earlier date, the pending reviews lapse (CLOSED)
+    and a new one replaces them (ADVANCED). Other reviews are KEPT.
 
     ``customers`` must hold the levels from before the merge; afterwards no rating is above them.
     """
@@ -38,7 +38,8 @@ def merged_reviews(
         .withColumns({n: F.when(closes, value).otherwise(F.col(n)) for n, value in closing.items()})
         .drop("advanced")
     )
-    return union_all([old, added.withColumns({"status": F.lit(PENDING), **stamp.columns("changed")})])
+    new = added.withColumns({"status": F.lit(PENDING), **stamp.columns("changed")})
+    return union_all([old, new])
 
 
 def _new_reviews(

@@ -1,7 +1,8 @@
 """Merge staged risk data into the target so that the stricter view of a customer wins.
 
-``incoming_risk`` reduces all sources of a customer to one row. ``merge_ratings`` and ``merge_flags``
-each add the target's ``old_*`` values and the merged ones to that row, and can be chained.
+``incoming_risk`` reduces all sources of a customer to one row. ``merge_ratings`` and
+``merge_flags`` each add the target's ``old_*`` values and the merged ones to that row, and can be
+chained.
 """
 
 from __future__ import annotations
@@ -9,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.flags import UNRATED, combine_masks, either, or_zero, risk_level, risk_rank
+from ledgersift.functions.flags import (
+    UNRATED,
+    combine_masks,
+    either,
+    or_zero,
+    risk_level,
+    risk_rank,
+)
 from ledgersift.plans.migration.customers import mapped_sources
 
 RATINGS = ["risk_level", "risk_score", "sar_filed", "complex_structure", "restricted"]
@@ -80,7 +88,7 @@ def attribute_changes(merged: DataFrame) -> DataFrame:
 
 
 def revised_cases(merged: DataFrame, cases: DataFrame) -> DataFrame:
-    """The unclosed cases of changed customers, with the changes applied and marked for rescoring."""
+    """The unclosed cases of changed customers, revised and marked for rescoring."""
     changed = {name: f"old_{name} IS DISTINCT FROM {name}" for name in CASE_ATTRIBUTES}
     changes = merged.where(" OR ".join(changed.values())).selectExpr(
         "customer_key",

@@ -43,8 +43,9 @@ _REPORT_SCHEMA = "table_name string, rows_added bigint, rows_removed bigint, row
 def roll_back(run: Migration) -> DataFrame:
     """Publish all target tables without the run's new customers, and report the counts per table.
 
-    Rows added to earlier customers stay and their updates are not undone. The run's own records stay
-    as evidence. Opening rows cannot belong to a new customer, so the old history is not rewritten.
+    Rows added to earlier customers stay and their updates are not undone. The run's own records
+    stay as evidence. Opening rows cannot belong to a new customer, so the old history is not
+    rewritten.
     """
     spark, target = run.tables.spark, run.target
     created = materialize(run.key_map.where("action = 'INSERT'").select("customer_key").distinct())

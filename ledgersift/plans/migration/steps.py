@@ -176,12 +176,13 @@ def add_list_groups(run: Migration, out: Publication) -> Counts:
         incoming, run.target.read("list_groups"), run.options.prefix, run.options.stamp.actor
     )
     load = out.replace(run.own("group_map"), group_map)
-    out.append("list_groups", load.rows.drop("old_group").withColumnRenamed("new_group", "group_no"))
+    groups = load.rows.drop("old_group").withColumnRenamed("new_group", "group_no")
+    out.append("list_groups", groups)
     return {"list_groups": load.count}
 
 
 def add_list_entries(run: Migration, out: Publication) -> Counts:
-    """Add to the name, country and bank-code tables, which are the partitions of ``list_entries``."""
+    """Add to the name, country and bank-code tables: the partitions of ``list_entries``."""
     staged, held = run.tables["list_entry"], run.target.read("list_entries")
     rows = lists.new_entries(staged, run.recorded("group_map"), held, run.options.stamp.actor)
     load = out.append("list_entries", rows, Storage(partition_by=["destination"]))

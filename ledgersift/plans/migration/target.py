@@ -83,7 +83,8 @@ def _reviews(tables: SourceTables) -> DataFrame:
 
 
 def _cases(tables: SourceTables) -> DataFrame:
-    numbered = tables["customer_master"].selectExpr("customer_key", "posexplode(cases) AS (pos, item)")
+    master = tables["customer_master"]
+    numbered = master.selectExpr("customer_key", "posexplode(cases) AS (pos, item)")
     return numbered.selectExpr(
         "customer_key", "pos + 1 AS case_no", "item.*", "string(NULL) AS rescore"
     )

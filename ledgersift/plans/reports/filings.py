@@ -14,9 +14,10 @@ def filings_of(master: DataFrame, wanted: DataFrame, codes: CodeBook) -> DataFra
     """Every filing, with its whole remark and its scenario, of the ``wanted`` ``customer_no``s."""
     number = number_key("customer_no").alias("number")
     filers = master.where("array_size(filings) > 0").select("*", number)
+    customer = ["customer_key", "customer_no", "full_name"]
     return (
         present_in(filers, wanted.select(number), "number")
-        .select("customer_key", "customer_no", "full_name", F.inline("filings"))
+        .select(*customer, F.inline("filings"))
         .join(codes.labels("SCENARIO", "scenario", "scenario_name"), "scenario", "left")
-        .select("customer_key", "customer_no", "full_name", "filed", "scenario", "scenario_name", "remark")
+        .select(*customer, "filed", "scenario", "scenario_name", "remark")
     )

@@ -114,7 +114,8 @@ def occupation(cohort: DataFrame, codes: CodeBook) -> DataFrame:
 
 def overview(cohort: DataFrame, filings: DataFrame, codes: CodeBook) -> DataFrame:
     """The gist of all sections in one row per customer."""
-    cases = _queued_cases(cohort, codes).groupBy("customer_key").agg(F.count("*").alias("open_cases"))
+    queued = _queued_cases(cohort, codes)
+    cases = queued.groupBy("customer_key").agg(F.count("*").alias("open_cases"))
     return (
         _with_label(_with_filings(cohort, filings), codes, "occupation")
         .join(cases, "customer_key", "left")
@@ -151,7 +152,8 @@ def publish_report(tables: SourceTables, warehouse: Warehouse, scores: ScoreRang
             "cases": open_cases(cohort, codes).orderBy("queue_name", "customer_key"),
             "reviews": next_review(cohort).orderBy("next_review", "customer_key"),
         }
-        concurrently(tables.spark, *(partial(out.replace, *section) for section in sections.items()))
+        writes = (partial(out.replace, name, rows) for name, rows in sections.items())
+        concurrently(tables.spark, *writes)
     size = warehouse.published_count(OVERVIEW)
     log.info("reported on %d customers scored %s to %s", size, scores.lowest, scores.highest)
     return size
@@ -183,7 +185,7 @@ def _watch_flag(name: str) -> Column:
 
 def _queued_cases(cohort: DataFrame, codes: CodeBook) -> DataFrame:
     return (
-        child_rows(cohort, "cases", ["family", "batch_no", "status", "queue"], keep=["customer_key"])
+        child_rows(cohort, "cases", ["family", "batch_no", "status", "queue"], ["customer_key"])
         .where("family = 'PERIODIC' AND status <> 3")
         .join(codes.labels("QUEUE", "queue", "queue_name"), "queue")
         .selectExpr("customer_key", "batch_no", "status AS case_status", "queue_name")

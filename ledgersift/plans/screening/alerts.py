@@ -55,7 +55,7 @@ def _marked_alerts() -> Column:
     def marked(ordered: Column) -> Column:
         def mark(alert: Column, index: Column) -> Column:
             before = F.get(ordered, index - 1)
-            repeat = (before["field_path"] == alert["field_path"]) & (before["term"] == alert["term"])
+            repeat = (before.field_path == alert.field_path) & (before.term == alert.term)
             return alert.withField("first_in_message", ~repeat.eqNullSafe(True))
 
         return F.transform(ordered, mark)
@@ -83,7 +83,7 @@ def term_reach(messages: DataFrame, period: Period) -> DataFrame:
 
 
 def latency_percentiles(messages: DataFrame) -> DataFrame:
-    """Estimated response-time percentiles per day and message type; they rise before timeouts do."""
+    """Estimated response-time percentiles per day and message type; they rise before timeouts."""
     fractions = [percent / 100 for percent in LATENCY_PERCENTILES]
     return (
         messages.where("created IS NOT NULL AND elapsed_ms IS NOT NULL")

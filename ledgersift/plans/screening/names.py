@@ -33,8 +33,8 @@ def wire_party_matches(transactions: DataFrame, entries: DataFrame) -> DataFrame
         exact_name("entry_name").alias("matched_name"), "entry_id", "store", "group_no"
     )
     # Nearly all wires drop out here, before redelivered ones are removed and the rest are stored.
-    named = materialize(present_in(parties.where("matched_name <> ''"), listed, "matched_name").distinct())
-    return tiled_join(named, listed, "matched_name", "txn_id", "entry_id").select(
+    named = present_in(parties.where("matched_name <> ''"), listed, "matched_name").distinct()
+    return tiled_join(materialize(named), listed, "matched_name", "txn_id", "entry_id").select(
         "txn_id", "side", "entry_id", "matched_name", "store", "group_no", "customer_id"
     )
 
@@ -55,12 +55,20 @@ def screen_customers(
         lambda: materialize(_party_names(customers)),
         lambda: materialize(_listed_names(entries, codes)),
     )
-    pairs = similar_texts(
-        _word_orders(parties, "party_form"),
-        _word_orders(listed, "listed_form"),
+    party_texts = _word_orders(parties, "party_form", "party_text")
+    listed_texts = _word_orders(listed, "listed_form", "listed_text")
+    close = similar_texts(
+        party_texts.select("party_text"),
+        listed_texts.select("listed_text"),
         typos,
         MIN_MATCHED_LENGTH,
     )
+    pairs = (
+        close.join(party_texts, "party_text")
+        .join(listed_texts, "listed_text")
+        .select("party_form", "listed_form")
+        .distinct()
+    )
     similarity = F.greatest(
         edit_similarity("party_form", "listed_form"),
         edit_similarity(_sorted_words("party_form"), _sorted_words("listed_form")),
@@ -119,7 +127,7 @@ def _sorted_words(form: str) -> Column:
     return F.array_join(F.sort_array(F.split(form, " ")), " ")
 
 
-def _word_orders(rows: DataFrame, form: str) -> DataFrame:
+def _word_orders(rows: DataFrame, form: str, text: str) -> DataFrame:
     """Each distinct form with the texts that stand for it: as written, and with sorted words."""
     forms = rows.select(form).where(F.col(form) != "").distinct()
-    return forms.withColumn("text", F.explode(F.array_distinct(F.array(form, _sorted_words(form)))))
+    return forms.withColumn(text, F.explode(F.array_distinct(F.array(form, _sorted_words(form)))))

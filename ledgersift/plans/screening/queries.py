@@ -20,7 +20,9 @@ LAST_TEN_DAYS = Period.days(DEFAULT_RUN_DATE - timedelta(days=10), _LAST_DAY)
 DAILY_REPLAYS = Replays(Period.days(DEFAULT_RUN_DATE), Period.days(DEFAULT_RUN_DATE + timedelta(1)))
 
 
-def screening_run_hits(spark: SparkSession, data_dir: str, runs: Replays = DAILY_REPLAYS) -> DataFrame:
+def screening_run_hits(
+    spark: SparkSession, data_dir: str, runs: Replays = DAILY_REPLAYS
+) -> DataFrame:
     """The distinct hits of two replays, including the messages that had none."""
     return replays.run_hits(_messages(spark, data_dir), runs)
 
@@ -63,7 +65,9 @@ def screening_latency_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.latency_percentiles(_messages(spark, data_dir))
 
 
-def false_hit_scoring(spark: SparkSession, data_dir: str, period: Period = LAST_TEN_DAYS) -> DataFrame:
+def false_hit_scoring(
+    spark: SparkSession, data_dir: str, period: Period = LAST_TEN_DAYS
+) -> DataFrame:
     """Each recent alert's chance of being a true hit, learned from earlier verdicts."""
     warehouse = Warehouse.scratch(spark)
     scoring.train_and_score(_messages(spark, data_dir), period, warehouse)
@@ -79,7 +83,8 @@ def wire_party_list_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_name_screening(spark: SparkSession, data_dir: str, typos: int = 1) -> DataFrame:
     """Customers and related parties whose name resembles one on a live watchlist."""
     tables = SourceTables(spark, data_dir)
-    return names.screen_customers(tables["core_customer"], tables["list_entry"], tables.codes, typos)
+    customers, entries = tables["core_customer"], tables["list_entry"]
+    return names.screen_customers(customers, entries, tables.codes, typos)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ class Replays:
         """Those of the :meth:`messages` that have a reference, with its ``base_reference``."""
         reference = match_key("reference")
         base = F.left(reference, F.length(reference) - self.suffix_length)
-        return self.messages(messages).where(has_text("reference")).withColumn("base_reference", base)
+        referenced = self.messages(messages).where(has_text("reference"))
+        return referenced.withColumn("base_reference", base)
 
     def hits(self, messages: DataFrame, *fields: str) -> DataFrame:
         """The given fields of every hit; a message without hits gives one row of nulls."""

@@ -72,7 +72,7 @@ class AlertModel:
         """Add ``score``, the estimated chance that the alert is a true hit."""
         log_odds = F.lit(self.intercept)
         if self.weights:
-            terms = F.zip_with(_features(), F.lit(self.weights), lambda value, weight: value * weight)
+            terms = F.zip_with(_features(), F.lit(self.weights), lambda x, weight: x * weight)
             log_odds = F.aggregate(terms, log_odds, lambda total, term: total + term)
         scored = _with_traits(alerts).withColumn("score", 1 / (1 + F.exp(-log_odds)))
         return scored.select(*alerts.columns, "score")
@@ -112,7 +112,9 @@ def area_under_roc(scored: DataFrame) -> float:
 
 
 def _with_traits(alerts: DataFrame) -> DataFrame:
-    worded = alerts.withColumns({"found": name_words("detected_name"), "listed": name_words("list_name")})
+    worded = alerts.withColumns(
+        {"found": name_words("detected_name"), "listed": name_words("list_name")}
+    )
     similarities = [
         edit_similarity(exact_name("detected_name"), exact_name("list_name")),
         edit_similarity(*(F.array_join(F.sort_array(words), " ") for words in ("found", "listed"))),
@@ -125,7 +127,7 @@ def _with_traits(alerts: DataFrame) -> DataFrame:
 
 
 def _features() -> Column:
-    """The similarities, their fourth powers, which set near-equal names apart, and one-hot slots."""
+    """The similarities, their fourth powers to set near-equal names apart, and one-hot slots."""
     one_hot = f"transform(sequence(0, {CATEGORY_SLOTS - 1}), i -> double(i = slot))"
     return F.concat(
         "similarities",

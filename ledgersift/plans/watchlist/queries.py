@@ -94,7 +94,9 @@ def watchlist_ownership_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tolerant.join(exact, "entity_id", "left_anti")
 
 
-def _synced(spark: SparkSession, data_dir: str, profile: Mapping[str, sync.ListTarget]) -> Warehouse:
+def _synced(
+    spark: SparkSession, data_dir: str, profile: Mapping[str, sync.ListTarget]
+) -> Warehouse:
     warehouse, tables = Warehouse.scratch(spark), SourceTables(spark, data_dir)
     sync.run_sync(tables, warehouse, list(profile.values()), Stamp(), allow_empty=True)
     return warehouse

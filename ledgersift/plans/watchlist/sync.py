@@ -107,11 +107,13 @@ def run_sync(
 ) -> dict[str, int]:
     """Sync the feed and return the number of entries per kind of change.
 
-    The first run starts from the source table's entries, later runs from the published ones. Entries
-    and audit rows are published together, so a run that stopped can simply be started again.
+    The first run starts from the source table's entries, later runs from the published ones.
+    Entries and audit rows are published together, so a run that stopped can simply be started
+    again.
     """
     tables.check("feed_entity", "list_entry", "code_lookup")
-    before = warehouse.read(ENTRIES) if warehouse.has(ENTRIES) else live_stores(tables["list_entry"])
+    is_first_run = not warehouse.has(ENTRIES)
+    before = live_stores(tables["list_entry"]) if is_first_run else warehouse.read(ENTRIES)
     listed = build_lists(tables["feed_entity"], tables.codes, targets, allow_empty)
     merged = merge_entries(before, listed, targets, stamp)
     tallies = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in ACTION_CODES}
@@ -153,10 +155,10 @@ def build_lists(
 def merge_entries(
     entries: DataFrame, listed: DataFrame, targets: Sequence[ListTarget], stamp: Stamp
 ) -> DataFrame:
-    """All entries after the merge, with ``outcome`` and, if they changed, their ``previous`` content.
+    """All entries after the merge, with ``outcome`` and, if changed, their ``previous`` content.
 
-    Stored entries may repeat a key any number of times. Spark cannot split a hot key in a full outer
-    join, so this is a lookup for the stored entries and an anti-join for the new ones.
+    Stored entries may repeat a key any number of times. Spark cannot split a hot key in a full
+    outer join, so this is a lookup for the stored entries and an anti-join for the new ones.
     """
     entries = with_missing(entries.drop("outcome", "previous"), _STAMPS)
     stored, wanted = _keyed(entries, targets), _keyed(listed, targets)
@@ -182,7 +184,9 @@ def audit_rows(merged: DataFrame, stamp: Stamp) -> DataFrame:
     )
 
 
-def stale_details(entries: DataFrame, listed: DataFrame, targets: Sequence[ListTarget]) -> DataFrame:
+def stale_details(
+    entries: DataFrame, listed: DataFrame, targets: Sequence[ListTarget]
+) -> DataFrame:
     """The details in which a live entry differs from the feed although a sync would keep it.
 
     A sync trusts the version, so such differences last until the provider touches the entity again.

@@ -40,12 +40,13 @@ def build_session(
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder that every executor can reach and that lasts until the JVM exits."""
-    folder = Location(spark, _checkpoint_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder = Location(spark, checkpoint_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
     folder.create_temporary_folder()
     return folder.uri
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder that the cluster names. Only local mode can do without one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:

@@ -13,19 +13,30 @@ from ledgersift.sources.warehouse import Load, Storage, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Spark's defaults would trim values, escape with backslashes and end a record at any line break.
+# Spark's defaults would trim values, escape with backslashes, drop NUL characters and end a record
+# at any line break.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file with line breaks inside quotes cannot be split, so files are kept to a size one task reads.
-QUOTED_CSV = Storage("csv", options={**_DIALECT, "quoteAll": "true", "maxRecordsPerFile": "1000000"})
+# A file with line breaks inside quotes cannot be split, so each is kept small enough for one task.
+_EXPORT_OPTIONS = {**_DIALECT, "quoteAll": "true", "maxRecordsPerFile": "1000000"}
+QUOTED_CSV = Storage("csv", options=_EXPORT_OPTIONS)
+
+# Trimming affects only unquoted values, and is what lets their records end in CR LF.
+_IMPORT_OPTIONS = {
+    **_DIALECT,
+    "ignoreTrailingWhiteSpace": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+}
 
 
 def export_csv(warehouse: Warehouse, name: str, rows: DataFrame) -> Load:
@@ -42,10 +53,9 @@ def export_csv(warehouse: Warehouse, name: str, rows: DataFrame) -> Load:
 
 
 def read_text_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
-    """Read text ``fields``; empty ones become null and a byte-order mark is dropped.
+    """Read text ``fields``. Quoted text is unchanged, empty text is null, a byte-order mark goes.
 
     The scan fails on a file whose header is not ``fields`` and on a record of another width.
     """
     schema = ", ".join(f"`{name}` string" for name in fields)
-    reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema="false", mode="FAILFAST")
-    return reader.csv(path)
+    return spark.read.schema(schema).options(**_IMPORT_OPTIONS).csv(str(path))

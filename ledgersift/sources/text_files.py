@@ -16,8 +16,8 @@ FILES_PER_TASK = 2000
 def read_text_files(spark: SparkSession, folder: str, prefix: str, suffix: str) -> DataFrame:
     """The ``file_name`` and whole UTF-8 ``body`` of each ``<prefix>*<suffix>`` in ``folder``.
 
-    Raises FileNotFoundError if there is none. A scan passes over zero-byte files, so those are found
-    by comparing its names with the listing, which opens no file.
+    Raises FileNotFoundError if there is none. A scan passes over zero-byte files, so those are
+    found by comparing its names with the listing, which opens no file.
     """
     pattern = "*".join(re.sub(r"[][*?{}\\]", r"\\\g<0>", part) for part in (prefix, suffix))
     if not Location(spark, folder).exists():

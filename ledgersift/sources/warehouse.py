@@ -131,6 +131,12 @@ class Warehouse:
             raise PublishConflict(f"version {version} of {self.root} exists already") from error
         self.version, self._steps, self._tables = version, publication.steps, publication.tables
 
+    def compact(self, name: str) -> None:
+        """Merge a table's loads, such as a stream leaves, into one with well-sized files."""
+        partition_by = self._table(name).storage.partition_by
+        with self.publish() as out:
+            out.rewrite(name, lambda rows: rows.hint("rebalance", *partition_by))
+
     def _table(self, name: str) -> _Table:
         if not self.has(name):
             raise LookupError(f"no table {name} has been published to {self.root}")

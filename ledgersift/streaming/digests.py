@@ -1,8 +1,8 @@
 """Publish a JSON digest of each time window's errors, for dashboards and webhooks.
 
 Spark has no streaming aggregate that keeps only the newest few rows, and collecting a whole window
-would not survive an error storm. Each micro-batch is therefore cut down to its own newest errors per
-window, and those are merged with the stored ones.
+would not survive an error storm. Each micro-batch is therefore cut down to its own newest errors
+per window, and those are merged with the stored ones.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ def window_digests(
 
     errors = error_records(events).where("ts IS NOT NULL")
     schema = digested(literal_rows(warehouse.spark, [], errors.schema.toDDL())).schema
-    table = RevisedTable(warehouse, DIGESTS, _WINDOW, schema, Storage("json", options=_JSON_OPTIONS))
+    storage = Storage("json", options=_JSON_OPTIONS)
+    table = RevisedTable(warehouse, DIGESTS, _WINDOW, schema, storage)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.revise(digested(batch, table.current(before_batch=batch_id)), batch_id)
@@ -63,11 +64,12 @@ def window_digests(
 
 def _summarize(errors: DataFrame, lengths: Sequence[int], newest: int) -> DataFrame:
     minute = "(hour(ts) * 60 + minute(ts)) DIV window_minutes * window_minutes"
-    windowed = errors.withColumn("window_minutes", F.explode(F.lit(sorted(set(lengths))))).withColumn(
-        "window_start", F.expr(f"to_timestamp_ntz(date(ts)) + make_dt_interval(0, 0, int({minute}))")
-    )
+    start = F.expr(f"to_timestamp_ntz(date(ts)) + make_dt_interval(0, 0, int({minute}))")
+    per_length = errors.withColumn("window_minutes", F.explode(F.lit(sorted(set(lengths)))))
+    windowed = per_length.withColumn("window_start", start)
     order = [F.desc(name) for name in ("ts", "event_id", "user_id", "message")]
-    latest = top_per_key(windowed, _WINDOW, order, newest, "rank").selectExpr(*_WINDOW, f"{_ERROR} AS error")
+    ranked = top_per_key(windowed, _WINDOW, order, newest, "rank")
+    latest = ranked.selectExpr(*_WINDOW, f"{_ERROR} AS error")
     return (
         union_all([latest, windowed.groupBy(_WINDOW).count()])
         .groupBy(_WINDOW)

@@ -1,8 +1,9 @@
 """Watch the application event log for errors.
 
 By default there is no watermark, so an error counts however late it arrives. That is affordable
-because state is kept per time window, not per event: 288 rows a day for five-minute windows. Passing
-``lateness`` sets a watermark, which frees older windows and drops errors that are later still.
+because state is kept per time window, not per event: 288 rows a day for five-minute windows.
+Passing ``lateness`` sets a watermark, which frees older windows and drops errors that are later
+still.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.dates import from_instant, to_instant
+from ledgersift.functions.dates import from_instant, to_instant, wall_clock
 from ledgersift.functions.text import one_line, recode
 from ledgersift.operators.rows import literal_rows
 from ledgersift.sources.warehouse import Warehouse
@@ -98,6 +100,19 @@ def window_status(
     )
 
 
+def status_at(graded: DataFrame, now: datetime, length: timedelta) -> tuple[str, str]:
+    """The status of the last complete window of :func:`window_status`, and a one-line summary."""
+    start = F.col("window_start")
+    just_ended = (start > wall_clock(now - 2 * length)) & (start <= wall_clock(now - length))
+    window = graded.where(just_ended | (F.col("status") == "UNKNOWN")).first()
+    if window and window.status == "UNKNOWN":
+        return window.status, "the event log could not be read"
+    if not window or not window.error_count:
+        return "OK", "no errors"
+    found = f"{window.error_count} errors since {window.window_start}"
+    return window.status, f"{found}; latest event {window.latest_event_id} at {window.latest_ts}"
+
+
 def sliding_status(
     events: DataFrame,
     warehouse: Warehouse,
@@ -123,7 +138,8 @@ def sliding_status(
 
 def error_records(events: DataFrame) -> DataFrame:
     """The errors, each with its ``props`` as a one-line ``message``."""
-    return events.where(IS_ERROR).select("event_id", "ts", "user_id", one_line("props").alias("message"))
+    message = one_line("props").alias("message")
+    return events.where(IS_ERROR).select("event_id", "ts", "user_id", message)
 
 
 def collect_errors(events: DataFrame, root: str, every: str | None = None) -> DataFrame:
@@ -140,9 +156,10 @@ def collect_errors(events: DataFrame, root: str, every: str | None = None) -> Da
 def _per_window(
     events: DataFrame, minutes: int, slide: int, lateness: str | None, measures: Sequence[Column]
 ) -> DataFrame:
-    timed = events.where("ts IS NOT NULL").withColumn("instant", to_instant("ts"))
+    timed = events.where("ts IS NOT NULL")
     if lateness:
-        timed = timed.withWatermark("instant", lateness)
-    totals = timed.groupBy(F.window("instant", f"{minutes} minutes", f"{slide} minutes")).agg(*measures)
-    ends = [from_instant(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")]
-    return totals.select(*ends, "*").drop("window")
+        timed = timed.withColumn("instant", to_instant("ts")).withWatermark("instant", lateness)
+    clock, as_wall_clock = ("instant", from_instant) if lateness else ("ts", F.col)
+    window = F.window(clock, f"{minutes} minutes", f"{slide} minutes")
+    ends = [as_wall_clock(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")]
+    return timed.groupBy(window).agg(*measures).select(*ends, "*").drop("window")

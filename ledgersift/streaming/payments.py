@@ -21,15 +21,15 @@ def maintain_wire_feed(
 ) -> DataFrame:
     """Add each wire to the feed table once, however late or often it is delivered.
 
-    Streaming deduplication would need either a watermark, which loses late wires, or state for every
-    wire ever seen. The table itself is the state instead. A redelivery has its original's date, so a
-    batch is compared only with the partitions of its own dates.
+    Streaming deduplication would need either a watermark, which loses late wires, or state for
+    every wire ever seen. The table itself is the state instead. A redelivery has its original's
+    date, so a batch is compared only with the partitions of its own dates.
     """
     conformed = wire_feed(transactions, rates, run_date=None)
 
     def add_unseen(batch: DataFrame, _: int) -> None:
         dated = batch.withColumn("txn_day", parse_date("txn_date"))
-        unseen = dated.dropDuplicates(["txn_id"])
+        unseen = dated.distinct()
         if warehouse.has(WIRES):
             held = _same_days(warehouse.read(WIRES), dated)
             unseen = unseen.join(held.select("txn_id"), "txn_id", "left_anti")

@@ -20,7 +20,7 @@ LOADS_BEFORE_COMPACTION = 32
 def run_stream(writer: DataStreamWriter, root: str, name: str, every: str | None) -> None:
     """Run until all present deliveries are done or, with an interval ``every``, until stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{root}/_bookmarks/{name}").trigger(**trigger).start()
+    query = writer.trigger(**trigger).start(checkpointLocation=f"{root}/_bookmarks/{name}")
     try:
         query.awaitTermination()
     finally:
@@ -31,8 +31,8 @@ def run_stream(writer: DataStreamWriter, root: str, name: str, every: str | None
 class RevisedTable:
     """A table with one current row per key, which micro-batches revise.
 
-    A batch appends only the rows it changed, marked with its id. Readers take the latest revision of
-    each key, so a batch that is run again after a stop changes nothing.
+    A batch appends only the rows it changed, marked with its id. Readers take the latest revision
+    of each key, so a batch that is run again after a stop changes nothing.
     """
 
     warehouse: Warehouse
@@ -79,4 +79,5 @@ def for_each_batch(
     mode: str = "append",
 ) -> None:
     """Pass each micro-batch to ``handle``, which must be harmless to repeat."""
-    run_stream(stream.writeStream.outputMode(mode).foreachBatch(handle), warehouse.root, name, every)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+    run_stream(writer, warehouse.root, name, every)

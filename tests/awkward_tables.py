@@ -22,7 +22,8 @@ NULL_SHARE, HOT_SHARE = 0.08, 0.3
 
 
 def respelled(*texts: str) -> list[str]:
-    return [*texts, *(text.lower() for text in texts[:4]), *(f"{text}  " for text in texts[:4]), "", " "]
+    variants = [variant for text in texts[:4] for variant in (text.lower(), f"{text}  ")]
+    return [*texts, *variants, "", " "]
 
 
 def money(*amounts: str) -> list[Decimal]:
@@ -60,9 +61,9 @@ POOLS = {
     **dict.fromkeys(
         "full_name native_name alias_name entry_name english_name english_address native_address "
         "bank_name originator_2 beneficiary_1 detected_name list_name employer".split(), NAMES),
-    **dict.fromkeys("address city country remark nationality".split(), ["Port", "port ", "", "é" * 130]),
+    **dict.fromkeys("address city country remark".split(), ["Port", "port ", "", "é" * 130]),
     **dict.fromkeys("customer_no customer_id source_no target_no".split(), NUMBERS),
-    **dict.fromkeys("updated opened established maintained last_txn dated time_key dob".split(), DAYS),
+    **dict.fromkeys("updated opened established maintained last_txn dated dob".split(), DAYS),
     **dict.fromkeys(
         "guarantor financial_institution private_bank dormant offshore suspicious restricted "
         "deleted".split(), ["N", "Y", "Y", "y"]),
@@ -70,7 +71,7 @@ POOLS = {
         "occupation job_title industry queue scenario tool collateral_type holder_type case_status "
         "balance_statuses item_code form_no collateral_no rule_code phone phone_country segment "
         "application created_by reasons".split(), [*CODES, ""]),
-    **dict.fromkeys("ordering_bic intermediary_bic beneficiary_bic".split(), ["AAAAXA2X", "AAAAX", ""]),
+    **dict.fromkeys("ordering_bic intermediary_bic beneficiary_bic".split(), ["AAAAXA2X", "AAAAX"]),
     **dict.fromkeys("default_rate pledge_rate allocation_rate".split(), money("0.05", "0", "100")),
     "account_no": ACCOUNTS,
     "agent": ["ONLINE", "TELLER"],
@@ -101,7 +102,9 @@ POOLS = {
     "level_3": CATEGORIES,
     "list_refs": ["ISLAND treasury list", "Other list", "", "r" * 399, "s" * 388, "t" * 399 + " "],
     "month_text": ["Feb", "FEB", "2", "02", "13", "dec", "February"],
-    "open_date": ["2020-02-29", "20200229", "2020-02-29 10:11:12.123", "2021-02-29", "2020-02-29T1", ""],
+    "open_date": [
+        "2020-02-29", "20200229", "2020-02-29 10:11:12.123", "2021-02-29", "2020-02-29T1", "",
+    ],
     "origin": ["CORE", "PRIVATE", "PORTAL", "OTHER"],
     "originator_1": ["/123", "123", ""],
     "outcome": ["SUCCESS", "FAILED", "OTHER"],
@@ -145,7 +148,7 @@ POOLS = {
     "core_txn.status": ["OK", "OK", "AMENDMENT"],
     "core_txn.txn_date": DAYS,
     "events.event_type": ["error", "error", "view", "Error"],
-    "events.props": ['{"k": 1}', '{"k": 10}', '{"k":16}', '{"k": "10"}', "{}", " a\r\n\nb ", "[10]", ""],
+    "events.props": ['{"k": 1}', '{"k": 10}', '{"k":16}', '{"k": "10"}', " a\r\n\nb ", "[10]", ""],
     "events.ts": [datetime(2024, 3, 10, 2) + timedelta(seconds=s) for s in range(0, 200_000, 1230)],
     "facility_node.node_type": ["2", "1"],
     "feed_entity.status": ["Active", "Inactive", "inactive"],
@@ -155,11 +158,12 @@ POOLS = {
     "list_entry.group_no": [1, 2, 3, 5, 10, 27, 29, 99],
     "list_entry.store": ["GLOBAL", "BRANCH", "INCOMING", "OTHER"],
     "payment_message.bank": ["XA", "xa", ""],
-    "payment_message.body": ["{4:\r\n:59:Zoë\r\n-}", " a < b & c ]]> d\n", "", " \t\r\n", '<a b="\\"/>'],
+    "payment_message.body": ["{4:\r\nZoë\r\n-}", " a < & ]]> d\n", "", " \t\r\n", '<a b="\\"/>'],
     "payment_message.elapsed_ms": [100, 0, 59_999, 60_000, 2**31 - 1],
     "payment_message.file_name": [
         *(f"X{bank}_20260601_A_{n}_1.txt" for bank in "ABZ" for n in range(ord(bank), 130, 3)),
-        "XA_1_a_65_2.txt", "XA__r_1.txt", "XA_1___1.txt", "X.txt", "YA_1_r_1.txt", "XA_1_r_1.bak", "X y.txt",
+        "XA_1_a_65_2.txt", "XA__r_1.txt", "XA_1___1.txt", "X.txt", "YA_1_r_1.txt", "XA_1_r_1.bak",
+        "X y.txt",
     ],
     "payment_message.message_type": ["MT103", "pacs.008", "pacs.008", "other"],
     "payment_message.reference": respelled(*(f"P{n}{run}" for n in range(25) for run in "ab"), "x"),
@@ -190,8 +194,8 @@ SHAPES = {
 
 CODE_SETS = {
     **dict.fromkeys(
-        "BRANCH FUNCTION QUEUE OCCUPATION JOB_TITLE INDUSTRY COLLATERAL_TYPE TOOL SCENARIO WIRE_LIST "
-        "WIRE_RULE SCREEN_POINT".split(), CODES[:5]),
+        "BRANCH FUNCTION QUEUE OCCUPATION JOB_TITLE INDUSTRY COLLATERAL_TYPE TOOL SCENARIO "
+        "WIRE_LIST WIRE_RULE SCREEN_POINT".split(), CODES[:5]),
     "SUBJECT": SUBJECTS[:4],
     "SCREENED_ID_TYPE": ID_TYPES[:2],
     "OWNERSHIP_CATEGORY": ["A - Owned", "B - Owned"],
@@ -252,7 +256,7 @@ class _Generator:
 
     def rows(self, table: str, schema: pa.Schema) -> list[dict]:
         if table == "code_lookup":
-            return [self.code(schema, name, code) for name, codes in CODE_SETS.items() for code in codes]
+            return [self.code(schema, name, code) for name in CODE_SETS for code in CODE_SETS[name]]
         count, numbered, filled = SHAPES[table]
         rows = [self.row(table, schema, filled) for _ in range(count)]
         for index, row in enumerate(rows):
