@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.dates import compact_text
 from ledgersift.operators.joins import absent_from
-from ledgersift.operators.rows import conform, literal_rows, union_all
+from ledgersift.operators.rows import conform, literal_rows, union_all, with_missing
 from ledgersift.plans.feeds import accounts, customers, parties, transactions
 from ledgersift.plans.feeds.rates import latest_rates
 from ledgersift.runtime import concurrently
@@ -76,9 +76,9 @@ MULTI_SOURCE_FEEDS = {
 FEEDS = DAILY_FEEDS | MULTI_SOURCE_FEEDS
 
 
-def delivery_of(tables: SourceTables, root: str, run_date: date) -> Warehouse:
+def delivery_of(spark: SparkSession, root: str, run_date: date) -> Warehouse:
     """The warehouse of one processing date. Each date has its own, so a rerun touches no other."""
-    return Warehouse(tables.spark, f"{root}/{processing_date(run_date).isoformat()}")
+    return Warehouse(spark, f"{root}/{processing_date(run_date).isoformat()}")
 
 
 def deliver_feeds(
@@ -95,7 +95,7 @@ def deliver_feeds(
     order or reserved blank fields gets them through ``layouts``.
     """
     tables.check(*{source for name in names for source in FEEDS[name].sources})
-    delivery, day = delivery_of(tables, root, run_date), processing_date(run_date)
+    delivery, day = delivery_of(tables.spark, root, run_date), processing_date(run_date)
 
     with delivery.publish() as out:
 
@@ -119,7 +119,8 @@ def control_totals(feeds: Mapping[str, DataFrame], day: date) -> DataFrame:
     for name, rows in feeds.items():
         amounts = [column for column in _AMOUNTS if column in rows.columns]
         marks = F.lit(name).alias("feed"), F.lit(1).alias("one")
-        parts.append(rows.select(*marks, "customer_id", *amounts))
+        attributed = with_missing(rows, {"customer_id": "string"})
+        parts.append(attributed.select(*marks, "customer_id", *amounts))
         blanks.append((name, *(0 if column in amounts else None for column in _AMOUNTS)))
     blank_schema = "feed string, amount_in int, amount_out int"
     every_feed = literal_rows(parts[0].sparkSession, blanks, blank_schema)

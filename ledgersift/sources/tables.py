@@ -22,11 +22,11 @@ class SourceTables:
 
     def __init__(self, spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None):
         self.spark = spark
-        self._folder = str(folder).rstrip("/")
+        self.folder = str(folder).rstrip("/")
         self._paths = dict(paths or {})
 
     def path(self, name: str) -> str:
-        return self._paths.get(name, f"{self._folder}/{name}.parquet")
+        return self._paths.get(name, f"{self.folder}/{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

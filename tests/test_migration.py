@@ -154,7 +154,8 @@ def test_customers_and_accounts_are_added(migrated):
     assert contents(migrated, "purposes", "code") == [("S2", "U1")]
     assert contents(migrated, "accounts", "account_no") == [("S2", "Z7")]
     assert contents(migrated, "expected_activity", "expected_count") == [("S2", 5)]
-    assert rows(migrated.target.read("exceptions"), "source_key", "action") == [("CLASHES", "TAKEN")]
+    exceptions = migrated.target.read("exceptions")
+    assert rows(exceptions, "source_key", "action") == [("CLASHES", "TAKEN")]
 
 
 def test_history_skips_only_what_the_target_holds(migrated):

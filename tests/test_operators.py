@@ -82,7 +82,8 @@ def test_presence_joins_let_nulls_match_nothing_and_keep_repeats(spark):
 def test_a_tiled_join_is_whole_and_balanced(spark):
     left = spark.range(400).selectExpr("nullif(if(id < 300, 0, id % 50), 7) AS key", "id AS a")
     right = spark.range(300).selectExpr("nullif(if(id < 200, 0, id % 70), 7) AS key", "id AS b")
-    tiled, expected = joins.tiled_join(left, right, "key", "a", "b", 20), rows(left.join(right, "key"))
+    tiled = joins.tiled_join(left, right, "key", "a", "b", side=20)
+    expected = rows(left.join(right, "key"))
     assert rows(tiled) == expected
     assert largest_task(tiled) < len(expected) / 8
 
@@ -126,7 +127,8 @@ def test_a_stratified_sample_is_fair_and_ignores_partitioning(spark):
     drawn = rows(stratified_sample(people, ["stratum"], ["member"], 1, seed=7))
     assert len(drawn) == 2000
     assert all(420 < count < 580 for count in Counter(member for _, member in drawn).values())
-    assert drawn == rows(stratified_sample(people.repartition(3), ["stratum"], ["member"], 1, seed=7))
+    reshuffled = people.repartition(3)
+    assert drawn == rows(stratified_sample(reshuffled, ["stratum"], ["member"], 1, seed=7))
     assert drawn != rows(stratified_sample(people, ["stratum"], ["member"], 1, seed=8))
     assert stratified_sample(people, ["stratum"], ["member"], 9, seed=7).count() == 8000
 

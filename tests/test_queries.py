@@ -82,7 +82,7 @@ def test_no_plan_has(flaw, runs):
     [
         ("a cartesian product", "SELECT * FROM range(5), range(5)"),
         ("a window over a single partition", "SELECT rank() OVER (ORDER BY id) FROM range(50)"),
-        ("a window that takes whole groups", "SELECT sum(id) OVER (PARTITION BY -id) FROM range(5)"),
+        ("a window that takes whole groups", "SELECT sum(id) OVER (PARTITION BY id) FROM range(5)"),
     ],
 )
 def test_the_plan_check_recognizes(flaw, statement, spark):

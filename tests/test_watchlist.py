@@ -23,7 +23,8 @@ def alias(name, updated="2", **more):
 
 def entry(entry_id, name, updated="2", deleted="N", **more):
     place = {"store": "GLOBAL", "group_no": 1, "entity_id": 1, "address": "old"}
-    return place | dict(entry_id=entry_id, entry_name=name, updated=updated, deleted=deleted, **more)
+    state = {"entry_id": entry_id, "entry_name": name, "updated": updated, "deleted": deleted}
+    return place | state | more
 
 
 def feed(*names):
@@ -151,7 +152,11 @@ def test_ownership_citations_and_dashes(make_tables):
         }
 
     tables = make_tables(
-        feed_entity=[owned(1, "A - Owned", 399), owned(2, "A - Owned", 400), owned(3, "A – Owned", 3)],
+        feed_entity=[
+            owned(1, "A - Owned", 399),
+            owned(2, "A - Owned", 400),
+            owned(3, "A – Owned", 3),
+        ],
         code_lookup=[code("OWNERSHIP_CATEGORY", "A - Owned")],
     )
     exact = {1: "r" * 397 + ";r", 2: lists.CITATIONS_TOO_LONG}
