@@ -7,7 +7,6 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
 
@@ -55,7 +54,21 @@ def command(*options: Option) -> Callable[[Handler], Handler]:
     return register
 
 
-DATA = option("--data", "folder of source tables", required=True)
+def together(*options: Option) -> Option:
+    return lambda parser: [add_option(parser) for add_option in options]
+
+
+DATA = together(
+    option("--data", "folder of source tables", required=True),
+    option(
+        "--path",
+        "read one source table from elsewhere",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "PATH"),
+    ),
+)
 OUT = option("--out", "folder that the job publishes to", required=True)
 FILES = option("--files", "folder of input files", required=True)
 ACTOR = option("--actor", "who is stamped on changed rows", default=SYSTEM_ACTOR)
@@ -67,7 +80,11 @@ _DAY = {"type": date.fromisoformat, "required": True}
 _RANGE = {"type": datetime.fromisoformat, "nargs": 2, "required": True, "metavar": ("START", "END")}
 
 
-@command(option("name", ", ".join(QUERIES), choices=QUERIES, metavar="NAME"), DATA, OUT)
+@command(
+    option("name", ", ".join(QUERIES), choices=QUERIES, metavar="NAME"),
+    option("--data", "folder of source tables", required=True),
+    OUT,
+)
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query and publish its rows under its name."""
     _publish(args, **{args.name: QUERIES[args.name](spark, args.data)})
@@ -92,26 +109,22 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     OUT,
     ACTOR,
     AT,
-    option("--branch-profile", "use the branch's set of lists", action="store_true"),
-    option("--authority", "whose list the branch must screen", default=sync.DEFAULT_AUTHORITY),
     option(
-        "--place",
-        "merge a list into another store and group",
+        "--list",
+        "a list to sync, with its store and group; the head-office lists if none is given",
         nargs=3,
         action="append",
         default=[],
-        metavar=("LIST", "STORE", "GROUP"),
+        metavar=("NAME", "STORE", "GROUP"),
     ),
+    option("--authority", "whose list the branch must screen", default=sync.DEFAULT_AUTHORITY),
+    option("--fold-dashes", "read dashes in categories as hyphens", action="store_true"),
     option("--allow-empty", "let an empty list delete its whole group", action="store_true"),
 )
 def sync_watchlists(spark: SparkSession, args: Namespace) -> None:
     """Merge the sanctions feed into the watchlists, with an audit trail."""
-    profile = sync.head_office_profile(args.authority)
-    if args.branch_profile:
-        profile = sync.branch_profile()
-    for name, store, group_no in args.place:
-        profile[name] = replace(profile[name], store=store, group_no=int(group_no))
-    targets = list(profile.values())
+    given = {name: (store, int(group_no)) for name, store, group_no in args.list}
+    targets = sync.list_targets(given or sync.HEAD_OFFICE_PROFILE, args.authority, args.fold_dashes)
     print(sync.run_sync(*_ends(spark, args), targets, _stamp(args), args.allow_empty))
 
 
@@ -124,7 +137,7 @@ def sync_watchlists(spark: SparkSession, args: Namespace) -> None:
 )
 def find_entries(spark: SparkSession, args: Namespace) -> None:
     """List watchlist entries with their group's description."""
-    tables = SourceTables(spark, args.data)
+    tables = _tables(spark, args)
     filters = args.group, args.name, args.entity
     _publish(args, entries=directory.find_entries(tables["list_entry"], tables.codes, *filters))
 
@@ -142,22 +155,20 @@ def import_list(spark: SparkSession, args: Namespace) -> None:
     RUN_ID,
     ACTOR,
     AT,
-    option("--xref", "path of the mapping table, if it is not among the source tables"),
     option("--prefix", "mark of unmapped accounts and lists", default=MigrationOptions.prefix),
     option("--shared-numbers", "match customers by number, without mappings", action="store_true"),
 )
 def migrate(spark: SparkSession, args: Namespace) -> int:
     """Run or resume a bank migration."""
-    tables = SourceTables(spark, args.data, {"key_xref": args.xref} if args.xref else None)
     options = MigrationOptions(args.run_id, args.prefix, args.shared_numbers, _stamp(args))
-    run = Migration(tables, args.out, options)
+    run = Migration(_tables(spark, args), args.out, options)
     return 0 if all([run_module(run, module) for module in args.modules]) else 1
 
 
 @command(DATA, OUT, RUN_ID)
 def rollback(spark: SparkSession, args: Namespace) -> None:
     """Remove the customers that a migration created, with all their rows."""
-    run = Migration(SourceTables(spark, args.data), args.out, MigrationOptions(args.run_id))
+    run = Migration(_tables(spark, args), args.out, MigrationOptions(args.run_id))
     roll_back(run).show()
 
 
@@ -183,7 +194,7 @@ def export_customers(spark: SparkSession, args: Namespace) -> None:
 )
 def deliver_feeds(spark: SparkSession, args: Namespace) -> None:
     """Deliver a day's core-banking feeds with control totals."""
-    tables = SourceTables(spark, args.data)
+    tables = _tables(spark, args)
     delivered = delivery.deliver_feeds(tables, args.out, args.run_date, args.feeds)
     delivered.read(delivery.CONTROL_TOTALS).show(truncate=False)
 
@@ -237,7 +248,7 @@ def report_high_risk(spark: SparkSession, args: Namespace) -> None:
 @command(DATA, OUT, option("--wanted", "CSV with the single column customer_no", required=True))
 def extract_filings(spark: SparkSession, args: Namespace) -> None:
     """Extract the suspicious-activity filings of the customers that an examiner chose."""
-    tables = SourceTables(spark, args.data)
+    tables = _tables(spark, args)
     wanted = read_text_csv(spark, args.wanted, ["customer_no"])
     _publish(args, filings=filings.filings_of(tables["customer_master"], wanted, tables.codes))
 
@@ -245,7 +256,7 @@ def extract_filings(spark: SparkSession, args: Namespace) -> None:
 @command(DATA, OUT, option("--typos", "typing errors to forgive", type=int, default=1))
 def screen_names(spark: SparkSession, args: Namespace) -> None:
     """Screen all customer and related-party names against the live watchlists."""
-    tables = SourceTables(spark, args.data)
+    tables = _tables(spark, args)
     customers, entries = tables["core_customer"], tables["list_entry"]
     matches = names.screen_customers(customers, entries, tables.codes, args.typos)
     _publish(args, name_matches=matches)
@@ -284,7 +295,7 @@ def compare_replays(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-_MESSAGE_FOLDER = (
+_MESSAGE_FOLDER = together(
     FILES,
     OUT,
     option("--prefix", "start of the file names to take", required=True),
@@ -293,7 +304,7 @@ _MESSAGE_FOLDER = (
 _SUFFIX = partial(option, "--suffix", "what this replay adds to each reference")
 
 
-@command(*_MESSAGE_FOLDER, DATA, _SUFFIX(default=requests.JsonRequests.reference_suffix))
+@command(_MESSAGE_FOLDER, DATA, _SUFFIX(default=requests.JsonRequests.reference_suffix))
 def prepare_json_requests(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of XML payment messages into routed JSON screening requests."""
     tables, warehouse = _ends(spark, args)
@@ -301,7 +312,7 @@ def prepare_json_requests(spark: SparkSession, args: Namespace) -> None:
     requests.publish_requests(files, requests.JsonRequests(args.suffix), warehouse, args.batch_size)
 
 
-@command(*_MESSAGE_FOLDER, _SUFFIX(default=requests.SoapRequests.reference_suffix))
+@command(_MESSAGE_FOLDER, _SUFFIX(default=requests.SoapRequests.reference_suffix))
 def prepare_soap_requests(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of text payment messages into SOAP screening requests."""
     warehouse = Warehouse(spark, args.out)
@@ -345,7 +356,7 @@ def digest_errors(spark: SparkSession, args: Namespace) -> None:
 @command(DATA, OUT, EVERY)
 def collect_errors(spark: SparkSession, args: Namespace) -> None:
     """Append newly delivered errors to a table."""
-    errors.collect_errors(SourceTables(spark, args.data).stream("events"), args.out, args.every)
+    errors.collect_errors(_tables(spark, args).stream("events"), args.out, args.every)
 
 
 @command(DATA, OUT, EVERY)
@@ -364,8 +375,12 @@ def stream_volumes(spark: SparkSession, args: Namespace) -> None:
     payments.maintain_screening_volumes(messages, warehouse, args.zone, args.every)
 
 
+def _tables(spark: SparkSession, args: Namespace) -> SourceTables:
+    return SourceTables(spark, args.data, dict(args.path))
+
+
 def _ends(spark: SparkSession, args: Namespace) -> tuple[SourceTables, Warehouse]:
-    return SourceTables(spark, args.data), Warehouse(spark, args.out)
+    return _tables(spark, args), Warehouse(spark, args.out)
 
 
 def _stamp(args: Namespace) -> Stamp:

@@ -84,11 +84,20 @@ def decide_customers(
     judged = numbers.join(claims, "source_no", "left").selectExpr(
         "*", "coalesce(mapped_no, source_no) AS target_no", f"{_WITHIN_BATCH} AS within_batch"
     )
-    created = judged.selectExpr("target_no", f"within_batch = 'INSERT' AND NOT {_FOLDS} AS created")
+    arrivals = judged.selectExpr(
+        "target_no", f"{_FOLDS} AS folds", "within_batch = 'INSERT' AND NOT folds AS creates"
+    )
     holders = (
-        union_all([_target_numbers(customers), created])
+        union_all([_target_numbers(customers), arrivals])
         .groupBy("target_no")
-        .agg(F.min("customer_key").alias("master_key"), F.bool_or("created").alias("is_created"))
+        .agg(
+            F.min("customer_key").alias("master_key"),
+            F.bool_or("creates").alias("is_created"),
+            F.bool_or("folds").alias("is_folded_into"),
+            F.count("folds").alias("arrivals"),
+        )
+        # Only numbers that a staged customer is folded into or collides with decide anything.
+        .where("is_folded_into OR (arrivals > 0 AND master_key IS NOT NULL)")
     )
     by_number = lookup(judged, holders, "target_no").selectExpr(
         "source_no", "target_no", "flag", "master_key", f"{_ACTION} AS action"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,26 +43,26 @@ def watchlist_jurisdiction_list(spark: SparkSession, data_dir: str) -> DataFrame
 
 def watchlist_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live-store entry after syncing the four head-office lists, with its outcome."""
-    warehouse = _synced(spark, data_dir, sync.head_office_profile())
+    warehouse = _synced(spark, data_dir, sync.HEAD_OFFICE_PROFILE)
     return warehouse.read(sync.ENTRIES).select(*_image(), "outcome")
 
 
 def watchlist_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of that sync: one coded row per change."""
-    warehouse = _synced(spark, data_dir, sync.head_office_profile())
+    warehouse = _synced(spark, data_dir, sync.HEAD_OFFICE_PROFILE)
     return warehouse.read(sync.AUDIT).select(*_image(), "action_code", "action_time")
 
 
 def watchlist_branch_sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries per group and outcome after a sync under the branch profile."""
-    entries = _synced(spark, data_dir, sync.branch_profile()).read(sync.ENTRIES)
+    entries = _synced(spark, data_dir, sync.BRANCH_PROFILE).read(sync.ENTRIES)
     return entries.groupBy("store", "group_no", "outcome").agg(F.count("*").alias("entries"))
 
 
 def watchlist_branch_entry_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the jurisdiction list's entries after a sync; new ones continue the sequence."""
     tables = SourceTables(spark, data_dir)
-    target = sync.head_office_profile()["jurisdiction"]
+    (target,) = sync.list_targets({"jurisdiction": sync.HEAD_OFFICE_PROFILE["jurisdiction"]})
     listed = sync.build_lists(tables["feed_entity"], tables.codes, [target], allow_empty=True)
     merged = sync.merge_entries(tables["list_entry"], listed, [target], Stamp())
     return merged.where(target.scope).selectExpr(
@@ -81,7 +79,7 @@ def watchlist_with_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_stale_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Details that differ from the feed under an unchanged version, which no sync repairs."""
     tables = SourceTables(spark, data_dir)
-    targets = list(sync.head_office_profile().values())
+    targets = sync.list_targets(sync.HEAD_OFFICE_PROFILE)
     listed = sync.build_lists(tables["feed_entity"], tables.codes, targets, allow_empty=True)
     return sync.stale_details(sync.live_stores(tables["list_entry"]), listed, targets)
 
@@ -94,11 +92,9 @@ def watchlist_ownership_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tolerant.join(exact, "entity_id", "left_anti")
 
 
-def _synced(
-    spark: SparkSession, data_dir: str, profile: Mapping[str, sync.ListTarget]
-) -> Warehouse:
+def _synced(spark: SparkSession, data_dir: str, profile: sync.Profile) -> Warehouse:
     warehouse, tables = Warehouse.scratch(spark), SourceTables(spark, data_dir)
-    sync.run_sync(tables, warehouse, list(profile.values()), Stamp(), allow_empty=True)
+    sync.run_sync(tables, warehouse, sync.list_targets(profile), Stamp(), allow_empty=True)
     return warehouse
 
 

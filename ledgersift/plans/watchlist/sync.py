@@ -19,7 +19,7 @@ Deleting only marks an entry, so that past screening hits can still be explained
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
@@ -45,6 +45,20 @@ LIVE_STORES = ["GLOBAL", "BRANCH"]
 ENTRIES, AUDIT = "watchlist_entries", "watchlist_audit"
 DEFAULT_AUTHORITY = "Island Treasury"
 
+# A profile names the lists that a site keeps, each with its store and group.
+Profile = Mapping[str, tuple[str, int]]
+HEAD_OFFICE_PROFILE = {
+    "primary": ("GLOBAL", 1),
+    "ownership": ("GLOBAL", 27),
+    "identifier": ("GLOBAL", 10),
+    "jurisdiction": ("BRANCH", 5),
+}
+BRANCH_PROFILE = {
+    "strong_alias": ("GLOBAL", 1),
+    "ownership": ("BRANCH", 27),
+    "identifier": ("BRANCH", 29),
+}
+
 ACTION_CODES = {"INSERT": "01", "REVIVE": "01", "UPDATE": "02", "DELETE": "03"}
 
 IDENTITY = ["store", "group_no", "entity_id", "entry_name"]
@@ -77,25 +91,26 @@ class ListTarget:
         return (F.col("store") == self.store) & (F.col("group_no") == self.group_no)
 
 
-def head_office_profile(authority: str = DEFAULT_AUTHORITY) -> dict[str, ListTarget]:
-    """Three bank-wide lists, and one jurisdiction's list for the branch under it."""
-    return {
-        "primary": ListTarget(lists.primary_list, "GLOBAL", 1),
-        "ownership": ListTarget(lists.ownership_list, "GLOBAL", 27),
-        "identifier": ListTarget(lists.identifier_list, "GLOBAL", 10, keyed_by_id_type=True),
-        "jurisdiction": ListTarget(
-            partial(lists.jurisdiction_list, authority=authority), "BRANCH", 5
-        ),
-    }
-
-
-def branch_profile() -> dict[str, ListTarget]:
-    """Strong aliases bank-wide; ownership and identifiers for one branch only."""
-    return {
-        "primary": ListTarget(lists.strong_alias_list, "GLOBAL", 1),
-        "ownership": ListTarget(lists.ownership_list, "BRANCH", 27),
-        "identifier": ListTarget(lists.identifier_list, "BRANCH", 29, keyed_by_id_type=True),
+def list_targets(
+    profile: Profile, authority: str = DEFAULT_AUTHORITY, fold_dashes: bool = False
+) -> list[ListTarget]:
+    """The targets of a profile. ``authority`` selects the jurisdiction list."""
+    builders = {
+        "primary": lists.primary_list,
+        "strong_alias": lists.strong_alias_list,
+        "ownership": partial(lists.ownership_list, fold_dashes=fold_dashes),
+        "identifier": partial(lists.identifier_list, fold_dashes=fold_dashes),
+        "jurisdiction": partial(lists.jurisdiction_list, authority=authority),
     }
+    for name, (store, _) in profile.items():
+        if name not in builders or store not in LIVE_STORES:
+            raise ValueError(f"the lists are {list(builders)} and the stores {LIVE_STORES}")
+    if len(set(profile.values())) < len(profile):
+        raise ValueError("two lists cannot be merged into the same group")
+    return [
+        ListTarget(builders[name], store, group_no, keyed_by_id_type=name == "identifier")
+        for name, (store, group_no) in profile.items()
+    ]
 
 
 def run_sync(
@@ -134,22 +149,18 @@ def build_lists(
     entities: DataFrame, codes: CodeBook, targets: Sequence[ListTarget], allow_empty: bool = False
 ) -> DataFrame:
     """Compute all lists once, as the entries that their groups should hold."""
-    if len({(target.store, target.group_no) for target in targets}) < len(targets):
-        raise ValueError("two lists cannot be merged into the same group")
-    rows = union_all(
-        target.build(entities, codes).withColumns(
-            {"store": F.lit(target.store), "group_no": F.lit(target.group_no)}
-        )
-        for target in targets
-    )
-    rows = with_missing(rows, dict.fromkeys(lists.DETAILS, "string"))
-    rows = rows.withColumns({"deleted": F.lit("N"), "city": or_empty("city")})
-    sizes = F.array(*(F.count_if(target.scope) for target in targets))
-    listed, sizes = materialize_measured(rows.select(*IDENTITY, *CONTENT), sizes)
-    for target, size in zip(targets, sizes, strict=True):
+
+    def build(target: ListTarget) -> DataFrame:
+        rows = with_missing(target.build(entities, codes), dict.fromkeys(lists.DETAILS, "string"))
+        place = {"store": F.lit(target.store), "group_no": F.lit(target.group_no)}
+        rows = rows.withColumns({**place, "deleted": F.lit("N"), "city": or_empty("city")})
+        listed, size = materialize_measured(rows.select(*IDENTITY, *CONTENT), F.count("*"))
         if not size and not allow_empty:
             raise EmptyList(f"the list for {target.store} group {target.group_no} is empty")
-    return listed
+        return listed
+
+    builds = (partial(build, target) for target in targets)
+    return union_all(concurrently(entities.sparkSession, *builds))
 
 
 def merge_entries(

@@ -59,5 +59,8 @@ def read_deliveries(
         raise FileNotFoundError(path)
     # A file stream accepts a single file only in the form of a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark would pass over a new file whose time stamp is more than a week old.
+    reader = spark.readStream.schema(schema).options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
+    )
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -21,7 +21,7 @@ from ledgersift.functions.dates import from_instant, to_instant, wall_clock
 from ledgersift.functions.text import one_line, recode
 from ledgersift.operators.rows import literal_rows
 from ledgersift.sources.warehouse import Warehouse
-from ledgersift.streaming.sinks import maintain_aggregate, run_stream
+from ledgersift.streaming.sinks import maintain_aggregate, run_to_end, start
 
 log = logging.getLogger(__name__)
 
@@ -102,8 +102,8 @@ def window_status(
 
 def status_at(graded: DataFrame, now: datetime, length: timedelta) -> tuple[str, str]:
     """The status of the last complete window of :func:`window_status`, and a one-line summary."""
-    start = F.col("window_start")
-    just_ended = (start > wall_clock(now - 2 * length)) & (start <= wall_clock(now - length))
+    began = F.col("window_start")
+    just_ended = (began > wall_clock(now - 2 * length)) & (began <= wall_clock(now - length))
     window = graded.where(just_ended | (F.col("status") == "UNKNOWN")).first()
     if window and window.status == "UNKNOWN":
         return window.status, "the event log could not be read"
@@ -149,7 +149,8 @@ def collect_errors(events: DataFrame, root: str, every: str | None = None) -> Da
     repeated wherever the job stops.
     """
     errors, table = error_records(events), f"{root}/errors"
-    run_stream(errors.writeStream.format("parquet").option("path", table), root, "errors", every)
+    writer = errors.writeStream.format("parquet").option("path", table)
+    run_to_end(start(writer, root, "errors", every))
     return events.sparkSession.read.schema(errors.schema).parquet(table)
 
 

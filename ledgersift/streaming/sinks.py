@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgersift.operators.rows import first_per_key, literal_rows
@@ -16,11 +17,22 @@ from ledgersift.sources.warehouse import PARQUET, Storage, Warehouse
 # A table of revisions is rewritten with only its current rows once it has this many loads.
 LOADS_BEFORE_COMPACTION = 32
 
+# An aggregate over time has few groups however many rows go in. Each of its shuffle partitions is a
+# state store that writes files for every batch, so a batch job's thousands would only slow it down.
+MAX_STATE_PARTITIONS = 16
 
-def run_stream(writer: DataStreamWriter, root: str, name: str, every: str | None) -> None:
-    """Run until all present deliveries are done or, with an interval ``every``, until stopped."""
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
+
+def start(writer: DataStreamWriter, root: str, name: str, every: str | None) -> StreamingQuery:
+    """Start from the bookmark, to run at the interval ``every`` or until no delivery is left."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=f"{root}/_bookmarks/{name}")
+    return writer.trigger(**trigger).start(checkpointLocation=f"{root}/_bookmarks/{name}")
+
+
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for the query, and leave nothing running if the wait is interrupted."""
     try:
         query.awaitTermination()
     finally:
@@ -66,7 +78,17 @@ def maintain_aggregate(
 ) -> DataFrame:
     """Keep table ``name`` equal to a streaming aggregate, and return it when the stream ends."""
     table = RevisedTable(warehouse, name, keys, totals.schema)
-    for_each_batch(totals, table.revise, warehouse, name, every, mode="update")
+    writer = totals.writeStream.outputMode("update").foreachBatch(table.revise)
+    conf = totals.sparkSession.conf
+    # A query copies the session's settings as it starts, and has no other way to be given this one.
+    with _starting:
+        usual = conf.get(_SHUFFLE_PARTITIONS)
+        conf.set(_SHUFFLE_PARTITIONS, min(int(usual), MAX_STATE_PARTITIONS))
+        try:
+            query = start(writer, warehouse.root, name, every)
+        finally:
+            conf.set(_SHUFFLE_PARTITIONS, usual)
+    run_to_end(query)
     return table.current()
 
 
@@ -76,8 +98,6 @@ def for_each_batch(
     warehouse: Warehouse,
     name: str,
     every: str | None,
-    mode: str = "append",
 ) -> None:
     """Pass each micro-batch to ``handle``, which must be harmless to repeat."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    run_stream(writer, warehouse.root, name, every)
+    run_to_end(start(stream.writeStream.foreachBatch(handle), warehouse.root, name, every))

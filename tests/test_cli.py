@@ -27,7 +27,7 @@ def cli(spark, data_root, tmp_path):
 @pytest.mark.parametrize(
     ("line", "table"),
     [
-        ("sync-watchlists {data} --branch-profile --place primary BRANCH 1", "watchlist_audit"),
+        ("sync-watchlists {data} --list strong_alias BRANCH 1", "watchlist_audit"),
         ("find-entries {data} --group 1", "entries"),
         ("export-customers {data}", "customer_buffer"),
         ("load-deposits {data} " + DEPOSITS, "changed_time_deposits"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -138,6 +139,7 @@ def test_the_collector_neither_misses_nor_repeats(log, tmp_path):
     assert collected() == [(1,), (1,)]
     (log.folder / "0.parquet").write_text("overwritten to prove that it is not read again")
     log.deliver(error(3, -99999), error(4, 0, ts=None))
+    os.utime(log.folder / "1.parquet", (1e9, 1e9))
     assert collected() == collected() == [(1,), (1,), (3,), (4,)]
     forget_last_commit(tmp_path)
     assert collected() == [(1,), (1,), (3,), (4,)]

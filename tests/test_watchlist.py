@@ -13,7 +13,7 @@ from ledgersift.sources.warehouse import Warehouse
 from ledgersift.stamp import Stamp
 from tests.support import Stopped, code, mapping, reopened, rows, stop_after_writing
 
-PRIMARY = [sync.ListTarget(lists.primary_list, "GLOBAL", 1)]
+PRIMARY = sync.list_targets({"primary": ("GLOBAL", 1)})
 MONDAY, TUESDAY = Stamp("first", datetime(2026, 6, 29)), Stamp("second", datetime(2026, 6, 30))
 
 
@@ -113,8 +113,21 @@ def test_an_empty_list_needs_consent(make_tables, warehouse):
     assert sync.run_sync(tables, warehouse, PRIMARY, MONDAY, allow_empty=True)["DELETE"] == 1
 
 
+@pytest.mark.parametrize(
+    "profile",
+    [
+        {"unheard_of": ("GLOBAL", 1)},
+        {"primary": ("INCOMING", 1)},
+        {"primary": ("GLOBAL", 1), "ownership": ("GLOBAL", 1)},
+    ],
+)
+def test_an_impossible_profile_is_refused(profile):
+    with pytest.raises(ValueError):
+        sync.list_targets(profile)
+
+
 def test_a_second_sync_changes_nothing_and_ids_stay_unique(spark, awkward_dir, warehouse):
-    tables, targets = SourceTables(spark, awkward_dir), list(sync.head_office_profile().values())
+    tables, targets = SourceTables(spark, awkward_dir), sync.list_targets(sync.HEAD_OFFICE_PROFILE)
     first = sync.run_sync(tables, warehouse, targets, MONDAY)
     before = rows(warehouse.read(sync.ENTRIES).drop("outcome", "previous"))
     assert not any(sync.run_sync(tables, warehouse, targets, TUESDAY).values())
