@@ -100,9 +100,13 @@ def tiled_join(
     by hashing each side's id column. Without such keys this is a plain join.
     """
     sides = left.select(on, F.lit(True).alias("_left")).union(right.select(on, F.lit(False)))
-    sizes = sides.where(F.col(on).isNotNull()).groupBy(on).agg(
-        F.ceil(F.count_if("_left") / side).alias("_tile_rows"),
-        F.ceil(F.count_if(~F.col("_left")) / side).alias("_tile_columns"),
+    sizes = (
+        sides.where(F.col(on).isNotNull())
+        .groupBy(on)
+        .agg(
+            F.expr(f"greatest(1, ceil(count_if(_left) / {side})) AS _tile_rows"),
+            F.expr(f"greatest(1, ceil(count_if(NOT _left) / {side})) AS _tile_columns"),
+        )
     )
     tile_count = F.col("_tile_rows") * F.col("_tile_columns")
     grids, tiles = materialize_measured(sizes.where(tile_count > 1), F.sum(tile_count))

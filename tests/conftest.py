@@ -21,6 +21,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.maxMetadataStringLength": "2000",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
         # A zone with daylight saving time shows any result that depends on the session's zone.

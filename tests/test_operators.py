@@ -88,6 +88,11 @@ def test_a_tiled_join_is_whole_and_balanced(spark):
     assert largest_task(tiled) < len(expected) / 8
 
 
+def test_a_tiled_join_copes_with_a_hot_key_that_has_no_partner(spark, skewed):
+    right = literal_rows(spark, [(1, 5)], "key bigint, b int")
+    assert rows(joins.tiled_join(skewed, right, "key", "id", "b")) == [(1, 1, 5)]
+
+
 def test_rows_are_numbered_across_partitions(spark, shuffled, skewed):
     numbered = rows(number_rows(skewed.repartition(5), ["key", "id"], "n"))
     assert [n for _, _, n in numbered] == list(range(1, 60_001))
