@@ -1,16 +1,22 @@
-"""Table changes as pure functions from the old table to the new one.
-
-A plain update is ``withColumns`` and a plain delete is ``where``; these are the keyed changes.
-"""
+"""Table changes as pure functions from the old table to the new one."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.joins import absent_from
 
 
+def update_where(table: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:
+    """Set columns to the given expressions or constants on the rows where ``condition`` holds."""
+    return table.withColumns(
+        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
+    )
+
+
 def upsert(table: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     """Set the columns of ``changes``, nulls too, on matching rows and insert the other changes.
 
@@ -18,9 +24,8 @@ def upsert(table: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     """
     changed = [name for name in changes.columns if name not in keys]
     joined = table.join(changes.select(*keys, F.struct(*changed).alias("_new")), keys, "full")
-    has_change = F.col("_new").isNotNull()
-    values = {n: F.when(has_change, F.col(f"_new.{n}")).otherwise(F.col(n)) for n in changed}
-    return joined.withColumns(values).select(table.columns)
+    values = {name: F.col(f"_new.{name}") for name in changed}
+    return update_where(joined, F.isnotnull("_new"), values).select(table.columns)
 
 
 def replace_groups(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:

@@ -17,8 +17,9 @@ from ledgersift.operators.rows import conform, literal_rows, union_all, with_mis
 from ledgersift.plans.feeds import accounts, customers, parties, transactions
 from ledgersift.plans.feeds.rates import latest_rates
 from ledgersift.runtime import concurrently
+from ledgersift.sources.codebook import CodeBook
 from ledgersift.sources.tables import SourceTables
-from ledgersift.sources.warehouse import Warehouse
+from ledgersift.sources.warehouse import Publication, Warehouse
 from ledgersift.stamp import processing_date
 
 log = logging.getLogger(__name__)
@@ -31,8 +32,8 @@ _AMOUNTS = ["amount_in", "amount_out"]
 class Feed:
     """``build`` takes the named ``inputs`` in order, then the run date.
 
-    An input is a source table, ``codes`` or ``rates``. ``date_text`` writes the processing date of
-    a feed whose rows do not carry one.
+    An input is a source table, ``codes`` or ``rates``. ``date_text`` is how the feed writes its
+    processing date.
     """
 
     build: Callable[..., DataFrame]
@@ -44,7 +45,7 @@ class Feed:
         return {"code_lookup" if name in ("codes", "rates") else name for name in self.inputs}
 
     def rows(self, tables: SourceTables, run_date: date) -> DataFrame:
-        def resolve(name: str):
+        def resolve(name: str) -> DataFrame | CodeBook:
             if name == "rates":
                 return latest_rates(tables.codes)
             return tables.codes if name == "codes" else tables[name]
@@ -56,7 +57,7 @@ _CUSTOMER_INPUTS = ["core_customer", "core_account", "facility_node"]
 
 DAILY_FEEDS = {
     "customer_feed_classified": Feed(customers.classified_feed, _CUSTOMER_INPUTS),
-    "shareholder_feed": Feed(parties.shareholder_feed, ["core_customer"]),
+    "shareholder_feed": Feed(parties.shareholder_feed, ["core_customer"], date.isoformat),
     "cash_account_feed": Feed(accounts.cash_account_feed, ["core_account"]),
     "time_deposit_feed": Feed(accounts.time_deposit_feed, ["core_account"]),
     "loan_feed": Feed(accounts.loan_feed, ["core_account", "rates"]),
@@ -87,7 +88,6 @@ def deliver_feeds(
     run_date: date,
     names: Sequence[str] = tuple(DAILY_FEEDS),
     layouts: Mapping[str, Sequence[str]] | None = None,
-    controlled: bool = True,
 ) -> Warehouse:
     """Publish the named feeds, and their control totals, in place of any earlier ones of that date.
 
@@ -97,19 +97,20 @@ def deliver_feeds(
     tables.check(*{source for name in names for source in FEEDS[name].sources})
     delivery, day = delivery_of(tables.spark, root, run_date), processing_date(run_date)
 
-    with delivery.publish() as out:
+    def write(out: Publication, name: str) -> tuple[str, DataFrame]:
+        rows = FEEDS[name].rows(tables, run_date)
+        rows = rows.withColumn("processing_date", F.lit(FEEDS[name].date_text(day)))
+        load = out.replace(name, conform(rows, (layouts or {}).get(name, rows.columns)))
+        log.info("%s for %s: %d rows", name, day, load.count)
+        return name, load.rows
 
-        def write(name: str) -> DataFrame:
-            rows = FEEDS[name].rows(tables, run_date)
-            layout = (layouts or {}).get(name) or dict.fromkeys([*rows.columns, "processing_date"])
-            constants = {"processing_date": FEEDS[name].date_text(day)}
-            load = out.replace(name, conform(rows, list(layout), constants))
-            log.info("%s for %s: %d rows", name, day, load.count)
-            return load.rows
-
-        written = concurrently(tables.spark, *(partial(write, name) for name in names))
-        if controlled:
-            out.replace(CONTROL_TOTALS, control_totals(dict(zip(names, written, strict=True)), day))
+    with delivery.publish() as out:
+        written = dict(concurrently(tables.spark, *(partial(write, out, name) for name in names)))
+        totals = control_totals(written, day)
+        if delivery.has(CONTROL_TOTALS):
+            standing = delivery.read(CONTROL_TOTALS).where(~F.col("feed").isin(*names))
+            totals = totals.unionByName(standing)
+        out.replace(CONTROL_TOTALS, totals)
     return delivery
 
 

@@ -192,5 +192,5 @@ def _planned(spark: SparkSession, data_dir: str, run_date: date, feed: str) -> D
 
 def _delivered(spark: SparkSession, data_dir: str, run_date: date, feed: str) -> DataFrame:
     tables, root = SourceTables(spark, data_dir), scratch_folder(spark, "trial")
-    delivered = delivery.deliver_feeds(tables, root, run_date, [feed], controlled=False)
+    delivered = delivery.deliver_feeds(tables, root, run_date, [feed])
     return delivered.read(feed).drop("processing_date")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.flags import RISK_RANKS, risk_rank
 from ledgersift.operators.joins import flag_present, lookup
-from ledgersift.operators.rows import stratified_sample
+from ledgersift.operators.rows import first_per_key, stratified_sample, union_all
 from ledgersift.plans.migration import customers, risk
 from ledgersift.runtime import materialize, materialize_measured
 
@@ -102,6 +102,25 @@ def check_renumbering(decisions: DataFrame) -> tuple[DataFrame, int]:
     return rows, mismatches
 
 
+def overruled_mappings(xref: DataFrame) -> DataFrame:
+    """The mappings that disagree with the first one of their number, which is the one applied.
+
+    A later row is often a correction, so these want a look before the migration is run.
+    """
+    of_customers = customers.customer_mappings(xref).withColumn("kind", F.lit("CUSTOMER"))
+    of_accounts = xref.where("kind = 'ACCOUNT'").selectExpr(
+        "xref_id", "kind", "source_no", "target_no AS mapped_no"
+    )
+    number, mappings = ["kind", "source_no"], union_all([of_customers, of_accounts])
+    shown = ["xref_id", "mapped_no", "flag"]
+    applied = first_per_key(mappings, number, "xref_id").selectExpr(
+        *number, *(f"{name} AS applied_{name}" for name in shown)
+    )
+    return lookup(mappings.select(*number, *shown), applied, number, "inner").where(
+        "mapped_no IS DISTINCT FROM applied_mapped_no OR flag IS DISTINCT FROM applied_flag"
+    )
+
+
 def summed_mask_damage(buffer: DataFrame, key_map: DataFrame) -> DataFrame:
     """Customers whose watch flags go wrong in a merge that adds masks instead of combining them.
 

@@ -7,8 +7,8 @@ salted for the hot keys found beforehand.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,86 +20,126 @@ from ledgersift.plans.migration.customers import target_customers
 CHANNELS = "WIRE TTL CTS ACH MOI CHK ATM_CSH ATM_NCSH OTHER TRSF CCD DCD".split()
 
 # Transaction types that a reference identifies, and those identified only by their date.
-REFERENCED_TYPES = ["WIRE", "CHK", "OTHER"]
-DATED_TYPES = ["CTS", "ACH", "CASHIERCHK", "TRSF", "CCARD", "DCARD"]
+REFERENCED_TYPES = ("WIRE", "CHK", "OTHER")
+DATED_TYPES = ("CTS", "ACH", "CASHIERCHK", "TRSF", "CCARD", "DCARD")
 
 # A monthly row has each statistic for all movements, for credits and for debits.
-_COMBINE = {"amt": "sum", "cnt": "sum", "min": "min", "max": "max"}
+_COMBINED_BY = {"amt": "sum", "cnt": "sum", "min": "min", "max": "max"}
 MEASURES = {
     f"{side}_{statistic}": combine
-    for statistic, combine in _COMBINE.items()
+    for statistic, combine in _COMBINED_BY.items()
     for side in ("total", "credit", "debit")
 }
 
 
 @dataclass(frozen=True)
 class Family:
-    """The history rows whose ``record_type`` is one of ``kinds`` followed by ``suffix``."""
+    """The history rows whose ``record_type`` is one of ``kinds`` followed by ``suffix``.
+
+    They go to ``table`` with these ``columns``, some of them ``cleaned`` by an SQL expression. The
+    expression ``occasion`` tells apart the rows of one kind that a customer or account has.
+    """
 
     table: str
     suffix: str
     kinds: Sequence[str]
     kind_column: str
     columns: Sequence[str]
+    occasion: str
+    cleaned: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def by_account(self) -> bool:
+        return "account_no" in self.columns
+
+    @property
+    def identity(self) -> list[str]:
+        """A staged row is the same as one in the target if these agree."""
+        account = ["account_no"] if self.by_account else []
+        return ["customer_key", *account, self.kind_column, "occasion"]
 
     def rows(self, history: DataFrame) -> DataFrame:
         """This family's rows of both banks, with their kind in a column of its own."""
-        record_types = [kind + self.suffix for kind in self.kinds]
-        kind = F.substring_index("record_type", " ", 1)
-        members = history.where(F.col("record_type").isin(record_types))
-        return members.withColumn(self.kind_column, kind)
+        members = history.where(F.col("record_type").isin([k + self.suffix for k in self.kinds]))
+        return members.withColumn(self.kind_column, F.substring_index("record_type", " ", 1))
 
     def of_bank(self, history: DataFrame, bank: str) -> DataFrame:
         """One bank's rows in the layout of the target table."""
         rows = self.rows(history).where(F.col("bank") == bank)
         return rows.select("customer_key", self.kind_column, *self.columns)
 
+    def with_occasion(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("occasion", F.expr(self.occasion))
+
 
-MONTHLY_FACTS = Family("monthly_facts", " MTHLY FACT", CHANNELS, "channel", ["yyyymm", *MEASURES])
+MONTHLY_FACTS = Family(
+    table="monthly_facts",
+    suffix=" MTHLY FACT",
+    kinds=CHANNELS,
+    kind_column="channel",
+    columns=["yyyymm", *MEASURES],
+    occasion="yyyymm",
+)
 ACCOUNT_SUMMARIES = Family(
-    "account_summaries",
-    " MTHLY SMRY",
-    CHANNELS,
-    "channel",
-    ["application", "account_no", "yyyymm", *MEASURES],
+    table="account_summaries",
+    suffix=" MTHLY SMRY",
+    kinds=CHANNELS,
+    kind_column="channel",
+    columns=["application", "account_no", "yyyymm", *MEASURES],
+    occasion="yyyymm",
 )
 TRANSACTIONS = Family(
-    "transactions",
-    " FACT",
-    REFERENCED_TYPES + DATED_TYPES,
-    "txn_type",
-    ["application", "account_no", "txn_date", "reference"],
+    table="transactions",
+    suffix=" FACT",
+    kinds=REFERENCED_TYPES + DATED_TYPES,
+    kind_column="txn_type",
+    columns=["application", "account_no", "txn_date", "reference"],
+    occasion=f"if(txn_type IN {REFERENCED_TYPES}, reference, string(txn_date))",
+    cleaned={"reference": f"if(txn_type IN {REFERENCED_TYPES}, reference, NULL)"},
 )
 FAMILIES = [MONTHLY_FACTS, ACCOUNT_SUMMARIES, TRANSACTIONS]
 
-_CUSTOMER_MONTH = ["customer_key", "channel", "yyyymm"]
 
+def rekeyed(
+    family: Family,
+    history: DataFrame,
+    key_map: DataFrame,
+    xref: DataFrame,
+    prefix: str,
+    keep_orphans: bool = False,
+) -> DataFrame:
+    """The family's staged rows under the target's customer keys and final account numbers.
 
-def new_monthly_facts(history: DataFrame, key_map: DataFrame, held: DataFrame) -> DataFrame:
-    """Staged monthly totals per customer, but for the months that the target has ``held``."""
-    return absent_from(_rekeyed_facts(history, key_map, "inner"), held, _CUSTOMER_MONTH)
+    Rows of customers outside the key map are left out, or kept with a null key.
+    """
+    staged = family.of_bank(history, "SOURCE")
+    rows, keys = staged.withColumnRenamed("customer_key", "source_key"), ["source_key"]
+    if family.by_account:
+        rows, keys = with_padded(rows), [*keys, "padded"]
+    hot = hot_keys(rows, keys)
 
+    routes = key_map.select("source_key", "customer_key", "target_no")
+    how = "left" if keep_orphans else "inner"
+    rows = salted_lookup(rows, routes, "source_key", hot["source_key"], how)
+    if family.by_account:
+        rows = with_final_account(rows, xref, prefix, hot["padded"])
+        rows = rows.withColumn("account_no", F.col("final_account"))
+    cleaned = {name: F.expr(value) for name, value in family.cleaned.items()}
+    return rows.withColumns(cleaned).select("target_no", *staged.columns)
 
-def new_account_summaries(
-    history: DataFrame, key_map: DataFrame, xref: DataFrame, held: DataFrame, prefix: str
-) -> DataFrame:
-    """Staged monthly totals per account, but for the months that the target has ``held``."""
-    rows = _rekeyed_by_account(ACCOUNT_SUMMARIES.of_bank(history, "SOURCE"), key_map, xref, prefix)
-    return absent_from(rows, held, [*_CUSTOMER_MONTH, "account_no"])
 
+def unseen(family: Family, staged: DataFrame, held: DataFrame) -> DataFrame:
+    """The :func:`rekeyed` rows that the target has not ``held``. Repeats among them all stay."""
+    new = absent_from(family.with_occasion(staged), family.with_occasion(held), family.identity)
+    return new.drop("occasion")
 
-def new_transactions(
-    history: DataFrame, key_map: DataFrame, xref: DataFrame, held: DataFrame, prefix: str
-) -> DataFrame:
-    """Staged transaction details, but for those that the target has ``held`` on that account."""
-    reference = F.when(F.col("txn_type").isin(REFERENCED_TYPES), F.col("reference"))
-    identity = reference.otherwise(F.col("txn_date").cast("string"))
-    rows = _rekeyed_by_account(TRANSACTIONS.of_bank(history, "SOURCE"), key_map, xref, prefix)
-    return absent_from(
-        rows.withColumns({"identity": identity, "reference": reference}),
-        held.withColumn("identity", identity),
-        ["customer_key", "txn_type", "account_no", "identity"],
-    ).drop("identity")
+
+def with_fate(family: Family, staged: DataFrame, held: DataFrame) -> DataFrame:
+    """Add what becomes of each :func:`rekeyed` row: LOADED, ALREADY_HELD or NO_CUSTOMER."""
+    staged, held = family.with_occasion(staged), family.with_occasion(held)
+    fate = F.when(F.isnull("customer_key"), "NO_CUSTOMER").when(F.col("is_held"), "ALREADY_HELD")
+    flagged = flag_present(staged, held, family.identity, "is_held")
+    return flagged.withColumn("fate", fate.otherwise("LOADED")).drop("occasion", "is_held")
 
 
 def combined_monthly_facts(history: DataFrame, key_map: DataFrame) -> DataFrame:
@@ -110,10 +150,9 @@ def combined_monthly_facts(history: DataFrame, key_map: DataFrame) -> DataFrame:
     """
     facts = MONTHLY_FACTS.rows(history).where("yyyymm IS NOT NULL AND bank IN ('SOURCE', 'TARGET')")
     facts = facts.withColumn("owner", F.concat("bank", "customer_key")).drop("customer_key")
+    matched = target_customers(key_map.where("action = 'UPDATE'"))
     owners = key_map.selectExpr("'SOURCE' || source_key AS owner", "target_no").union(
-        target_customers(key_map.where("action = 'UPDATE'")).selectExpr(
-            "'TARGET' || customer_key", "target_no"
-        )
+        matched.selectExpr("'TARGET' || customer_key", "target_no")
     )
     owned = salted_lookup(facts, owners, "owner", hot_keys(facts, "owner")["owner"], "inner")
     return (
@@ -125,40 +164,3 @@ def combined_monthly_facts(history: DataFrame, key_map: DataFrame) -> DataFrame:
             F.expr("count_if(bank = 'TARGET') AS target_rows"),
         )
     )
-
-
-def monthly_fact_controls(history: DataFrame, key_map: DataFrame, held: DataFrame) -> DataFrame:
-    """Account for every staged monthly total: LOADED, ALREADY_HELD or NO_CUSTOMER, per channel."""
-    rows = flag_present(_rekeyed_facts(history, key_map, "left"), held, _CUSTOMER_MONTH, "is_held")
-    fate = F.expr(
-        """CASE WHEN customer_key IS NULL THEN 'NO_CUSTOMER'
-                WHEN is_held THEN 'ALREADY_HELD' ELSE 'LOADED' END"""
-    )
-    return rows.groupBy("channel", fate.alias("fate")).agg(
-        F.count("*").alias("row_count"),
-        F.sum("total_amt").alias("total_amt"),
-        F.sum("total_cnt").alias("total_cnt"),
-    )
-
-
-def _routes(key_map: DataFrame) -> DataFrame:
-    return key_map.select("source_key", "customer_key", "target_no")
-
-
-def _rekeyed_facts(history: DataFrame, key_map: DataFrame, how: str) -> DataFrame:
-    staged = MONTHLY_FACTS.of_bank(history, "SOURCE")
-    rows = staged.withColumnRenamed("customer_key", "source_key")
-    hot = hot_keys(rows, "source_key")
-    rekeyed = salted_lookup(rows, _routes(key_map), "source_key", hot["source_key"], how)
-    return rekeyed.select("target_no", *staged.columns)
-
-
-def _rekeyed_by_account(
-    staged: DataFrame, key_map: DataFrame, xref: DataFrame, prefix: str
-) -> DataFrame:
-    rows = with_padded(staged).withColumnRenamed("customer_key", "source_key")
-    hot = hot_keys(rows, ["source_key", "padded"])
-    rekeyed = salted_lookup(rows, _routes(key_map), "source_key", hot["source_key"], "inner")
-    final = with_final_account(rekeyed, xref, prefix, hot["padded"])
-    renumbered = final.withColumn("account_no", F.col("final_account"))
-    return renumbered.select("target_no", *staged.columns)

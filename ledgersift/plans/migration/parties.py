@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.flags import combine_masks
 from ledgersift.functions.lists import tokens
 from ledgersift.functions.text import match_key
+from ledgersift.operators.changes import update_where
 from ledgersift.plans.migration.customers import mapped_sources, target_customers
 from ledgersift.stamp import Stamp
 
@@ -41,15 +42,11 @@ def merged_parties(
         "deleted": F.col("staged.deleted"),
         **stamp.columns("created"),
     }
-    values = {name: F.when(is_new, value) for name, value in as_inserted.items()}
-    values["flag_mask"] = F.when(is_staged, combine_masks("flag_mask", "staged.mask"))
+    merged = update_where(held.join(incoming, identity, "full"), is_new, as_inserted)
+    both_masks = combine_masks("flag_mask", "staged.mask")
+    merged = update_where(merged, is_staged, {"flag_mask": both_masks})
     operation = F.when(is_new, "INSERT").when(is_staged, "UPDATE").otherwise("KEEP")
-    return (
-        held.join(incoming, identity, "full")
-        .withColumns({name: value.otherwise(F.col(name)) for name, value in values.items()})
-        .withColumn("operation", operation)
-        .select("target_no", *parties.columns, "operation")
-    )
+    return merged.select("target_no", *parties.columns, operation.alias("operation"))
 
 
 def subtype_rows(parties: DataFrame, *keep: str) -> DataFrame:

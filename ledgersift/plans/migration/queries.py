@@ -6,8 +6,10 @@ Each runs the steps it depends on against target tables in scratch space, and re
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgersift.functions.text import match_key
 from ledgersift.operators.rows import union_all
@@ -15,7 +17,7 @@ from ledgersift.plans.migration import accounts, audits, customers, history, ris
 from ledgersift.plans.migration.context import Migration, MigrationOptions, Step
 from ledgersift.plans.migration.modules import MODULES, RUN_LOG, run_module
 from ledgersift.plans.migration.rollback import roll_back
-from ledgersift.runtime import scratch_folder
+from ledgersift.runtime import concurrently, scratch_folder
 from ledgersift.sources.csv_files import export_csv
 from ledgersift.sources.tables import SourceTables
 from ledgersift.sources.warehouse import Warehouse
@@ -123,10 +125,21 @@ def combine_monthly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_fact_controls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals that account for every staged monthly row, loaded or not."""
+    """The sums of the staged monthly totals, by channel and by what becomes of them."""
+    facts = _with_fate(_matched(spark, data_dir), history.MONTHLY_FACTS)
+    totals = (F.sum(name).alias(name) for name in ("total_amt", "total_cnt"))
+    return facts.groupBy("channel", "fate").agg(F.count("*").alias("row_count"), *totals)
+
+
+def history_load_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows of all three history tables, counted by kind and by what becomes of them."""
     run = _matched(spark, data_dir)
-    held = run.target.read("monthly_facts")
-    return history.monthly_fact_controls(run.tables["txn_history"], run.key_map, held)
+
+    def counted(family: history.Family) -> DataFrame:
+        groups = _with_fate(run, family).groupBy(F.lit(family.table), family.kind_column, "fate")
+        return groups.count().toDF("table_name", "kind", "fate", "row_count")
+
+    return union_all(concurrently(spark, *(partial(counted, f) for f in history.FAMILIES)))
 
 
 def merge_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,6 +241,11 @@ def verify_renumbering(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def conflicting_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-reference rows that the migration ignores because an earlier one says otherwise."""
+    return audits.overruled_mappings(SourceTables(spark, data_dir)["key_xref"])
+
+
 def flag_mask_sum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose watch flags a merge by addition would corrupt."""
     run = _trial(spark, data_dir)
@@ -254,6 +272,11 @@ def _regrouped(spark: SparkSession, data_dir: str, *later_steps: Step) -> Migrat
     return run
 
 
+def _with_fate(run: Migration, family: history.Family) -> DataFrame:
+    staged = steps.staged_history(run, family, keep_orphans=True)
+    return history.with_fate(family, staged, run.target.read(family.table))
+
+
 def _added(run: Migration, table: str) -> DataFrame:
     added = run.target.published(table).drop("customer_key")
     return added.withColumnRenamed("account_no", "final_account")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.dates import parse_date
 from ledgersift.functions.flags import risk_rank
+from ledgersift.operators.changes import update_where
 from ledgersift.operators.rows import union_all
 from ledgersift.plans.migration.customers import target_customers
 from ledgersift.plans.migration.risk import risk_items
@@ -30,14 +31,13 @@ def merged_reviews(
     added = materialize(_new_reviews(buffer, key_map, customers, reviews))
     advanced = added.where("outcome = 'ADVANCED'").selectExpr("customer_key", "true AS advanced")
     closes = F.col("advanced") & (F.col("status") == PENDING)
-    closing = {"status": F.lit(LAPSED), **stamp.columns("changed")}
     old = (
         reviews.join(target_customers(key_map), "customer_key")
         .join(advanced, "customer_key", "left")
-        .withColumn("outcome", F.when(closes, "CLOSED").otherwise("KEPT"))
-        .withColumns({n: F.when(closes, value).otherwise(F.col(n)) for n, value in closing.items()})
-        .drop("advanced")
+        .withColumn("outcome", F.lit("KEPT"))
     )
+    closing = {"status": LAPSED, "outcome": "CLOSED", **stamp.columns("changed")}
+    old = update_where(old, closes, closing).drop("advanced")
     new = added.withColumns({"status": F.lit(PENDING), **stamp.columns("changed")})
     return union_all([old, new])
 

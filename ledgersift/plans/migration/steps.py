@@ -31,12 +31,14 @@ def match_customers(run: Migration, out: Publication) -> Counts:
 
 
 def quarantine_customers(run: Migration, out: Publication) -> Counts:
+    """Append the customers that are held back to the exception table, which all runs share."""
     rows = customers.quarantined(run.buffer, run.recorded("decisions"))
     load = out.append("exceptions", rows.withColumn("run_id", F.lit(run.options.run_id)))
     return {"exceptions": load.count}
 
 
 def create_customers(run: Migration, out: Publication) -> Counts:
+    """Add one master row per new customer. Its risk values come later."""
     copied = ["customer_type", "full_name", "native_name", "nationality", "record_status"]
     rows = customers.new_profiles(run.buffer, run.key_map).selectExpr(
         "customer_key", "target_no AS customer_no", *copied, "to_timestamp_ntz(opened) AS opened"
@@ -45,12 +47,14 @@ def create_customers(run: Migration, out: Publication) -> Counts:
 
 
 def add_profiles(run: Migration, out: Publication) -> Counts:
+    """Add the profiles of new customers that have none yet."""
     profiles = customers.new_profiles(run.buffer, run.key_map)
     absent = profiles.join(run.target.read("profiles"), "customer_key", "left_anti")
     return {"profiles": out.append("profiles", absent).count}
 
 
 def add_customer_numbers(run: Migration, out: Publication) -> Counts:
+    """Add the number-to-key entries that are absent."""
     created = customers.target_customers(run.key_map.where("action = 'INSERT'"))
     known = run.target.read("customer_numbers").select("customer_no").distinct()
     absent = created.toDF("customer_key", "customer_no").join(known, "customer_no", "left_anti")
@@ -58,6 +62,7 @@ def add_customer_numbers(run: Migration, out: Publication) -> Counts:
 
 
 def add_codes(run: Migration, out: Publication) -> Counts:
+    """Add the new customers' product and purpose codes."""
     load = out.replace(run.own("codes"), customers.new_codes(run.buffer, run.key_map))
     products, purposes = (
         load.rows.where(F.col("code_kind") == kind).select("customer_key", "code")
@@ -68,6 +73,7 @@ def add_codes(run: Migration, out: Publication) -> Counts:
 
 
 def add_accounts(run: Migration, out: Publication) -> Counts:
+    """Add the new customers' accounts, and the expected activity of exactly those."""
     held, xref = run.target.read("accounts"), run.tables["key_xref"]
     new = accounts.new_accounts(run.buffer, run.key_map, xref, held, run.options.prefix)
     load = out.replace(run.own("accounts"), new)
@@ -80,24 +86,25 @@ def add_accounts(run: Migration, out: Publication) -> Counts:
     return {"accounts": load.count}
 
 
+def staged_history(run: Migration, family: history.Family, keep_orphans: bool = False) -> DataFrame:
+    """One family's staged rows under this run's keys and account numbers."""
+    staged, xref = run.tables["txn_history"], run.tables["key_xref"]
+    return history.rekeyed(family, staged, run.key_map, xref, run.options.prefix, keep_orphans)
+
+
 def add_monthly_facts(run: Migration, out: Publication) -> Counts:
-    held = run.target.read(history.MONTHLY_FACTS.table)
-    rows = history.new_monthly_facts(run.tables["txn_history"], run.key_map, held)
-    return _append_history(out, history.MONTHLY_FACTS, rows)
+    """Add the customers' monthly totals, by channel."""
+    return _add_history(run, out, history.MONTHLY_FACTS)
 
 
 def add_account_summaries(run: Migration, out: Publication) -> Counts:
-    staged, xref = run.tables["txn_history"], run.tables["key_xref"]
-    held = run.target.read(history.ACCOUNT_SUMMARIES.table)
-    rows = history.new_account_summaries(staged, run.key_map, xref, held, run.options.prefix)
-    return _append_history(out, history.ACCOUNT_SUMMARIES, rows)
+    """Add the accounts' monthly totals, by channel."""
+    return _add_history(run, out, history.ACCOUNT_SUMMARIES)
 
 
 def add_transactions(run: Migration, out: Publication) -> Counts:
-    staged, xref = run.tables["txn_history"], run.tables["key_xref"]
-    held = run.target.read(history.TRANSACTIONS.table)
-    rows = history.new_transactions(staged, run.key_map, xref, held, run.options.prefix)
-    return _append_history(out, history.TRANSACTIONS, rows)
+    """Add the transaction details, by type."""
+    return _add_history(run, out, history.TRANSACTIONS)
 
 
 def merged_risk(run: Migration, key_map: DataFrame) -> DataFrame:
@@ -115,6 +122,7 @@ def assess_risk(run: Migration, out: Publication) -> Counts:
 
 
 def update_ratings(run: Migration, out: Publication) -> Counts:
+    """Write the master with the merged ratings."""
     restricted = F.expr("CASE WHEN restricted THEN 'Y' WHEN NOT restricted THEN 'N' END")
     ratings = run.recorded("risk").select("customer_key", *risk.RATINGS)
     _upsert(run, out, "customers", ratings.withColumn("restricted", restricted))
@@ -122,6 +130,7 @@ def update_ratings(run: Migration, out: Publication) -> Counts:
 
 
 def update_flags(run: Migration, out: Publication) -> Counts:
+    """Upsert the extension and answer tables."""
     merged = run.recorded("risk")
     extensions = merged.select("customer_key", "flag_mask", "bearer_shares")
     answers = merged.where("in_answer").select("customer_key", "answer")
@@ -134,6 +143,7 @@ def update_flags(run: Migration, out: Publication) -> Counts:
 
 
 def update_cases(run: Migration, out: Publication) -> Counts:
+    """Push the changed attributes into unclosed cases."""
     revised = risk.revised_cases(run.recorded("risk"), run.target.read("cases"))
     load = out.replace(run.own("cases"), revised)
     _upsert(run, out, "cases", load.rows.drop("target_no"), "case_no")
@@ -151,6 +161,7 @@ def merge_reviews(run: Migration, out: Publication) -> Counts:
 
 
 def merge_parties(run: Migration, out: Publication) -> Counts:
+    """Write the merged related parties, with a partition for each known role."""
     held = run.target.read("parties")
     load = out.replace(
         run.own("parties"),
@@ -166,11 +177,13 @@ def merge_parties(run: Migration, out: Publication) -> Counts:
 
 
 def add_party_subtypes(run: Migration, out: Publication) -> Counts:
+    """Add the subtype codes that the target lacks."""
     rows = parties.new_subtypes(run.buffer, run.key_map, run.target.read("party_subtypes"))
     return {"party_subtypes": out.append("party_subtypes", rows).count}
 
 
 def add_list_groups(run: Migration, out: Publication) -> Counts:
+    """Store the group map and add the renumbered groups to the branch."""
     incoming = lists.numbered_groups(run.tables.codes, "INCOMING")
     group_map = lists.renumber_groups(
         incoming, run.target.read("list_groups"), run.options.prefix, run.options.stamp.actor
@@ -190,6 +203,7 @@ def add_list_entries(run: Migration, out: Publication) -> Counts:
 
 
 def add_screening_settings(run: Migration, out: Publication) -> Counts:
+    """Add the same disabled settings to the pending and live tables, and log them."""
     new = lists.new_settings(run.tables.codes, run.recorded("group_map"))
     load = out.replace(run.own("settings"), new)
     action = {"action_code": F.lit(SETTING_ADDED), **run.options.stamp.columns("action")}
@@ -203,6 +217,7 @@ def add_screening_settings(run: Migration, out: Publication) -> Counts:
 
 
 def publish_wire_settings(run: Migration, out: Publication) -> Counts:
+    """Make the next version of the wire settings live. Earlier rules stay on file."""
     version = lists.next_wire_version(
         run.target.read("wire_lists"), run.target.read("wire_rules"), run.recorded("settings")
     )
@@ -222,7 +237,8 @@ def _append_all(run: Migration, out: Publication, parts: Mapping[str, DataFrame]
     concurrently(run.tables.spark, *(partial(out.append, *part) for part in parts.items()))
 
 
-def _append_history(out: Publication, family: history.Family, rows: DataFrame) -> Counts:
+def _add_history(run: Migration, out: Publication, family: history.Family) -> Counts:
+    rows = history.unseen(family, staged_history(run, family), run.target.read(family.table))
     load = out.append(family.table, rows, Storage(partition_by=[family.kind_column]))
     return {family.table: load.count}
 

@@ -39,6 +39,13 @@ def screening_diff_status(
     return replays.entity_statuses(_messages(spark, data_dir), runs)
 
 
+def replay_coverage_gaps(
+    spark: SparkSession, data_dir: str, live: Period = LAST_MONTH, runs: Replays = DAILY_REPLAYS
+) -> DataFrame:
+    """The live messages that a replay did not send, failed on or screened more than once."""
+    return replays.coverage_gaps(_messages(spark, data_dir), live, runs)
+
+
 def message_result_summary(
     spark: SparkSession, data_dir: str, runs: Replays = DAILY_REPLAYS
 ) -> DataFrame:

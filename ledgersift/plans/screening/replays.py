@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.dates import Period
 from ledgersift.functions.text import has_text, match_key, or_empty, without_line_breaks
 from ledgersift.operators.joins import lookup
+from ledgersift.operators.rows import union_all
 from ledgersift.runtime import concurrently
 from ledgersift.sources.warehouse import Storage, Warehouse
 
@@ -76,6 +77,31 @@ def entity_statuses(messages: DataFrame, replays: Replays) -> DataFrame:
     return lookup(pairs, fates, "base_reference").withColumn("status", status)
 
 
+def coverage_gaps(messages: DataFrame, live: Period, replays: Replays) -> DataFrame:
+    """The ``live`` references that a run did not screen exactly once: NOT_SENT, FAILED or REPEATED.
+
+    A comparison of hits says nothing about these until they have been sent again.
+    """
+    originals = messages.where(live.contains("created") & has_text("reference")).select(
+        match_key("reference").alias("base_reference"),
+        F.explode(F.lit(["A", "B"])).alias("run"),
+        F.lit(True).alias("is_live"),
+    )
+    sent = replays.matchable(messages).select("base_reference", "run", "outcome")
+    gap = "CASE WHEN sent = 0 THEN 'NOT_SENT' WHEN succeeded = 0 THEN 'FAILED' ELSE 'REPEATED' END"
+    return (
+        union_all([originals, sent])
+        .groupBy("run", "base_reference")
+        .agg(
+            F.bool_or("is_live").alias("was_live"),
+            F.expr("count_if(is_live IS NULL) AS sent"),
+            F.expr("count_if(outcome = 'SUCCESS') AS succeeded"),
+        )
+        .where("was_live AND succeeded <> 1")
+        .selectExpr("run", "base_reference", "sent", "succeeded", f"{gap} AS gap")
+    )
+
+
 def result_summary(messages: DataFrame, replays: Replays) -> DataFrame:
     """Submissions, successes, failures and time taken per run, bank and message type."""
     return replays.messages(messages).groupBy("run", "bank", "message_type").agg(

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.dates import wall_clock
 from ledgersift.functions.text import match_key, or_empty, recode
+from ledgersift.operators.changes import update_where
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.numbering import continue_sequence
 from ledgersift.operators.rows import first_per_key, union_all, with_missing
@@ -123,8 +124,7 @@ def run_sync(
     """Sync the feed and return the number of entries per kind of change.
 
     The first run starts from the source table's entries, later runs from the published ones.
-    Entries and audit rows are published together, so a run that stopped can simply be started
-    again.
+    Entries and audit rows are published together, so a stopped run can simply be started again.
     """
     tables.check("feed_entity", "list_entry", "code_lookup")
     is_first_run = not warehouse.has(ENTRIES)
@@ -237,19 +237,13 @@ def _classified(stored: DataFrame, wanted: DataFrame, targets: Sequence[ListTarg
 
 def _revised(classified: DataFrame, stamp: Stamp) -> DataFrame:
     outcome = F.col("outcome")
-    changed, dropped = outcome != "KEEP", outcome == "DELETE"
-    refreshed = outcome.isin("REVIVE", "UPDATE")
-    values = {name: F.when(refreshed, F.col(f"wanted.{name}")) for name in CONTENT}
-    values["deleted"] = values["deleted"].when(dropped, "Y")
-    for name, value in stamp.columns("changed").items():
-        values[name] = F.when(changed, value)
-    for name, value in stamp.columns("deleted").items():
-        values[name] = F.when(dropped, value).when(refreshed, None)
-    return (
-        classified.withColumn("previous", F.when(changed, F.struct(*CONTENT)))
-        .withColumns({name: value.otherwise(F.col(name)) for name, value in values.items()})
-        .drop("wanted")
-    )
+    changed = outcome != "KEEP"
+    rows = classified.withColumn("previous", F.when(changed, F.struct(*CONTENT)))
+    rows = update_where(rows, changed, stamp.columns("changed"))
+    rows = update_where(rows, outcome == "DELETE", {"deleted": "Y", **stamp.columns("deleted")})
+    as_listed = {name: F.col(f"wanted.{name}") for name in CONTENT}
+    refreshed = {**as_listed, "deleted_by": None, "deleted_at": None}
+    return update_where(rows, outcome.isin("REVIVE", "UPDATE"), refreshed).drop("wanted")
 
 
 def _inserted(unseen: DataFrame, entries: DataFrame, store: str, stamp: Stamp) -> DataFrame:

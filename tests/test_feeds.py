@@ -177,6 +177,14 @@ def test_a_rerun_replaces_its_own_date_whole_or_not_at_all(two_days, make_tables
     assert delivered() == [[(1,)], [(9,)]]
 
 
+def test_redelivering_one_feed_keeps_the_totals_of_the_others(two_days, make_tables, tmp_path):
+    delivery.deliver_feeds(two_days, tmp_path, RUN_DATE, ["wire_feed", "loan_feed"])
+    corrected = make_tables(core_txn=[wire(9)])
+    again = delivery.deliver_feeds(corrected, tmp_path, RUN_DATE, ["wire_feed"])
+    totals = mapping(again.read(delivery.CONTROL_TOTALS), "feed", "row_count")
+    assert totals == {"wire_feed": 1, "loan_feed": 0}
+
+
 def test_a_receiver_can_have_its_own_layout(two_days, tmp_path):
     layouts = {"wire_feed": ["processing_date", "reserved", "txn_id"]}
     delivered = delivery.deliver_feeds(two_days, tmp_path, DAY_BEFORE, ["wire_feed"], layouts)
