@@ -26,6 +26,11 @@ def item_count(items: ColumnLike) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
+def only_fields(items: str, fields: Sequence[str]) -> Column:
+    """A list column with just these fields of its items. A Parquet scan then skips the others."""
+    return F.arrays_zip(*(f"{items}.{field}" for field in fields)).alias(items)
+
+
 def _ranked(items: ColumnLike, key: SortKey) -> Column:
     def rank(item: Column, position: Column) -> Column:
         parts = [part.alias(f"key_{index}") for index, part in enumerate(key(item))]

@@ -6,23 +6,20 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgersift.functions import ColumnLike
+from ledgersift.functions.lists import only_fields
 
 
 def child_rows(
     parents: DataFrame, items: str, fields: Sequence[str], keep: Sequence[ColumnLike] = ()
 ) -> DataFrame:
-    """One row per item of the list column ``items``, with the parent's ``keep`` columns.
-
-    Naming the ``fields`` lets the Parquet scan skip the others, which a plain explode would read.
-    """
-    zipped = F.arrays_zip(*(F.col(f"{items}.{field}").alias(field) for field in fields))
-    return parents.select(*keep, F.inline(zipped))
+    """The ``fields`` of each item of the list column ``items``, after the parent's ``keep``."""
+    return parents.select(*keep, F.inline(only_fields(items, fields)))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -73,7 +70,7 @@ def stratified_sample(
     The draw hashes the seed with each row's ``identity``, so row order and partitioning play no
     role.
     """
-    ticket: Column = F.xxhash64(F.lit(seed), *strata, *identity)
+    ticket = F.xxhash64(F.lit(seed), *strata, *identity)
     return top_per_key(rows, strata, [ticket, *identity], size, "_draw").drop("_draw")
 
 

@@ -87,7 +87,7 @@ def _latest_statements(basis: str) -> Column:
 def secured_lines(facilities: DataFrame, codes: CodeBook) -> DataFrame:
     """Each live credit line with valid collateral (``root_id``) and every line beneath it."""
     roots = (
-        _collateral(facilities.where("status = '1'"), codes, "node_id")
+        _collateral(facilities.where("status = '1'"), codes, ["status"], keep=["node_id"])
         .where(F.col("status") == VALID_COLLATERAL)
         .select("node_id")
         .distinct()
@@ -114,9 +114,10 @@ def loan_exposure(
     loans = accounts.where("kind = 'LOAN' AND balance > 0").select(
         "node_id", "account_seq", "currency", "balance"
     )
+    terms = ["collateral_no", "pledge_rate", "allocation_rate"]
     of_root = ["node_id", "customer_seq", "parent_syndication"]
     pledges = (
-        _collateral(placed.where("status = '1'"), codes, *of_root)
+        _collateral(placed.where("status = '1'"), codes, terms, keep=of_root)
         .withColumnRenamed("node_id", "root_id")
         .join(customers.select("customer_seq", "customer_id"), "customer_seq")
     )
@@ -142,8 +143,10 @@ def loan_exposure(
     )
 
 
-def _collateral(facilities: DataFrame, codes: CodeBook, *keep: str) -> DataFrame:
-    fields = ["collateral_no", "collateral_type", "status", "pledge_rate", "allocation_rate"]
+def _collateral(
+    facilities: DataFrame, codes: CodeBook, fields: list[str], keep: list[str]
+) -> DataFrame:
+    """The collateral items of a known type."""
     known_types = codes.codes("COLLATERAL_TYPE", "collateral_type")
-    items = child_rows(facilities, "collateral", fields, keep)
+    items = child_rows(facilities, "collateral", ["collateral_type", *fields], keep)
     return items.join(known_types, "collateral_type", "left_semi")

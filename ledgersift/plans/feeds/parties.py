@@ -121,22 +121,23 @@ def joint_networks(customers: DataFrame) -> DataFrame:
     The graph's nodes are accounts, not customers: only a customer with several accounts adds edges,
     and an account with millions of members is still one node.
     """
-    members = (
-        customers.select("customer_seq", _joint_ids(lambda status: status == "1").alias("accounts"))
-        .where("array_size(accounts) > 0")
+    live = _joint_ids(lambda status: status == "1").alias("accounts")
+    members = materialize(
+        customers.where("array_size(joint_accounts) > 0")
+        .select("customer_seq", live)
         .withColumn("node", F.array_min("accounts"))
-    )
+    ).where("node IS NOT NULL")
     links = members.selectExpr("node AS a", "explode(accounts) AS b")
     components = connected_components(links.where("a <> b"))
 
-    accounts = (
+    # Each customer is counted at one account only: their ``node``.
+    accounts = materialize(
         union_all([members.select("node", "customer_seq"), links.selectExpr("b AS node")])
         .groupBy("node")
         .agg(F.min("customer_seq").alias("first_member"), F.count("customer_seq").alias("members"))
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    accounts = materialize(accounts)
     networks = accounts.groupBy("component").agg(
         F.min("first_member").alias("network_id"),
         F.sum("members").alias("members"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.text import has_text, recode, zero_pad
 from ledgersift.operators.joins import absent_from, salted_lookup
 from ledgersift.operators.rows import child_rows
-from ledgersift.plans.migration.customers import mapped_sources
+from ledgersift.plans.migration.customers import mapped_items, mapped_sources
 
 # The cross-reference holds account numbers zero-padded to this width.
 XREF_ACCOUNT_WIDTH = 25
@@ -64,8 +64,8 @@ def new_accounts(
     An account is left out if the target has ``held`` it for the same application, or if its final
     number could be mistaken for a staged one.
     """
-    owners = mapped_sources(buffer, key_map.where("action = 'INSERT'"), "accounts")
-    items = owners.select("customer_key", "target_no", F.inline("accounts"))
+    fields = ["account_no", *ATTRIBUTES, *EXPECTED_ACTIVITY]
+    items = mapped_items(buffer, key_map.where("action = 'INSERT'"), "accounts", *fields)
     final = with_final_account(with_padded(items.where(has_text("account_no"))), xref, prefix)
     unambiguous = absent_from(final, _staged_numbers(buffer).toDF("final_account"), "final_account")
     held = held.withColumnRenamed("account_no", "final_account")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.flags import RISK_RANKS, risk_rank
 from ledgersift.operators.joins import flag_present, lookup
 from ledgersift.operators.rows import first_per_key, stratified_sample, union_all
-from ledgersift.plans.migration import customers, risk
+from ledgersift.plans.migration import customers
 from ledgersift.runtime import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -126,9 +126,10 @@ def summed_mask_damage(buffer: DataFrame, key_map: DataFrame) -> DataFrame:
 
     Adding carries a shared bit into the next one: 2 + 10 loses PEP and invents negative news.
     """
-    masks = risk.risk_items(buffer, key_map).selectExpr("target_no", "bigint(flag_mask) AS mask")
     return (
-        masks.distinct()
+        customers.mapped_items(buffer, key_map, "risks", "flag_mask")
+        .selectExpr("target_no", "bigint(flag_mask) AS mask")
+        .distinct()
         .groupBy("target_no")
         .agg(F.sum("mask").alias("summed_mask"), F.bit_or("mask").alias("combined_mask"))
         .where("summed_mask <> combined_mask")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions import ColumnLike
 from ledgersift.functions.dates import parse_mixed_date
-from ledgersift.functions.lists import item_count, tokens
+from ledgersift.functions.lists import item_count, only_fields, tokens
 from ledgersift.functions.text import number_key, recode, surrogate_key
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.rows import first_per_key, literal_rows, union_all
@@ -67,6 +67,12 @@ def mapped_sources(buffer: DataFrame, key_map: DataFrame, *columns: ColumnLike)
     return sources(buffer, *columns).join(key_map, "source_key")
 
 
+def mapped_items(buffer: DataFrame, key_map: DataFrame, items: str, *fields: str) -> DataFrame:
+    """The rows of ``key_map`` with the ``fields`` of each item in their staged list ``items``."""
+    owners = mapped_sources(buffer, key_map, only_fields(items, fields))
+    return owners.select(*key_map.columns, F.inline(items))
+
+
 def decide_customers(
     buffer: DataFrame, xref: DataFrame, customers: DataFrame, key_namespace: str
 ) -> DataFrame:

@@ -9,13 +9,15 @@ from ledgersift.functions.flags import combine_masks
 from ledgersift.functions.lists import tokens
 from ledgersift.functions.text import match_key
 from ledgersift.operators.changes import update_where
-from ledgersift.plans.migration.customers import mapped_sources, target_customers
+from ledgersift.plans.migration.customers import mapped_items, target_customers
 from ledgersift.stamp import Stamp
 
 # Related-party roles; only OTH ("other") has subtypes.
 ROLES = ["APP", "BOD", "LA", "MC", "MS", "OTH"]
 OTHER_ROLE = "OTH"
 
+PARTY_FIELDS = ["party_role", "reference", "deleted"]
+
 
 def merged_parties(
     buffer: DataFrame, key_map: DataFrame, parties: DataFrame, stamp: Stamp
@@ -27,7 +29,7 @@ def merged_parties(
     """
     identity = ["customer_key", "target_no", "party_role", "reference_key"]
     incoming = (
-        _staged_parties(buffer, key_map)
+        mapped_items(buffer, key_map, "parties", *PARTY_FIELDS, "flag_mask")
         .where(F.col("party_role").isin(ROLES))
         .withColumn("reference_key", match_key("reference"))
         .groupBy(*identity)
@@ -60,14 +62,10 @@ def subtype_rows(parties: DataFrame, *keep: str) -> DataFrame:
 def new_subtypes(buffer: DataFrame, key_map: DataFrame, held: DataFrame) -> DataFrame:
     """The staged subtype codes that the target has not ``held`` for the same party."""
     identity = ["customer_key", "reference", "subtype"]
+    staged = mapped_items(buffer, key_map, "parties", *PARTY_FIELDS, "subtypes")
     return (
-        subtype_rows(_staged_parties(buffer, key_map), "customer_key", "target_no")
+        subtype_rows(staged, "customer_key", "target_no")
         .groupBy("target_no", *identity)
         .agg(F.bool_and("deleted").alias("deleted"))
         .join(held.select(identity), identity, "left_anti")
     )
-
-
-def _staged_parties(buffer: DataFrame, key_map: DataFrame) -> DataFrame:
-    owners = mapped_sources(buffer, key_map, "parties")
-    return owners.select("customer_key", "target_no", F.inline("parties"))

@@ -9,8 +9,7 @@ from ledgersift.functions.dates import parse_date
 from ledgersift.functions.flags import risk_rank
 from ledgersift.operators.changes import update_where
 from ledgersift.operators.rows import union_all
-from ledgersift.plans.migration.customers import target_customers
-from ledgersift.plans.migration.risk import risk_items
+from ledgersift.plans.migration.customers import mapped_items, target_customers
 from ledgersift.runtime import materialize
 from ledgersift.stamp import Stamp
 
@@ -46,7 +45,7 @@ def _new_reviews(
     buffer: DataFrame, key_map: DataFrame, customers: DataFrame, reviews: DataFrame
 ) -> DataFrame:
     asked = (
-        risk_items(buffer, key_map)
+        mapped_items(buffer, key_map, "risks", "risk_level", "review_date")
         .groupBy("customer_key", "target_no", risk_rank("risk_level").alias("rank"))
         .agg(F.min(parse_date("review_date", "-")).alias("review_date"))
         .where("review_date IS NOT NULL")

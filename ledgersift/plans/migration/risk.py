@@ -18,7 +18,7 @@ from ledgersift.functions.flags import (
     risk_level,
     risk_rank,
 )
-from ledgersift.plans.migration.customers import mapped_sources
+from ledgersift.plans.migration.customers import mapped_items
 
 RATINGS = ["risk_level", "risk_score", "sar_filed", "complex_structure", "restricted"]
 FLAGS = ["flag_mask", "bearer_shares", "answer"]
@@ -30,16 +30,13 @@ CLOSED_CASE = 3
 RESCORE_MARK = "C"
 
 
-def risk_items(buffer: DataFrame, key_map: DataFrame) -> DataFrame:
-    """One row per staged rating of a mapped source, with the key map's columns."""
-    return mapped_sources(buffer, key_map, "risks").select(*key_map.columns, F.inline("risks"))
-
-
 def incoming_risk(buffer: DataFrame, key_map: DataFrame) -> DataFrame:
     """One row of ``in_*`` values per target customer that has any staged rating."""
-    items = risk_items(buffer, key_map).withColumn("rank", risk_rank("risk_level"))
     booleans = ["sar_filed", "complex_structure", "restricted", "bearer_shares", "answer"]
-    return items.groupBy("customer_key", "target_no").agg(
+    fields = ["risk_level", "risk_score", "flag_mask", *booleans]
+    items = mapped_items(buffer, key_map, "risks", *fields)
+    ranked = items.withColumn("rank", risk_rank("risk_level"))
+    return ranked.groupBy("customer_key", "target_no").agg(
         F.max("rank").alias("in_rank"),
         F.expr(f"max(if(rank > {UNRATED}, risk_score, NULL)) AS in_risk_score"),
         F.bit_or("flag_mask").alias("in_flag_mask"),

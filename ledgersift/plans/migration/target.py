@@ -91,12 +91,12 @@ def _cases(tables: SourceTables) -> DataFrame:
 
 
 def _parties(tables: SourceTables) -> DataFrame:
-    rows = _children(tables, "parties", "party_role", "reference", "flag_mask", "deleted")
+    rows = _children(tables, "parties", *parties.PARTY_FIELDS, "flag_mask")
     return with_missing(rows, {"created_by": "string", "created_at": "timestamp_ntz"})
 
 
 def _party_subtypes(tables: SourceTables) -> DataFrame:
-    rows = _children(tables, "parties", "party_role", "reference", "deleted", "subtypes")
+    rows = _children(tables, "parties", *parties.PARTY_FIELDS, "subtypes")
     return parties.subtype_rows(rows, "customer_key")
 
 

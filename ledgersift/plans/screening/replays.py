@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.dates import Period
+from ledgersift.functions.lists import only_fields
 from ledgersift.functions.text import has_text, match_key, or_empty, without_line_breaks
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.rows import union_all
@@ -45,10 +46,8 @@ class Replays:
 
     def hits(self, messages: DataFrame, *fields: str) -> DataFrame:
         """The given fields of every hit; a message without hits gives one row of nulls."""
-        zipped = F.arrays_zip(*(F.col(f"hits.{field}").alias(field) for field in fields))
-        return self.matchable(messages).select(
-            "run", "base_reference", "message_type", F.inline_outer(zipped)
-        )
+        narrowed = self.matchable(messages.withColumn("hits", only_fields("hits", fields)))
+        return narrowed.select("run", "base_reference", "message_type", F.inline_outer("hits"))
 
 
 def run_hits(messages: DataFrame, replays: Replays) -> DataFrame:

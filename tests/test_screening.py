@@ -18,7 +18,7 @@ from ledgersift.sources.tables import SourceTables
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.sqltext import plain_sql
 from tests.comparison import bag, run_sql
-from tests.support import code, mapping, rows
+from tests.support import code, mapping, plan_of, rows
 
 MORNING, NOON, EVENING = (datetime(2026, 7, 1, hour) for hour in (6, 12, 18))
 RUNS = replays.Replays(Period(MORNING, NOON), Period(NOON, EVENING), suffix_length=3)
@@ -61,6 +61,12 @@ def test_two_replays_are_compared_without_their_suffixes(replayed):
     ]
 
 
+def test_a_comparison_reads_only_the_fields_it_compares(replayed):
+    plan = plan_of(replays.one_sided_hits(replayed, RUNS))
+    assert "hits:array<struct<detected_name:string,entity_no:bigint>>" in plan
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 def test_a_run_does_not_differ_from_itself(replayed):
     assert rows(replays.one_sided_hits(replayed, replays.Replays(RUNS.a, RUNS.a))) == []
 
