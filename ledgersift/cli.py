@@ -41,6 +41,7 @@ _COMMANDS: list[tuple[Handler, Sequence[Option]]] = []
 
 
 def option(name: str, help: str, **settings: object) -> Option:
+    """An argument that several subcommands can share."""
     return lambda parser: parser.add_argument(name, help=help, **settings)
 
 
@@ -55,6 +56,7 @@ def command(*options: Option) -> Callable[[Handler], Handler]:
 
 
 def together(*options: Option) -> Option:
+    """Arguments that always go together."""
     return lambda parser: [add_option(parser) for add_option in options]
 
 
@@ -395,6 +397,7 @@ def _publish(args: Namespace, **tables: DataFrame) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one subcommand and return its exit code."""
     parser = argparse.ArgumentParser(prog="ledgersift", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for handler, options in _COMMANDS:

@@ -34,10 +34,12 @@ class Period:
         return cls(datetime.combine(first, time.min), datetime.combine(end, time.min))
 
     def contains(self, column: ColumnLike) -> Column:
+        """True for a time within the period."""
         moment = as_column(column)
         return (moment >= wall_clock(self.start)) & (moment < wall_clock(self.end))
 
     def follows(self, column: ColumnLike) -> Column:
+        """True for a time before the period."""
         return as_column(column) < wall_clock(self.start)
 
 

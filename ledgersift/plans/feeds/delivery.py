@@ -42,9 +42,12 @@ class Feed:
 
     @property
     def sources(self) -> set[str]:
+        """The source tables behind the inputs."""
         return {"code_lookup" if name in ("codes", "rates") else name for name in self.inputs}
 
     def rows(self, tables: SourceTables, run_date: date) -> DataFrame:
+        """The feed for a run date. Nothing is written."""
+
         def resolve(name: str) -> DataFrame | CodeBook:
             if name == "rates":
                 return latest_rates(tables.codes)

@@ -4,8 +4,9 @@ SELECT customer_seq, customer_id,
             WHEN guarantor = 'Y' THEN if(status = '1', 'O', 'C')
             WHEN regexp_full_match(opened, '\d{8}')
              AND try_strptime(opened, '%Y%m%d') >= DATE '2026-06-01' THEN 'O'
-            WHEN customer_seq IN (SELECT customer_seq FROM facility_node WHERE facility_status = '05')
-            THEN 'O'
+            WHEN customer_seq IN (
+              SELECT customer_seq FROM facility_node WHERE facility_status = '05'
+            ) THEN 'O'
             WHEN customer_seq IN (
               SELECT customer_seq FROM core_account
               WHERE kind IN ('CASH', 'TIME') AND dormant <> 'Y'

@@ -13,7 +13,8 @@ WITH core AS (
          array_to_string(
            [coalesce(recoded[list_position(['01', '02', '03', '04', '05', '06'], token)], token)
             FOR token IN string_split(kyc.purposes, ';')], '~') AS purposes,
-         if(person, established, '') AS birth_date, if(person, '', established) AS incorporation_date
+         if(person, established, '') AS birth_date,
+         if(person, '', established) AS incorporation_date
   FROM core
   UNION ALL
   SELECT customer_seq, source_system, customer_id, customer_type, english_name, status, segment,

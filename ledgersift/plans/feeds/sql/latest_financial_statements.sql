@@ -3,8 +3,9 @@ WITH yearly AS (
   WHERE s.period_months = 12 AND s.basis IN ('IFRS', 'GAAP')
 ), latest AS (
   SELECT customer_seq, basis, statement_no FROM yearly
-  QUALIFY row_number() OVER (PARTITION BY customer_seq, basis
-                             ORDER BY variant_code DESC NULLS LAST, statement_no DESC NULLS LAST) = 1
+  QUALIFY 1 = row_number() OVER (
+    PARTITION BY customer_seq, basis
+    ORDER BY variant_code DESC NULLS LAST, statement_no DESC NULLS LAST)
 )
 SELECT customer_seq, basis, variant_code, statement_no, currency, item.item_code, item.amount
 FROM (

@@ -1,6 +1,6 @@
 -- uses: real_wires
 SELECT txn_date, count(*) AS vouchers,
-       (SELECT count(*) FROM real_wires w WHERE w.txn_date = judged.txn_date AND w.reference IS NULL)
+       (SELECT count(*) - count(w.reference) FROM real_wires w WHERE w.txn_date = judged.txn_date)
          AS null_wires,
        count(*) FILTER (tolerant) AS kept_tolerant, count(*) FILTER (strict) AS kept_strict
 FROM (

@@ -17,7 +17,7 @@ from ledgersift.stamp import Stamp
 
 ROLLED_BACK = "rolled_back"
 
-# A step writes to the publication and returns named row counts.
+# A step writes to the publication and returns named row counts. It is remembered by its name.
 Step = Callable[["Migration", Publication], dict[str, int]]
 
 

@@ -8,7 +8,8 @@ SELECT target_no,
        list_bool_or([i.restricted, m.restricted = 'Y']) AS restricted
 FROM (
   SELECT target_no, master_key, max(rank) AS rank,
-         (max(risk_score) FILTER (rank > 0))::DECIMAL(20, 2) AS score, bool_or(sar_filed) AS sar_filed,
+         (max(risk_score) FILTER (rank > 0))::DECIMAL(20, 2) AS score,
+         bool_or(sar_filed) AS sar_filed,
          bool_or(complex_structure) AS complex_structure, bool_or(restricted) AS restricted
   FROM staged_risks GROUP BY target_no, master_key
 ) i

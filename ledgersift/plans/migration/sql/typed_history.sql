@@ -3,7 +3,8 @@ SELECT *, regexp_extract(record_type, '^(\S+) ', 1) AS kind,
                           'TRSF', 'CCD', 'DCD')
              AND record_type IN (kind || ' MTHLY FACT', kind || ' MTHLY SMRY')
             THEN right(record_type, 4)
-            WHEN kind IN ('WIRE', 'CHK', 'OTHER', 'CTS', 'ACH', 'CASHIERCHK', 'TRSF', 'CCARD', 'DCARD')
+            WHEN kind IN ('WIRE', 'CHK', 'OTHER', 'CTS', 'ACH', 'CASHIERCHK', 'TRSF', 'CCARD',
+                          'DCARD')
              AND record_type = kind || ' FACT'
             THEN 'DETAIL'
        END AS family

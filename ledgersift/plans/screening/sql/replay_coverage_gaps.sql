@@ -1,7 +1,7 @@
 -- uses: replayed_messages
 SELECT live.run, base_reference, count(message_key) AS sent,
        count(*) FILTER (outcome = 'SUCCESS') AS succeeded,
-       CASE WHEN succeeded > 1 THEN 'REPEATED' WHEN sent > 0 THEN 'FAILED' ELSE 'NOT_SENT' END AS gap
+       if(succeeded > 1, 'REPEATED', if(sent > 0, 'FAILED', 'NOT_SENT')) AS gap
 FROM (
   SELECT DISTINCT upper(rtrim(reference, ' ')) AS base_reference, unnest(['A', 'B']) AS run
   FROM payment_message WHERE strftime(created, '%Y%m') = '202606' AND trim(reference, ' ') <> ''

@@ -2,7 +2,8 @@
 SELECT * FROM (
   SELECT *, 'NAME' AS origin FROM watchlist_primary_list
   UNION ALL
-  SELECT e.entity_id, full_name, strftime(updated_utc, '%Y%m%d'), d.* EXCLUDE (entity_id), 'DECEASED'
+  SELECT e.entity_id, full_name, strftime(updated_utc, '%Y%m%d'), d.* EXCLUDE (entity_id),
+         'DECEASED'
   FROM feed_entity e JOIN entity_details d ON d.entity_id = e.entity_id
   WHERE deceased AND full_name IS NOT NULL
     AND e.entity_id NOT IN (SELECT entity_id FROM watchlist_primary_list)

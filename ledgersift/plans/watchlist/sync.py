@@ -89,6 +89,7 @@ class ListTarget:
 
     @property
     def scope(self) -> Column:
+        """True for the entries that this list owns."""
         return (F.col("store") == self.store) & (F.col("group_no") == self.group_no)
 
 

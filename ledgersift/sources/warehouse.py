@@ -110,6 +110,7 @@ class Warehouse:
         return self._scan(name, self._table(name))
 
     def published_count(self, name: str) -> int:
+        """The number of :meth:`published` rows, known without reading them."""
         return self._tables[name].count if self.has(name) else 0
 
     def folders(self, name: str) -> list[str]:

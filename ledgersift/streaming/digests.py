@@ -11,8 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgersift.operators.rows import literal_rows, top_per_key, union_all
+from ledgersift.operators.rows import top_per_key, union_all
 from ledgersift.sources.warehouse import Storage, Warehouse
 from ledgersift.streaming.errors import check_divides_day, error_records
 from ledgersift.streaming.sinks import RevisedTable, for_each_batch
@@ -21,7 +22,13 @@ DIGESTS = "error_digests"
 
 _WINDOW = ["window_minutes", "window_start"]
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_ERROR = "struct(ts, event_id, user_id, message)"
+_STORAGE = Storage("json", options=_JSON_OPTIONS)
+_SCHEMA = """window_minutes int, window_start timestamp_ntz, status string, error_count bigint,
+    newest_ids string, digest string,
+    newest array<struct<ts: timestamp_ntz, event_id: bigint, user_id: bigint, message: string>>"""
+
+# An error's fields, in the order that decides which is newer.
+_ERROR = ["ts", "event_id", "user_id", "message"]
 
 _DIGEST = """named_struct(
     'Status', status,
@@ -44,21 +51,14 @@ def window_digests(
     for minutes in lengths:
         check_divides_day(minutes)
 
-    def digested(errors: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        summaries = _summarize(errors, lengths, newest)
-        if earlier is not None:
-            summaries = _merge(summaries, earlier, newest)
-        return _render(summaries, critical_from)
-
-    errors = error_records(events).where("ts IS NOT NULL")
-    schema = digested(literal_rows(warehouse.spark, [], errors.schema.toDDL())).schema
-    storage = Storage("json", options=_JSON_OPTIONS)
-    table = RevisedTable(warehouse, DIGESTS, _WINDOW, schema, storage)
+    table = RevisedTable(warehouse, DIGESTS, _WINDOW, StructType.fromDDL(_SCHEMA), _STORAGE)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.revise(digested(batch, table.current(before_batch=batch_id)), batch_id)
+    def handle(errors: DataFrame, batch_id: int) -> None:
+        earlier = table.current(before_batch=batch_id)
+        merged = _merge(_summarize(errors, lengths, newest), earlier, newest)
+        table.revise(_render(merged, critical_from), batch_id)
 
-    for_each_batch(errors, handle, warehouse, DIGESTS, every)
+    for_each_batch(error_records(events).where("ts IS NOT NULL"), handle, warehouse, DIGESTS, every)
     return table.current().drop("newest")
 
 
@@ -67,9 +67,8 @@ def _summarize(errors: DataFrame, lengths: Sequence[int], newest: int) -> DataFr
     start = F.expr(f"to_timestamp_ntz(date(ts)) + make_dt_interval(0, 0, int({minute}))")
     per_length = errors.withColumn("window_minutes", F.explode(F.lit(sorted(set(lengths)))))
     windowed = per_length.withColumn("window_start", start)
-    order = [F.desc(name) for name in ("ts", "event_id", "user_id", "message")]
-    ranked = top_per_key(windowed, _WINDOW, order, newest, "rank")
-    latest = ranked.selectExpr(*_WINDOW, f"{_ERROR} AS error")
+    ranked = top_per_key(windowed, _WINDOW, [F.desc(name) for name in _ERROR], newest, "rank")
+    latest = ranked.select(*_WINDOW, F.struct(*_ERROR).alias("error"))
     return (
         union_all([latest, windowed.groupBy(_WINDOW).count()])
         .groupBy(_WINDOW)

@@ -43,6 +43,7 @@ class Thresholds:
     critical: int = 5
 
     def grade(self, errors: str) -> Column:
+        """OK, WARNING or CRITICAL for the count in column ``errors``."""
         count = F.col(errors)
         graded = F.when(count >= self.critical, "CRITICAL").when(count >= self.warning, "WARNING")
         return graded.otherwise("OK")

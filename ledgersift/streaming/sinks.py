@@ -60,6 +60,7 @@ class RevisedTable:
         return self._latest(before_batch).select(self.schema.names)
 
     def revise(self, rows: DataFrame, batch_id: int) -> None:
+        """Publish a batch's changed rows, compacting the earlier batches when they are many."""
         revisions = rows.withColumn("revision", F.lit(batch_id).cast("bigint"))
         with self.warehouse.publish() as out:
             if len(self.warehouse.folders(self.name)) >= LOADS_BEFORE_COMPACTION:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -224,6 +225,17 @@ def test_a_finished_run_does_nothing_when_started_again(tables, migrated):
     assert again.target.version == migrated.target.version
 
 
+def test_merging_the_same_risk_data_in_a_second_wave_changes_no_value(tables, migrated, tmp_path):
+    root = shutil.copytree(migrated.target.root, tmp_path / "target")
+    second = Migration(tables, root, MigrationOptions("wave-2"))
+    second.apply(steps.match_customers)
+    actions = mapping(second.recorded("decisions"), "source_key", "action")
+    assert actions == {"SHARED": "UPDATE", "FRESH": "TAKEN", "CLASHES": "TAKEN"}
+    assert run_module(second, "CUST_NP") and run_module(second, "RP_NP")
+    for table in "customers extensions answers cases reviews parties party_subtypes".split():
+        assert rows(second.target.read(table)) == rows(migrated.target.read(table)), table
+
+
 def test_a_stopped_run_resumes_and_can_be_rolled_back(tables, migrated, tmp_path):
     for module, table in (("CIF", "profiles"), ("TRXN", "transactions"), ("CUST_NP", "cases")):
         with pytest.raises(Stopped), stop_after_writing(table):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -64,6 +65,11 @@ def test_only_the_known_queries_lack_a_statement():
     assert set(QUERIES) - statement_names() == NOT_STATED
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == set(QUERIES)
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_query_returns_what_its_statement_says(query, folder, runs):
     result = runs[0][query].result()
