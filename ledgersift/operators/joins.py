@@ -5,7 +5,7 @@ None of them forces a broadcast: Spark broadcasts a side once it has measured it
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _hash(columns: Iterable[str]) -> str:
+    return f"xxhash64(`{'`, `'.join(columns)}`)"
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -33,13 +37,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
 
     Adaptive execution splits a hot partition only if the join reads both inputs straight from
     shuffles of its own. A table that was just aggregated by the key would lend the join its
-    partitioning and prevent that. ``greatest(key, key)`` is the key under a name the planner does
-    not recognize, so the join gets its own shuffles. A broadcast join is not affected.
+    partitioning and prevent that, so the key's hash is added to the join condition. Coming first,
+    the hash also speeds up the sort: Spark compares eight leading bytes before whole rows, and
+    those say little about a zero-padded or composite key.
     """
-    renamed = {key: f"_table_{key}" for key in _names(on)}
-    terms = [f"greatest(`{a}`, `{a}`) = greatest(`{b}`, `{b}`)" for a, b in renamed.items()]
-    if how in ("inner", "left_semi"):
-        terms += [f"`{key}` IS NOT NULL" for key in renamed]
+    keys = _names(on)
+    types = [[found[key] for key in keys] for found in (dict(rows.dtypes), dict(table.dtypes))]
+    if types[0] != types[1]:
+        raise TypeError(f"{keys} must have the same types on both sides to hash alike, not {types}")
+    renamed = {key: f"_table_{key}" for key in keys}
+    terms = [f"{_hash(keys)} = {_hash(renamed.values())}"]
+    terms += [f"`{ours}` = `{theirs}`" for ours, theirs in renamed.items()]
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(terms)), how)
     return joined.drop(*renamed.values())
 
@@ -83,7 +91,7 @@ def salted_lookup(
     if not hot:
         return lookup(rows, table, on, how)
     salts = _shuffle_partitions(rows)
-    is_hot = F.expr(f"xxhash64(`{on}`) IN ({', '.join(map(str, sorted(hot)))})")
+    is_hot = F.expr(f"{_hash([on])} IN ({', '.join(map(str, sorted(hot)))})")
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copied = table.withColumn("_salt", F.explode(copies))

@@ -70,6 +70,11 @@ def test_salting_spreads_identical_rows(spark, shuffled):
     assert largest_task(salted) <= 40_000 / 2
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same types"):
+        joins.lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
+
+
 def test_presence_joins_let_nulls_match_nothing_and_keep_repeats(spark):
     left = literal_rows(spark, [(1,), (1,), (2,), (None,)], "key int")
     right = literal_rows(spark, [(1,), (1,), (None,)], "key int")
