@@ -269,12 +269,16 @@ def screen_names(spark: SparkSession, args: Namespace) -> None:
     OUT,
     option("--first", "the first day to score", **_DAY),
     option("--last", "the last day to score", **_DAY),
+    option("--stored-model", "score with the last published model", action="store_true"),
 )
 def score_alerts(spark: SparkSession, args: Namespace) -> None:
     """Learn from earlier verdicts and rank a period's screening alerts."""
     tables, warehouse = _ends(spark, args)
-    period = Period.days(args.first, args.last)
-    scoring.train_and_score(tables["payment_message"], period, warehouse)
+    messages, period = tables["payment_message"], Period.days(args.first, args.last)
+    if args.stored_model:
+        scoring.publish_scores(scoring.AlertModel.load(warehouse), messages, period, warehouse)
+    else:
+        scoring.train_and_score(messages, period, warehouse)
 
 
 @command(

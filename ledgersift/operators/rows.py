@@ -56,7 +56,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``count`` rows per key, numbered from 1 in column ``rank``.
 
-    Spark applies the limit in every input task first, so a hot key sends few rows to the shuffle.
+    Spark applies a limit of up to 1,000 in every input task first, so a hot key sends few rows to
+    the shuffle. For more, raise ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)

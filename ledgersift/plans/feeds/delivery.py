@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.dates import compact_text
 from ledgersift.operators.joins import absent_from
 from ledgersift.operators.rows import conform, literal_rows, union_all, with_missing
-from ledgersift.plans.feeds import accounts, customers, parties, transactions
+from ledgersift.plans.feeds import accounts, customers, layouts, parties, transactions
 from ledgersift.plans.feeds.rates import latest_rates
 from ledgersift.runtime import concurrently
 from ledgersift.sources.codebook import CodeBook
@@ -38,6 +38,7 @@ class Feed:
 
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
+    layout: Sequence[str]
     date_text: Callable[[date], str] = compact_text
 
     @property
@@ -59,22 +60,32 @@ class Feed:
 _CUSTOMER_INPUTS = ["core_customer", "core_account", "facility_node"]
 
 DAILY_FEEDS = {
-    "customer_feed_classified": Feed(customers.classified_feed, _CUSTOMER_INPUTS),
-    "shareholder_feed": Feed(parties.shareholder_feed, ["core_customer"], date.isoformat),
-    "cash_account_feed": Feed(accounts.cash_account_feed, ["core_account"]),
-    "time_deposit_feed": Feed(accounts.time_deposit_feed, ["core_account"]),
-    "loan_feed": Feed(accounts.loan_feed, ["core_account", "rates"]),
-    "wire_feed": Feed(transactions.wire_feed, ["core_txn", "rates"], date.isoformat),
+    "customer_feed_classified": Feed(customers.classified_feed, _CUSTOMER_INPUTS, layouts.CUSTOMER),
+    "shareholder_feed": Feed(
+        parties.shareholder_feed, ["core_customer"], layouts.SHAREHOLDER, date.isoformat
+    ),
+    "cash_account_feed": Feed(accounts.cash_account_feed, ["core_account"], layouts.ACCOUNT),
+    "time_deposit_feed": Feed(accounts.time_deposit_feed, ["core_account"], layouts.ACCOUNT),
+    "loan_feed": Feed(accounts.loan_feed, ["core_account", "rates"], layouts.LOAN),
+    "wire_feed": Feed(transactions.wire_feed, ["core_txn", "rates"], layouts.WIRE, date.isoformat),
     "other_transaction_feed": Feed(
-        transactions.other_transaction_feed, ["core_txn", "core_account", "codes"], date.isoformat
+        transactions.other_transaction_feed,
+        ["core_txn", "core_account", "codes"],
+        layouts.OTHER_TRANSACTION,
+        date.isoformat,
     ),
 }
 
 # A branch with a private bank delivers these in place of the first two.
 MULTI_SOURCE_FEEDS = {
-    "customer_feed_multi_source": Feed(customers.multi_source_feed, _CUSTOMER_INPUTS),
+    "customer_feed_multi_source": Feed(
+        customers.multi_source_feed, _CUSTOMER_INPUTS, layouts.MULTI_SOURCE_CUSTOMER
+    ),
     "related_party_feed": Feed(
-        lambda rows, _: parties.related_party_feed(rows), ["core_customer"], date.isoformat
+        lambda rows, _: parties.related_party_feed(rows),
+        ["core_customer"],
+        layouts.RELATED_PARTY,
+        date.isoformat,
     ),
 }
 FEEDS = DAILY_FEEDS | MULTI_SOURCE_FEEDS
@@ -90,12 +101,12 @@ def deliver_feeds(
     root: str,
     run_date: date,
     names: Sequence[str] = tuple(DAILY_FEEDS),
-    layouts: Mapping[str, Sequence[str]] | None = None,
+    custom_layouts: Mapping[str, Sequence[str]] | None = None,
 ) -> Warehouse:
     """Publish the named feeds, and their control totals, in place of any earlier ones of that date.
 
-    A feed is written with its own columns and its processing date. A receiver that wants another
-    order or reserved blank fields gets them through ``layouts``.
+    A feed is written in its standard layout. A receiver that wants another order, or reserved blank
+    fields, gets them through ``custom_layouts``.
     """
     tables.check(*{source for name in names for source in FEEDS[name].sources})
     delivery, day = delivery_of(tables.spark, root, run_date), processing_date(run_date)
@@ -103,7 +114,10 @@ def deliver_feeds(
     def write(out: Publication, name: str) -> tuple[str, DataFrame]:
         rows = FEEDS[name].rows(tables, run_date)
         rows = rows.withColumn("processing_date", F.lit(FEEDS[name].date_text(day)))
-        load = out.replace(name, conform(rows, (layouts or {}).get(name, rows.columns)))
+        rows = rows.select(*FEEDS[name].layout)
+        if custom_layouts and name in custom_layouts:
+            rows = conform(rows, custom_layouts[name])
+        load = out.replace(name, rows)
         log.info("%s for %s: %d rows", name, day, load.count)
         return name, load.rows
 

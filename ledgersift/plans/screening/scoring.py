@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.dates import Period
+from ledgersift.functions.lists import only_fields
 from ledgersift.functions.names import edit_similarity, exact_name, name_words, word_overlap
 from ledgersift.operators.rows import literal_rows
 from ledgersift.runtime import materialize_measured
@@ -65,7 +66,7 @@ class AlertModel:
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> AlertModel:
-        """The model that :func:`train_and_score` last published."""
+        """The model that :func:`publish_scores` last published."""
         return cls(*warehouse.read(MODEL).first())
 
     def score(self, alerts: DataFrame) -> DataFrame:
@@ -80,17 +81,25 @@ class AlertModel:
 
 def alerts_of(messages: DataFrame) -> DataFrame:
     """One row per hit, with its ``hit_no`` in the message."""
-    hits = messages.selectExpr("message_key", "posexplode(hits) AS (position, hit)")
+    used = only_fields("hits", ["detected_name", "list_name", *CATEGORIES, "verdict"])
+    hits = messages.select("message_key", F.posexplode(used).alias("position", "hit"))
     return hits.selectExpr("message_key", "position + 1 AS hit_no", "hit.*")
 
 
 def train_and_score(messages: DataFrame, period: Period, warehouse: Warehouse) -> float | None:
-    """Learn from the alerts before ``period``, score those in it, and publish model and scores.
+    """Learn from the alerts before ``period``, then :func:`publish_scores` for those in it."""
+    model = AlertModel.fit(alerts_of(messages.where(period.follows("created"))))
+    return publish_scores(model, messages, period, warehouse)
+
 
-    Returns the area under the ROC curve on the scored alerts that have a verdict, which played no
-    part in their scores; None unless both verdicts occur.
+def publish_scores(
+    model: AlertModel, messages: DataFrame, period: Period, warehouse: Warehouse
+) -> float | None:
+    """Publish the scores of a period's alerts, together with the model that gave them.
+
+    Returns the area under the ROC curve on the scored alerts that have a verdict; None unless both
+    verdicts occur.
     """
-    model = AlertModel.fit(alerts_of(messages.where(period.follows("created"))))
     scored = model.score(alerts_of(messages.where(period.contains("created"))))
     model_row = literal_rows(warehouse.spark, [(model.intercept, model.weights)], _MODEL_SCHEMA)
     with warehouse.publish() as out:

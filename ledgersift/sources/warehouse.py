@@ -62,7 +62,8 @@ class Warehouse:
     """The tables under ``root``, as of the moment it was opened plus its own publications.
 
     ``opening`` gives tables their contents before the first publication, so that adding to a huge
-    existing table does not mean copying it.
+    existing table does not mean copying it. With ``version``, the tables are those of that earlier
+    publication.
     """
 
     def __init__(
@@ -70,14 +71,14 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         opening: Mapping[str, Callable[[], DataFrame]] | None = None,
+        version: int | None = None,
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._opening = opening or {}
         self._manifests = Location(spark, f"{self.root}/_manifests")
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        manifest = json.loads((self._manifests / max(names)).read_text()) if names else {}
-        self.version: int = manifest.get("version", 0)
+        self.version = self._latest_version() if version is None else version
+        manifest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
         self._steps: dict[str, dict] = manifest.get("steps", {})
         self._tables = {
             name: _Table(**{**entry, "storage": Storage(**entry["storage"])})
@@ -125,9 +126,9 @@ class Warehouse:
         yield publication
         version = self.version + 1
         tables = {name: asdict(table) for name, table in publication.tables.items()}
-        manifest = {"version": version, "steps": publication.steps, "tables": tables}
+        manifest = {"steps": publication.steps, "tables": tables}
         try:
-            (self._manifests / f"{version:010d}.json").create_text(json.dumps(manifest))
+            self._manifest(version).create_text(json.dumps(manifest))
         except FileExistsError as error:
             raise PublishConflict(f"version {version} of {self.root} exists already") from error
         self.version, self._steps, self._tables = version, publication.steps, publication.tables
@@ -138,6 +139,13 @@ class Warehouse:
         with self.publish() as out:
             out.rewrite(name, lambda rows: rows.hint("rebalance", *partition_by))
 
+    def _latest_version(self) -> int:
+        names = (name for name in self._manifests.names() if name.endswith(".json"))
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
+
+    def _manifest(self, version: int) -> Location:
+        return self._manifests / f"{version:010d}.json"
+
     def _table(self, name: str) -> _Table:
         if not self.has(name):
             raise LookupError(f"no table {name} has been published to {self.root}")

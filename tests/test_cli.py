@@ -5,6 +5,7 @@ import shlex
 import pytest
 
 from ledgersift.cli import main
+from ledgersift.plans.screening.scoring import AlertModel
 from ledgersift.sources.warehouse import Warehouse
 
 DEPOSITS = "--business-day 2026-06-30 --cutoff 20260601"
@@ -35,7 +36,6 @@ def cli(spark, data_root, tmp_path):
         ("report-high-risk {data} --lowest 60", "overview"),
         ("extract-filings {data} --wanted {files}/wanted.csv", "filings"),
         ("screen-names {data} --typos 2", "name_matches"),
-        ("score-alerts {data} --first 2026-06-21 --last 2026-06-30", "alert_scores"),
         ("compare-replays {data} " + REPLAYS, "one_sided_hits"),
         ("prepare-json-requests {data} --files {files} --prefix X", "requests"),
         ("prepare-soap-requests --files {files} --prefix X", "requests"),
@@ -56,6 +56,13 @@ def test_a_query_can_be_published_compacted_and_shown(cli, capsys):
     assert "EUR" in capsys.readouterr().out
 
 
+def test_a_stored_model_scores_a_later_day(spark, cli, tmp_path):
+    assert cli("score-alerts {data} --first 2026-06-21 --last 2026-06-25") == 0
+    trained = AlertModel.load(Warehouse(spark, tmp_path / "out"))
+    assert cli("score-alerts {data} --first 2026-06-26 --last 2026-06-30 --stored-model") == 0
+    assert trained.weights and AlertModel.load(Warehouse(spark, tmp_path / "out")) == trained
+
+
 def test_feeds_are_delivered_with_their_totals(cli, capsys):
     assert cli("deliver-feeds {data} --run-date 2026-07-01 --feeds loan_feed") == 0
     assert "loan_feed|2026-06-30" in capsys.readouterr().out

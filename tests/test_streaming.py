@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -15,7 +17,7 @@ from ledgersift.plans.feeds.rates import latest_rates
 from ledgersift.sources.schemas import SCHEMAS
 from ledgersift.sources.tables import read_deliveries
 from ledgersift.streaming import digests, errors, payments, sinks
-from tests.support import reopened, rows, write_table
+from tests.support import reopened, rows, settings, write_table
 
 NOON = datetime(2024, 3, 10, 12)
 
@@ -28,7 +30,8 @@ class Inbox:
         folder.mkdir()
 
     def deliver(self, *records: dict) -> None:
-        write_table(self.folder / f"{next(self.numbers)}.parquet", self.table, list(records))
+        write_table(self.folder / "_incomplete", self.table, list(records))
+        (self.folder / "_incomplete").rename(self.folder / f"{next(self.numbers)}.parquet")
 
     def stream(self):
         return read_deliveries(self.spark, str(self.folder), SCHEMAS[self.table])
@@ -105,6 +108,29 @@ def test_sliding_windows_overlap_and_skip_only_harmless_codes(log, warehouse):
     ]
 
 
+def test_a_continuous_job_takes_new_deliveries_with_few_state_partitions(spark, log, warehouse):
+    def wait_for_version(version):
+        deadline = time.monotonic() + 120
+        while reopened(warehouse).version < version:
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}), ThreadPoolExecutor(1) as pool:
+        log.deliver(error(1, 2))
+        job = pool.submit(errors.sliding_status, log.stream(), warehouse, [], every="0.1 seconds")
+        try:
+            wait_for_version(1)
+            log.deliver(error(2, 3))
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert rows(job.result(), "error_count") == [(2,)]
+    stores = list(Path(warehouse.root).glob("_bookmarks/*/state/0/[0-9]*"))
+    assert len(stores) == sinks.MAX_STATE_PARTITIONS
+
+
 def test_digests_merge_batches_exactly_once_through_compaction(log, warehouse):
     def digested():
         return digests.window_digests(log.stream(), reopened(warehouse), [5], 3, critical_from=6)

@@ -55,6 +55,7 @@ def test_a_reader_keeps_its_snapshot_and_a_late_writer_is_refused(warehouse, num
     with pytest.raises(PublishConflict), other.publish() as out:
         out.replace("t", numbers(2, 3))
     assert ids(reopened(warehouse).read("t")) == [1]
+    assert ids(Warehouse(warehouse.spark, warehouse.root, version=1).read("t")) == [0]
 
 
 def test_opening_contents_are_read_but_never_copied(spark, tmp_path, numbers):
