@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.text import WHITESPACE
-from ledgersift.runtime import materialize
 from ledgersift.sources.text_files import read_text_files
 
 SUFFIX = ".txt"
@@ -18,8 +17,8 @@ COLUMNS = ["file_name", *NAME_PARTS, "status", "body_chars"]
 
 
 def scan_messages(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
-    """The :func:`checked` files of a folder. Each is opened only once."""
-    return checked(materialize(read_text_files(spark, folder, prefix, SUFFIX)))
+    """The :func:`checked` files of a folder whose names start with ``prefix``."""
+    return checked(read_text_files(spark, folder, prefix, SUFFIX))
 
 
 def checked(files: DataFrame) -> DataFrame:

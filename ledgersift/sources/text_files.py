@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.filesystem import Location, listed_files
+from ledgersift.runtime import materialize, materialize_measured
 
 # Spark's cost model would start a task for every 32 small files.
 FILES_PER_TASK = 2000
@@ -16,8 +17,8 @@ FILES_PER_TASK = 2000
 def read_text_files(spark: SparkSession, folder: str, prefix: str, suffix: str) -> DataFrame:
     """The ``file_name`` and whole UTF-8 ``body`` of each ``<prefix>*<suffix>`` in ``folder``.
 
-    Raises FileNotFoundError if there is none. A scan passes over zero-byte files, so those are
-    found by comparing its names with the listing, which opens no file.
+    Raises FileNotFoundError if there is none. Small files are slow to open, so each is read once,
+    into scratch space. A scan passes over zero-byte files; those are taken from the listing.
     """
     pattern = "*".join(re.sub(r"[][*?{}\\]", r"\\\g<0>", part) for part in (prefix, suffix))
     if not Location(spark, folder).exists():
@@ -29,9 +30,11 @@ def read_text_files(spark: SparkSession, folder: str, prefix: str, suffix: str)
 
     tasks = max(spark.sparkContext.defaultParallelism, count // FILES_PER_TASK)
     files = scan.select(_name("_metadata.file_path"), F.col("content").cast("string").alias("body"))
-    files = files.coalesce(tasks)
+    files, scanned = materialize_measured(files.coalesce(tasks), F.count("*"))
+    if scanned == count:
+        return files
     empty = listing.select(_name("uri")).join(files, "file_name", "left_anti")
-    return files.union(empty.withColumn("body", F.lit("")))
+    return files.union(materialize(empty).withColumn("body", F.lit("")))
 
 
 def _name(uri: str) -> Column:

@@ -85,6 +85,7 @@ def test_text_files_include_empty_and_oddly_named_ones(spark, tmp_path):
     for name, body in (files | {"Y1.txt": "no", "X1.bak": "no"}).items():
         (tmp_path / name).write_bytes(body.encode())
     assert rows(read_text_files(spark, tmp_path, "X", ".txt")) == sorted(files.items())
+    assert rows(read_text_files(spark, tmp_path, "X empty", ".txt"), "body") == [("",)]
     for folder, prefix in ((tmp_path, "Z"), (tmp_path, "?"), (tmp_path / "absent", "X")):
         with pytest.raises(FileNotFoundError):
             read_text_files(spark, folder, prefix, ".txt")
