@@ -60,6 +60,12 @@ def together(*options: Option) -> Option:
     return lambda parser: [add_option(parser) for add_option in options]
 
 
+def utc_time(text: str) -> datetime:
+    """An ISO time as the UTC wall-clock time that the tables hold. Without an offset it is UTC."""
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 DATA = together(
     option("--data", "folder of source tables", required=True),
     option(
@@ -74,12 +80,12 @@ DATA = together(
 OUT = option("--out", "folder that the job publishes to", required=True)
 FILES = option("--files", "folder of input files", required=True)
 ACTOR = option("--actor", "who is stamped on changed rows", default=SYSTEM_ACTOR)
-AT = option("--at", "the run time in UTC; now if not given", type=datetime.fromisoformat)
+AT = option("--at", "the run time in UTC; now if not given", type=utc_time)
 EVERY = option("--every", "keep running at this interval, such as '1 minute'")
 RUN_ID = option("--run-id", "the migration wave", default=MigrationOptions.run_id)
 TABLE = option("table", "name of a published table")
 _DAY = {"type": date.fromisoformat, "required": True}
-_RANGE = {"type": datetime.fromisoformat, "nargs": 2, "required": True, "metavar": ("START", "END")}
+_RANGE = {"type": utc_time, "nargs": 2, "required": True, "metavar": ("START", "END")}
 
 
 @command(

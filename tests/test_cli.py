@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import shlex
+from datetime import datetime
 
 import pytest
 
-from ledgersift.cli import main
+from ledgersift.cli import main, utc_time
 from ledgersift.plans.screening.scoring import AlertModel
 from ledgersift.sources.warehouse import Warehouse
 
@@ -50,6 +51,10 @@ def test_command_publishes(spark, cli, tmp_path, line, table):
     assert Warehouse(spark, tmp_path / "out").has(table)
 
 
+def test_times_with_an_offset_are_converted():
+    assert utc_time("2026-07-01T08:00+08:00") == utc_time("2026-07-01") == datetime(2026, 7, 1)
+
+
 def test_a_query_can_be_published_compacted_and_shown(cli, capsys):
     for line in ("query latest_fx_rates {data}", "compact latest_fx_rates", "show latest_fx_rates"):
         assert cli(line) == 0
