@@ -50,6 +50,7 @@ _WITHIN_BATCH = """
          WHEN flag IS NULL AND contested THEN 'SKIPPED'
          ELSE 'INSERT' END"""
 
+# The final action, given who holds the target number.
 _ACTION = f"""
     CASE WHEN master_key IS NOT NULL THEN if({_FOLDS} AND mapped_no IS NOT NULL, 'UPDATE', 'TAKEN')
          WHEN {_FOLDS} THEN if(mapped_no IS NOT NULL AND is_created, 'UPDATE2', 'SKIPPED')
@@ -81,31 +82,8 @@ def decide_customers(
     A decision depends on the customer number alone. It is therefore made once per number and joined
     to the sources last, so a placeholder number shared by millions of rows is only one more number.
     """
-    numbers = _staged_numbers(buffer, xref)
-    claims = (
-        numbers.where("mapped_no <> source_no")
-        .groupBy(F.col("mapped_no").alias("source_no"))
-        .agg(F.expr(f"bool_or(NOT {_FOLDS}) AS contested"))
-    )
-    judged = numbers.join(claims, "source_no", "left").selectExpr(
-        "*", "coalesce(mapped_no, source_no) AS target_no", f"{_WITHIN_BATCH} AS within_batch"
-    )
-    arrivals = judged.selectExpr(
-        "target_no", f"{_FOLDS} AS folds", "within_batch = 'INSERT' AND NOT folds AS creates"
-    )
-    holders = (
-        union_all([_target_numbers(customers), arrivals])
-        .groupBy("target_no")
-        .agg(
-            F.min("customer_key").alias("master_key"),
-            F.bool_or("creates").alias("is_created"),
-            F.bool_or("folds").alias("is_folded_into"),
-            F.count("folds").alias("arrivals"),
-        )
-        # Only numbers that a staged customer is folded into or collides with decide anything.
-        .where("is_folded_into OR (arrivals > 0 AND master_key IS NOT NULL)")
-    )
-    by_number = lookup(judged, holders, "target_no").selectExpr(
+    judged = _judged_within_batch(_staged_numbers(buffer, xref))
+    by_number = lookup(judged, _number_holders(judged, customers), "target_no").selectExpr(
         "source_no", "target_no", "flag", "master_key", f"{_ACTION} AS action"
     )
     return _decisions(lookup(_source_numbers(buffer), by_number, "source_no"), key_namespace)
@@ -221,6 +199,40 @@ def _staged_numbers(buffer: DataFrame, xref: DataFrame) -> DataFrame:
     )
 
 
+def _judged_within_batch(numbers: DataFrame) -> DataFrame:
+    """Add each staged number's ``target_no``, and what the batch alone says of it."""
+    claims = (
+        numbers.where("mapped_no <> source_no")
+        .groupBy(F.col("mapped_no").alias("source_no"))
+        .agg(F.expr(f"bool_or(NOT {_FOLDS}) AS contested"))
+    )
+    return numbers.join(claims, "source_no", "left").selectExpr(
+        "*", "coalesce(mapped_no, source_no) AS target_no", f"{_WITHIN_BATCH} AS within_batch"
+    )
+
+
+def _number_holders(judged: DataFrame, customers: DataFrame) -> DataFrame:
+    """Who has a ``target_no``: the customer with ``master_key``, or one that ``is_created`` now.
+
+    Only numbers that a staged customer folds into or collides with are listed.
+    """
+    arrivals = judged.selectExpr(
+        "target_no", f"{_FOLDS} AS folds", "within_batch = 'INSERT' AND NOT folds AS creates"
+    )
+    return (
+        union_all([_target_numbers(customers), arrivals])
+        .groupBy("target_no")
+        .agg(
+            F.min("customer_key").alias("master_key"),
+            F.bool_or("creates").alias("is_created"),
+            F.bool_or("folds").alias("is_folded_into"),
+            F.count("folds").alias("arrivals"),
+        )
+        .where("is_folded_into OR (arrivals > 0 AND master_key IS NOT NULL)")
+        .select("target_no", "master_key", "is_created")
+    )
+
+
 def _target_numbers(customers: DataFrame) -> DataFrame:
     return customers.select(number_key("customer_no").alias("target_no"), "customer_key")
 

@@ -214,3 +214,73 @@ def test_the_deposit_load_replaces_its_target_unless_the_cutoff_is_bad(make_tabl
         with pytest.raises(ValueError):
             deposits.load_changed_deposits(tables, warehouse, DAY_BEFORE, cutoff)
     assert rows(reopened(warehouse).read(deposits.CHANGED_DEPOSITS), "account_seq") == [(2,)]
+
+
+def test_gaap_stands_in_only_where_the_latest_ifrs_statement_is_empty(run):
+    def statement(basis, variant, number, *items, months=12):
+        identity = {"basis": basis, "variant_code": variant, "statement_no": number}
+        return identity | {"period_months": months, "line_items": [{"item_code": i} for i in items]}
+
+    gaap = statement("GAAP", "1", 9, "gaap")
+    consolidated = [statement("IFRS", "2", 1, "group"), statement("IFRS", "1", 2, "newer solo")]
+    emptied = [statement("IFRS", "2", 1, "older"), statement("IFRS", "2", 2)]
+    half_year = [statement("IFRS", "2", 3, "interim", months=6)]
+    customers = [
+        core(seq, statements=[*ifrs, gaap])
+        for seq, ifrs in enumerate([consolidated, emptied, half_year])
+    ]
+    items = run(queries.latest_financial_statements, core_customer=customers)
+    assert mapping(items, "customer_seq", "item_code") == {0: "group", 1: "gaap", 2: "gaap"}
+
+
+def test_collateral_secures_loans_on_any_line_beneath_it_even_in_a_cycle(run):
+    def line(node_id, parent_id, **more):
+        return {"node_id": node_id, "parent_id": parent_id, "subject": "S", **more}
+
+    pledged = [
+        {"collateral_no": "valid", "collateral_type": "T", "status": "05"},
+        {"collateral_no": "lapsed", "collateral_type": "T", "status": "09"},
+        {"collateral_no": "unknown type", "collateral_type": "?", "status": "05"},
+    ]
+    exposure = run(
+        queries.collateral_loan_exposure,
+        facility_node=[
+            line(1, 3, status="1", customer_seq=7, collateral=pledged),
+            line(2, 1, status="0", syndication="GEN"),
+            line(3, 2),
+        ],
+        core_account=[
+            {"account_seq": node_id, "kind": "LOAN", "node_id": node_id, "balance": Decimal(owed)}
+            for node_id, owed in ((1, 5), (2, 0), (3, 5))
+        ],
+        core_customer=[core(7)],
+        code_lookup=[code("COLLATERAL_TYPE", "T"), code("SUBJECT", "S")],
+    )
+    assert rows(exposure, "account_seq", "collateral_no", "syndicated") == [
+        (1, "lapsed", ""),
+        (1, "valid", ""),
+        (3, "lapsed", "Y"),
+        (3, "valid", "Y"),
+    ]
+
+
+def test_purposes_are_recoded_by_customer_type_in_the_numbered_feed(run):
+    def customer(seq, customer_id, kind, purposes, **more):
+        described = {"customer_type": kind, "id_type": "11", "kyc": {"purposes": purposes}}
+        return core(seq, **described) | {"customer_id": customer_id, **more}
+
+    feed = run(
+        queries.customer_feed_multi_source,
+        core_customer=[
+            customer(1, "b", "01", "01;06"),
+            customer(2, "B", "02", "04;05;06"),
+            customer(3, "a", "P", "01~x", source_system="PRIVATE"),
+            customer(4, "a", "01", "01", private_bank="Y"),
+            customer(5, " ", "01", "01"),
+        ],
+    )
+    assert rows(feed, "row_no", "customer_seq", "purposes") == [
+        (1, 2, "A05~A09~06"),
+        (2, 3, "01~x"),
+        (3, 1, "A02~A09"),
+    ]
