@@ -46,15 +46,16 @@ def with_text(documents: DataFrame, text: Column) -> DataFrame:
     return rewritten.withColumn("n_chars", F.length("text").cast(kind)) if kind else rewritten
 
 
-def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """At most ``most`` rows, chosen by the hash of ``key``; all of them if there are no more.
+def bounded_sample(rows: DataFrame, key: str, most: int, *columns: Column | str) -> DataFrame:
+    """The ``columns`` of at most ``most`` rows, chosen and ordered by the hash of ``key``.
 
     A threshold on the hash comes before the limit, so the work of the final step does not grow
     with the number of partitions.
     """
     ticket = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(_TICKETS))
     share = min(1.0, (2 * most + 50) / max(rows.count(), 1))
-    return rows.where(ticket < share * _TICKETS).orderBy(ticket, *rows.columns).limit(most)
+    drawn = rows.where(ticket < share * _TICKETS).select(ticket, F.struct(*columns))
+    return drawn.toDF("ticket", "row").orderBy("ticket", "row").limit(most).select("row.*")
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
@@ -65,7 +66,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
     present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
     verdicts = present.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
-    chosen = F.broadcast(bounded_sample(verdicts, "doc_id", most))
+    chosen = F.broadcast(bounded_sample(verdicts, "doc_id", most, "doc_id", "label"))
     texts = documents.select("doc_id", readable_text().alias("text")).join(chosen, "doc_id")
     spread = texts.repartition(shuffle_partitions(texts), "doc_id")
     return spread.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

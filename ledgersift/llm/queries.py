@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgersift.llm.decontamination import contamination
+from ledgersift.llm.jaccard_join import similarity_classes
 from ledgersift.llm.mixing import plan_mix
+from ledgersift.llm.phrase_index import build_index
+from ledgersift.llm.pii import find_personal_data, learn_tagger
+from ledgersift.llm.pii_patterns import PATTERN_KINDS
 from ledgersift.llm.quality import judge_quality, learn_quality_rules
+from ledgersift.llm.repeats import remove_repeats
 from ledgersift.llm.tables import read_table
 from ledgersift.llm.token_counts import count_tokens, load_vocabulary
+from ledgersift.llm.toxicity import learn_toxicity, score_toxicity
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 
@@ -34,3 +42,62 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     statistics = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdict = "base_failed", "kept", "rule"
     return judge_quality(documents, rules).select("doc_id", *statistics, *verdict)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies under repeated 400-byte strings, and a digest of the rest."""
+    return remove_repeats(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, at a 5-gram similarity of 0.8 or more."""
+    return similarity_classes(read_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in 13-word windows of which benchmark items."""
+    index = build_index(read_table(spark, folder, "documents"))
+    return contamination(index, read_table(spark, folder, "benchmark")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's pattern matches, counted and fingerprinted, and all of its spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spelled, ",")
+
+    documents = read_table(spark, folder, "documents")
+    return find_personal_data(documents, learn_tagger(documents)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of a held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = read_table(spark, folder, "documents")
+    model = learn_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
