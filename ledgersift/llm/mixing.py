@@ -72,13 +72,14 @@ def mix_documents(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """
     cuts = _cuts(materialize(_keyed(documents, "doc_id")), recipe)
     rows = _cut(_keyed(documents, "doc_id", whole_row(documents).alias("row")), cuts, recipe)
-    portions = F.array_append(F.array_repeat("size", F.col("epochs").cast("int")), F.col("extra"))
-    copies = rows.select("row", "size", F.posexplode(portions).alias("epoch", "taken"))
+    copies = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), "epochs"))).selectExpr(
+        "row", "size", "epoch", "if(epoch < epochs, size, extra) AS taken"
+    )
     text, taken = F.col("row.text"), F.col("taken")
     fitting = F.when(taken < F.col("size"), _first_words(text, taken)).otherwise(text)
     row = F.col("row").withField("text", fitting)
-    row = row.withField("epoch", F.col("epoch")).withField("taken", taken)
-    return with_text(copies.where(taken > 0).select(F.inline(F.array(row))), F.col("text"))
+    row = row.withField("epoch", F.col("epoch")).withField("taken", taken).alias("row")
+    return with_text(copies.where(taken > 0).select(row).select("row.*"), F.col("text"))
 
 
 def _keyed(documents: DataFrame, *kept: str | Column) -> DataFrame:
