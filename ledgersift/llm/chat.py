@@ -108,13 +108,9 @@ def format_conversations(
         return F.when(intact, whole).otherwise(F.raise_error(complaint))
 
     trained = F.filter("turns", lambda turn: turn["source"]["role"].isin(list(loss_roles)))
-    return parts.select(
-        "conv_id",
-        "part",
-        let(F.array_join("turns.rendered", ""), verified).alias("text"),
-        F.transform(trained, lambda turn: turn.dropFields("rendered", "source")).alias("loss_spans"),
-        "n_escaped",
-    )
+    spans = F.transform(trained, lambda turn: turn.dropFields("rendered", "source"))
+    joined = let(F.array_join("turns.rendered", ""), verified).alias("text")
+    return parts.select("conv_id", "part", joined, spans.alias("loss_spans"), "n_escaped")
 
 
 def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -34,8 +34,8 @@ from ledgersift.llm.words import (
 LABELS = (None, *INTRODUCTIONS)
 
 _SPANS = "array<struct<kind string, start long, end long>>"
-_FEATURE_BITS = 20
 _SLAB_BYTES = 2 << 20
+_WITH_DIGITS = 3
 _WORD_BYTES = ALPHANUMERIC | (np.arange(256) == ord("_"))
 
 
@@ -48,14 +48,14 @@ def fit_tagger(examples: Sequence[Example]) -> SkipChainCrf:
         for kind, start, end in spans:
             inside = slice(*np.searchsorted(places, [row << 32 | start, row << 32 | end]))
             labels[inside] = LABELS.index(kind)
-    return SkipChainCrf.fit(reading.tokens, labels, (1 << _FEATURE_BITS, len(LABELS)))
+    return SkipChainCrf.fit(reading.tokens, labels, len(LABELS))
 
 
 def learn_tagger(
     documents: DataFrame,
     annotated: Sequence[Example] = (),
-    max_examples: int = 2_000,
-    example_chars: int = 400,
+    max_examples: int = 3_000,
+    example_chars: int = 300,
 ) -> SkipChainCrf:
     """Fit the CRF to ``annotated`` texts and to entities planted in this corpus's own prose.
 
@@ -158,24 +158,21 @@ def _read(texts: pa.Array) -> _Reading:
 
     shape, word = nearby(shapes, 0), nearby(folded, 0)
     before, after = gap_before(at), gap_before(at + 1)
-    contexts = [
-        (),
+    previous, earlier, numeric = nearby(folded, -1), nearby(folded, -2), shape >= _WITH_DIGITS
+    templates = [
+        (shape,),
         (word,),
         (before,),
-        (nearby(folded, -1),),
-        (nearby(folded, -1), before),
-        (nearby(folded, -1), nearby(folded, -2)),
-        (nearby(folded, -2), nearby(shapes, -1), before),
+        (previous,),
+        (previous, before),
+        (previous, earlier),
+        (earlier, nearby(shapes, -1), before),
         (nearby(folded, 1), after),
-        (nearby(shapes, -1), before),
-        (nearby(shapes, 1), after),
     ]
-    features = [combine(shape + 64 * number, *parts) for number, parts in enumerate(contexts)]
-    features.append(nearby(folded, -1))
+    features = [combine(*parts, numeric + 2 * number) for number, parts in enumerate(templates)]
     joiners = [1 << 16 | byte << 8 | byte for byte in b" -"]
     follows = (np.diff(at, prepend=-2) == 1) & np.isin(before, joiners)
-    numbers = (np.stack(features) >> (64 - _FEATURE_BITS)).astype(np.intp)
-    tokens = Tokens(numbers, follows, combine(word, rows), words.codes[at])
+    tokens = Tokens(np.stack(features), follows, combine(word, rows), words.codes[at])
 
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
 
@@ -194,6 +191,6 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
 
     digits = flags(pc.match_substring_regex(vocabulary, "[0-9]"))
     size = np.digitize(pc.utf8_length(vocabulary).to_numpy(), [5, 14])
-    numeric = 3 + 3 * flags(pc.utf8_is_digit(vocabulary)) + size
+    numeric = _WITH_DIGITS + 3 * flags(pc.utf8_is_digit(vocabulary)) + size
     cases = [digits, flags(pc.utf8_is_lower(vocabulary)), flags(pc.utf8_is_upper(vocabulary))]
     return np.select(cases, [numeric, 0, 1], 2)

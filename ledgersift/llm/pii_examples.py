@@ -7,6 +7,7 @@ tagger has to learn from context and repetition, not from shape.
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator, Sequence
 from random import Random
@@ -45,8 +46,14 @@ _SYLLABLES = [onset + vowel for onset in "bcdfghjklmnprstvwz" for vowel in "aeio
 
 
 def planted_examples(excerpts: Sequence[str], count: int, seed: int = 0) -> list[Example]:
-    """``count`` annotated texts, made by going round the excerpts."""
-    random, excerpts = Random(seed), excerpts or [""]
+    """``count`` annotated texts, made by going round the excerpts.
+
+    An excerpt with an introduction of its own is passed over, as it may hold an unlabelled entity.
+    """
+    phrases = "|".join(INTRODUCTIONS.values()).split("|")
+    cues = "|".join(re.escape(phrase.partition("{}")[0]) for phrase in phrases)
+    introduces, random = re.compile(rf"(?i)\b(?:{cues})").search, Random(seed)
+    excerpts = [excerpt for excerpt in excerpts if not introduces(excerpt)] or [""]
     return [_planted(excerpts[number % len(excerpts)], random) for number in range(count)]
 
 
@@ -56,6 +63,9 @@ def _planted(excerpt: str, random: Random) -> Example:
         parts.insert(random.randint(0, len(parts)), insertion)
     text, spans = "", []
     for phrase, value, kind in parts:
+        # Without a comma, nobody could tell where an entity ends and the next name begins.
+        if spans and spans[-1].end == len(text) - 1 and not phrase.format(value)[:1].islower():
+            text = text[:-1] + ", "
         if kind:
             start = len(text) + phrase.index("{}")
             spans.append(Span(kind, start, start + len(value)))
@@ -84,4 +94,5 @@ def _invented(kind: str, random: Random) -> str:
         alphabets = "0123456789abcdef", "0123456789ABCDEF", string.ascii_letters + string.digits
         return drawn(random.choice(alphabets), 6, 48) + drawn(string.digits, 1, 2)
     grouped = "-".join(drawn(string.digits, 2, 4) for _ in range(3))
-    return random.choice([grouped, drawn(string.ascii_uppercase, 0, 2) + drawn(string.digits, 7, 20)])
+    lettered = drawn(string.ascii_uppercase, 0, 2) + drawn(string.digits, 7, 20)
+    return random.choice([grouped, lettered])

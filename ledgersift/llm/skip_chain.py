@@ -10,17 +10,21 @@ loops in the graph.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from ledgersift.llm.descent import descend
 from ledgersift.llm.words import run_starts
 
 OUTSIDE = 0
-NEXT, SAME, SIMILAR = range(3)
+_EDGE_KINDS = 3
+NEXT, SAME, SIMILAR = range(_EDGE_KINDS)
 
-_MAX_SWEEPS = 20
-_DAMPING = 0.3
+_MAX_SWEEPS = 10
+_DAMPING = 0.1
 _TOLERANCE = 0.02
 
 
@@ -28,7 +32,7 @@ _TOLERANCE = 0.02
 class Tokens:
     """The tokens of some documents whose label is open, in reading order."""
 
-    features: np.ndarray  # one row of feature numbers per template
+    features: np.ndarray  # one row of feature hashes per template
     follows: np.ndarray  # whether a token comes directly after the one before it
     likeness: np.ndarray  # equal for similar tokens of one document
     spelling: np.ndarray  # equal for tokens that are spelled the same
@@ -45,52 +49,64 @@ class Beliefs:
 
 @dataclass(frozen=True)
 class SkipChainCrf:
-    """Log-potentials: ``weights[feature, label]`` and ``couplings[edge kind, label, label]``."""
+    """Log-potentials: ``weights[feature, label]`` and ``couplings[edge kind, label, label]``.
 
+    ``weights`` has a row for each of the known ``features``, and a last one of zeros for the rest.
+    """
+
+    features: np.ndarray
     weights: np.ndarray
     couplings: np.ndarray
 
     def infer(self, tokens: Tokens) -> Beliefs:
-        local = sum(self.weights[numbers] for numbers in tokens.features)
-        heads, tails, kinds = _edges(tokens, 1 - _softmax(local)[:, OUTSIDE])
-        labels, pairs = propagate(local, heads, tails, self.couplings[kinds])
-        return Beliefs(labels, pairs, (heads, tails, kinds))
+        return _beliefs(_numbered(tokens, self.features), self.weights, self.couplings)
 
     @classmethod
     def fit(
         cls,
         tokens: Tokens,
         labels: np.ndarray,
-        shape: tuple[int, int],
-        penalty: float = 0.3,
-        steps: int = 60,
+        width: int,
+        penalty: float = 0.25,
+        steps: int = 50,
+        min_count: int = 10,
     ) -> SkipChainCrf:
         """Maximise the penalised likelihood of ``labels``, with beliefs in place of marginals.
 
-        ``shape`` is the number of features and of labels.
+        ``width`` is the number of labels. Features seen fewer than ``min_count`` times are left
+        out, or they would let the model learn its examples by heart.
         """
-        width = shape[1]
-        seen, numbers = np.unique(tokens.features, return_inverse=True)
-        tokens, truth = replace(tokens, features=numbers), np.eye(width)[labels]
+        seen, counts = np.unique(tokens.features, return_counts=True)
+        features, truth = seen[counts >= min_count], np.eye(width)[labels]
+        tokens, size = _numbered(tokens, features), len(features) + 1
 
-        def unpack(point: np.ndarray) -> SkipChainCrf:
-            weights, couplings = np.split(point, [len(seen) * width])
-            return cls(weights.reshape(-1, width), couplings.reshape(-1, width, width))
+        def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            weights, couplings = np.split(point, [size * width])
+            return weights.reshape(size, width), couplings.reshape(_EDGE_KINDS, width, width)
 
         def gradient(point: np.ndarray) -> np.ndarray:
-            beliefs = unpack(point).infer(tokens)
+            beliefs = _beliefs(tokens, *unpack(point))
             heads, tails, kinds = beliefs.edges
-            surplus = beliefs.labels - truth
+            surplus = np.asfortranarray(beliefs.labels - truth)
             pair_surplus = beliefs.pairs - truth[heads, :, None] * truth[tails, None, :]
-            by_weight = sum(_sums(row, surplus, len(seen)) for row in numbers)
-            by_coupling = _sums(kinds, pair_surplus.reshape(len(kinds), width**2), 3)
+            by_weight = sum(_sums(numbers, surplus, size) for numbers in tokens.features)
+            by_weight[-1] = 0
+            by_coupling = _sums(kinds, pair_surplus.reshape(len(kinds), width**2), _EDGE_KINDS)
             return np.append(by_weight, by_coupling) + penalty * point
 
-        start = np.zeros((len(seen) + 3 * width) * width)
-        fitted = unpack(descend(gradient, start, steps, rate=0.4))
-        weights = np.zeros(shape, np.float32)
-        weights[seen] = fitted.weights
-        return cls(weights, fitted.couplings)
+        start = np.zeros((size + _EDGE_KINDS * width) * width)
+        return cls(features, *unpack(descend(gradient, start, steps, rate=0.5)))
+
+
+def _numbered(tokens: Tokens, known: np.ndarray) -> Tokens:
+    numbers = pc.index_in(tokens.features.ravel(), pa.array(known)).fill_null(len(known))
+    return replace(tokens, features=numbers.cast("int64").to_numpy().reshape(tokens.features.shape))
+
+
+def _beliefs(tokens: Tokens, weights: np.ndarray, couplings: np.ndarray) -> Beliefs:
+    local = sum(weights.take(numbers, axis=0) for numbers in tokens.features)
+    heads, tails, kinds = _edges(tokens, 1 - _softmax(local)[:, OUTSIDE])
+    return Beliefs(*propagate(local, heads, tails, couplings[kinds]), (heads, tails, kinds))
 
 
 def propagate(
@@ -106,7 +122,7 @@ def propagate(
     messages = np.zeros((2, len(heads), local.shape[1]))
     for _ in range(_MAX_SWEEPS):
         totals = own + _sums(ends.ravel(), messages.reshape(-1, local.shape[1]), len(linked))
-        from_head, from_tail = _softmax(totals[ends] - messages)
+        from_head, from_tail = _softmax(totals.take(ends, axis=0) - messages)
         to_head = np.einsum("eab,eb->ea", factors, from_tail)
         to_tail = np.einsum("eab,ea->eb", factors, from_head)
         proposed = np.log(np.stack([to_head, to_tail]))
@@ -134,8 +150,9 @@ def _edges(tokens: Tokens, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    raised = np.exp(scores - scores.max(axis=-1, keepdims=True))
-    return raised / raised.sum(axis=-1, keepdims=True)
+    """Over the last axis, which is too short for NumPy to reduce along it efficiently."""
+    raised = np.exp(scores.T - reduce(np.maximum, scores.T))
+    return (raised / sum(raised)).T
 
 
 def _sums(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:

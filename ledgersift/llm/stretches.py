@@ -23,7 +23,7 @@ class Stretch(NamedTuple):
     """Consecutive windows of one text, which all contain the ``core`` that begins at ``start``.
 
     Each window has ``spare`` more bytes: some from the end of ``before`` and the rest from the
-    beginning of ``after``. A core is a suffix's prefix at first, and a 128-bit digest once it grows.
+    beginning of ``after``. A core is a suffix's prefix, or a 128-bit digest once it has grown.
     """
 
     core: bytes

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.rows import literal_rows
+from tests.support import plan_of
 
 DOCUMENTS = "doc_id long, text string, source string"
 
@@ -30,14 +31,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def prose(seed: int, words: int) -> str:
     """Text that shares no longer passage with that of another seed."""
-    random = Random(seed)
-    return " ".join(
-        "".join(random.choices("abcdefghilmnoprstuéß", k=random.randint(2, 8))) for _ in range(words)
-    )
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    random, letters = Random(seed), "abcdefghilmnoprstuéß"
+    return " ".join("".join(random.choices(letters, k=random.randint(2, 8))) for _ in range(words))
 
 
 def assert_no_python(rows: DataFrame) -> None:

@@ -74,6 +74,6 @@ def test_documents_go_from_a_twentieth_of_their_words(spark):
 
 
 def test_empty_tables_contaminate_nothing(spark):
-    items, wordless = literal_rows(spark, [(0, "a b")], ITEMS), documents(spark, [(1, ""), (2, "a")])
+    items = literal_rows(spark, [(0, "a b")], ITEMS)
     assert drop_contaminated(documents(spark, []), items).count() == 0
-    assert drop_contaminated(wordless, items.limit(0)).count() == 2
+    assert drop_contaminated(documents(spark, [(1, ""), (2, "a")]), items.limit(0)).count() == 2

@@ -91,7 +91,10 @@ def test_a_name_stays_within_its_document(tagger):
 def test_held_out_entities_are_found_with_few_false_alarms(tagger):
     examples = planted_examples([sentences(seed) for seed in range(600, 900)], 300, seed=1)
     tagged = tag(pa.array([text for text, _ in examples]), tagger)
-    found, wanted = ({(n, s) for n, (_, spans) in enumerate(x) for s in spans} for x in (tagged, examples))
+    found, wanted = (
+        {(row, span) for row, (_, spans) in enumerate(texts) for span in spans}
+        for texts in (tagged, examples)
+    )
     assert len(found & wanted) > 0.9 * max(len(found), len(wanted))
 
 
@@ -101,8 +104,8 @@ def test_beliefs_on_a_loop_come_close_to_exact_marginals():
     heads, tails = np.array([0, 1, 2, 3]), np.array([1, 2, 3, 0])
     exact = np.zeros((5, 3))
     for labels in map(np.array, product(range(3), repeat=5)):
-        score = local[range(5), labels].sum() + couplings[range(4), labels[heads], labels[tails]].sum()
-        exact[range(5), labels] += np.exp(score)
+        edges = couplings[range(4), labels[heads], labels[tails]]
+        exact[range(5), labels] += np.exp(local[range(5), labels].sum() + edges.sum())
     beliefs, _ = propagate(local, heads, tails, couplings)
     assert np.allclose(beliefs, exact / exact.sum(axis=1, keepdims=True), atol=0.02)
 

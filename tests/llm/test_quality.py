@@ -9,7 +9,8 @@ import numpy as np
 from ledgersift.llm.decision_lists import learn_rules
 from ledgersift.llm.quality import judge_quality, keep_quality, learn_quality_rules
 from ledgersift.operators.rows import literal_rows
-from tests.llm.support import assert_no_python, documents, plan_of, prose, with_clashing_columns
+from tests.llm.support import assert_no_python, documents, prose, with_clashing_columns
+from tests.support import plan_of
 
 LABELS = "doc_id long, quality int"
 
@@ -45,9 +46,10 @@ def test_learned_rules_judge_unlabelled_documents(spark):
     corpus = with_clashing_columns(documents(spark, [*rows, rows[0], (None, None), (400, "short")]))
     rules = learn_quality_rules(corpus, literal_rows(spark, known, LABELS), max_examples=120)
     kept = keep_quality(corpus, rules)
-    assert sorted(row.doc_id for row in kept.collect()) == [0] + [n for n in range(300) if n % 5 < 3]
+    assert plan_of(kept).count("sort_array") == 2, "the filter must not redo the statistics"
+    unspoiled = [n for n in range(300) if n % 5 < 3]
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *unspoiled]
     assert len(rules) == 2 and kept.columns == corpus.columns
-    assert plan_of(kept).count("sort_array") == 2
     assert_no_python(kept)
 
 

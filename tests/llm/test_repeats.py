@@ -14,9 +14,11 @@ from ledgersift.llm.repeats import remove_repeats, without_repeats
 from ledgersift.llm.stretches import merged, repeated_spans
 from ledgersift.llm.suffix_index import SuffixIndex
 from ledgersift.llm.suffixes import MatchRule, elected
-from tests.llm.support import documents, plan_of, prose, with_clashing_columns
+from tests.llm.support import documents, prose, with_clashing_columns
+from tests.support import plan_of
 
 SHORT = MatchRule(length=24, prefix=8)
+PIECES = ["a", "b", "abcdefghijk", "lmnopqrstuvwxyz"]
 
 
 def by_counting(texts: list[str | None], length: int) -> list[tuple[list, bytes]]:
@@ -29,7 +31,8 @@ def by_counting(texts: list[str | None], length: int) -> list[tuple[list, bytes]
         for at in range(len(text) - length + 1):
             if seen[text[at : at + length]] > 1:
                 kept[at : at + length] = [False] * length
-        runs = [list(run) for stays, run in groupby(range(len(text)), kept.__getitem__) if not stays]
+        stretches = groupby(range(len(text)), kept.__getitem__)
+        runs = [list(run) for stays, run in stretches if not stays]
         results.append(([(run[0], run[-1] + 1) for run in runs], bytes(compress(text, kept))))
     return results
 
@@ -44,13 +47,14 @@ def patchwork(count: int) -> list[str]:
 
     def patch() -> str:
         passage = random.choice(passages)
-        return passage[random.randint(0, 25) :][: random.randint(15, 70)] + prose(random.random(), 1)
+        part = passage[random.randint(0, 25) :][: random.randint(15, 70)]
+        return part + prose(random.random(), 1)
 
     return ["".join(patch() for _ in range(random.randint(0, 4))) for _ in range(count)]
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a", "b", "abcdefghijk", "lmnopqrstuvwxyz"]), max_size=12)))
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12)))
 def test_stretches_around_elected_suffixes_show_every_repeat(pieces):
     texts = ["".join(parts) for parts in pieces]
     stretches = [

@@ -17,7 +17,10 @@ from ledgersift.llm.token_counts import (
     count_tokens,
     load_vocabulary,
 )
-from tests.llm.support import documents, plan_of, prose, with_clashing_columns
+from tests.llm.support import documents, prose, with_clashing_columns
+from tests.support import plan_of
+
+SCORES = st.integers(-4, -1).map(float)
 
 
 def unigram_encoder(scores: dict[str, float], byte_fallback: bool) -> Tokenizer:
@@ -40,7 +43,7 @@ def encoded_length(model_path):
 
 @settings(max_examples=400, deadline=None)
 @given(
-    st.dictionaries(st.text("abé", min_size=1, max_size=3), st.integers(-4, -1).map(float), min_size=1),
+    st.dictionaries(st.text("abé", min_size=1, max_size=3), SCORES, min_size=1),
     st.text("aaabbé😀", max_size=14),
     st.booleans(),
 )

@@ -45,7 +45,7 @@ def test_odd_rows_and_missing_labels_still_get_scores(spark):
     corpus = with_clashing_columns(documents(spark, rows))
     for known in ([], [(1, 0), (1, 0), (2, None), (None, 1), (3, 0), (77, 1)]):
         model = learn_toxicity(corpus, literal_rows(spark, known, LABELS))
-        assert [0 <= row.score < 0.5 for row in score_toxicity(corpus, model).collect()] == [True] * 5
+        assert score_toxicity(corpus, model).where("score >= 0 AND score < 0.5").count() == 5
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
