@@ -1,4 +1,4 @@
-"""Hierarchies and networks, in a number of passes that is logarithmic in their depth.
+"""Hierarchies and networks of any depth.
 
 Every pass is stored in shared scratch space, so lineage stays short and executors may be lost.
 """
@@ -10,9 +10,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.joins import lookup
+from ledgersift.operators.joins import lookup, tiled_join
+from ledgersift.operators.rows import union_all
 from ledgersift.runtime import materialize, materialize_measured
 
+_LEVELS_PER_PASS = 4
+_DOUBLINGS_BEFORE_JUMPING = 5
+
 
 def descendants(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Every node beneath each root, the root included, as ``root_id, node_id, depth``.
@@ -20,30 +24,47 @@ def descendants(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     ``nodes`` has a unique ``node_id`` and a ``parent_id``; ``roots`` has a unique ``node_id``.
     Depth is unlimited and cycles are allowed.
 
-    The paths found so far are shorter than ``reach``. Next to them the state holds jumps, which
-    lead from any node exactly ``reach`` steps down. Appending a jump to everything doubles the
-    reach.
+    The walk goes down from the roots level by level and stores only rows of the result. A node has
+    one ancestor at each distance, so no level holds it twice and every step is a plain lookup.
+    Should the trees go on beyond 32 levels, the rest is covered in jumps of doubling length.
     """
-    paths = roots.selectExpr("node_id AS top", "node_id", "0L AS depth", "false AS is_jump")
-    jumps = nodes.where("parent_id IS NOT NULL").selectExpr(
-        "parent_id AS top", "node_id", "1L AS depth", "true AS is_jump"
-    )
-    state, reach, deepest = paths.union(jumps), 1, 0
-    while deepest == reach - 1:
-        onward = state.where("is_jump").selectExpr("top AS node_id", "node_id AS landing")
-        extended = state.join(onward, "node_id").selectExpr(
-            "top", "landing AS node_id", f"depth + {reach} AS depth", "is_jump"
-        )
+    edges = nodes.selectExpr("parent_id AS node_id", "node_id AS end").dropna()
+    frontier, found = roots.selectExpr("node_id AS root_id", "node_id", "0 AS depth"), []
+    for walked in range(0, 2**_DOUBLINGS_BEFORE_JUMPING, _LEVELS_PER_PASS):
+        levels = [frontier]
+        for _ in range(_LEVELS_PER_PASS):
+            # The only cycle that a walk down can enter is one through its own root.
+            below = lookup(edges, levels[-1], "node_id", "inner").where("end <> root_id")
+            levels.append(below.selectExpr("root_id", "end AS node_id", "depth + 1 AS depth"))
+        new = union_all(levels[1:] if walked else levels)
+        stored, deepest = materialize_measured(new, F.max("depth"))
+        found.append(stored)
+        if deepest != walked + _LEVELS_PER_PASS:
+            return union_all(found)
+        frontier = stored.where(F.col("depth") == deepest)
+    return _by_jumps(union_all(found), edges)
+
+
+def _by_jumps(paths: DataFrame, edges: DataFrame) -> DataFrame:
+    """Append a jump of ``reach`` steps to all paths up to that length, until none gets longer."""
+
+    def doubled(jumps: DataFrame) -> DataFrame:
+        joined = lookup(jumps, jumps.toDF("start", "node_id"), "node_id", "inner")
+        return joined.selectExpr("start AS node_id", "end")
+
+    jumps = edges
+    for _ in range(_DOUBLINGS_BEFORE_JUMPING - 1):
+        jumps = doubled(jumps)
+    reach = deepest = 2**_DOUBLINGS_BEFORE_JUMPING
+    while deepest == reach:
+        jumps = materialize(doubled(jumps))
+        longer = tiled_join(paths, jumps, "node_id", "root_id", "end")
+        both = paths.union(longer.selectExpr("root_id", "end", f"depth + {reach}"))
         # Only a cycle leads to a node twice, and then the shorter way counts.
-        shortest = (
-            state.where("NOT is_jump")
-            .unionByName(extended)
-            .groupBy("top", "node_id", "is_jump")
-            .agg(F.min("depth").alias("depth"))
-        )
-        state, deepest = materialize_measured(shortest, F.expr("max(if(is_jump, NULL, depth))"))
+        shortest = both.groupBy("root_id", "node_id").agg(F.min("depth").alias("depth"))
+        paths, deepest = materialize_measured(shortest, F.max("depth"))
         reach *= 2
-    return state.where("NOT is_jump").selectExpr("top AS root_id", "node_id", "int(depth) AS depth")
+    return paths
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

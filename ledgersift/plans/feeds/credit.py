@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from ledgersift.functions.dates import parse_date
 from ledgersift.functions.lists import greatest_item, item_count, joined_text, once
 from ledgersift.functions.text import recode
 from ledgersift.operators.graph import descendants
+from ledgersift.operators.joins import lookup, tiled_join
 from ledgersift.operators.rows import child_rows
+from ledgersift.runtime import concurrently, materialize
 from ledgersift.sources.codebook import CodeBook
 
 # The probability of default of each rating grade, in percent.
@@ -105,7 +109,11 @@ def facility_tree(facilities: DataFrame, codes: CodeBook) -> DataFrame:
 def loan_exposure(
     facilities: DataFrame, accounts: DataFrame, customers: DataFrame, codes: CodeBook
 ) -> DataFrame:
-    """One row per piece of collateral and outstanding loan drawn on a line that it secures."""
+    """One row per piece of collateral and outstanding loan drawn on a line that it secures.
+
+    A line may lie under many roots and carry many loans, and a root may hold many pledges, so both
+    joins are tiled.
+    """
     parents = facilities.selectExpr("node_id AS parent_id", "syndication AS parent_syndication")
     placed = facilities.join(parents.where("parent_syndication IS NOT NULL"), "parent_id", "left")
     lines = placed.join(codes.labels("SUBJECT", "subject", "facility_name"), "subject").selectExpr(
@@ -121,25 +129,26 @@ def loan_exposure(
         .withColumnRenamed("node_id", "root_id")
         .join(customers.select("customer_seq", "customer_id"), "customer_seq")
     )
-    return (
-        secured_lines(facilities, codes)
-        .join(lines, "node_id")
-        .join(pledges, "root_id")
-        .join(loans, "node_id")
-        .selectExpr(
-            "root_id",
-            "node_id",
-            "facility_id",
-            "facility_name",
-            "customer_id",
-            "collateral_no",
-            "pledge_rate",
-            "allocation_rate",
-            "account_seq",
-            "currency",
-            "balance",
-            "if(line_syndicated OR parent_syndication IN ('AP', 'AR'), 'Y', '') AS syndicated",
-        )
+    tree, loans, pledges = concurrently(
+        facilities.sparkSession,
+        partial(secured_lines, facilities, codes),
+        partial(materialize, lookup(loans, lines, "node_id", "inner")),
+        partial(materialize, pledges.withColumn("pledge_id", F.monotonically_increasing_id())),
+    )
+    secured = tiled_join(tree, loans, "node_id", "root_id", "account_seq")
+    return tiled_join(secured, pledges, "root_id", "account_seq", "pledge_id").selectExpr(
+        "root_id",
+        "node_id",
+        "facility_id",
+        "facility_name",
+        "customer_id",
+        "collateral_no",
+        "pledge_rate",
+        "allocation_rate",
+        "account_seq",
+        "currency",
+        "balance",
+        "if(line_syndicated OR parent_syndication IN ('AP', 'AR'), 'Y', '') AS syndicated",
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -56,13 +56,18 @@ def joint_parties(
 
     The interface wants member-to-member rows, so the result is quadratic in an account's size.
     Large accounts are spread over many tasks. Only a party with several accounts can come up
-    twice, so only those rows are shuffled again to remove repeats.
+    twice, so only those rows are shuffled again to remove repeats. The few customers that take
+    part are stored first, so pairing them does not go back to the customer table.
     """
     as_member = F.explode(_joint_ids(lambda _: F.lit(True))).alias("joint_id")
     owner = ["customer_seq", *of_owner]
-    members = customers.select(*owner, as_member, F.lit(MEMBER).alias("relation"))
-    owners = members.union(customers.select(*owner, "customer_id", F.lit(ACCOUNT)))
-    by_status = customers.select(
+    needed = dict.fromkeys([*owner, *of_party, "joint_accounts"])
+    memberships = materialize(customers.where(F.size("joint_accounts") > 0).select(*needed))
+    members = memberships.select(*owner, as_member, F.lit(MEMBER).alias("relation"))
+    accounts = customers.select(*owner, F.col("customer_id").alias("joint_id"))
+    held = materialize(present_in(accounts, members, "joint_id"))
+    owners = members.union(held.withColumn("relation", F.lit(ACCOUNT)))
+    by_status = memberships.select(
         F.col("customer_seq").alias("party_seq"),
         *of_party,
         _joint_ids(lambda status: status == "1").alias("O"),
