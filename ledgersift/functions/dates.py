@@ -78,7 +78,7 @@ def parse_date(column: ColumnLike, separator: str = "") -> Column:
 
 def parse_mixed_date(column: ColumnLike) -> Column:
     """Read ``yyyyMMdd``, or ``yyyy-MM-dd`` with an optional time of day that is ignored."""
-    clock = r"(?: \d{1,2}:\d\d(?::\d\d(?:\.\d+)?)?)?"
+    clock = r"(?: (?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?: ?[AaPp][Mm])?)?"
     return F.coalesce(parse_date(column), _date_matching(column, rf"{_YEAR}-(\d\d)-(\d\d){clock}"))
 
 

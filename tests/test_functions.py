@@ -59,8 +59,9 @@ def test_dates_are_read_strictly(check):
     unreadable = ["20230229", "00000000", "00000101", "2024029", " 20240229", "20240229\n", None]
     check(dates.parse_date, {"20240229": date(2024, 2, 29), **dict.fromkeys(unreadable)})
     check(lambda c: dates.parse_date(c, "/"), {"2024/02/09": date(2024, 2, 9), "2024/2/9": None})
-    readable = ["20240229", "2024-02-29", "2024-02-29 10:11:12.123"]
-    check(dates.parse_mixed_date, dict.fromkeys(readable, date(2024, 2, 29)) | {"2024-02": None})
+    readable = ["20240229", "2024-02-29", "2024-02-29 10:11:12.123", "2024-02-29 9:00:00 AM"]
+    refused = {"2024-02": None, "2024-02-29 99:99": None}
+    check(dates.parse_mixed_date, dict.fromkeys(readable, date(2024, 2, 29)) | refused)
 
 
 def test_a_time_that_the_session_zone_skips_is_read_as_written(check):
