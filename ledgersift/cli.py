@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.catalog import QUERIES
 from ledgersift.functions.dates import Period
+from ledgersift.operators.similarity import Tolerance
 from ledgersift.plans.feeds import delivery, deposits
+from ledgersift.plans.feeds.layouts import ACCOUNT_INTERFACES, Layout
 from ledgersift.plans.feeds.rates import latest_rates
 from ledgersift.plans.messages import manifest, requests
 from ledgersift.plans.migration.context import Migration, MigrationOptions
 from ledgersift.plans.migration.modules import MODULES, run_module
 from ledgersift.plans.migration.rollback import roll_back
 from ledgersift.plans.reports import filings, high_risk
-from ledgersift.plans.screening import names, replays, scoring
+from ledgersift.plans.screening import names, replays, rescreening, scoring
 from ledgersift.plans.watchlist import directory, manual, sync
 from ledgersift.runtime import build_session
 from ledgersift.sources.csv_files import export_csv, read_text_csv
@@ -66,6 +70,12 @@ def utc_time(text: str) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def read_layouts(path: str) -> dict[str, Layout]:
+    """Receivers' layouts by feed, from a local JSON file."""
+    described = json.loads(Path(path).read_text(encoding="utf-8"))
+    return {feed: Layout(**layout) for feed, layout in described.items()}
+
+
 DATA = together(
     option("--data", "folder of source tables", required=True),
     option(
@@ -84,7 +94,18 @@ AT = option("--at", "the run time in UTC; now if not given", type=utc_time)
 EVERY = option("--every", "keep running at this interval, such as '1 minute'")
 RUN_ID = option("--run-id", "the migration wave", default=MigrationOptions.run_id)
 TABLE = option("table", "name of a published table")
+LISTS = option("--lists", "read the watchlists that sync-watchlists published to this folder")
+TOLERANCE = together(
+    option("--typos", "errors to forgive in a name", type=int, default=Tolerance.typos),
+    option("--similarity", "share that must agree", type=float, default=Tolerance.similarity),
+)
+LAYOUTS = option(
+    "--layouts",
+    'JSON file with {"fields": [...], "constants": {...}} for each feed in a layout of its own',
+    type=read_layouts,
+)
 _DAY = {"type": date.fromisoformat, "required": True}
+RUN_DATE = option("--run-date", "the day after the one to deliver", **_DAY)
 _RANGE = {"type": utc_time, "nargs": 2, "required": True, "metavar": ("START", "END")}
 
 
@@ -101,15 +122,9 @@ def query(spark: SparkSession, args: Namespace) -> None:
 @command(TABLE, OUT, option("--rows", "how many rows to print", type=int, default=20))
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print where a published table's files are, and its first rows."""
-    warehouse = Warehouse(spark, args.out)
+    warehouse = Warehouse(spark, args.out, read_only=True)
     warehouse.read(args.table).show(args.rows)
-    print(*warehouse.folders(args.table), sep="\n")
-
-
-@command(TABLE, OUT)
-def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge a published table's loads into one."""
-    Warehouse(spark, args.out).compact(args.table)
+    print(warehouse.folder(args.table))
 
 
 @command(
@@ -128,17 +143,24 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     option("--authority", "whose list the branch must screen", default=sync.DEFAULT_AUTHORITY),
     option("--fold-dashes", "read dashes in categories as hyphens", action="store_true"),
     option("--allow-empty", "let an empty list delete its whole group", action="store_true"),
+    option("--rescreen", "also publish the name matches that change", action="store_true"),
+    TOLERANCE,
 )
 def sync_watchlists(spark: SparkSession, args: Namespace) -> None:
     """Merge the sanctions feed into the watchlists, with an audit trail."""
     given = {name: (store, int(group_no)) for name, store, group_no in args.list}
     targets = sync.list_targets(given or sync.HEAD_OFFICE_PROFILE, args.authority, args.fold_dashes)
-    print(sync.run_sync(*_ends(spark, args), targets, _stamp(args), args.allow_empty))
+    job = *_ends(spark, args), targets, _stamp(args), args.allow_empty
+    if args.rescreen:
+        rescreening.sync_and_screen(*job, _tolerance(args)).groupBy("change").count().show()
+    else:
+        print(sync.run_sync(*job))
 
 
 @command(
     DATA,
     OUT,
+    LISTS,
     option("--group", "only this group number", type=int),
     option("--name", "only this name"),
     option("--entity", "only this feed entity", type=int),
@@ -147,7 +169,7 @@ def find_entries(spark: SparkSession, args: Namespace) -> None:
     """List watchlist entries with their group's description."""
     tables = _tables(spark, args)
     filters = args.group, args.name, args.entity
-    _publish(args, entries=directory.find_entries(tables["list_entry"], tables.codes, *filters))
+    _publish(args, entries=directory.find_entries(_entries(tables, args), tables.codes, *filters))
 
 
 @command(FILES, OUT)
@@ -182,16 +204,17 @@ def rollback(spark: SparkSession, args: Namespace) -> None:
 
 @command(DATA, OUT)
 def export_customers(spark: SparkSession, args: Namespace) -> None:
-    """Export the staged customers as fully quoted CSV."""
-    tables, warehouse = _ends(spark, args)
+    """Export the staged customers as fully quoted CSV, directly in the output folder."""
+    tables = _tables(spark, args)
     tables.check("customer_buffer")
-    export_csv(warehouse, "customer_buffer", tables["customer_buffer"])
+    export_csv(tables["customer_buffer"], args.out)
 
 
 @command(
     DATA,
     OUT,
-    option("--run-date", "the day after the one to deliver", **_DAY),
+    RUN_DATE,
+    LAYOUTS,
     option(
         "--feeds",
         "the feeds to deliver",
@@ -203,8 +226,17 @@ def export_customers(spark: SparkSession, args: Namespace) -> None:
 def deliver_feeds(spark: SparkSession, args: Namespace) -> None:
     """Deliver a day's core-banking feeds with control totals."""
     tables = _tables(spark, args)
-    delivered = delivery.deliver_feeds(tables, args.out, args.run_date, args.feeds)
-    delivered.read(delivery.CONTROL_TOTALS).show(truncate=False)
+    totals = delivery.deliver_feeds(tables, args.out, args.run_date, args.feeds, args.layouts)
+    totals.show(truncate=False)
+
+
+@command(DATA, OUT, RUN_DATE, LAYOUTS)
+def deliver_csv(spark: SparkSession, args: Namespace) -> None:
+    """Deliver feeds as CSV at fixed paths; by default the three account interfaces."""
+    layouts = args.layouts or ACCOUNT_INTERFACES
+    targets = {feed: (layout, f"{args.out}/{feed}") for feed, layout in layouts.items()}
+    for feed, load in delivery.deliver_csv(_tables(spark, args), args.run_date, targets).items():
+        print(f"{feed}: {load.count} rows")
 
 
 @command(
@@ -214,8 +246,9 @@ def deliver_feeds(spark: SparkSession, args: Namespace) -> None:
     option("--cutoff", "load what changed since this yyyyMMdd date", required=True),
 )
 def load_deposits(spark: SparkSession, args: Namespace) -> None:
-    """Load the time deposits that changed since a cutoff."""
-    print(deposits.load_changed_deposits(*_ends(spark, args), args.business_day, args.cutoff))
+    """Load the time deposits that changed since a cutoff, directly into the output folder."""
+    tables = _tables(spark, args)
+    print(deposits.load_changed_deposits(tables, args.out, args.business_day, args.cutoff))
 
 
 @command(
@@ -261,12 +294,12 @@ def extract_filings(spark: SparkSession, args: Namespace) -> None:
     _publish(args, filings=filings.filings_of(tables["customer_master"], wanted, tables.codes))
 
 
-@command(DATA, OUT, option("--typos", "typing errors to forgive", type=int, default=1))
+@command(DATA, OUT, LISTS, TOLERANCE)
 def screen_names(spark: SparkSession, args: Namespace) -> None:
     """Screen all customer and related-party names against the live watchlists."""
     tables = _tables(spark, args)
-    customers, entries = tables["core_customer"], tables["list_entry"]
-    matches = names.screen_customers(customers, entries, tables.codes, args.typos)
+    parties, entries = (tables["core_customer"], tables["customer_alias"]), _entries(tables, args)
+    matches = names.screen_customers(*parties, entries, tables.codes, _tolerance(args))
     _publish(args, name_matches=matches)
 
 
@@ -395,6 +428,16 @@ def _ends(spark: SparkSession, args: Namespace) -> tuple[SourceTables, Warehouse
     return _tables(spark, args), Warehouse(spark, args.out)
 
 
+def _entries(tables: SourceTables, args: Namespace) -> DataFrame:
+    if args.lists:
+        return Warehouse(tables.spark, args.lists, read_only=True).read(sync.ENTRIES)
+    return tables["list_entry"]
+
+
+def _tolerance(args: Namespace) -> Tolerance:
+    return Tolerance(args.typos, args.similarity)
+
+
 def _stamp(args: Namespace) -> Stamp:
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     return Stamp(getattr(args, "actor", SYSTEM_ACTOR), args.at or now)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from copy import copy
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -17,7 +18,17 @@ class Location:
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.uri}/{name}")
+        child = copy(self)
+        child.uri, child._path = f"{self.uri}/{name}", self._path.suffix(f"/{name}")
+        return child
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> Location:
+        return Location(self._spark, self._fs.makeQualified(self._path).getParent().toString())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -34,6 +45,14 @@ class Location:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def move_to(self, target: Location) -> None:
+        """Rename this folder to ``target``, which must not exist."""
+        if target.exists():
+            raise FileExistsError(target.uri)
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.uri} to {target.uri}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -42,7 +61,7 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Make this file appear whole or not at all; raise if it is already there."""
+        """Make this new file appear whole or not at all. This is no lock between writers."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
@@ -51,15 +70,3 @@ class Location:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.uri)
-
-
-def listed_files(scan: DataFrame) -> tuple[DataFrame, int]:
-    """The ``uri`` of every file that Spark listed for ``scan``, even empty ones, and their number.
-
-    ``DataFrame.inputFiles`` gives the same names but copies them into Python one call at a time.
-    """
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listing = DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark)
-    return listing.toDF("uri"), uris.size()

@@ -1,40 +1,117 @@
-"""Find the texts of two large tables that differ by a few typing errors, by equi-join."""
+"""Find the names of two large tables that differ by a few errors, by equi-join.
+
+Each distinct name is expanded into what is left when up to the allowed number of characters are
+deleted (Bocek, Hunt and Stiller, 2007), and the sides are joined on the sorted words of that. Names
+within the tolerance always share such a variant, and only near-identical names do, so neither a
+frequent name nor a common word makes a large bucket. Every candidate is then measured.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def similar_texts(left: DataFrame, right: DataFrame, typos: int, min_length: int) -> DataFrame:
-    """Pair the texts that become equal when up to ``typos`` characters are deleted from each.
+@dataclass(frozen=True)
+class Tolerance:
+    """When two names, given as words between single spaces, count as the same.
 
-    Each side has a single text column, under a name of its own, and the result has both.
+    Their words are paired off in any order, or else the names are compared as written with the
+    spaces removed. Each of these is one error: a wrong, missing or extra character; a word with two
+    neighbouring characters swapped; one whole word too many, if two others remain.
+
+    Names match with at most ``typos`` errors, if the mistyped characters leave a share of
+    ``similarity`` of the longer name intact. The rule is the same for all lengths and scripts. By
+    default it forgives one character in three, but not one in two.
+    """
 
-    One deletion on each side covers a wrong, missing or extra character and two swapped ones.
-    Nothing is shortened below ``min_length``, so very short texts must be equal.
+    typos: int = 1
+    similarity: float = 0.66
 
-    Each distinct text is expanded into its deletion neighbourhood (Bocek, Hunt and Stiller, 2007)
-    and the sides are joined on that, so no match is missed. Only near-identical texts share a
-    variant: neither a frequent text nor a common word can make a large bucket.
+
+def similar_names(left: DataFrame, right: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Pair the names that match, and give the least number of ``typos`` between them.
+
+    Each side has a single text column, under a name of its own, and the result has both.
     """
-    lefts, rights = _variants(left, typos, min_length), _variants(right, typos, min_length)
+    # A name that has lost a word may meet only whole names.
+    ours = _variants(left, tolerance).withColumn(
+        "meets", F.expr("explode(sequence(0, if(dropped = 1 OR NOT roomy, 0, 1)))")
+    )
+    theirs = _variants(right, tolerance).withColumn("meets", F.col("dropped"))
+    lefts, rights = (
+        rows.select("key", "meets", F.struct("name", "dropped", "words", "variant").alias(side))
+        for side, rows in (("a", ours), ("b", theirs))
+    )
     # Spark's size estimate ignores the expansion, and could pick either side for a broadcast.
-    pairs = lefts.join(rights.hint("merge"), "_variant").drop("_variant").distinct()
-    # Variants travel as hashes. Only a collision can pair texts that are further apart than this.
-    return pairs.where(F.levenshtein(*pairs.columns, threshold=2 * typos) >= 0)
+    pairs = lefts.join(rights.hint("merge"), ["key", "meets"])
+    # Equal words share all their variants, and the one without deletions speaks for them.
+    pairs = pairs.where("a.words <> b.words OR a.variant = a.words")
+
+    errors = F.zip_with(_aligned("a"), _aligned("b"), _typing_errors)
+    mistyped = F.explode(F.array(F.aggregate(errors, F.lit(0), lambda total, more: total + more)))
+    longer = F.greatest(_letters("a.words"), _letters("b.words"))
+    return (
+        pairs.withColumn("mistyped", mistyped)
+        .withColumn("typos", F.expr("mistyped + a.dropped + b.dropped"))
+        .where(F.col("typos") <= tolerance.typos)
+        .where(longer - F.col("mistyped") >= tolerance.similarity * longer)
+        .groupBy(F.col("a.name").alias(*left.columns), F.col("b.name").alias(*right.columns))
+        .agg(F.min("typos").alias("typos"))
+    )
 
 
-def _variants(texts: DataFrame, typos: int, min_length: int) -> DataFrame:
-    (text,) = texts.columns
-    rows = texts.dropna().distinct().withColumn("_variant", F.col(text))
+def _readings(names: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each name's ``words``: as they are, run together, and with one of them ``dropped``."""
+    shorter = f"""if(size(split(name, ' ')) < 3 OR {tolerance.typos:d} = 0, array(), transform(
+        split(name, ' '), (word, at) -> trim(substring_index(name, ' ', at) || ' '
+            || substring_index(name, ' ', at + 1 - size(split(name, ' '))))))"""
+    whole = "array(name, replace(name, ' ', ''))"
+    return (
+        names.toDF("name")
+        .where("name <> ''")
+        .distinct()
+        .selectExpr("name", f"posexplode(array({whole}, {shorter})) AS (dropped, words)")
+        .withColumn("words", F.explode(F.array_distinct("words")))
+    )
+
+
+def _variants(names: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """``roomy`` variants have an error to spare for a word that the other name has too many."""
+    rows = _readings(names, tolerance).withColumn("variant", F.col("words"))
+    spent = F.col("dropped") + F.length("words") - F.length("variant")
+    intact = _letters("variant") - 1 >= tolerance.similarity * _letters("words")
     # The position after the end deletes nothing, and of a run of equal characters only one counts.
-    end = "length(_variant) + 1"
-    cuts = F.expr(f"explode(sequence(if(length(_variant) > {min_length:d}, 1, {end}), {end}))")
-    for _ in range(typos):
-        rows = (
-            rows.withColumn("_cut", cuts)
-            .where(f"_cut = {end} OR substr(_variant, _cut, 1) <> substr(_variant, _cut + 1, 1)")
-            .select(text, F.expr("overlay(_variant, '', _cut, 1) AS _variant"))
-        )
-    return rows.withColumn("_variant", F.xxhash64("_variant"))
+    end = F.length("variant") + 1
+    cuts = F.sequence(F.when((spent < tolerance.typos) & intact, 1).otherwise(end), end)
+    counts = F.expr("substr(variant, cut, 1) NOT IN (' ', substr(variant, cut + 1, 1))")
+    for _ in range(tolerance.typos):
+        rows = rows.withColumn("cut", F.explode(cuts)).where((F.col("cut") == end) | counts)
+        rows = rows.withColumn("variant", F.expr("overlay(variant, '', cut, 1)"))
+    key = F.xxhash64(F.sort_array(F.split("variant", " ")))
+    return rows.withColumns({"key": key, "roomy": spent < tolerance.typos})
+
+
+def _letters(words: str) -> Column:
+    return F.length(F.replace(words, F.lit(" "), F.lit("")))
+
+
+def _aligned(side: str) -> Column:
+    """A side's words in the order of their variants, which is the same on both sides."""
+    ranked = F.zip_with(
+        F.split(f"{side}.variant", " "),
+        F.split(f"{side}.words", " "),
+        lambda variant, word: F.struct(variant, F.length(word), word.alias("word")),
+    )
+    return F.sort_array(ranked)["word"]
+
+
+def _typing_errors(one: Column, other: Column) -> Column:
+    def swapped_at(at: Column) -> Column:
+        return F.overlay(one, F.reverse(F.substr(one, at, F.lit(2))), at) == other
+
+    edits = F.levenshtein(one, other)
+    is_swap = (edits == 2) & F.exists(F.sequence(F.lit(1), F.length(one)), swapped_at)
+    return F.when(one == other, 0).when(is_swap, 1).otherwise(edits)

@@ -8,18 +8,21 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.filesystem import Location
 from ledgersift.functions.dates import compact_text
 from ledgersift.operators.joins import absent_from
 from ledgersift.operators.rows import conform, literal_rows, union_all, with_missing
 from ledgersift.plans.feeds import accounts, customers, layouts, parties, transactions
+from ledgersift.plans.feeds.layouts import Layout
 from ledgersift.plans.feeds.rates import latest_rates
 from ledgersift.runtime import concurrently
 from ledgersift.sources.codebook import CodeBook
+from ledgersift.sources.csv_files import export_csv
+from ledgersift.sources.folders import Load, Replacement
 from ledgersift.sources.tables import SourceTables
-from ledgersift.sources.warehouse import Publication, Warehouse
 from ledgersift.stamp import processing_date
 
 log = logging.getLogger(__name__)
@@ -56,6 +59,12 @@ class Feed:
 
         return self.build(*map(resolve, self.inputs), run_date)
 
+    def in_layout(self, tables: SourceTables, run_date: date, custom: Layout | None) -> DataFrame:
+        """The feed with its processing date, in the standard layout or a ``custom`` one."""
+        dated = F.lit(self.date_text(processing_date(run_date)))
+        rows = self.rows(tables, run_date).withColumn("processing_date", dated).select(*self.layout)
+        return conform(rows, custom.fields, custom.constants) if custom else rows
+
 
 _CUSTOMER_INPUTS = ["core_customer", "core_account", "facility_node"]
 
@@ -91,9 +100,9 @@ MULTI_SOURCE_FEEDS = {
 FEEDS = DAILY_FEEDS | MULTI_SOURCE_FEEDS
 
 
-def delivery_of(spark: SparkSession, root: str, run_date: date) -> Warehouse:
-    """The warehouse of one processing date. Each date has its own, so a rerun touches no other."""
-    return Warehouse(spark, f"{root}/{processing_date(run_date).isoformat()}")
+def delivery_folder(root: str, run_date: date, name: str) -> str:
+    """Where a feed of one processing date lies. A rerun touches no other date's folder."""
+    return f"{root}/{processing_date(run_date).isoformat()}/{name}"
 
 
 def deliver_feeds(
@@ -101,34 +110,46 @@ def deliver_feeds(
     root: str,
     run_date: date,
     names: Sequence[str] = tuple(DAILY_FEEDS),
-    custom_layouts: Mapping[str, Sequence[str]] | None = None,
-) -> Warehouse:
-    """Publish the named feeds, and their control totals, in place of any earlier ones of that date.
+    custom_layouts: Mapping[str, Layout] | None = None,
+) -> DataFrame:
+    """Deliver the named feeds as Parquet in place of that date's earlier ones; return the totals.
+
+    All feeds are written out of sight first. The control totals are then withdrawn, the feeds
+    swapped and the new totals shown last, so a date with totals is complete and agrees with them.
 
-    A feed is written in its standard layout. A receiver that wants another order, or reserved blank
-    fields, gets them through ``custom_layouts``.
+    A feed is written in its standard layout. A receiver that wants another order, constants or
+    reserved blank fields gets them through ``custom_layouts``.
     """
+    spark, day = tables.spark, processing_date(run_date)
     tables.check(*{source for name in names for source in FEEDS[name].sources})
-    delivery, day = delivery_of(tables.spark, root, run_date), processing_date(run_date)
-
-    def write(out: Publication, name: str) -> tuple[str, DataFrame]:
-        rows = FEEDS[name].rows(tables, run_date)
-        rows = rows.withColumn("processing_date", F.lit(FEEDS[name].date_text(day)))
-        rows = rows.select(*FEEDS[name].layout)
-        if custom_layouts and name in custom_layouts:
-            rows = conform(rows, custom_layouts[name])
-        load = out.replace(name, rows)
-        log.info("%s for %s: %d rows", name, day, load.count)
-        return name, load.rows
-
-    with delivery.publish() as out:
-        written = dict(concurrently(tables.spark, *(partial(write, out, name) for name in names)))
-        totals = control_totals(written, day)
-        if delivery.has(CONTROL_TOTALS):
-            standing = delivery.read(CONTROL_TOTALS).where(~F.col("feed").isin(*names))
-            totals = totals.unionByName(standing)
-        out.replace(CONTROL_TOTALS, totals)
-    return delivery
+    folder = partial(delivery_folder, root, run_date)
+
+    def write(name: str) -> Replacement:
+        rows = FEEDS[name].in_layout(tables, run_date, (custom_layouts or {}).get(name))
+        return Replacement(folder(name), rows)
+
+    written = dict(zip(names, concurrently(spark, *(partial(write, name) for name in names))))
+    standing = (name for name in FEEDS.keys() - names if Location(spark, folder(name)).exists())
+    feeds = {name: spark.read.parquet(folder(name)) for name in standing}
+    feeds |= {name: feed.load.rows for name, feed in written.items()}
+    totals = Replacement(folder(CONTROL_TOTALS), control_totals(feeds, day))
+
+    totals.withdraw()
+    for name, feed in written.items():
+        log.info("%s for %s: %d rows", name, day, feed.show().count)
+    return totals.show().rows
+
+
+def deliver_csv(
+    tables: SourceTables, run_date: date, targets: Mapping[str, tuple[Layout, str]]
+) -> dict[str, Load]:
+    """Write each named feed as quoted CSV in a receiver's layout, in place of earlier files."""
+    tables.check(*{source for name in targets for source in FEEDS[name].sources})
+    exports = (
+        partial(export_csv, FEEDS[name].in_layout(tables, run_date, layout), folder)
+        for name, (layout, folder) in targets.items()
+    )
+    return dict(zip(targets, concurrently(tables.spark, *exports)))
 
 
 def control_totals(feeds: Mapping[str, DataFrame], day: date) -> DataFrame:

@@ -1,5 +1,19 @@
 """The columns of each interface file, in order. Receivers read by position, so change with care."""
 
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A receiver's ``fields``. One that the feed lacks holds its constant, or else stays blank."""
+
+    fields: Sequence[str]
+    constants: Mapping[str, str] = field(default_factory=dict)
+
+
 CUSTOMER = """
     customer_seq customer_id customer_type customer_name address country phone industry birth_date
     incorporation_date opened is_employee occupation record_status segment processing_date
@@ -36,3 +50,33 @@ OTHER_TRANSACTION = """
     txn_id section customer_id reference txn_date application_code amount_in amount_out
     function_code function_name teller_type processing_date
 """.split()
+
+# The monitoring system's full account record, and the fields that only some accounts have.
+_FULL_ACCOUNT = """
+    account_nbr application_code customer_id branch_nbr branch_name account_type_code
+    account_type_desc officer_nbr officer_name current_balance available_balance opening_date
+    closed_date account_status overdraft_limit last_activity loan_amount repaid_amount
+    advance_repayment term_month maturity_date collateral_flag collateral_type_code
+    collateral_type_desc opening_method_code opening_method_desc product_code product_desc
+    account_purpose_code account_purpose_desc past_due_amount delinquent_flag core_system
+    processing_date
+""".split()
+_OF_LOANS = """
+    loan_amount repaid_amount advance_repayment collateral_flag collateral_type_code
+    collateral_type_desc past_due_amount delinquent_flag
+""".split()
+_OF_FIXED_TERMS = ["term_month", "maturity_date"]
+
+_FULL_DEPOSIT = [name for name in _FULL_ACCOUNT if name not in _OF_LOANS]
+_LOAN_CONSTANTS = {
+    "advance_repayment": "0",
+    "term_month": "0",
+    "collateral_flag": "Y",
+    "past_due_amount": "0",
+    "core_system": "CORE",
+}
+ACCOUNT_INTERFACES = {
+    "loan_feed": Layout(_FULL_ACCOUNT, _LOAN_CONSTANTS),
+    "time_deposit_feed": Layout(_FULL_DEPOSIT, {"core_system": "CORE"}),
+    "cash_account_feed": Layout([name for name in _FULL_DEPOSIT if name not in _OF_FIXED_TERMS]),
+}

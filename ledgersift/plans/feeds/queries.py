@@ -7,11 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.dates import compact_text
+from ledgersift.operators.rows import union_all
 from ledgersift.plans.feeds import credit, customers, delivery, deposits, parties, transactions
+from ledgersift.plans.feeds.layouts import ACCOUNT_INTERFACES
 from ledgersift.plans.feeds.rates import latest_rates
 from ledgersift.runtime import scratch_folder
+from ledgersift.sources.csv_files import read_text_csv
 from ledgersift.sources.tables import SourceTables
-from ledgersift.sources.warehouse import Warehouse
 from ledgersift.stamp import DEFAULT_RUN_DATE, processing_date
 
 
@@ -20,7 +22,21 @@ def daily_feed_batch(
 ) -> DataFrame:
     """The control totals of delivering the seven daily feeds."""
     tables, root = SourceTables(spark, data_dir), scratch_folder(spark, "trial")
-    return delivery.deliver_feeds(tables, root, run_date).read(delivery.CONTROL_TOTALS)
+    return delivery.deliver_feeds(tables, root, run_date)
+
+
+def account_interface_delivery(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, deliveries: int = 2
+) -> DataFrame:
+    """What a plain CSV reader finds in the three account folders after a repeated delivery."""
+    root, layouts = scratch_folder(spark, "trial"), ACCOUNT_INTERFACES.items()
+    targets = {name: (layout, f"{root}/{name}") for name, layout in layouts}
+    for _ in range(deliveries):
+        delivery.deliver_csv(SourceTables(spark, data_dir), run_date, targets)
+    return union_all(
+        read_text_csv(spark, folder, layout.fields).fillna("").selectExpr(f"'{name}' AS feed", "*")
+        for name, (layout, folder) in targets.items()
+    )
 
 
 def customer_activity_status(
@@ -131,10 +147,11 @@ def time_deposit_incremental(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The time deposits changed since the first of the business day's month, as loaded."""
-    warehouse, day = Warehouse.scratch(spark), processing_date(run_date)
+    folder = f"{scratch_folder(spark, 'trial')}/{deposits.CHANGED_DEPOSITS}"
+    day = processing_date(run_date)
     cutoff = compact_text(day.replace(day=1))
-    deposits.load_changed_deposits(SourceTables(spark, data_dir), warehouse, day, cutoff)
-    return warehouse.read(deposits.CHANGED_DEPOSITS)
+    deposits.load_changed_deposits(SourceTables(spark, data_dir), folder, day, cutoff)
+    return spark.read.parquet(folder)
 
 
 def voucher_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,5 +209,6 @@ def _planned(spark: SparkSession, data_dir: str, run_date: date, feed: str) -> D
 
 def _delivered(spark: SparkSession, data_dir: str, run_date: date, feed: str) -> DataFrame:
     tables, root = SourceTables(spark, data_dir), scratch_folder(spark, "trial")
-    delivered = delivery.deliver_feeds(tables, root, run_date, [feed])
-    return delivered.read(feed).drop("processing_date")
+    delivery.deliver_feeds(tables, root, run_date, [feed])
+    delivered = spark.read.parquet(delivery.delivery_folder(root, run_date, feed))
+    return delivered.drop("processing_date")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from xml.sax.saxutils import quoteattr
 
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.text import WHITESPACE, or_empty
 from ledgersift.operators.numbering import number_rows
-from ledgersift.runtime import concurrently
+from ledgersift.runtime import concurrently, materialize
 from ledgersift.sources.codebook import CodeBook
-from ledgersift.sources.warehouse import JSON_RECORDS, Warehouse
+from ledgersift.sources.folders import JSON_RECORDS
+from ledgersift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -123,11 +124,15 @@ def of_type(files: DataFrame, types: DataFrame, pattern: str) -> DataFrame:
 
 
 def in_batches(files: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Add ``seq_no`` in order of file name, and the ``batch_no`` of each ``size`` files."""
+    """Add ``seq_no`` in order of file name, and the ``batch_no`` of each ``size`` files.
+
+    Only the names are sorted for this. Each batch ends up whole and in order in one partition.
+    """
     if size < 1:
         raise ValueError("a batch holds at least one message")
-    numbered = number_rows(files, ["file_name"], "seq_no")
-    return numbered.withColumn("batch_no", F.expr(f"(seq_no - 1) DIV {size:d} + 1"))
+    numbers = number_rows(materialize(files.select("file_name")), ["file_name"], "seq_no")
+    batches = numbers.withColumn("batch_no", F.expr(f"(seq_no - 1) DIV {size:d} + 1"))
+    return files.join(batches, "file_name").repartition("batch_no").sortWithinPartitions("seq_no")
 
 
 def publish_requests(
@@ -136,22 +141,24 @@ def publish_requests(
     warehouse: Warehouse,
     batch_size: int = BATCH_SIZE,
 ) -> None:
-    """Publish the good files' requests as JSON records by batch, and the others with a reason."""
+    """Publish the good files' requests as JSON records by batch, and the others with a reason.
+
+    An output file holds any number of whole batches, each as consecutive lines.
+    """
     rejected = files.where("status <> 'OK'").selectExpr("file_name", "status AS reason")
-    by_batch = replace(JSON_RECORDS, partition_by=["batch_no"])
+    batched = wrap(in_batches(files.where("status = 'OK'"), batch_size))
     with warehouse.publish() as out:
         requests, set_aside = concurrently(
             warehouse.spark,
-            lambda: out.replace(
-                REQUESTS, wrap(in_batches(files.where("status = 'OK'"), batch_size)), by_batch
-            ),
+            partial(out.replace, REQUESTS, batched, JSON_RECORDS),
             partial(out.replace, SET_ASIDE, rejected),
         )
     log.info("prepared %d requests and set aside %d files", requests.count, set_aside.count)
 
 
 def _escaped(text: Column) -> Column:
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+    """A parser would turn a bare CR into a line feed, so that is escaped as well."""
+    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text
 

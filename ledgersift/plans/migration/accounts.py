@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.text import has_text, recode, zero_pad
-from ledgersift.operators.joins import absent_from, salted_lookup
+from ledgersift.operators.joins import absent_from, lookup, salted_lookup
 from ledgersift.operators.rows import child_rows
 from ledgersift.plans.migration.customers import mapped_items, mapped_sources
 
@@ -26,29 +26,28 @@ def with_padded(rows: DataFrame) -> DataFrame:
     return rows.withColumn("padded", padded)
 
 
-def with_mapped_account(padded: DataFrame, xref: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
-    """Add ``mapped_account`` from the first cross-reference row of each ``padded`` number."""
-    mappings = (
+def account_mappings(xref: DataFrame) -> DataFrame:
+    """The ``mapped_account`` of each ``padded`` number, from its first cross-reference row."""
+    return (
         xref.where("kind = 'ACCOUNT'")
         .groupBy(F.col("source_no").alias("padded"))
         .agg(F.min_by("target_no", "xref_id").alias("mapped_account"))
     )
-    return salted_lookup(padded, mappings, "padded", hot)
 
 
 def with_final_account(
-    padded: DataFrame, xref: DataFrame, prefix: str, hot: Sequence[int] = ()
+    padded: DataFrame, mappings: DataFrame, prefix: str, hot: Sequence[int] = ()
 ) -> DataFrame:
     """Add ``final_account``: the mapped number, or else ``prefix`` and the old one."""
     final = F.coalesce("mapped_account", F.concat(F.lit(prefix), "account_no"))
-    return with_mapped_account(padded, xref, hot).withColumn("final_account", final)
+    return salted_lookup(padded, mappings, "padded", hot).withColumn("final_account", final)
 
 
 def account_keys(buffer: DataFrame, history: DataFrame, xref: DataFrame, prefix: str) -> DataFrame:
     """The final number of every account that a staged customer or staged history names."""
     in_history = history.where("bank = 'SOURCE'").select("account_no")
     numbers = _staged_numbers(buffer).union(in_history).where(has_text("account_no")).distinct()
-    return with_final_account(with_padded(numbers), xref, prefix).selectExpr(
+    return with_final_account(with_padded(numbers), account_mappings(xref), prefix).selectExpr(
         "account_no AS source_account",
         "padded",
         "final_account",
@@ -66,7 +65,8 @@ def new_accounts(
     """
     fields = ["account_no", *ATTRIBUTES, *EXPECTED_ACTIVITY]
     items = mapped_items(buffer, key_map.where("action = 'INSERT'"), "accounts", *fields)
-    final = with_final_account(with_padded(items.where(has_text("account_no"))), xref, prefix)
+    padded = with_padded(items.where(has_text("account_no")))
+    final = with_final_account(padded, account_mappings(xref), prefix)
     unambiguous = absent_from(final, _staged_numbers(buffer).toDF("final_account"), "final_account")
     held = held.withColumnRenamed("account_no", "final_account")
     return absent_from(unambiguous, held, ["final_account", "application"]).selectExpr(
@@ -85,7 +85,7 @@ def crosswalk(buffer: DataFrame, key_map: DataFrame, xref: DataFrame) -> DataFra
     numbers = F.array_distinct("accounts.account_no").alias("numbers")
     owners = mapped_sources(buffer, listed, numbers)
     accounts = owners.withColumn("account_no", F.explode(F.filter("numbers", has_text)))
-    return with_mapped_account(with_padded(accounts), xref).select(
+    return lookup(with_padded(accounts), account_mappings(xref), "padded").select(
         "source_key",
         F.col("account_no").alias("source_account"),
         "source_no",

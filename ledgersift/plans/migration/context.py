@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +17,8 @@ from ledgersift.sources.tables import SourceTables
 from ledgersift.sources.warehouse import Publication, Warehouse
 from ledgersift.stamp import Stamp
 
+T = TypeVar("T")
+
 ROLLED_BACK = "rolled_back"
 
 # A step writes to the publication and returns named row counts. It is remembered by its name.
@@ -43,6 +47,15 @@ class Migration:
         self.tables = tables
         self.options = options or MigrationOptions()
         self.target = Warehouse(tables.spark, root, opening_tables(tables))
+        self._shared: dict[str, Any] = {}
+        self._sharing = Lock()
+
+    def shared(self, name: str, compute: Callable[[], T]) -> T:
+        """A result that several steps need. The first to ask computes it, and the others wait."""
+        with self._sharing:
+            if name not in self._shared:
+                self._shared[name] = compute()
+            return self._shared[name]
 
     @property
     def buffer(self) -> DataFrame:
@@ -54,7 +67,7 @@ class Migration:
         return customers.key_map(self.recorded("decisions"))
 
     def decide(self) -> DataFrame:
-        """What would become of each staged customer now. Nothing is written."""
+        """What would become of each staged customer now. Nothing is published."""
         existing, namespace = self.target.read("customers"), self.options.run_id
         if self.options.shared_numbers:
             return customers.decide_by_shared_number(self.buffer, existing, namespace)

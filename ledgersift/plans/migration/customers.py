@@ -25,6 +25,7 @@ from ledgersift.functions.lists import item_count, only_fields, tokens
 from ledgersift.functions.text import number_key, recode, surrogate_key
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.rows import first_per_key, literal_rows, union_all
+from ledgersift.runtime import materialize
 
 MAPPED_ACTIONS = ["UPDATE", "INSERT", "UPDATE2"]
 QUARANTINE_REASONS = {
@@ -82,7 +83,7 @@ def decide_customers(
     A decision depends on the customer number alone. It is therefore made once per number and joined
     to the sources last, so a placeholder number shared by millions of rows is only one more number.
     """
-    judged = _judged_within_batch(_staged_numbers(buffer, xref))
+    judged = _judged_within_batch(materialize(_staged_numbers(buffer, xref)))
     by_number = lookup(judged, _number_holders(judged, customers), "target_no").selectExpr(
         "source_no", "target_no", "flag", "master_key", f"{_ACTION} AS action"
     )

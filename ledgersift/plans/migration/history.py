@@ -100,12 +100,19 @@ TRANSACTIONS = Family(
 FAMILIES = [MONTHLY_FACTS, ACCOUNT_SUMMARIES, TRANSACTIONS]
 
 
+def hot_history_keys(history: DataFrame) -> dict[str, list[int]]:
+    """The hot ``source_key`` and ``padded`` account values of the staged rows of all families."""
+    staged = history.where("bank = 'SOURCE'").withColumnRenamed("customer_key", "source_key")
+    return hot_keys(with_padded(staged), ["source_key", "padded"])
+
+
 def rekeyed(
     family: Family,
     history: DataFrame,
     key_map: DataFrame,
-    xref: DataFrame,
+    mappings: DataFrame,
     prefix: str,
+    hot: Mapping[str, Sequence[int]],
     keep_orphans: bool = False,
 ) -> DataFrame:
     """The family's staged rows under the target's customer keys and final account numbers.
@@ -113,16 +120,12 @@ def rekeyed(
     Rows of customers outside the key map are left out, or kept with a null key.
     """
     staged = family.of_bank(history, "SOURCE")
-    rows, keys = staged.withColumnRenamed("customer_key", "source_key"), ["source_key"]
-    if family.by_account:
-        rows, keys = with_padded(rows), [*keys, "padded"]
-    hot = hot_keys(rows, keys)
-
+    rows = staged.withColumnRenamed("customer_key", "source_key")
     routes = key_map.select("source_key", "customer_key", "target_no")
     how = "left" if keep_orphans else "inner"
     rows = salted_lookup(rows, routes, "source_key", hot["source_key"], how)
     if family.by_account:
-        rows = with_final_account(rows, xref, prefix, hot["padded"])
+        rows = with_final_account(with_padded(rows), mappings, prefix, hot["padded"])
         rows = rows.withColumn("account_no", F.col("final_account"))
     cleaned = {name: F.expr(value) for name, value in family.cleaned.items()}
     return rows.withColumns(cleaned).select("target_no", *staged.columns)
@@ -130,16 +133,29 @@ def rekeyed(
 
 def unseen(family: Family, staged: DataFrame, held: DataFrame) -> DataFrame:
     """The :func:`rekeyed` rows that the target has not ``held``. Repeats among them all stay."""
-    new = absent_from(family.with_occasion(staged), family.with_occasion(held), family.identity)
-    return new.drop("occasion")
+    return absent_from(*_comparable(family, staged, held)).drop("occasion", "spread")
 
 
 def with_fate(family: Family, staged: DataFrame, held: DataFrame) -> DataFrame:
     """Add what becomes of each :func:`rekeyed` row: LOADED, ALREADY_HELD or NO_CUSTOMER."""
-    staged, held = family.with_occasion(staged), family.with_occasion(held)
     fate = F.when(F.isnull("customer_key"), "NO_CUSTOMER").when(F.col("is_held"), "ALREADY_HELD")
-    flagged = flag_present(staged, held, family.identity, "is_held")
-    return flagged.withColumn("fate", fate.otherwise("LOADED")).drop("occasion", "is_held")
+    flagged = flag_present(*_comparable(family, staged, held), "is_held")
+    return flagged.select(*staged.columns, fate.otherwise("LOADED").alias("fate"))
+
+
+def _comparable(
+    family: Family, staged: DataFrame, held: DataFrame
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with the columns to join them on.
+
+    A staged row with a null in its identity matches nothing, so it is spread out by its input
+    partition instead of piling up with its like.
+    """
+    incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in family.identity))
+    spread = F.when(incomplete, F.spark_partition_id()).otherwise(-1)
+    ours = family.with_occasion(staged).withColumn("spread", spread)
+    theirs = family.with_occasion(held).where(~incomplete).withColumn("spread", spread)
+    return ours, theirs, [*family.identity, "spread"]
 
 
 def combined_monthly_facts(history: DataFrame, key_map: DataFrame) -> DataFrame:
@@ -150,17 +166,24 @@ def combined_monthly_facts(history: DataFrame, key_map: DataFrame) -> DataFrame:
     """
     facts = MONTHLY_FACTS.rows(history).where("yyyymm IS NOT NULL AND bank IN ('SOURCE', 'TARGET')")
     facts = facts.withColumn("owner", F.concat("bank", "customer_key")).drop("customer_key")
+    combined = [F.expr(f"{combine}({name}) AS {name}") for name, combine in MEASURES.items()]
+    # However many rows an owner has, this leaves one per channel and month.
+    per_owner = (
+        facts.distinct()
+        .groupBy("owner", "bank", "channel", "yyyymm")
+        .agg(*combined, F.count("*").alias("used"))
+    )
     matched = target_customers(key_map.where("action = 'UPDATE'"))
     owners = key_map.selectExpr("'SOURCE' || source_key AS owner", "target_no").union(
         matched.selectExpr("'TARGET' || customer_key", "target_no")
     )
-    owned = salted_lookup(facts, owners, "owner", hot_keys(facts, "owner")["owner"], "inner")
+    kinds = dict(per_owner.dtypes)
     return (
-        owned.distinct()
+        per_owner.join(owners, "owner")
         .groupBy("target_no", "channel", "yyyymm")
         .agg(
-            *(F.expr(f"{combine}({name}) AS {name}") for name, combine in MEASURES.items()),
-            F.expr("count_if(bank = 'SOURCE') AS source_rows"),
-            F.expr("count_if(bank = 'TARGET') AS target_rows"),
+            *(total.cast(kinds[name]).alias(name) for name, total in zip(MEASURES, combined)),
+            F.expr("sum(if(bank = 'SOURCE', used, 0)) AS source_rows"),
+            F.expr("sum(if(bank = 'TARGET', used, 0)) AS target_rows"),
         )
     )

@@ -112,10 +112,11 @@ def _log_call(run: Migration, module: str, row_count: int = 0, error: str | None
     message = error or "completed"
     level = logging.ERROR if error else logging.INFO
     log.log(level, "%s: %s (%d rows)", module, message, row_count)
-    step = run.target.published_count(RUN_LOG) + 1
+    step = (run.target.finished(RUN_LOG) or {"calls": 0})["calls"] + 1
     record = (step, module, "Y" if error else "N", row_count, message, run.options.run_id)
     row = literal_rows(run.tables.spark, [record], _LOG_SCHEMA)
     with run.target.publish() as out:
         out.append(RUN_LOG, row.withColumns(run.options.stamp.columns("logged")))
+        out.finish(RUN_LOG, calls=step)
         if not error:
             out.finish(run.own(module))

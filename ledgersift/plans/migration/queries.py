@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.text import match_key
 from ledgersift.operators.rows import union_all
-from ledgersift.plans.migration import accounts, audits, customers, history, risk, steps
+from ledgersift.plans.migration import accounts, activity, audits, customers, history, risk, steps
 from ledgersift.plans.migration.context import Migration, MigrationOptions, Step
 from ledgersift.plans.migration.modules import MODULES, RUN_LOG, run_module
 from ledgersift.plans.migration.rollback import roll_back
 from ledgersift.runtime import concurrently, scratch_folder
 from ledgersift.sources.csv_files import export_csv
 from ledgersift.sources.tables import SourceTables
-from ledgersift.sources.warehouse import Warehouse
 
 
 def migration_run(
@@ -50,7 +49,7 @@ def migration_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_buffer_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged customers as read back from their CSV export."""
     buffer = SourceTables(spark, data_dir)["customer_buffer"]
-    return export_csv(Warehouse.scratch(spark), "customer_buffer", buffer).rows.fillna("")
+    return export_csv(buffer, f"{scratch_folder(spark, 'trial')}/customer_buffer").rows.fillna("")
 
 
 def migrate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +123,12 @@ def combine_monthly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.combined_monthly_facts(run.tables["txn_history"], run.key_map)
 
 
+def expected_activity_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a migrated account exceeded its expected activity."""
+    run = _matched(spark, data_dir, [steps.add_accounts, steps.add_account_summaries])
+    return activity.breaches(run.recorded("accounts"), _added(run, "account_summaries"))
+
+
 def monthly_fact_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sums of the staged monthly totals, by channel and by what becomes of them."""
     facts = _with_fate(_matched(spark, data_dir), history.MONTHLY_FACTS)

@@ -13,6 +13,7 @@ from ledgersift.plans.migration import history
 from ledgersift.plans.migration.context import ROLLED_BACK, Migration
 from ledgersift.plans.migration.modules import row_counts
 from ledgersift.runtime import concurrently, materialize
+from ledgersift.sources.warehouse import Publication
 
 log = logging.getLogger(__name__)
 
@@ -50,20 +51,22 @@ def roll_back(run: Migration) -> DataFrame:
     spark, target = run.tables.spark, run.target
     created = materialize(run.key_map.where("action = 'INSERT'").select("customer_key").distinct())
 
-    def without_created(table: str, rows: DataFrame) -> DataFrame:
+    def remove_created(out: Publication, table: str) -> int:
+        rows = target.published(table)
         hot = hot_keys(rows, "customer_key")["customer_key"] if table in _HISTORY_TABLES else []
-        return salted_lookup(rows, created, "customer_key", hot, "left_anti")
+        kept = salted_lookup(rows, created, "customer_key", hot, "left_anti")
+        return rows.count() - out.rewrite(table, kept).count
 
-    before = {table: target.published_count(table) for table in CUSTOMER_TABLES}
     with target.publish() as out:
-        filled = [table for table in CUSTOMER_TABLES if before[table]]
-        concurrently(spark, *(partial(out.rewrite, t, partial(without_created, t)) for t in filled))
+        filled = [table for table in CUSTOMER_TABLES if target.has(table)]
+        tasks = (partial(remove_created, out, table) for table in filled)
+        removals = dict(zip(filled, concurrently(spark, *tasks)))
         out.finish(run.own(ROLLED_BACK))
 
     counts, report = row_counts(run), []
     for line, tables in REPORTED.items():
         added = counts.get(line, 0)
-        removed = sum(before[table] - target.published_count(table) for table in tables)
+        removed = sum(removals.get(table, 0) for table in tables)
         log.info("%s: removed %d of %d added rows", line, removed, added)
         report.append((line, added, removed, added - removed))
     return literal_rows(spark, report, _REPORT_SCHEMA)

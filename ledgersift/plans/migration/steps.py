@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ledgersift.operators.changes import replace_groups, upsert
 from ledgersift.plans.migration import accounts, customers, history, lists, parties, reviews, risk
 from ledgersift.plans.migration.context import Migration
-from ledgersift.runtime import concurrently
-from ledgersift.sources.warehouse import Publication, Storage
+from ledgersift.runtime import concurrently, materialize
+from ledgersift.sources.folders import Storage
+from ledgersift.sources.warehouse import Publication
 
 Counts = dict[str, int]
 
@@ -40,7 +41,7 @@ def quarantine_customers(run: Migration, out: Publication) -> Counts:
 def create_customers(run: Migration, out: Publication) -> Counts:
     """Add one master row per new customer. Its risk values come later."""
     copied = ["customer_type", "full_name", "native_name", "nationality", "record_status"]
-    rows = customers.new_profiles(run.buffer, run.key_map).selectExpr(
+    rows = _new_profiles(run).selectExpr(
         "customer_key", "target_no AS customer_no", *copied, "to_timestamp_ntz(opened) AS opened"
     )
     return {"customers": out.append("customers", rows).count}
@@ -48,8 +49,7 @@ def create_customers(run: Migration, out: Publication) -> Counts:
 
 def add_profiles(run: Migration, out: Publication) -> Counts:
     """Add the profiles of new customers that have none yet."""
-    profiles = customers.new_profiles(run.buffer, run.key_map)
-    absent = profiles.join(run.target.read("profiles"), "customer_key", "left_anti")
+    absent = _new_profiles(run).join(run.target.read("profiles"), "customer_key", "left_anti")
     return {"profiles": out.append("profiles", absent).count}
 
 
@@ -88,8 +88,13 @@ def add_accounts(run: Migration, out: Publication) -> Counts:
 
 def staged_history(run: Migration, family: history.Family, keep_orphans: bool = False) -> DataFrame:
     """One family's staged rows under this run's keys and account numbers."""
-    staged, xref = run.tables["txn_history"], run.tables["key_xref"]
-    return history.rekeyed(family, staged, run.key_map, xref, run.options.prefix, keep_orphans)
+    staged, prefix = run.tables["txn_history"], run.options.prefix
+    preparations = (
+        lambda: materialize(accounts.account_mappings(run.tables["key_xref"])),
+        lambda: history.hot_history_keys(staged),
+    )
+    mappings, hot = run.shared("history", partial(concurrently, run.tables.spark, *preparations))
+    return history.rekeyed(family, staged, run.key_map, mappings, prefix, hot, keep_orphans)
 
 
 def add_monthly_facts(run: Migration, out: Publication) -> Counts:
@@ -169,7 +174,7 @@ def merge_parties(run: Migration, out: Publication) -> Counts:
         inserted=F.expr("count_if(operation = 'INSERT')"),
         updated=F.expr("count_if(operation = 'UPDATE')"),
     )
-    by_role = Storage(partition_by=["role_table"])
+    by_role = Storage(partition_by="role_table")
     known_role = F.when(F.col("party_role").isin(parties.ROLES), F.col("party_role"))
     merged = replace_groups(held, load.rows, "customer_key")
     out.replace("parties", merged.withColumn("role_table", known_role), by_role)
@@ -198,7 +203,7 @@ def add_list_entries(run: Migration, out: Publication) -> Counts:
     """Add to the name, country and bank-code tables: the partitions of ``list_entries``."""
     staged, held = run.tables["list_entry"], run.target.read("list_entries")
     rows = lists.new_entries(staged, run.recorded("group_map"), held, run.options.stamp.actor)
-    load = out.append("list_entries", rows, Storage(partition_by=["destination"]))
+    load = out.append("list_entries", rows, Storage(partition_by="destination"))
     return {"list_entries": load.count}
 
 
@@ -233,13 +238,18 @@ def publish_wire_settings(run: Migration, out: Publication) -> Counts:
     return {"wire_settings": load.count}
 
 
+def _new_profiles(run: Migration) -> DataFrame:
+    profiles = partial(customers.new_profiles, run.buffer, run.key_map)
+    return run.shared("profiles", lambda: materialize(profiles()))
+
+
 def _append_all(run: Migration, out: Publication, parts: Mapping[str, DataFrame]) -> None:
     concurrently(run.tables.spark, *(partial(out.append, *part) for part in parts.items()))
 
 
 def _add_history(run: Migration, out: Publication, family: history.Family) -> Counts:
     rows = history.unseen(family, staged_history(run, family), run.target.read(family.table))
-    load = out.append(family.table, rows, Storage(partition_by=[family.kind_column]))
+    load = out.append(family.table, rows, Storage(partition_by=family.kind_column))
     return {family.table: load.count}
 
 

@@ -153,8 +153,7 @@ def publish_report(tables: SourceTables, warehouse: Warehouse, scores: ScoreRang
             "reviews": next_review(cohort).orderBy("next_review", "customer_key"),
         }
         writes = (partial(out.replace, name, rows) for name, rows in sections.items())
-        concurrently(tables.spark, *writes)
-    size = warehouse.published_count(OVERVIEW)
+        size = dict(zip(sections, concurrently(tables.spark, *writes)))[OVERVIEW].count
     log.info("reported on %d customers scored %s to %s", size, scores.lowest, scores.highest)
     return size
 

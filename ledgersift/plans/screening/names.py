@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.names import edit_similarity, exact_name, name_words
-from ledgersift.functions.text import has_text
-from ledgersift.operators.joins import present_in, tiled_join
+from ledgersift.functions.names import exact_name, name_words
+from ledgersift.operators.joins import lookup, present_in, tiled_join
 from ledgersift.operators.rows import child_rows, union_all
-from ledgersift.operators.similarity import similar_texts
+from ledgersift.operators.similarity import Tolerance, similar_names
 from ledgersift.plans.feeds.transactions import beneficiary_name, originator, wires
 from ledgersift.plans.watchlist.directory import GOODS_LIST_TYPE, entry_kind, with_group
 from ledgersift.plans.watchlist.sync import live_stores
 from ledgersift.runtime import concurrently, materialize
 from ledgersift.sources.codebook import CodeBook
 
-# A name must keep this many characters for a typing error in it to be forgiven.
-MIN_MATCHED_LENGTH = 5
-
 
 def wire_party_matches(transactions: DataFrame, entries: DataFrame) -> DataFrame:
     """Every wire whose originator or beneficiary is exactly the name of a live entry."""
@@ -40,94 +36,83 @@ def wire_party_matches(transactions: DataFrame, entries: DataFrame) -> DataFrame
 
 
 def screen_customers(
-    customers: DataFrame, entries: DataFrame, codes: CodeBook, typos: int = 1
+    customers: DataFrame,
+    aliases: DataFrame,
+    entries: DataFrame,
+    codes: CodeBook,
+    tolerance: Tolerance = Tolerance(),
 ) -> DataFrame:
-    """Customers and holders whose English or native name resembles a live name on a watchlist.
-
-    Case, accents, punctuation and legal forms are ignored. Two names match if, as written or with
-    their words sorted, they differ by at most ``typos`` typing errors; see ``similar_texts``.
-
-    There is one row per party name, matching listed name and list. ``entries`` counts that list's
-    entries of the name, so a name that is frequent on both sides does not multiply the alerts.
-    """
+    """The :func:`name_matches` of all customers, holders and aliases with the live watchlists."""
     parties, listed = concurrently(
         customers.sparkSession,
-        lambda: materialize(_party_names(customers)),
-        lambda: materialize(_listed_names(entries, codes)),
-    )
-    party_texts = _word_orders(parties, "party_form", "party_text")
-    listed_texts = _word_orders(listed, "listed_form", "listed_text")
-    close = similar_texts(
-        party_texts.select("party_text"),
-        listed_texts.select("listed_text"),
-        typos,
-        MIN_MATCHED_LENGTH,
-    )
-    pairs = (
-        close.join(party_texts, "party_text")
-        .join(listed_texts, "listed_text")
-        .select("party_form", "listed_form")
-        .distinct()
+        lambda: materialize(party_names(customers, aliases)),
+        lambda: materialize(listed_names(entries, codes)),
     )
-    similarity = F.greatest(
-        edit_similarity("party_form", "listed_form"),
-        edit_similarity(_sorted_words("party_form"), _sorted_words("listed_form")),
-    )
-    matches = pairs.withColumn("similarity", F.round(similarity, 4)).join(listed, "listed_form")
-    return parties.join(matches, "party_form").select(
-        "customer_seq",
-        "customer_id",
-        "party_kind",
-        "holder_no",
-        "party_name",
-        "store",
-        "group_no",
-        "group_description",
-        "listed_name",
-        "first_entry_id",
-        "entries",
-        "similarity",
-    )
-
-
-def _live(entries: DataFrame) -> DataFrame:
-    return live_stores(entries).where("deleted = 'N'")
+    return name_matches(parties, listed, tolerance)
 
 
-def _with_form(rows: DataFrame, name: str, form: str, *spellings: str) -> DataFrame:
-    """One row per non-blank spelling, as column ``name``, with its normal ``form``."""
-    named = rows.withColumn(name, F.explode(F.array_distinct(F.array(*spellings)))).drop(*spellings)
-    return named.where(has_text(name)).withColumn(form, F.array_join(name_words(name), " "))
+def party_names(customers: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each customer's different cleaned names, with ``origin`` CUSTOMER, HOLDER or ALIAS.
 
+    Cleaning drops case, accents, punctuation and legal forms. English and native names both count;
+    an alias of an unknown customer does not.
+    """
+    spellings = ["english_name", "native_name"]
+    known = present_in(aliases, customers, "customer_seq")
+    sources = {
+        "CUSTOMER": (customers, spellings),
+        "HOLDER": (child_rows(customers, "holders", spellings, keep=["customer_seq"]), spellings),
+        "ALIAS": (known, ["alias_name"]),
+    }
+    everyone = union_all(
+        rows.select("customer_seq", F.lit(origin).alias("origin"), _cleaned(names, "party_name"))
+        for origin, (rows, names) in sources.items()
+    )
+    return everyone.distinct()
 
-def _party_names(customers: DataFrame) -> DataFrame:
-    owner, spellings = ["customer_seq", "customer_id"], ["english_name", "native_name"]
-    own = customers.select(*owner, F.lit("CUSTOMER").alias("party_kind"), *spellings)
-    holders = child_rows(customers, "holders", ["holder_no", *spellings], keep=owner)
-    everyone = union_all([own, holders.withColumn("party_kind", F.lit("HOLDER"))])
-    return _with_form(everyone, "party_name", "party_form", *spellings)
 
+def listed_names(entries: DataFrame, codes: CodeBook) -> DataFrame:
+    """Each cleaned name on a live list of parties.
 
-def _listed_names(entries: DataFrame, codes: CodeBook) -> DataFrame:
+    It comes with the number of ``entries`` that bear it, their lowest ``entity_id`` and their
+    ``lists`` as ``store:group``.
+    """
     of_parties = with_group(_live(entries), codes, "left").where(
         (entry_kind("list_type") == "NAME") & ~F.col("list_type").eqNullSafe(GOODS_LIST_TYPE)
     )
+    lists = F.sort_array(F.collect_set(F.concat_ws(":", "store", "group_no")))
     return (
-        _with_form(of_parties, "listed_name", "listed_form", "entry_name", "native_name")
-        .groupBy("listed_form", "store", "group_no", "group_description")
+        of_parties.select("*", _cleaned(["entry_name", "native_name"], "listed_name"))
+        .groupBy("listed_name")
         .agg(
-            F.min("listed_name").alias("listed_name"),
-            F.min("entry_id").alias("first_entry_id"),
             F.count("*").alias("entries"),
+            F.min("entity_id").alias("entity_id"),
+            F.array_join(lists, " ").alias("lists"),
         )
     )
 
 
-def _sorted_words(form: str) -> Column:
-    return F.array_join(F.sort_array(F.split(form, " ")), " ")
+def name_matches(parties: DataFrame, listed: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """One row per party row and listed name within ``tolerance``, with their ``typos``.
+
+    Names are compared once however many parties and entries bear them. A common name's parties and
+    matches are then paired in tiles.
+    """
+    close = similar_names(parties.select("party_name"), listed.select("listed_name"), tolerance)
+    matches = materialize(lookup(close, listed, "listed_name"))
+    paired = tiled_join(parties, matches, "party_name", "customer_seq", "listed_name")
+    return paired.select(*dict.fromkeys([*parties.columns, *matches.columns]))
+
+
+def _live(entries: DataFrame) -> DataFrame:
+    return live_stores(entries).where("deleted = 'N'")
+
+
+def _cleaned(spellings: list[str], name: str) -> Column:
+    """One row for each different cleaned form of the spellings that has any word."""
+    forms = F.transform(F.array_compact(F.array(*spellings)), _joined_words)
+    return F.explode(F.array_remove(F.array_distinct(forms), "")).alias(name)
 
 
-def _word_orders(rows: DataFrame, form: str, text: str) -> DataFrame:
-    """Each distinct form with the texts that stand for it: as written, and with sorted words."""
-    forms = rows.select(form).where(F.col(form) != "").distinct()
-    return forms.withColumn(text, F.explode(F.array_distinct(F.array(form, _sorted_words(form)))))
+def _joined_words(spelling: Column) -> Column:
+    return F.array_join(name_words(spelling), " ")

@@ -7,11 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.dates import Period
-from ledgersift.plans.screening import alerts, names, replays, scoring
+from ledgersift.operators.similarity import Tolerance
+from ledgersift.plans.messages.fields import message_fields
+from ledgersift.plans.screening import alerts, names, replays, rescreening, scoring
 from ledgersift.plans.screening.replays import Replays
+from ledgersift.plans.watchlist import sync
 from ledgersift.sources.tables import SourceTables
 from ledgersift.sources.warehouse import Warehouse
-from ledgersift.stamp import DEFAULT_RUN_DATE, processing_date
+from ledgersift.stamp import DEFAULT_RUN_DATE, Stamp, processing_date
 
 _LAST_DAY = processing_date(DEFAULT_RUN_DATE)
 LAST_MONTH = Period.days(_LAST_DAY.replace(day=1), _LAST_DAY)
@@ -87,11 +90,25 @@ def wire_party_list_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.wire_party_matches(tables["core_txn"], tables["list_entry"])
 
 
-def customer_name_screening(spark: SparkSession, data_dir: str, typos: int = 1) -> DataFrame:
+def customer_name_screening(
+    spark: SparkSession, data_dir: str, tolerance: Tolerance = Tolerance()
+) -> DataFrame:
     """Customers and related parties whose name resembles one on a live watchlist."""
     tables = SourceTables(spark, data_dir)
-    customers, entries = tables["core_customer"], tables["list_entry"]
-    return names.screen_customers(customers, entries, tables.codes, typos)
+    parties = tables["core_customer"], tables["customer_alias"]
+    return names.screen_customers(*parties, tables["list_entry"], tables.codes, tolerance)
+
+
+def watchlist_sync_rescreening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name matches that syncing the watchlists raises or clears."""
+    tables, warehouse = SourceTables(spark, data_dir), Warehouse.scratch(spark)
+    targets = sync.list_targets(sync.HEAD_OFFICE_PROFILE)
+    return rescreening.sync_and_screen(tables, warehouse, targets, Stamp(), allow_empty=True)
+
+
+def payment_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reference, amount and party names in each raw text or XML payment message."""
+    return message_fields(_messages(spark, data_dir))
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

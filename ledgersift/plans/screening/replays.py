@@ -18,7 +18,8 @@ from ledgersift.functions.text import has_text, match_key, or_empty, without_lin
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.rows import union_all
 from ledgersift.runtime import concurrently
-from ledgersift.sources.warehouse import Storage, Warehouse
+from ledgersift.sources.folders import Storage
+from ledgersift.sources.warehouse import Warehouse
 
 SUMMARY, REFERENCES = "replay_summary", "replay_references"
 
@@ -120,7 +121,7 @@ def publish_results(messages: DataFrame, replays: Replays, warehouse: Warehouse)
         concurrently(
             warehouse.spark,
             partial(out.replace, SUMMARY, result_summary(messages, replays)),
-            partial(out.replace, REFERENCES, references, Storage(partition_by=["run"])),
+            partial(out.replace, REFERENCES, references, Storage(partition_by="run")),
         )
 
 

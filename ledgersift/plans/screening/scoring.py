@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -27,16 +27,24 @@ log = logging.getLogger(__name__)
 
 MODEL, SCORES = "alert_model", "alert_scores"
 
-# Similarities are rounded to this many steps, and fields and rules are hashed to this many slots.
-# That bounds the number of different training rows, however many alerts there are.
-SIMILARITY_STEPS = 20
-CATEGORY_SLOTS = 16
 CATEGORIES = ["field_path", "rule_code"]
 
 REGULARIZATION = 0.01
 
 _LABEL = "CASE verdict WHEN 'TRUE_HIT' THEN 1D WHEN 'FALSE_HIT' THEN 0D END"
-_MODEL_SCHEMA = "intercept double, weights array<double>"
+_MODEL_SCHEMA = "intercept double, weights array<double>, steps int, slots int"
+
+
+@dataclass(frozen=True)
+class Resolution:
+    """Similarities are rounded to this many ``steps``, and fields and rules hashed to ``slots``.
+
+    That bounds the number of different training rows however many alerts there are; every alert
+    still counts. Different fields or rules can share a slot, the less often the more there are.
+    """
+
+    steps: int = 20
+    slots: int = 64
 
 
 @dataclass(frozen=True)
@@ -45,38 +53,41 @@ class AlertModel:
 
     intercept: float
     weights: list[float]
+    resolution: Resolution = Resolution()
 
     @classmethod
-    def fit(cls, alerts: DataFrame) -> AlertModel:
+    def fit(cls, alerts: DataFrame, resolution: Resolution = Resolution()) -> AlertModel:
         """Learn from the alerts that have a verdict.
 
         The alerts are read once and counted per combination of traits. The optimizer then iterates
         over those weighted combinations.
         """
-        judged = _with_traits(alerts.withColumn("label", F.expr(_LABEL)).where("label IS NOT NULL"))
+        judged = alerts.withColumn("label", F.expr(_LABEL)).where("label IS NOT NULL")
         examples, (true_hits, total) = materialize_measured(
-            judged.groupBy("similarities", "slots", "label").count(),
+            _with_traits(judged, resolution).groupBy("similarities", "slots", "label").count(),
             F.expr("array(coalesce(sum(label * count), 0), coalesce(sum(count), 0))"),
         )
         if true_hits in (0, total):
-            return cls(math.log((true_hits + 1) / (total - true_hits + 1)), [])
+            return cls(math.log((true_hits + 1) / (total - true_hits + 1)), [], resolution)
         learner = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-4)
-        fitted = learner.fit(examples.withColumn("features", array_to_vector(_features())))
-        return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
+        features = array_to_vector(_features(resolution))
+        fitted = learner.fit(examples.withColumn("features", features))
+        return cls(fitted.intercept, fitted.coefficients.toArray().tolist(), resolution)
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> AlertModel:
         """The model that :func:`publish_scores` last published."""
-        return cls(*warehouse.read(MODEL).first())
+        intercept, weights, *resolution = warehouse.read(MODEL).first()
+        return cls(intercept, weights, Resolution(*resolution))
 
     def score(self, alerts: DataFrame) -> DataFrame:
         """Add ``score``, the estimated chance that the alert is a true hit."""
         log_odds = F.lit(self.intercept)
         if self.weights:
-            terms = F.zip_with(_features(), F.lit(self.weights), lambda x, weight: x * weight)
+            terms = F.zip_with(_features(self.resolution), F.lit(self.weights), lambda x, w: x * w)
             log_odds = F.aggregate(terms, log_odds, lambda total, term: total + term)
-        scored = _with_traits(alerts).withColumn("score", 1 / (1 + F.exp(-log_odds)))
-        return scored.select(*alerts.columns, "score")
+        score = (1 / (1 + F.exp(-log_odds))).alias("score")
+        return _with_traits(alerts, self.resolution).select(*alerts.columns, score)
 
 
 def alerts_of(messages: DataFrame) -> DataFrame:
@@ -86,9 +97,11 @@ def alerts_of(messages: DataFrame) -> DataFrame:
     return hits.selectExpr("message_key", "position + 1 AS hit_no", "hit.*")
 
 
-def train_and_score(messages: DataFrame, period: Period, warehouse: Warehouse) -> float | None:
+def train_and_score(
+    messages: DataFrame, period: Period, warehouse: Warehouse, resolution: Resolution = Resolution()
+) -> float | None:
     """Learn from the alerts before ``period``, then :func:`publish_scores` for those in it."""
-    model = AlertModel.fit(alerts_of(messages.where(period.follows("created"))))
+    model = AlertModel.fit(alerts_of(messages.where(period.follows("created"))), resolution)
     return publish_scores(model, messages, period, warehouse)
 
 
@@ -101,9 +114,9 @@ def publish_scores(
     verdicts occur.
     """
     scored = model.score(alerts_of(messages.where(period.contains("created"))))
-    model_row = literal_rows(warehouse.spark, [(model.intercept, model.weights)], _MODEL_SCHEMA)
+    record = model.intercept, model.weights, *astuple(model.resolution)
     with warehouse.publish() as out:
-        out.replace(MODEL, model_row)
+        out.replace(MODEL, literal_rows(warehouse.spark, [record], _MODEL_SCHEMA))
         load = out.replace(
             SCORES,
             scored.select("message_key", "hit_no", "verdict", "score"),
@@ -120,7 +133,7 @@ def area_under_roc(scored: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(judged)
 
 
-def _with_traits(alerts: DataFrame) -> DataFrame:
+def _with_traits(alerts: DataFrame, resolution: Resolution) -> DataFrame:
     worded = alerts.withColumns(
         {"found": name_words("detected_name"), "listed": name_words("list_name")}
     )
@@ -130,14 +143,14 @@ def _with_traits(alerts: DataFrame) -> DataFrame:
         edit_similarity(F.get("found", 0), F.get("listed", 0)),
         word_overlap("found", "listed"),
     ]
-    rounded = (F.rint(value * SIMILARITY_STEPS) / SIMILARITY_STEPS for value in similarities)
-    slots = (F.pmod(F.hash(name), CATEGORY_SLOTS) for name in CATEGORIES)
+    rounded = (F.rint(value * resolution.steps) / resolution.steps for value in similarities)
+    slots = (F.pmod(F.hash(name), resolution.slots) for name in CATEGORIES)
     return worded.withColumns({"similarities": F.array(*rounded), "slots": F.array(*slots)})
 
 
-def _features() -> Column:
+def _features(resolution: Resolution) -> Column:
     """The similarities, their fourth powers to set near-equal names apart, and one-hot slots."""
-    one_hot = f"transform(sequence(0, {CATEGORY_SLOTS - 1}), i -> double(i = slot))"
+    one_hot = f"transform(sequence(0, {resolution.slots - 1}), i -> double(i = slot))"
     return F.concat(
         "similarities",
         F.transform("similarities", lambda value: F.pow(value, 4)),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.dates import parse_date
 from ledgersift.sources.csv_files import read_text_csv
-from ledgersift.sources.warehouse import Load, Warehouse
+from ledgersift.sources.folders import Load
+from ledgersift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -34,10 +34,11 @@ from ledgersift.operators.joins import lookup
 from ledgersift.operators.numbering import continue_sequence
 from ledgersift.operators.rows import first_per_key, union_all, with_missing
 from ledgersift.plans.watchlist import lists
-from ledgersift.runtime import concurrently, materialize_measured
+from ledgersift.runtime import concurrently, materialize, materialize_measured
 from ledgersift.sources.codebook import CodeBook
+from ledgersift.sources.folders import Load, Storage
 from ledgersift.sources.tables import SourceTables
-from ledgersift.sources.warehouse import Storage, Warehouse
+from ledgersift.sources.warehouse import Publication, Warehouse
 from ledgersift.stamp import Stamp
 
 log = logging.getLogger(__name__)
@@ -127,20 +128,36 @@ def run_sync(
     The first run starts from the source table's entries, later runs from the published ones.
     Entries and audit rows are published together, so a stopped run can simply be started again.
     """
-    tables.check("feed_entity", "list_entry", "code_lookup")
-    is_first_run = not warehouse.has(ENTRIES)
-    before = live_stores(tables["list_entry"]) if is_first_run else warehouse.read(ENTRIES)
-    listed = build_lists(tables["feed_entity"], tables.codes, targets, allow_empty)
-    merged = merge_entries(before, listed, targets, stamp)
-    tallies = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in ACTION_CODES}
     with warehouse.publish() as out:
-        written = out.replace(ENTRIES, merged, Storage(partition_by=["store"]), **tallies)
-        out.append(AUDIT, audit_rows(written.rows, stamp))
+        written = write_sync(tables, warehouse, out, targets, stamp, allow_empty)
     changes = {outcome: written.measures[outcome] for outcome in ACTION_CODES}
     log.info("watchlists hold %d entries after %s", written.count, changes)
     return changes
 
 
+def write_sync(
+    tables: SourceTables,
+    warehouse: Warehouse,
+    out: Publication,
+    targets: Sequence[ListTarget],
+    stamp: Stamp,
+    allow_empty: bool,
+) -> Load:
+    """Add a sync's entries and audit rows to a publication, and return the entries."""
+    tables.check("feed_entity", "list_entry", "code_lookup")
+    listed = build_lists(tables["feed_entity"], tables.codes, targets, allow_empty)
+    merged = merge_entries(current_entries(tables, warehouse), listed, targets, stamp)
+    tallies = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in ACTION_CODES}
+    written = out.replace(ENTRIES, merged, Storage(partition_by="store"), **tallies)
+    out.append(AUDIT, audit_rows(written.rows, stamp))
+    return written
+
+
+def current_entries(tables: SourceTables, warehouse: Warehouse) -> DataFrame:
+    """The entries that the last sync published, or the source table's before the first."""
+    return warehouse.read(ENTRIES) if warehouse.has(ENTRIES) else live_stores(tables["list_entry"])
+
+
 def live_stores(entries: DataFrame) -> DataFrame:
     """The entries that screening reads, as opposed to staged ones."""
     return entries.where(F.col("store").isin(LIVE_STORES))
@@ -174,7 +191,7 @@ def merge_entries(
     """
     entries = with_missing(entries.drop("outcome", "previous"), _STAMPS)
     stored, wanted = _keyed(entries, targets), _keyed(listed, targets)
-    unseen = wanted.join(stored.select(_MERGE_KEY).distinct(), _MERGE_KEY, "left_anti")
+    unseen = materialize(wanted.join(stored.select(_MERGE_KEY).distinct(), _MERGE_KEY, "left_anti"))
     stores = dict.fromkeys(target.store for target in targets)
     inserts = [partial(_inserted, unseen, entries, store, stamp) for store in stores]
     revised = _revised(_classified(stored, wanted, targets), stamp)

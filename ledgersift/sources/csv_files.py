@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from ledgersift.sources.warehouse import Load, Storage, Warehouse
+from ledgersift.sources.folders import Load, Replacement, Storage
 
 log = logging.getLogger(__name__)
 
@@ -39,16 +39,15 @@ _IMPORT_OPTIONS = {
 }
 
 
-def export_csv(warehouse: Warehouse, name: str, rows: DataFrame) -> Load:
-    """Publish ``rows`` as fully quoted CSV in place of any earlier export.
+def export_csv(rows: DataFrame, folder: str) -> Load:
+    """Write ``rows`` as fully quoted CSV directly in ``folder``, in place of any earlier export.
 
     Null is written as an empty field. Child records have no place in CSV and are left out.
     """
     flat = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     texts = rows.select([F.col(column).cast("string") for column in flat]).fillna("")
-    with warehouse.publish() as out:
-        load = out.replace(name, texts, QUOTED_CSV)
-    log.info("exported %d rows to %s", load.count, *warehouse.folders(name))
+    load = Replacement(folder, texts, QUOTED_CSV).show()
+    log.info("exported %d rows to %s", load.count, folder)
     return load
 
 

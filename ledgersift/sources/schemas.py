@@ -115,6 +115,9 @@ SCHEMAS = {
         message_type string, file_name string, body string, outcome string, elapsed_ms int,
         hits array<struct<field_path: string, detected_name: string, term: string,
             list_name: string, entity_no: bigint, rule_code: string, verdict: string>>""",
+    # Other names that customers go by.
+    "customer_alias": """
+        alias_id bigint, customer_seq bigint, alias_type string, alias_name string""",
     # Codes, settings and rates: one row per code_set and code.
     "code_lookup": """
         code_set string, code string, label string, kind string, version_no int,

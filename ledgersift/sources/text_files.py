@@ -4,40 +4,31 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.filesystem import Location, listed_files
-from ledgersift.runtime import materialize, materialize_measured
-
-# Spark's cost model would start a task for every 32 small files.
-FILES_PER_TASK = 2000
+from ledgersift.filesystem import Location
+from ledgersift.runtime import materialize
 
 
 def read_text_files(spark: SparkSession, folder: str, prefix: str, suffix: str) -> DataFrame:
     """The ``file_name`` and whole UTF-8 ``body`` of each ``<prefix>*<suffix>`` in ``folder``.
 
-    Raises FileNotFoundError if there is none. Small files are slow to open, so each is read once,
-    into scratch space. A scan passes over zero-byte files; those are taken from the listing.
+    Raises FileNotFoundError if there is none. The DataFrame file sources pass over zero-byte files,
+    so this uses Spark's whole-file reader, which packs many files into a task and keeps those.
+    Small files are slow to open, so each is read once, into scratch space.
     """
-    pattern = "*".join(re.sub(r"[][*?{}\\]", r"\\\g<0>", part) for part in (prefix, suffix))
     if not Location(spark, folder).exists():
         raise FileNotFoundError(f"there is no folder {folder}")
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
-    listing, count = listed_files(scan)
-    if not count:
-        raise FileNotFoundError(f"no file in {folder} matches {prefix}*{suffix}")
-
-    tasks = max(spark.sparkContext.defaultParallelism, count // FILES_PER_TASK)
-    files = scan.select(_name("_metadata.file_path"), F.col("content").cast("string").alias("body"))
-    files, scanned = materialize_measured(files.coalesce(tasks), F.count("*"))
-    if scanned == count:
-        return files
-    empty = listing.select(_name("uri")).join(files, "file_name", "left_anti")
-    return files.union(materialize(empty).withColumn("body", F.lit("")))
-
-
-def _name(uri: str) -> Column:
-    # In a path, unlike in a query string, a plus sign stands for itself.
-    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+    parts = f"{folder}/{prefix}", suffix
+    pattern = "*".join(re.sub(r"[][*?{}\\]", r"\\\g<0>", part) for part in parts)
+    files = spark.sparkContext.wholeTextFiles(pattern, spark.sparkContext.defaultParallelism)
+    try:
+        files.getNumPartitions()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "InvalidInputException":
+            raise
+        raise FileNotFoundError(f"no file in {folder} matches {prefix}*{suffix}") from None
+    rows = spark.createDataFrame(files, "path string, body string")
+    return materialize(rows.select(F.substring_index("path", "/", -1).alias("file_name"), "body"))

@@ -1,69 +1,46 @@
-"""Output tables that change together or not at all.
+"""Output tables that change together or not at all, with a log of the steps that have finished.
 
-Spark writes every load to a new folder, ``<root>/<table>/load_id=<id>``. A numbered manifest lists
-the loads that make up each table, so creating the next manifest publishes any number of tables at
-once. A job that stops earlier leaves only folders that no reader looks at. Nothing is overwritten
-or removed: earlier manifests stay readable as an audit trail.
+A table is a plain folder, ``<root>/<table>/[<partition>/]load=<n>``, which holds exactly its
+current rows for any reader. A job writes to a staging area, then creates a commit marker that lists
+the folders to rename, and then renames them. If it stops before the marker nothing has changed; if
+it stops after it, the next job to open the warehouse completes the renaming. Replaced folders are
+archived, not deleted. Only one job may write to a warehouse at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass
+from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgersift.filesystem import Location
 from ledgersift.runtime import scratch_folder
+from ledgersift.sources.folders import PARQUET, STAGING, SUPERSEDED, Load, Storage
 from ledgersift.sources.schemas import check_schema
 
-
-class PublishConflict(RuntimeError):
-    """Another writer published first. Open the warehouse again and rerun the job."""
-
-
-@dataclass(frozen=True)
-class Storage:
-    """How a table's files are written and read."""
-
-    format: str = "parquet"
-    partition_by: Sequence[str] = ()
-    options: Mapping[str, str] = field(default_factory=dict)
-
-
-PARQUET = Storage()
-JSON_RECORDS = Storage("json", options={"ignoreNullFields": "false"})
-
-
-@dataclass(frozen=True)
-class Load:
-    """What one write produced: a scan of its files, its row count and any other measures."""
-
-    rows: DataFrame
-    count: int
-    measures: Mapping[str, object]
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class _Table:
     schema: dict
     storage: Storage
-    loads: Sequence[str]
-    count: int
     supersedes_opening: bool
 
 
 class Warehouse:
-    """The tables under ``root``, as of the moment it was opened plus its own publications.
+    """The tables under ``root``. ``version`` counts the publications so far.
 
     ``opening`` gives tables their contents before the first publication, so that adding to a huge
-    existing table does not mean copying it. With ``version``, the tables are those of that earlier
-    publication.
+    existing table does not mean copying it. Beside a running job, open it ``read_only``: that
+    leaves a half-made publication alone and refuses to read from it.
     """
 
     def __init__(
@@ -71,19 +48,14 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         opening: Mapping[str, Callable[[], DataFrame]] | None = None,
-        version: int | None = None,
+        read_only: bool = False,
     ):
-        self.spark = spark
+        self.spark, self._read_only, self._half_made = spark, read_only, False
         self.root = str(root).rstrip("/")
-        self._opening = opening or {}
-        self._manifests = Location(spark, f"{self.root}/_manifests")
-        self.version = self._latest_version() if version is None else version
-        manifest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
-        self._steps: dict[str, dict] = manifest.get("steps", {})
-        self._tables = {
-            name: _Table(**{**entry, "storage": Storage(**entry["storage"])})
-            for name, entry in manifest.get("tables", {}).items()
-        }
+        self._opening, self._root = opening or {}, Location(spark, self.root)
+        markers = (name for name in (self._root / "_commits").names() if name.endswith(".json"))
+        version = max((int(name.removesuffix(".json")) for name in markers), default=0)
+        self._adopt(version, json.loads(self._marker(version).read_text()) if version else {})
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -98,121 +70,130 @@ class Warehouse:
         """Whether anything was published to the table."""
         return name in self._tables
 
+    def folder(self, name: str) -> str:
+        """Where the table's files are; the same after every publication."""
+        return f"{self.root}/{name}"
+
     def read(self, name: str) -> DataFrame:
-        """The table's current contents."""
+        """The table's current contents. The scan is good until the table is next replaced."""
         if not self.has(name) and name in self._opening:
             return self._opening[name]()
         if self._table(name).supersedes_opening or name not in self._opening:
             return self.published(name)
         return self._opening[name]().unionByName(self.published(name), allowMissingColumns=True)
 
-    def published(self, name: str) -> DataFrame:
-        """The rows that are stored here, without any opening contents."""
-        return self._scan(name, self._table(name))
-
-    def published_count(self, name: str) -> int:
-        """The number of :meth:`published` rows, known without reading them."""
-        return self._tables[name].count if self.has(name) else 0
+    def published(self, name: str, only: list[str] | None = None) -> DataFrame:
+        """The rows that are stored here, or in ``only`` some folders, without opening contents."""
+        table = self._table(name)
+        schema = StructType.fromJson(table.schema)
+        return table.storage.read(self.spark, schema, self.folder(name), only)
 
-    def folders(self, name: str) -> list[str]:
-        """Where the table's current files are, for readers outside Spark."""
-        loads = self._tables[name].loads if self.has(name) else []
-        return [self._folder(name, load) for load in loads]
+    def read_days(self, name: str, days: Iterable[date | None]) -> DataFrame:
+        """Some days of a table that is partitioned by day. The others are not even listed."""
+        column = self._table(name).storage.partition_by
+        folders = (self._root / f"{name}/{column}={day or _NULL_PARTITION}" for day in days)
+        return self.published(name, [folder.uri for folder in folders if folder.exists()])
 
     @contextmanager
     def publish(self) -> Iterator[Publication]:
         """Make all writes of the block visible when it ends, or none of them if it raises."""
-        publication = Publication(self)
-        yield publication
-        version = self.version + 1
-        tables = {name: asdict(table) for name, table in publication.tables.items()}
-        manifest = {"steps": publication.steps, "tables": tables}
-        try:
-            self._manifest(version).create_text(json.dumps(manifest))
-        except FileExistsError as error:
-            raise PublishConflict(f"version {version} of {self.root} exists already") from error
-        self.version, self._steps, self._tables = version, publication.steps, publication.tables
-
-    def compact(self, name: str) -> None:
-        """Merge a table's loads, such as a stream leaves, into one with well-sized files."""
-        partition_by = self._table(name).storage.partition_by
-        with self.publish() as out:
-            out.rewrite(name, lambda rows: rows.hint("rebalance", *partition_by))
-
-    def _latest_version(self) -> int:
-        names = (name for name in self._manifests.names() if name.endswith(".json"))
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
-
-    def _manifest(self, version: int) -> Location:
-        return self._manifests / f"{version:010d}.json"
+        out = Publication(self)
+        yield out
+        tables = {name: asdict(table) for name, table in out.tables.items()}
+        marker = {"steps": out.steps, "tables": tables, "moves": out.moves}
+        self._marker(self.version + 1).create_text(json.dumps(marker))
+        self._adopt(self.version + 1, marker)
+        for name, (load, folders) in out.loads.items():
+            load.scan = partial(self.published, name, [self.folder(part) for part in folders])
+
+    def _adopt(self, version: int, marker: dict) -> None:
+        """Take on a commit. A move is outstanding while the folder it serves is still staged."""
+        self.version, self._steps = version, marker.get("steps", {})
+        self._tables = {
+            name: _Table(**{**entry, "storage": Storage(**entry["storage"])})
+            for name, entry in marker.get("tables", {}).items()
+        }
+        for source, target, staged in marker.get("moves", []):
+            if not (self._root / staged).exists() or (self._root / target).exists():
+                continue
+            if self._read_only:
+                self._half_made = True
+            else:
+                (self._root / source).move_to(self._root / target)
+
+    def _marker(self, version: int) -> Location:
+        return self._root / f"_commits/{version:010d}.json"
 
     def _table(self, name: str) -> _Table:
+        if self._half_made:
+            raise RuntimeError(f"a publication to {self.root} is under way or was interrupted")
         if not self.has(name):
             raise LookupError(f"no table {name} has been published to {self.root}")
         return self._tables[name]
 
-    def _folder(self, name: str, load: str) -> str:
-        return f"{self.root}/{name}/load_id={load}"
-
-    def _scan(self, name: str, table: _Table) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        columns = schema.fieldNames()
-        reader = self.spark.read.format(table.storage.format).options(**table.storage.options)
-        reader = reader.schema(schema.add("load_id", "string"))
-        folders = [self._folder(name, load) for load in table.loads]
-        return reader.load(folders, basePath=f"{self.root}/{name}").select(columns)
-
 
 class Publication:
-    """The writes of one :meth:`Warehouse.publish` block. Threads may write different tables."""
+    """The writes of one :meth:`Warehouse.publish` block: one per table, from any threads."""
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self.tables = dict(warehouse._tables)
-        self.steps = dict(warehouse._steps)
+        self._warehouse, self._staging = warehouse, f"{STAGING}/{uuid.uuid4().hex}"
+        self.tables, self.steps = dict(warehouse._tables), dict(warehouse._steps)
+        self.moves: list[tuple[str, str, str]] = []
+        self.loads: dict[str, tuple[Load, list[str]]] = {}
 
     def append(
         self, name: str, rows: DataFrame, storage: Storage = PARQUET, **measures: Column
     ) -> Load:
         """Add rows to a table, creating it if it is absent."""
-        before = self.tables.get(name)
-        if before:
-            check_schema(f"table {name}", StructType.fromJson(before.schema), rows.schema)
-        table, load = self._write(name, rows, before.storage if before else storage, measures)
-        if before:
-            loads, count = [*before.loads, *table.loads], before.count + table.count
-            table = replace(before, loads=loads, count=count)
-        self.tables[name] = table
-        return load
+        table = self.tables.get(name) or _Table(rows.schema.jsonValue(), storage, False)
+        check_schema(f"table {name}", StructType.fromJson(table.schema), rows.schema)
+        return self._write(name, rows, table, None, measures)
 
     def replace(
         self, name: str, rows: DataFrame, storage: Storage = PARQUET, **measures: Column
     ) -> Load:
         """Make ``rows`` the table's whole contents."""
-        table, load = self._write(name, rows, storage, measures)
-        self.tables[name] = replace(table, supersedes_opening=True)
-        return load
+        table = _Table(rows.schema.jsonValue(), storage, True)
+        return self._write(name, rows, table, "table", measures)
 
-    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> Load:
-        """Pass the table's published rows through ``change``; opening contents are not touched."""
-        before = self.tables[name]
-        rows = change(self._warehouse._scan(name, before))
-        table, load = self._write(name, rows, before.storage, {})
-        self.tables[name] = replace(table, supersedes_opening=before.supersedes_opening)
-        return load
+    def replace_partitions(self, name: str, rows: DataFrame, storage: Storage) -> Load:
+        """Make ``rows`` the whole contents of the partitions that they fall in."""
+        table = _Table(rows.schema.jsonValue(), storage, True)
+        return self._write(name, rows, table, "partitions", {})
+
+    def rewrite(self, name: str, rows: DataFrame) -> Load:
+        """Make ``rows`` the table's published rows; its opening contents still count."""
+        return self._write(name, rows, self.tables[name], "table", {})
 
     def finish(self, step: str, **facts: object) -> None:
         """Record that ``step`` is done, together with the writes, so that a restart skips it."""
         self.steps[step] = facts
 
     def _write(
-        self, name: str, rows: DataFrame, storage: Storage, measures: Mapping[str, Column]
-    ) -> tuple[_Table, Load]:
-        load_id, observation = uuid.uuid4().hex, Observation()
-        named = [measure.alias(label) for label, measure in measures.items()]
-        writer = rows.observe(observation, F.count("*").alias("rows"), *named).write
-        writer = writer.format(storage.format).options(**storage.options)
-        writer.partitionBy(*storage.partition_by).save(self._warehouse._folder(name, load_id))
-        measured = observation.get
-        table = _Table(rows.schema.jsonValue(), storage, [load_id], measured["rows"], False)
-        return table, Load(self._warehouse._scan(name, table), table.count, measured)
+        self,
+        name: str,
+        rows: DataFrame,
+        table: _Table,
+        replacing: str | None,
+        measures: Mapping[str, Column],
+    ) -> Load:
+        root, version = self._warehouse._root, self._warehouse.version + 1
+        staged = f"{self._staging}/{name}"
+        load = table.storage.write(rows, (root / staged).uri, **measures)
+        parts = [""]
+        if table.storage.partition_by:
+            parts = [f"/{part}" for part in (root / staged).names() if "=" in part]
+        arriving = {staged + part: f"{name}{part}/load={version}" for part in parts}
+        self.tables[name], self.loads[name] = table, (load, list(arriving.values()))
+
+        # Without any partition, the empty staged folder serves to create the table's own.
+        arriving = arriving or {staged: name}
+        leaving = {
+            "table": {name: next(iter(arriving))},
+            "partitions": {name + part: staged + part for part in parts},
+        }
+        for folder, successor in leaving.get(replacing, {}).items():
+            if (root / folder).exists():
+                self.moves.append((folder, f"{SUPERSEDED}/{version}/{folder}", successor))
+        self.moves += [(source, target, source) for source, target in arriving.items()]
+        return load

@@ -2,7 +2,7 @@
 
 Spark has no streaming aggregate that keeps only the newest few rows, and collecting a whole window
 would not survive an error storm. Each micro-batch is therefore cut down to its own newest errors
-per window, and those are merged with the stored ones.
+per window, and those are merged with the stored ones of the same days.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersift.operators.rows import top_per_key, union_all
-from ledgersift.sources.warehouse import Storage, Warehouse
+from ledgersift.sources.folders import Storage
+from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming.errors import check_divides_day, error_records
-from ledgersift.streaming.sinks import RevisedTable, for_each_batch
+from ledgersift.streaming.sinks import DailyTable
 
 DIGESTS = "error_digests"
 
@@ -51,15 +52,12 @@ def window_digests(
     for minutes in lengths:
         check_divides_day(minutes)
 
-    table = RevisedTable(warehouse, DIGESTS, _WINDOW, StructType.fromDDL(_SCHEMA), _STORAGE)
+    def revise(errors: DataFrame, earlier: DataFrame) -> DataFrame:
+        return _render(_merge(_summarize(errors, lengths, newest), earlier, newest), critical_from)
 
-    def handle(errors: DataFrame, batch_id: int) -> None:
-        earlier = table.current(before_batch=batch_id)
-        merged = _merge(_summarize(errors, lengths, newest), earlier, newest)
-        table.revise(_render(merged, critical_from), batch_id)
-
-    for_each_batch(error_records(events).where("ts IS NOT NULL"), handle, warehouse, DIGESTS, every)
-    return table.current().drop("newest")
+    table = DailyTable(warehouse, DIGESTS, _WINDOW[::-1], StructType.fromDDL(_SCHEMA), _STORAGE)
+    timed = error_records(events).where("ts IS NOT NULL")
+    return table.maintain(timed, "ts", every, revise).drop("newest")
 
 
 def _summarize(errors: DataFrame, lengths: Sequence[int], newest: int) -> DataFrame:

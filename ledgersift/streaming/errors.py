@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.dates import from_instant, to_instant, wall_clock
+from ledgersift.functions.lists import once
 from ledgersift.functions.text import one_line, recode
 from ledgersift.operators.rows import literal_rows
 from ledgersift.sources.warehouse import Warehouse
-from ledgersift.streaming.sinks import maintain_aggregate, run_to_end, start
+from ledgersift.streaming.sinks import UnreadableSource, maintain_aggregate, run_to_end, start
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,7 @@ MINUTES_PER_DAY = 24 * 60
 # The exit codes that monitoring agents expect.
 STATUS_CODES = {"OK": 0, "WARNING": 1, "CRITICAL": 2, "UNKNOWN": 3}
 
+_STRICT_JSON = {"allowSingleQuotes": "false"}
 _STATUS_SCHEMA = """window_start timestamp_ntz, error_count bigint, status string, status_code int,
     latest_ts timestamp_ntz, latest_event_id bigint"""
 
@@ -66,7 +68,7 @@ def window_status(
     """Grade every window of each day that has any event, and name the window's latest error.
 
     If the log cannot be opened or read, the result is a single UNKNOWN row: silence from a broken
-    source must not look like health.
+    source must not look like health. Any other failure, such as a failed write, is raised.
     """
     check_divides_day(minutes)
     measures = [
@@ -74,9 +76,9 @@ def window_status(
         F.expr(f"max(if({IS_ERROR}, struct(ts, event_id), NULL)) AS latest"),
     ]
     try:
-        totals = _per_window(open_events(), minutes, minutes, lateness, measures)
+        totals = _per_window(_opened(open_events), minutes, minutes, lateness, measures)
         seen = maintain_aggregate(totals, warehouse, f"windows_{minutes}", ["window_start"], every)
-    except (OSError, PySparkException):
+    except UnreadableSource:
         log.exception("the event log could not be read")
         unknown = (None, None, "UNKNOWN", STATUS_CODES["UNKNOWN"], None, None)
         return literal_rows(warehouse.spark, [unknown], _STATUS_SCHEMA)
@@ -129,8 +131,7 @@ def sliding_status(
     An error's code is the integer ``k`` in its JSON ``props``. One without a readable code counts.
     """
     check_divides_day(slide)
-    code = F.from_json("props", "k bigint", {"allowSingleQuotes": "false"})["k"]
-    errors = events.where(IS_ERROR).where(~code.isin(*harmless_codes).eqNullSafe(True))
+    errors = events.where(IS_ERROR).where(~_error_code().isin(*harmless_codes).eqNullSafe(True))
     totals = _per_window(errors, minutes, slide, lateness, [F.count("*").alias("error_count")])
     name = f"sliding_windows_{minutes}_{slide}"
     windows = maintain_aggregate(totals, warehouse, name, ["window_start"], every)
@@ -155,6 +156,20 @@ def collect_errors(events: DataFrame, root: str, every: str | None = None) -> Da
     return events.sparkSession.read.schema(errors.schema).parquet(table)
 
 
+def _opened(open_events: Callable[[], DataFrame]) -> DataFrame:
+    try:
+        return open_events()
+    except (OSError, PySparkException) as error:
+        raise UnreadableSource(str(error)) from error
+
+
+def _error_code() -> Column:
+    """Spark stops at the end of a JSON value. Reaching a second one shows that no junk follows."""
+    both = F.concat(F.lit("["), "props", F.lit(', {"reached": true}]'))
+    items = F.from_json(both, "array<struct<k bigint, reached boolean>>", _STRICT_JSON)
+    return once(items, lambda read: F.when(F.get(read, 1)["reached"], F.get(read, 0)["k"]))
+
+
 def _per_window(
     events: DataFrame, minutes: int, slide: int, lateness: str | None, measures: Sequence[Column]
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from ledgersift.functions.dates import local_time, parse_date
 from ledgersift.functions.lists import item_count
 from ledgersift.operators.rows import literal_rows
 from ledgersift.plans.feeds.transactions import wire_feed
-from ledgersift.sources.warehouse import Storage, Warehouse
+from ledgersift.sources.folders import Storage
+from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming.sinks import for_each_batch, maintain_aggregate
 
 WIRES, VOLUMES = "wire_feed", "screening_volumes"
@@ -27,26 +30,21 @@ def maintain_wire_feed(
     """
     conformed = wire_feed(transactions, rates, run_date=None)
 
-    def add_unseen(batch: DataFrame, _: int) -> None:
-        dated = batch.withColumn("txn_day", parse_date("txn_date"))
-        unseen = dated.distinct()
+    def add_unseen(batch: DataFrame, days: list[date | None], _: int) -> None:
+        unseen = batch.distinct()
         if warehouse.has(WIRES):
-            held = _same_days(warehouse.read(WIRES), dated)
+            held = warehouse.read_days(WIRES, days)
             unseen = unseen.join(held.select("txn_id"), "txn_id", "left_anti")
         with warehouse.publish() as out:
-            out.append(WIRES, unseen, Storage(partition_by=["txn_day"]))
+            out.append(WIRES, unseen, Storage(partition_by="txn_day"))
 
-    for_each_batch(conformed, add_unseen, warehouse, WIRES, every)
+    dated = conformed.withColumn("txn_day", parse_date("txn_date"))
+    for_each_batch(dated, "txn_day", add_unseen, warehouse, WIRES, every)
     if not warehouse.has(WIRES):
         return literal_rows(warehouse.spark, [], conformed.schema.toDDL())
     return warehouse.read(WIRES).select(conformed.columns)
 
 
-def _same_days(table: DataFrame, batch: DataFrame) -> DataFrame:
-    first, last = batch.select(F.min("txn_day"), F.max("txn_day")).first()
-    return table.where(F.col("txn_day").between(first, last) | F.isnull("txn_day"))
-
-
 def maintain_screening_volumes(
     messages: DataFrame, warehouse: Warehouse, zone: str, every: str | None = None
 ) -> DataFrame:

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgersift.operators.rows import first_per_key, literal_rows
-from ledgersift.sources.warehouse import PARQUET, Storage, Warehouse
+from ledgersift.operators.rows import literal_rows
+from ledgersift.sources.folders import PARQUET, Storage
+from ledgersift.sources.warehouse import Warehouse
 
-# A table of revisions is rewritten with only its current rows once it has this many loads.
-LOADS_BEFORE_COMPACTION = 32
+_DAY = "day"
+_READ_FAILURE = "[FAILED_READ_FILE"
 
-# An aggregate over time has few groups however many rows go in. Each of its shuffle partitions is a
-# state store that writes files for every batch, so a batch job's thousands would only slow it down.
-MAX_STATE_PARTITIONS = 16
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
+class UnreadableSource(OSError):
+    """A stream's input could not be read, as opposed to its output not being written."""
 
 
 def start(writer: DataStreamWriter, root: str, name: str, every: str | None) -> StreamingQuery:
@@ -39,12 +38,53 @@ def run_to_end(query: StreamingQuery) -> None:
         query.stop()
 
 
+def for_each_batch(
+    stream: DataFrame,
+    day: str,
+    handle: Callable[[DataFrame, list[date | None], int], None],
+    warehouse: Warehouse,
+    name: str,
+    every: str | None,
+) -> None:
+    """Pass each micro-batch, the dates in its column ``day`` and its id to ``handle``.
+
+    A batch is read before it is handled, so that a failed read can be raised as
+    :class:`UnreadableSource`. Any other failure is raised as it is. After a stop, the last batch
+    may be handled again.
+    """
+    failures: list[Exception] = []
+
+    def read_and_handle(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle(batch.persist(), _days_of(batch, day), batch_id)
+        except Exception as error:
+            failures.append(error)
+            raise
+        finally:
+            batch.unpersist()
+
+    try:
+        writer = stream.writeStream.outputMode("update").foreachBatch(read_and_handle)
+        run_to_end(start(writer, warehouse.root, name, every))
+    except StreamingQueryException as error:
+        raise failures[0] if failures else error
+
+
+def _days_of(batch: DataFrame, day: str) -> list[date | None]:
+    try:
+        return [row[0] for row in batch.select(F.to_date(day)).distinct().collect()]
+    except Exception as error:
+        if _READ_FAILURE in str(error):
+            raise UnreadableSource(str(error)) from error
+        raise
+
+
 @dataclass(frozen=True)
-class RevisedTable:
-    """A table with one current row per key, which micro-batches revise.
+class DailyTable:
+    """A table with one row per key, in one folder for each day of its first key column.
 
-    A batch appends only the rows it changed, marked with its id. Readers take the latest revision
-    of each key, so a batch that is run again after a stop changes nothing.
+    A micro-batch reads and replaces only the days it touches, however long the table has grown.
+    Its id is committed with them, so a batch that is run again after a stop changes nothing.
     """
 
     warehouse: Warehouse
@@ -53,52 +93,49 @@ class RevisedTable:
     schema: StructType
     storage: Storage = PARQUET
 
-    def current(self, before_batch: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
+    def maintain(
+        self,
+        stream: DataFrame,
+        day: str,
+        every: str | None,
+        revise: Callable[[DataFrame, DataFrame], DataFrame] = lambda batch, _: batch,
+    ) -> DataFrame:
+        """Keep the table current, and return it when the stream ends.
+
+        ``revise`` gives the changed rows from a batch and the stored rows of the batch's days.
+        """
+
+        def handle(batch: DataFrame, days: list[date], batch_id: int) -> None:
+            done = self.warehouse.finished(self.name)
+            if not days or done and done["batch"] >= batch_id:
+                return
+            stored = self._rows(days)
+            rows = revise(batch, stored)
+            if done:
+                same = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
+                rows = rows.union(stored.alias("old").join(rows.alias("new"), same, "left_anti"))
+            daily = rows.withColumn(_DAY, F.to_date(self.keys[0])).repartition(_DAY)
+            with self.warehouse.publish() as out:
+                out.replace_partitions(self.name, daily, replace(self.storage, partition_by=_DAY))
+                out.finish(self.name, batch=batch_id)
+
+        for_each_batch(stream, day, handle, self.warehouse, self.name, every)
+        return self._rows()
+
+    def _rows(self, days: list[date] | None = None) -> DataFrame:
         if not self.warehouse.has(self.name):
             return literal_rows(self.warehouse.spark, [], self.schema.toDDL())
-        return self._latest(before_batch).select(self.schema.names)
-
-    def revise(self, rows: DataFrame, batch_id: int) -> None:
-        """Publish a batch's changed rows, compacting the earlier batches when they are many."""
-        revisions = rows.withColumn("revision", F.lit(batch_id).cast("bigint"))
-        with self.warehouse.publish() as out:
-            if len(self.warehouse.folders(self.name)) >= LOADS_BEFORE_COMPACTION:
-                out.replace(self.name, self._latest(batch_id), self.storage)
-            out.append(self.name, revisions, self.storage)
-
-    def _latest(self, before_batch: int | None) -> DataFrame:
-        revisions = self.warehouse.read(self.name)
-        if before_batch is not None:
-            revisions = revisions.where(F.col("revision") < before_batch)
-        return first_per_key(revisions, self.keys, -F.col("revision"))
+        if days:
+            return self.warehouse.read_days(self.name, days).drop(_DAY)
+        return self.warehouse.read(self.name).drop(_DAY)
 
 
 def maintain_aggregate(
     totals: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str], every: str | None
 ) -> DataFrame:
-    """Keep table ``name`` equal to a streaming aggregate, and return it when the stream ends."""
-    table = RevisedTable(warehouse, name, keys, totals.schema)
-    writer = totals.writeStream.outputMode("update").foreachBatch(table.revise)
-    conf = totals.sparkSession.conf
-    # A query copies the session's settings as it starts, and has no other way to be given this one.
-    with _starting:
-        usual = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, min(int(usual), MAX_STATE_PARTITIONS))
-        try:
-            query = start(writer, warehouse.root, name, every)
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, usual)
-    run_to_end(query)
-    return table.current()
-
+    """Keep table ``name`` equal to a streaming aggregate whose first key is a date or time.
 
-def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    warehouse: Warehouse,
-    name: str,
-    every: str | None,
-) -> None:
-    """Pass each micro-batch to ``handle``, which must be harmless to repeat."""
-    run_to_end(start(stream.writeStream.foreachBatch(handle), warehouse.root, name, every))
+    As for any stateful stream, the session's shuffle partitions at the first start fix the number
+    of state stores.
+    """
+    return DailyTable(warehouse, name, keys, totals.schema).maintain(totals, keys[0], every)

@@ -190,6 +190,7 @@ SHAPES = {
     "core_txn": (400, "txn_id", ["kind", "loaded"]),
     "payment_message": (400, "message_key", []),
     "events": (600, None, ["event_id"]),
+    "customer_alias": (150, "alias_id", []),
 }
 
 CODE_SETS = {
@@ -219,6 +220,22 @@ POOLS |= {
     "rate_type": ["DBU", "DBU", "OBU"],
 }
 
+# Coincidences that chance does not supply: a newly listed name that a customer uses, and an account
+# that exceeds its expected activity.
+_BUSY = {"account_no": "77", "application": "01"}
+PLANTED = {
+    "feed_entity": [{"entity_id": 900, "aliases": [{"alias_name": "Nova", "property_bits": 1}]}],
+    "customer_alias": [{"alias_id": 900, "customer_seq": 1, "alias_name": "Novak"}],
+    "customer_buffer": [
+        {"source_key": "S900", "customer_no": "C900", "accounts": [_BUSY | {"expected_count": 0}]}
+    ],
+    "txn_history": [
+        {"bank": "SOURCE", "customer_key": "S900", "record_type": "DCD MTHLY SMRY", **_BUSY}
+        | {"yyyymm": month, "total_cnt": 1}
+        for month in ("202412", "202501", "202501", "202503", "202500")
+    ],
+}
+
 
 class _Generator:
     def __init__(self, seed: int):
@@ -286,6 +303,6 @@ def write_awkward_tables(folder: Path, seed: int | None) -> Path:
     generator = _Generator(seed)
     for table, ddl in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(ddl))
-        rows = [] if seed is None else generator.rows(table, schema)
+        rows = [] if seed is None else generator.rows(table, schema) + PLANTED.get(table, [])
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table}.parquet")
     return folder

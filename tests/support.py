@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from unittest import mock
 
@@ -13,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgersift.filesystem import Location
+from ledgersift.sources.folders import Storage
 from ledgersift.sources.schemas import SCHEMAS
-from ledgersift.sources.warehouse import Publication, Warehouse
+from ledgersift.sources.warehouse import Warehouse
 
 
 class Stopped(Exception):
@@ -33,6 +37,12 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(v is not None, v) for v in row])
 
 
+def plainly_read(folder: Path | str, column: str) -> list:
+    """A column's sorted values in every Parquet file below ``folder``, read without Spark."""
+    files = Path(folder).rglob("*.parquet")
+    return sorted(v for file in files for v in pq.ParquetFile(file).read()[column].to_pylist())
+
+
 def mapping(frame: DataFrame, key: str, value: str) -> dict:
     found = rows(frame, key, value)
     assert len(found) == len(dict(found)), f"{key} repeats"
@@ -69,13 +79,27 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 @contextmanager
 def stop_after_writing(table: str) -> Iterator[None]:
     """Kill any job right after it has written the files of ``table``, before it can publish."""
-    write = Publication._write
+    write = Storage.write
 
-    def write_then_stop(publication, name, *arguments):
-        result = write(publication, name, *arguments)
-        if name == table:
+    def write_then_stop(storage, written, folder, **measures):
+        load = write(storage, written, folder, **measures)
+        if re.search(rf"_staging/(\w+/)?{table}(-\w+)?$", folder):
             raise Stopped(table)
-        return result
+        return load
+
+    with mock.patch.object(Storage, "write", write_then_stop):
+        yield
+
+
+@contextmanager
+def stop_at_rename(number: int) -> Iterator[None]:
+    """Kill any job as it is about to rename a folder for the ``number``-th time, from 0."""
+    move, calls = Location.move_to, count()
+
+    def move_or_stop(source, target):
+        if next(calls) == number:
+            raise Stopped(source.uri)
+        move(source, target)
 
-    with mock.patch.object(Publication, "_write", write_then_stop):
+    with mock.patch.object(Location, "move_to", move_or_stop):
         yield

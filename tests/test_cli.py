@@ -8,6 +8,7 @@ import pytest
 from ledgersift.cli import main, utc_time
 from ledgersift.plans.screening.scoring import AlertModel
 from ledgersift.sources.warehouse import Warehouse
+from tests.support import code, plainly_read
 
 DEPOSITS = "--business-day 2026-06-30 --cutoff 20260601"
 REPLAYS = "--run-a 2026-07-01 2026-07-02 --run-b 2026-07-02 2026-07-03"
@@ -31,8 +32,6 @@ def cli(spark, data_root, tmp_path):
     [
         ("sync-watchlists {data} --list strong_alias BRANCH 1", "watchlist_audit"),
         ("find-entries {data} --group 1", "entries"),
-        ("export-customers {data}", "customer_buffer"),
-        ("load-deposits {data} " + DEPOSITS, "changed_time_deposits"),
         ("unite-regions --pattern {root}/{{region}}/events.parquet --regions sf0.001", "events"),
         ("report-high-risk {data} --lowest 60", "overview"),
         ("extract-filings {data} --wanted {files}/wanted.csv", "filings"),
@@ -51,12 +50,55 @@ def test_command_publishes(spark, cli, tmp_path, line, table):
     assert Warehouse(spark, tmp_path / "out").has(table)
 
 
+@pytest.mark.parametrize(
+    ("line", "files"),
+    [
+        ("export-customers {data}", "*.csv"),
+        ("load-deposits {data} " + DEPOSITS, "*.parquet"),
+        ("deliver-csv {data} --run-date 2026-07-01", "loan_feed/*.csv"),
+    ],
+)
+def test_command_writes_to_a_fixed_path(cli, tmp_path, line, files):
+    assert cli(line) == 0
+    assert list((tmp_path / "out").glob(files))
+
+
+def test_a_layout_file_sets_fields_and_constants(cli, tmp_path):
+    layouts = '{"loan_feed": {"fields": ["bank", "application_code"], "constants": {"bank": "B"}}}'
+    (tmp_path / "layouts.json").write_text(layouts)
+    assert cli("deliver-csv {data} --run-date 2026-07-01 --layouts {files}/layouts.json") == 0
+    (file,) = tmp_path.glob("out/*/*.csv")
+    assert set(file.read_text().splitlines()) == {'"bank","application_code"', '"B","LNA"'}
+
+
+def test_lookup_and_screening_follow_the_synced_lists(make_tables, tmp_path):
+    # The names are made up. The feed lists the first and has dropped the second.
+    entry = {"entry_id": 1, "store": "GLOBAL", "group_no": 1, "entity_id": 2, "deleted": "N"}
+    tables = make_tables(
+        feed_entity=[{"entity_id": 1, "aliases": [{"alias_name": "Nova Tel", "property_bits": 1}]}],
+        list_entry=[entry | {"entry_name": "Olde Mann"}],
+        core_customer=[{"customer_seq": 7, "english_name": "Olde Mann"}],
+        customer_alias=[{"alias_id": 1, "customer_seq": 7, "alias_name": "Tell, Nova"}],
+        code_lookup=[code("GLOBAL_GROUP", "1", "Sanctions")],
+    )
+
+    def run(line: str, table: str, column: str) -> list:
+        assert main([*shlex.split(line), "--data", tables.folder, "--out", str(tmp_path)]) == 0
+        return plainly_read(tmp_path / table, column)
+
+    assert run("screen-names", "name_matches", "listed_name") == ["OLDE MANN"]
+    for sync in ["sync-watchlists --list primary GLOBAL 1 --rescreen"] * 2:
+        assert run(sync, "changed_matches", "change") == ["CLEARED", "RAISED"]
+    assert run(f"screen-names --lists {tmp_path}", "name_matches", "listed_name") == ["NOVA TEL"]
+    assert run(f"find-entries --lists {tmp_path} --name 'nova tel'", "entries", "entry_id") == [2]
+
+
 def test_times_with_an_offset_are_converted():
     assert utc_time("2026-07-01T08:00+08:00") == utc_time("2026-07-01") == datetime(2026, 7, 1)
 
 
-def test_a_query_can_be_published_compacted_and_shown(cli, capsys):
-    for line in ("query latest_fx_rates {data}", "compact latest_fx_rates", "show latest_fx_rates"):
+def test_a_query_can_be_published_and_shown(cli, capsys):
+    for line in ("query latest_fx_rates {data}", "show latest_fx_rates"):
         assert cli(line) == 0
     assert "EUR" in capsys.readouterr().out
 

@@ -7,11 +7,23 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift.plans.feeds import delivery, deposits, queries
+from ledgersift.plans.feeds.layouts import Layout
 from ledgersift.sources.schemas import SchemaMismatch
 from ledgersift.sources.tables import SourceTables
-from tests.support import Stopped, code, mapping, plan_of, reopened, rows, stop_after_writing
+from tests.support import (
+    Stopped,
+    code,
+    mapping,
+    plainly_read,
+    plan_of,
+    rows,
+    settings,
+    stop_after_writing,
+    stop_at_rename,
+)
 
 RUN_DATE, DAY_BEFORE = date(2026, 7, 1), date(2026, 6, 30)
 
@@ -153,8 +165,7 @@ def two_days(make_tables):
 
 
 def test_control_totals_describe_every_feed(two_days, tmp_path):
-    delivered = delivery.deliver_feeds(two_days, tmp_path, RUN_DATE)
-    totals = rows(delivered.read(delivery.CONTROL_TOTALS))
+    totals = rows(delivery.deliver_feeds(two_days, tmp_path, RUN_DATE))
     assert Counter(row[1:] for row in totals) == {
         (DAY_BEFORE, 3, 1, 30, 0): 1,
         (DAY_BEFORE, 0, 0, 0, 0): 1,
@@ -164,31 +175,36 @@ def test_control_totals_describe_every_feed(two_days, tmp_path):
 
 def test_a_rerun_replaces_its_own_date_whole_or_not_at_all(two_days, make_tables, tmp_path):
     def delivered():
-        days = (delivery.delivery_of(two_days.spark, tmp_path, d) for d in (DAY_BEFORE, RUN_DATE))
-        return [rows(day.read("wire_feed"), "txn_id") for day in days]
+        return [plainly_read(tmp_path / f"2026-06-{day}/wire_feed", "txn_id") for day in (29, 30)]
 
     for run_date in (DAY_BEFORE, RUN_DATE):
         delivery.deliver_feeds(two_days, tmp_path, run_date, ["wire_feed"])
     corrected = make_tables(core_txn=[wire(9)])
     with pytest.raises(Stopped), stop_after_writing("wire_feed"):
         delivery.deliver_feeds(corrected, tmp_path, RUN_DATE, ["wire_feed"])
-    assert delivered() == [[(1,)], [(2,), (2,), (3,)]]
+    assert delivered() == [[1], [2, 2, 3]]
+    totals = tmp_path / "2026-06-30" / delivery.CONTROL_TOTALS
+    assert plainly_read(totals, "row_count") == [3]
+    with pytest.raises(Stopped), stop_at_rename(2):
+        delivery.deliver_feeds(corrected, tmp_path, RUN_DATE, ["wire_feed"])
+    assert not totals.exists()
     delivery.deliver_feeds(corrected, tmp_path, RUN_DATE, ["wire_feed"])
-    assert delivered() == [[(1,)], [(9,)]]
+    assert (delivered(), plainly_read(totals, "row_count")) == ([[1], [9]], [1])
 
 
 def test_redelivering_one_feed_keeps_the_totals_of_the_others(two_days, make_tables, tmp_path):
     delivery.deliver_feeds(two_days, tmp_path, RUN_DATE, ["wire_feed", "loan_feed"])
     corrected = make_tables(core_txn=[wire(9)])
     again = delivery.deliver_feeds(corrected, tmp_path, RUN_DATE, ["wire_feed"])
-    totals = mapping(again.read(delivery.CONTROL_TOTALS), "feed", "row_count")
+    totals = mapping(again, "feed", "row_count")
     assert totals == {"wire_feed": 1, "loan_feed": 0}
 
 
 def test_a_receiver_can_have_its_own_layout(two_days, tmp_path):
-    layouts = {"wire_feed": ["processing_date", "reserved", "txn_id"]}
-    delivered = delivery.deliver_feeds(two_days, tmp_path, DAY_BEFORE, ["wire_feed"], layouts)
-    assert rows(delivered.read("wire_feed")) == [("2026-06-29", "", 1)]
+    layout = Layout(["processing_date", "reserved", "txn_id", "system"], {"system": "CORE"})
+    delivery.deliver_feeds(two_days, tmp_path, DAY_BEFORE, ["wire_feed"], {"wire_feed": layout})
+    delivered = two_days.spark.read.parquet(f"{tmp_path}/2026-06-29/wire_feed")
+    assert rows(delivered) == [("2026-06-29", "", 1, "CORE")]
 
 
 def test_nothing_is_delivered_from_a_table_of_the_wrong_shape(spark, two_days, tmp_path):
@@ -198,7 +214,8 @@ def test_nothing_is_delivered_from_a_table_of_the_wrong_shape(spark, two_days, t
     assert not any(tmp_path.iterdir())
 
 
-def test_the_deposit_load_replaces_its_target_unless_the_cutoff_is_bad(make_tables, warehouse):
+def test_the_deposit_load_replaces_its_target_unless_the_cutoff_is_bad(make_tables, tmp_path):
+    target = tmp_path / "deposits"
     deposit = {"kind": "TIME", "product": "301", "transfer_account": "", "status": "00"}
     tables = make_tables(
         core_account=[
@@ -208,12 +225,12 @@ def test_the_deposit_load_replaces_its_target_unless_the_cutoff_is_bad(make_tabl
         ]
     )
     for cutoff, loaded in (("20260601", 2), ("20260610", 1)):
-        report = deposits.load_changed_deposits(tables, warehouse, DAY_BEFORE, cutoff)
+        report = deposits.load_changed_deposits(tables, target, DAY_BEFORE, cutoff)
         assert report == deposits.LoadReport(rows_read=3, rows_loaded=loaded)
     for cutoff in ("", None, "2026-06-01", "20260631"):
         with pytest.raises(ValueError):
-            deposits.load_changed_deposits(tables, warehouse, DAY_BEFORE, cutoff)
-    assert rows(reopened(warehouse).read(deposits.CHANGED_DEPOSITS), "account_seq") == [(2,)]
+            deposits.load_changed_deposits(tables, target, DAY_BEFORE, cutoff)
+    assert plainly_read(target, "account_seq") == [2]
 
 
 def test_gaap_stands_in_only_where_the_latest_ifrs_statement_is_empty(run):
@@ -284,3 +301,23 @@ def test_purposes_are_recoded_by_customer_type_in_the_numbered_feed(run):
         (2, 3, "01~x"),
         (3, 1, "A02~A09"),
     ]
+
+
+def test_a_line_with_many_pledges_and_loans_is_spread_over_tasks(spark, run):
+    pledge = {"collateral_no": "same", "collateral_type": "T", "status": "05"}
+    line = {"node_id": 1, "subject": "S", "status": "1", "customer_seq": 7}
+    loan = {"kind": "LOAN", "node_id": 1, "balance": Decimal(5)}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        exposure = run(
+            queries.collateral_loan_exposure,
+            facility_node=[line | {"collateral": [pledge] * 2000}],
+            core_account=[loan | {"account_seq": number} for number in range(2000)],
+            core_customer=[core(7)],
+            code_lookup=[code("COLLATERAL_TYPE", "T"), code("SUBJECT", "S")],
+        )
+        sizes = [size for _, size in rows(exposure.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 4_000_000 and max(sizes) < 1_500_000
+
+
+def test_joint_parties_are_paired_without_going_back_to_the_customers(spark, sample_dir):
+    assert "core_customer" not in plan_of(queries.joint_account_parties(spark, sample_dir))

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
 
-from ledgersift.plans.messages import manifest, requests
+from ledgersift.plans.messages import fields, manifest, requests
 from tests.support import code, mapping, rows
 
 FILES = {
     "XA_20240101_A_B_1.txt": ' \t{4:\r\n:59:Zoë "Z" \\ Co\r\n-}\r\n',
-    "XA_20240101_C_2.txt": "a < b & c ]]> d",
+    "XA_20240101_C_2.txt": "a < b &\r\nc ]]> d",
     "XB_20240101_a_b_3.txt": "same reference in another case",
     "XA_20240101_D_4.txt": "",
     "XA_20240101_E_5.txt": " \t\r\n",
@@ -56,10 +57,12 @@ def test_json_requests_are_routed_batched_and_lossless(files, make_tables, wareh
         "BankNo": "XA",
         "BranchNo": "0110",
         "MessageTypeCode": "pacs.008.001.08",
-        "RawMessage": "a < b & c ]]> d",
+        "RawMessage": "a < b &\r\nc ]]> d",
     }
-    batches = Path(*warehouse.folders(requests.REQUESTS)).glob("batch_no=*")
-    assert sorted(batch.name for batch in batches) == ["batch_no=1", "batch_no=2"]
+    (folder,) = Path(warehouse.folder(requests.REQUESTS)).iterdir()
+    contents = (file.read_text(encoding="utf-8").splitlines() for file in folder.glob("*.json"))
+    numbers = sorted([json.loads(line)["seq_no"] for line in lines] for lines in contents if lines)
+    assert numbers in ([[1, 2, 3]], [[1, 2], [3]])
     set_aside = mapping(warehouse.read(requests.SET_ASIDE), "file_name", "reason")
     assert (len(set_aside), set_aside["XZ_20240101_G_8.txt"]) == (7, "UNROUTED")
 
@@ -78,10 +81,38 @@ def test_soap_requests_are_well_formed(files, warehouse):
         ("BankNo", "XA"),
         ("BranchNo", "0001"),
         ("Channel", "R&D"),
-        ("Message", "a < b & c ]]> d-}"),
+        ("Message", "a < b &\r\nc ]]> d-}"),
         ("MessageTypeCode", "MT"),
         ("ReferenceNumber", "C003"),
         ("SourceID", "REPLAY"),
     ]
     assert '<![CDATA[{4:\r\n:59:Zoë "Z" \\ Co\r\n-}]]>' in published[0][2]
     assert dict(fields(published[2][2]))["Message"] == "start of header   in the text-}"
+
+
+def test_fields_are_parsed_from_text_and_xml(make_tables):
+    transfer = """<?xml version="1.0"?><!-- made up --><p:Document xmlns:p="urn:x"><p:Group>
+        <p:CdtTrfTxInf><p:PmtId><p:EndToEndId>07</p:EndToEndId></p:PmtId>
+          <p:IntrBkSttlmAmt Ccy="EUR">1.005</p:IntrBkSttlmAmt><p:Dbtr/>
+          <p:CdtrAgt><p:FinInstnId><p:Nm><![CDATA[<Bank>]]></p:Nm></p:FinInstnId></p:CdtrAgt>
+          <p:Cdtr><p:Nm> A &amp;\t&#233; </p:Nm><p:Nm>second</p:Nm></p:Cdtr></p:CdtTrfTxInf>
+        <p:CdtTrfTxInf><p:Dbtr><p:Nm>later</p:Nm></p:Dbtr></p:CdtTrfTxInf>
+        </p:Group></p:Document>\n"""
+    text = "{4:\r\n:20:R1\r\n:32A:260604MXN12,\r\n:50K:Two\r\n Lines :59:\r\n:20:R2\r\n:70:\r\n-}x"
+    nothing = (None,) * 7
+    cases = [
+        ("pacs.008", transfer, (True, "07", "EUR", Decimal("1.01"), None, "<Bank>", "A & é", None)),
+        ("pacs.008", "<Document/>", (True, *nothing)),
+        ("MT103", text, (True, "R1", "MXN", 12, "Two Lines :59:", None, None, None)),
+        ("MT103", ":32A:260604USD1.5\n:70:Open", (True, None, "USD", *[None] * 4, "Open")),
+        ("MT103", "no :20:field", (False, *nothing)),
+        (None, text, (False, *nothing)),
+    ]
+    broken = [transfer[:-9], transfer + "x", transfer.replace("&amp;", "&"), "<a><b></a>", ""]
+    cases += [("pacs.008", body, (False, *nothing)) for body in broken]
+    records = [
+        {"message_key": key, "message_type": kind, "body": body}
+        for key, (kind, body, _) in enumerate([*cases, ("MT103", None, None)])
+    ]
+    parsed = fields.message_fields(make_tables(payment_message=records)["payment_message"])
+    assert [row[2:] for row in rows(parsed)] == [expected for *_, expected in cases]

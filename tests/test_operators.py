@@ -2,17 +2,17 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations, product
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgersift import runtime
 from ledgersift.operators import joins
 from ledgersift.operators.changes import replace_groups, upsert
 from ledgersift.operators.graph import connected_components, descendants
 from ledgersift.operators.numbering import continue_sequence, number_rows
 from ledgersift.operators.rows import child_rows, conform, literal_rows, stratified_sample
-from ledgersift.operators.similarity import similar_texts
 from ledgersift.sources.tables import SourceTables
 from tests.support import mapping, plan_of, rows, settings
 
@@ -174,22 +174,15 @@ def test_components_equal_those_of_merging_sets(spark):
     assert rows(connected_components(frame.limit(0))) == []
 
 
-@pytest.mark.parametrize("typos", [0, 1, 2])
-def test_similar_texts_equal_a_comparison_of_all_pairs(spark, typos):
-    chance = random.Random(typos)
-    left, right = (
-        ["".join(chance.choices("ab😀", k=chance.randrange(8))) for _ in range(80)] for _ in range(2)
-    )
-
-    def shortened(text):
-        lengths = range(min(len(text), max(3, len(text) - typos)), len(text) + 1)
-        return {kept for length in lengths for kept in combinations(text, length)}
-
-    expected = {(a, b) for a, b in product(left, right) if shortened(a) & shortened(b)}
-    found = similar_texts(
-        literal_rows(spark, zip([*left, None]), "a string"),
-        literal_rows(spark, zip([*right, None]), "b string"),
-        typos,
-        min_length=3,
-    )
-    assert rows(found) == sorted(expected)
+def test_trees_without_a_root_are_never_stored(spark):
+    chains = "id AS node_id", "if(id % 50 > 0, id - 1, NULL) AS parent_id"
+    forest = spark.range(20_000).selectExpr(*chains)
+    stored, store = [], runtime.materialize
+
+    def recorded(frame):
+        stored.append(store(frame))
+        return stored[-1]
+
+    with mock.patch.object(runtime, "materialize", recorded):
+        found = descendants(forest, forest.where("node_id = 42"))
+    assert found.count() == sum(frame.count() for frame in stored) == 8

@@ -14,14 +14,16 @@ from ledgersift.sqltext import plain_sql, statement_names
 from tests.comparison import assert_same_table, run_sql
 from tests.support import plan_of
 
-# Estimates, draws and round trips, which have tests of their own.
+# Estimates, draws, round trips, parsing and fuzzy matching, which have tests of their own.
 NOT_STATED = {
     "alert_term_reach_approx",
     "customer_buffer_export",
     "customer_name_screening",
     "false_hit_scoring",
     "migration_sample_audit",
+    "payment_message_fields",
     "screening_latency_approx",
+    "watchlist_sync_rescreening",
 }
 
 UNSCALABLE = {

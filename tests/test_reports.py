@@ -22,14 +22,15 @@ def customer(key, score=80, **more):
 
 
 @pytest.fixture(scope="module")
-def report(spark, sample_dir):
+def report(spark, sample_dir, tmp_path_factory):
     """Each section's records in the order of its files."""
-    warehouse, scores = Warehouse.scratch(spark), high_risk.ScoreRange(50, 90)
+    warehouse = Warehouse(spark, tmp_path_factory.mktemp("report"))
+    scores = high_risk.ScoreRange(50, 90)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         high_risk.publish_report(SourceTables(spark, sample_dir), warehouse, scores)
 
     def section(name):
-        files = sorted(Path(*warehouse.folders(name)).glob("*.parquet"))
+        files = sorted(Path(warehouse.folder(name)).rglob("*.parquet"))
         return [record for file in files for record in pq.ParquetFile(file).read().to_pylist()]
 
     return section

@@ -1,10 +1,8 @@
-"""All names here are made up, and the misspellings are deliberate."""
+"""All names here are made up."""
 
 from __future__ import annotations
 
-import re
-import unicodedata
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import date, datetime
 from itertools import product
 
@@ -12,13 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.functions.dates import Period
-from ledgersift.functions.names import LEGAL_FORMS
-from ledgersift.plans.screening import alerts, names, queries, replays, scoring
+from ledgersift.plans.screening import alerts, queries, replays, scoring
 from ledgersift.sources.tables import SourceTables
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.sqltext import plain_sql
 from tests.comparison import bag, run_sql
-from tests.support import code, mapping, plan_of, rows
+from tests.support import mapping, plan_of, rows
 
 MORNING, NOON, EVENING = (datetime(2026, 7, 1, hour) for hour in (6, 12, 18))
 RUNS = replays.Replays(Period(MORNING, NOON), Period(NOON, EVENING), suffix_length=3)
@@ -153,67 +150,3 @@ def test_without_both_verdicts_to_learn_from_all_scores_are_equal(spark, make_ta
     assert scoring.train_and_score(messages, queries.LAST_TEN_DAYS, warehouse) is None
     scores = mapping(warehouse.read(scoring.SCORES), "hit_no", "score")
     assert 0 < scores[1] == scores[2] == scores[3] < 1
-
-
-def test_name_screening_forgives_spelling_but_not_other_names(spark, make_tables):
-    similar = [
-        "ZOE MULLERMANN ",
-        "Müllermann, Zoë",
-        "Zoe Mullerman",
-        "Zoe Mulelrmann",
-        "Mullermann Zoo",
-        "Aoe Mullermann",
-        "ZoeMullermann",
-        "Zoe Mullermann Co., Ltd.",
-        "李小明",
-    ]
-    different = ["Zoe Mollerman", "Mullermann", "李大明", "Deleted Name", "Ruritania", "", None]
-    listed = {"store": "GLOBAL", "group_no": 1, "deleted": "N", "entry_name": "Zoë Müllermann"}
-    customers = [{"customer_seq": 1, "english_name": name} for name in similar + different]
-    tables = make_tables(
-        core_customer=[*customers, {"customer_seq": 2, "holders": [{"native_name": "李小明"}]}],
-        list_entry=[
-            listed | {"entry_id": 1, "native_name": "李小明"},
-            listed | {"entry_id": 2},
-            listed | {"entry_id": 3, "entry_name": "Deleted Name", "deleted": "Y"},
-            listed | {"entry_id": 4, "entry_name": "Ruritania", "group_no": 2},
-        ],
-        code_lookup=[code("GLOBAL_GROUP", "2", "Countries", kind="2")],
-    )
-    matches = queries.customer_name_screening(spark, tables.folder)
-    expected = [("CUSTOMER", name, 1 if name == "李小明" else 2) for name in sorted(similar)]
-    assert rows(matches, "party_kind", "party_name", "entries") == [*expected, ("HOLDER", "李小明", 1)]
-
-
-def normal_form(name: str) -> str:
-    plain = "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.combining(c))
-    words = re.findall(r"[^\W_]+", re.sub("[.']", "", plain.upper()))
-    return " ".join([word for word in words if word not in LEGAL_FORMS] or words)
-
-
-def spellings(form: str) -> set[str]:
-    texts = {form, " ".join(sorted(form.split()))} - {""}
-    if len(form) <= names.MIN_MATCHED_LENGTH:
-        return texts
-    return {text[:cut] + text[cut + 1 :] for text in texts for cut in range(len(text) + 1)}
-
-
-def test_name_screening_equals_a_comparison_of_all_pairs(spark, any_dir):
-    tables = SourceTables(spark, any_dir)
-    not_names = rows(tables["code_lookup"].where("kind IN ('2', '6', '7')"), "code_set", "code")
-    listed = {
-        (entry.store, entry.group_no, normal_form(name))
-        for entry in tables["list_entry"].where("store IN ('GLOBAL', 'BRANCH')").collect()
-        if entry.deleted == "N" and (f"{entry.store}_GROUP", str(entry.group_no)) not in not_names
-        for name in filter(None, (entry.entry_name, entry.native_name))
-    }
-    listed = [(store, group_no, spellings(form)) for store, group_no, form in listed]
-    expected = Counter()
-    for customer in tables["core_customer"].collect():
-        for party in filter(None, [customer, *(customer.holders or [])]):
-            for name in {party.english_name, party.native_name} - {None}:
-                own = spellings(normal_form(name))
-                hits = (entry[:2] for entry in listed if not own.isdisjoint(entry[2]))
-                expected.update((customer.customer_seq, name, *hit) for hit in hits)
-    matches = queries.customer_name_screening(spark, any_dir)
-    assert Counter(rows(matches, "customer_seq", "party_name", "store", "group_no")) == expected

@@ -4,7 +4,6 @@ import csv
 import uuid
 from collections import Counter
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -19,8 +18,7 @@ from ledgersift.sources.regions import read_regions
 from ledgersift.sources.schemas import SCHEMAS, SchemaMismatch
 from ledgersift.sources.tables import SourceTables
 from ledgersift.sources.text_files import read_text_files
-from ledgersift.sources.warehouse import Warehouse
-from tests.support import code, plan_of, rows
+from tests.support import Stopped, code, plan_of, rows, stop_after_writing
 
 TRICKY_TEXT = st.text('", \t\r\n\\#\0aé王😀\N{ZERO WIDTH NO-BREAK SPACE}', max_size=6)
 
@@ -44,14 +42,14 @@ def test_settings_fall_back_to_their_default(spark, make_tables):
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.none() | TRICKY_TEXT, TRICKY_TEXT), min_size=20, max_size=100))
-def test_an_export_survives_any_text(spark, records):
-    warehouse = Warehouse.scratch(spark)
-    load = export_csv(warehouse, "t", literal_rows(spark, records, "a string, b string"))
+def test_an_export_survives_any_text(spark, tmp_path_factory, records):
+    folder = tmp_path_factory.mktemp("export") / "t"
+    load = export_csv(literal_rows(spark, records, "a string, b string"), folder)
     expected = Counter((a or "", b) for a, b in records)
     assert (load.count, Counter(rows(load.rows.fillna("")))) == (len(records), expected)
 
     by_another_reader = Counter()
-    for path in Path(*warehouse.folders("t")).glob("*.csv"):
+    for path in folder.glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             assert file.readline() == '"a","b"\n'
             by_another_reader.update(map(tuple, csv.reader(file, quoting=csv.QUOTE_NONNUMERIC)))
@@ -64,10 +62,24 @@ def test_the_customer_export_is_an_exact_round_trip(spark, any_dir):
     assert (exported.columns, rows(exported)) == (staged.columns, rows(staged.fillna("")))
 
 
-def test_a_new_export_replaces_the_earlier_one(spark, warehouse):
-    export_csv(warehouse, "t", spark.range(5))
-    export_csv(warehouse, "t", spark.range(1))
-    assert rows(warehouse.read("t")) == [("0",)]
+def test_a_new_export_replaces_the_earlier_one_for_any_reader(spark, tmp_path):
+    def lines() -> list[str]:
+        files = (tmp_path / "t").rglob("*.csv")
+        return sorted(line for file in files for line in file.read_text().splitlines()[1:])
+
+    export_csv(spark.range(2), tmp_path / "t")
+    with pytest.raises(Stopped), stop_after_writing("t"):
+        export_csv(spark.range(5), tmp_path / "t")
+    assert lines() == ['"0"', '"1"']
+    export_csv(spark.range(7, 8), tmp_path / "t")
+    assert lines() == ['"7"']
+
+
+def test_an_export_leaves_a_folder_of_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(2), tmp_path)
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_MINIMAL])

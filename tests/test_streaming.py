@@ -9,15 +9,15 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
-from unittest import mock
 
 import pytest
 
 from ledgersift.plans.feeds.rates import latest_rates
 from ledgersift.sources.schemas import SCHEMAS
 from ledgersift.sources.tables import read_deliveries
-from ledgersift.streaming import digests, errors, payments, sinks
-from tests.support import reopened, rows, settings, write_table
+from ledgersift.sources.warehouse import Warehouse
+from ledgersift.streaming import digests, errors, payments
+from tests.support import Stopped, reopened, rows, settings, stop_at_rename, write_table
 
 NOON = datetime(2024, 3, 10, 12)
 
@@ -99,23 +99,31 @@ def test_an_unreadable_log_is_unknown_and_an_empty_one_is_not(spark, log, wareho
         assert errors.status_at(graded, NOON, timedelta(minutes=5))[0] == "UNKNOWN"
 
 
+def test_a_failed_write_is_raised_not_reported_as_unknown(log, warehouse):
+    log.deliver(error(1, 0))
+    Path(warehouse.root).mkdir()
+    Path(warehouse.root, "_staging").write_text("a file where a folder must go")
+    with pytest.raises(Exception, match="_staging"):
+        errors.window_status(log.stream, warehouse)
+
+
 def test_sliding_windows_overlap_and_skip_only_harmless_codes(log, warehouse):
-    props = ['{"k": 7}', '{"k": 8}', '{"k": "7"}', "unreadable", None]
+    props = ['{"k": 7}', '{"k": 8}', '{"k": "7"}', "unreadable", None, '{"k": 7} junk']
     log.deliver(*(error(1, 2, props=text) for text in props), error(2, 5.5), error(3, 6))
     assert rows(errors.sliding_status(log.stream(), warehouse, harmless_codes=[7])) == [
-        (at(0), at(6), 5, "CRITICAL"),
+        (at(0), at(6), 6, "CRITICAL"),
         (at(5), at(11), 2, "WARNING"),
     ]
 
 
-def test_a_continuous_job_takes_new_deliveries_with_few_state_partitions(spark, log, warehouse):
+def test_a_continuous_job_takes_new_deliveries_at_full_parallelism(spark, log, warehouse):
     def wait_for_version(version):
         deadline = time.monotonic() + 120
-        while reopened(warehouse).version < version:
+        while Warehouse(spark, warehouse.root, read_only=True).version < version:
             assert not job.done() and time.monotonic() < deadline
             time.sleep(0.1)
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "500"}), ThreadPoolExecutor(1) as pool:
+    with settings(spark, {"spark.sql.shuffle.partitions": "20"}), ThreadPoolExecutor(1) as pool:
         log.deliver(error(1, 2))
         job = pool.submit(errors.sliding_status, log.stream(), warehouse, [], every="0.1 seconds")
         try:
@@ -125,23 +133,23 @@ def test_a_continuous_job_takes_new_deliveries_with_few_state_partitions(spark,
         finally:
             for query in spark.streams.active:
                 query.stop()
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
     assert rows(job.result(), "error_count") == [(2,)]
     stores = list(Path(warehouse.root).glob("_bookmarks/*/state/0/[0-9]*"))
-    assert len(stores) == sinks.MAX_STATE_PARTITIONS
+    assert len(stores) == 20
 
 
-def test_digests_merge_batches_exactly_once_through_compaction(log, warehouse):
+def test_digests_merge_batches_exactly_once(log, warehouse):
     def digested():
         return digests.window_digests(log.stream(), reopened(warehouse), [5], 3, critical_from=6)
 
-    with mock.patch.object(sinks, "LOADS_BEFORE_COMPACTION", 1):
-        log.deliver(error(1, 1), error(2, 3, props="two\r\nlines"), error(3, 2), error(8, 7))
-        digested()
-        log.deliver(error(4, 0), error(5, 3), error(6, 0.5))
+    log.deliver(error(1, 1), error(2, 3, props="two\r\nlines"), error(3, 2), error(8, 7))
+    digested()
+    log.deliver(error(4, 0), error(5, 3), error(6, 0.5))
+    with pytest.raises(Stopped), stop_at_rename(1):
         digested()
-        forget_last_commit(warehouse.root)
-        first, second = rows(digested())
+    digested()
+    forget_last_commit(warehouse.root)
+    first, second = rows(digested())
 
     assert first[:5] == (5, at(0), "Critical", 6, "5,2,3")
     assert second[:5] == (5, at(5), "Warning", 1, "8")
@@ -156,6 +164,36 @@ def test_digests_merge_batches_exactly_once_through_compaction(log, warehouse):
     }
 
 
+def spoil_day(warehouse, day: str) -> None:
+    """Overwrite a day's files with junk, to prove that they are not read again."""
+    files = list(Path(warehouse.root).glob(f"*/*={day}/load=*/part-*"))
+    assert files
+    for file in files:
+        file.write_text("junk")
+
+
+def test_a_digest_batch_touches_only_its_own_days(log, warehouse):
+    log.deliver(error(1, 0), error(2, 1440), error(3, 2880))
+    digests.window_digests(log.stream(), warehouse, [60])
+    spoil_day(warehouse, "2024-03-11")
+    log.deliver(error(4, 1), error(5, 2940))
+    digests.window_digests(log.stream(), warehouse, [60])
+    touched = warehouse.read_days(digests.DIGESTS, [date(2024, 3, 10), date(2024, 3, 12)])
+    assert rows(touched, "newest_ids") == [("3",), ("4,1",), ("5",)]
+
+
+def test_a_wire_batch_reads_only_its_own_days(spark, tmp_path, make_tables, warehouse):
+    inbox, rates = Inbox(spark, tmp_path / "inbox", "core_txn"), latest_rates(make_tables().codes)
+    wire = {"kind": "WIRE_IN", "record_type": "M", "status": "OK"}
+    wires = [wire | {"txn_id": year, "txn_date": f"{year}0101"} for year in (2024, 2025, 2026)]
+    for delivery in (wires, wires[::2]):
+        inbox.deliver(*delivery)
+        payments.maintain_wire_feed(inbox.stream(), rates, warehouse)
+        spoil_day(warehouse, "2025-01-01")
+    touched = warehouse.read_days(payments.WIRES, [date(2024, 1, 1), date(2026, 1, 1)])
+    assert rows(touched, "txn_id") == [(2024,), (2026,)]
+
+
 def test_the_collector_neither_misses_nor_repeats(log, tmp_path):
     def collected():
         return rows(errors.collect_errors(log.stream(), str(tmp_path)), "event_id")

@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ledgersift.sources.folders import JSON_RECORDS, Storage
 from ledgersift.sources.schemas import SchemaMismatch
-from ledgersift.sources.warehouse import JSON_RECORDS, PublishConflict, Storage, Warehouse
-from tests.support import Stopped, reopened, rows
+from ledgersift.sources.warehouse import Warehouse
+from tests.support import Stopped, plainly_read, reopened, rows, stop_at_rename
 
-BY_PARITY = Storage(partition_by=["odd"])
+BY_PARITY = Storage(partition_by="odd")
 
 
 @pytest.fixture
@@ -45,17 +46,37 @@ def test_a_publication_is_all_or_nothing(warehouse, numbers):
         assert (ids(view.read("old")), view.has("new"), view.finished("step")) == ([0], False, None)
 
 
-def test_a_reader_keeps_its_snapshot_and_a_late_writer_is_refused(warehouse, numbers):
-    with warehouse.publish() as out:
-        out.replace("t", numbers(1))
-    other = reopened(warehouse)
-    with warehouse.publish() as out:
-        out.replace("t", numbers(1, 2))
-    assert ids(other.read("t")) == [0]
-    with pytest.raises(PublishConflict), other.publish() as out:
-        out.replace("t", numbers(2, 3))
-    assert ids(reopened(warehouse).read("t")) == [1]
-    assert ids(Warehouse(warehouse.spark, warehouse.root, version=1).read("t")) == [0]
+@pytest.mark.parametrize("renames_done", range(3))
+def test_a_publication_that_stops_after_its_marker_is_completed(warehouse, numbers, renames_done):
+    def publish(*bounds):
+        with warehouse.publish() as out:
+            out.replace("state", numbers(*bounds))
+            out.append("log", numbers(*bounds))
+
+    publish(2)
+    with pytest.raises(Stopped), stop_at_rename(renames_done):
+        publish(2, 3)
+    with pytest.raises(RuntimeError, match="interrupted"):
+        Warehouse(warehouse.spark, warehouse.root, read_only=True).read("state")
+    for _ in range(2):
+        folders = map(reopened(warehouse).folder, ("state", "log"))
+        assert [plainly_read(folder, "id") for folder in folders] == [[2], [0, 1, 2]]
+
+
+def test_replaced_rows_are_archived_and_the_archive_is_not_needed(warehouse, numbers, tmp_path):
+    for part in (numbers(4), numbers(5, 6)):
+        with warehouse.publish() as out:
+            out.replace_partitions("t", part, BY_PARITY)
+    archive = Path(warehouse.root, "_superseded").rename(tmp_path / "vault")
+    assert plainly_read(archive, "id") == [1, 3]
+    assert plainly_read(reopened(warehouse).folder("t"), "id") == [0, 2, 5]
+
+
+def test_a_partitioned_table_can_be_emptied(warehouse, numbers):
+    for part in (numbers(0), numbers(4), numbers(0)):
+        with warehouse.publish() as out:
+            load = out.replace("t", part, BY_PARITY)
+        assert ids(load.rows) == ids(reopened(warehouse).read("t")) == ids(part)
 
 
 def test_opening_contents_are_read_but_never_copied(spark, tmp_path, numbers):
@@ -63,7 +84,7 @@ def test_opening_contents_are_read_but_never_copied(spark, tmp_path, numbers):
     with warehouse.publish() as out:
         out.append("t", numbers(10, 12))
     with warehouse.publish() as out:
-        out.rewrite("t", lambda stored: stored.where("odd = '00'"))
+        out.rewrite("t", warehouse.published("t").where("odd = '00'"))
     assert (ids(warehouse.read("t")), ids(warehouse.published("t"))) == ([0, 1, 10], [10])
     with warehouse.publish() as out:
         out.replace("t", numbers(5, 6))
@@ -76,17 +97,8 @@ def test_an_append_cannot_change_the_schema(warehouse, numbers):
         out.append("t", numbers(1).withColumn("extra", F.lit(1)))
 
 
-def test_compaction_keeps_the_rows(warehouse, numbers):
-    with warehouse.publish() as out:
-        out.append("t", numbers(3), BY_PARITY)
-        out.append("t", numbers(3))
-    warehouse.compact("t")
-    assert ids(warehouse.read("t")) == [0, 0, 1, 1, 2, 2]
-    assert (len(warehouse.folders("t")), len(warehouse.read("t").inputFiles())) == (1, 2)
-
-
 def test_json_records_include_null_fields(spark, warehouse):
     with warehouse.publish() as out:
         out.replace("t", spark.sql("SELECT 1 AS a, string(NULL) AS b"), JSON_RECORDS)
-    (file,) = Path(*warehouse.folders("t")).glob("*.json")
+    (file,) = Path(warehouse.folder("t")).rglob("*.json")
     assert file.read_text() == '{"a":1,"b":null}\n'
