@@ -7,6 +7,7 @@
    share, and no list of pairs is ever made.
 4. Homes and visitors are cut into tiles of bounded size. A tile verifies its pairs on their full
    n-gram sets and reports one row per text: its number of links and a text it is connected to.
+   Only these candidates' texts are ever shuffled.
 
 No bucket is capped. Counting the links among m different near copies takes m² comparisons, which
 are spread evenly over the tiles.
@@ -26,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm.frames import readable_text, whole_row
+from ledgersift.llm.frames import readable_text
 from ledgersift.llm.minhash import Banding, band_hashes, overlaps
+from ledgersift.llm.shards import BlockStore
 from ledgersift.llm.words import text_slabs
 from ledgersift.operators.graph import connected_components
 from ledgersift.operators.joins import lookup
@@ -62,19 +64,33 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     ``n_links`` counts the other documents that it is linked to, copies included. ``class_id`` is
     the least id that chains of links reach, and ``copy_of`` the least id with the same text.
     """
-    signed = materialize(
-        documents.select("doc_id", _digest().alias("digest"), _buckets(similarity).alias("buckets"))
-    )
-    comparable = F.col("doc_id").isNotNull() & (F.size("buckets") > 0)
+    classified = _classified(BlockStore(documents.select("doc_id", "text")), similarity)
+    return classified.select("doc_id", "class_id", "n_links", "copy_of")
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Keep one row of each class, the first with the least id, with all its columns."""
+    store = BlockStore(documents)
+    surplus = _classified(store, similarity).where("class_id < doc_id OR place <> original")
+    return store.picked(surplus, inverse=True).select("row.*")
+
+
+def _classified(store: BlockStore, similarity: Similarity) -> DataFrame:
+    """The classes, with each row's ``place`` and that of the ``original`` among its copies."""
+    digest = F.unhex(F.sha2("row.text", 256)).alias("digest")
+    signed = materialize(store.rows.select("place", "row.doc_id", digest, _buckets(similarity)))
+    first = F.min(F.struct(F.col("doc_id").cast("long").alias("node"), "place"))
     texts = materialize(
-        signed.where(comparable)
+        signed.where("doc_id IS NOT NULL AND size(buckets) > 0")
         .groupBy("digest", "buckets")
-        .agg(F.min("doc_id").cast("long").alias("node"), F.count("*").alias("copies"))
+        .agg(first.node.alias("node"), first.place.alias("original"), F.count("*").alias("copies"))
     )
-    findings = materialize(_verified(documents, texts, _tiles(texts, similarity), similarity))
-    known = texts.select("digest", "node", "copies").join(_classes(findings), "node", "left")
-    rows = signed.select("doc_id", F.when(F.isnotnull("doc_id"), F.col("digest")).alias("digest"))
+    findings = materialize(_verified(store, texts, _tiles(texts, similarity), similarity))
+    known = texts.drop("buckets").join(_classes(findings), "node", "left")
+    rows = signed.selectExpr("place", "doc_id", "nvl2(doc_id, digest, NULL) AS digest")
     return lookup(rows, known, "digest").selectExpr(
+        "place",
+        "original",
         "doc_id",
         "coalesce(class_id, node, doc_id) AS class_id",
         "coalesce(links, 0) + coalesce(copies, 1) - 1 AS n_links",
@@ -82,28 +98,6 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each class, the one with the least id, with all its columns."""
-    classes = similarity_classes(documents, similarity).where("n_links > 0")
-    fates = materialize(
-        classes.groupBy("doc_id").agg(
-            F.expr("bool_or(doc_id = class_id) AS stays"), F.expr("count(*) > 1 AS repeated")
-        )
-    )
-    fates = fates.where("repeated OR NOT stays")
-    rows = documents.select("doc_id", whole_row(documents).alias("row"))
-    plain = lookup(rows, fates, "doc_id", "left_anti")
-    if fates.where("stays").isEmpty():
-        return plain.select("row.*")
-    repeated = lookup(rows, fates.where("stays"), "doc_id", "left_semi")
-    once = repeated.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return plain.union(once).select("row.*")
-
-
-def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256))
-
-
 def _buckets(similarity: Similarity) -> Column:
     width, banding = similarity.width, similarity.banding
 
@@ -112,7 +106,7 @@ def _buckets(similarity: Similarity) -> Column:
         slabs = text_slabs(texts, _SLAB_BYTES)
         return pa.concat_arrays([band_hashes(texts[slab], width, banding) for slab in slabs])
 
-    return minhash_bands(readable_text())
+    return minhash_bands(readable_text("row.text")).alias("buckets")
 
 
 def _dealt(rows: DataFrame, group: list[str], name: str, size: int) -> tuple[DataFrame, DataFrame]:
@@ -148,22 +142,18 @@ def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verified(
-    documents: DataFrame, texts: DataFrame, tiles: DataFrame, similarity: Similarity
+    store: BlockStore, texts: DataFrame, tiles: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Per tile and linked text: ``node``, its ``links`` there, and the ``root`` they lead to."""
     stops = F.collect_list(F.struct("home", "cell", "shift", "visitor")).alias("stops")
     routes = materialize(tiles.groupBy("node").agg(stops).join(texts.drop("buckets"), "node"))
-    bodies = documents.select(
-        F.col("doc_id").cast("long").alias("node"),
-        _digest().alias("digest"),
-        readable_text().alias("text"),
-    )
-    wanted = lookup(bodies, routes, ["node", "digest"], "inner").dropDuplicates(["node", "digest"])
+    routes = routes.withColumnRenamed("original", "place")
+    bodies = store.picked(routes).select("place", readable_text("row.text").alias("text"))
 
     def verify_tile(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, similarity)
 
-    placed = wanted.select("node", "copies", "text", F.inline("stops"))
+    placed = bodies.join(routes, "place").select("node", "copies", "text", F.inline("stops"))
     tiled = placed.groupBy("home", "cell", "shift")
     return tiled.applyInArrow(verify_tile, "node long, root long, links long")
 

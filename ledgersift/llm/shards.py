@@ -10,7 +10,40 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgersift.llm.frames import shuffle_partitions, whole_row
+from ledgersift.runtime import scratch_folder
+
+BLOCK_BITS = 12
+
+
+class BlockStore:
+    """A table in scratch space from which any subset can be picked without shuffling its rows.
+
+    ``rows`` has the original columns in the struct ``row``, and a unique ``place``. Neighbouring
+    rows form a block, and only the places that are asked for travel to their blocks.
+    """
+
+    def __init__(self, table: DataFrame):
+        spark, shards = table.sparkSession, shuffle_partitions(table)
+        path = f"{scratch_folder(spark, 'blocks')}/data"
+        placed = table.select(F.monotonically_increasing_id(), whole_row(table))
+        blocks = placed.toDF("place", "row").withColumn("block", _block())
+        write_shards(blocks, path, "block", shards)
+        self.rows = read_shards(spark, path, blocks.schema.toNullable().toDDL(), "block", shards)
+
+    def picked(self, places: DataFrame, inverse: bool = False) -> DataFrame:
+        """The rows at the ``places``, or with ``inverse`` all the others."""
+        lists = places.groupBy(_block().alias("block")).agg(F.collect_set("place").alias("places"))
+        beside = self.rows.join(lists.hint("shuffle_hash"), "block", "left")
+        listed = F.array_contains("places", F.col("place")).eqNullSafe(True)
+        return beside.where(listed != inverse).select("place", "row")
+
+
+def _block() -> Column:
+    return F.shiftright("place", BLOCK_BITS)
 
 
 def write_shards(rows: DataFrame, path: str, key: str, shards: int) -> None:

@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 
 from ledgersift.filesystem import Location
 from ledgersift.llm.frames import text_or_empty
-from ledgersift.llm.shards import read_shards, write_shards
+from ledgersift.llm.shards import BLOCK_BITS, read_shards, write_shards
 from ledgersift.llm.suffixes import INDEXED, MATCHED, SUFFIX, MatchRule, sample_suffixes
 from ledgersift.llm.tuples import map_tuples
 from ledgersift.runtime import materialize
 
 _TEXT = "block long, row int, doc_id long, text binary"
-_ROW_BITS = 12
 _BATCH_SHIFT = 44
 _MERGE_RATIO = 1.5
 
@@ -90,8 +89,8 @@ class SuffixIndex:
             text_or_empty().cast("binary").alias("text"),
         )
         return numbered.selectExpr(
-            f"{self._next_block}L + (number >> {_ROW_BITS}) AS block",
-            f"int(number % {1 << _ROW_BITS}) AS row",
+            f"{self._next_block}L + (number >> {BLOCK_BITS}) AS block",
+            f"int(number % {1 << BLOCK_BITS}) AS row",
             "doc_id",
             "text",
         )
