@@ -1,34 +1,22 @@
 """Self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
-1. Exact copies collapse into one text, which stands for them from then on.
-2. Texts are shuffled on their band hashes. Those alone in all their buckets are finished.
-3. Each other text settles in a *home*, named by the least id it shares a bucket with, and visits
-   the lower homes of its bucket mates. So two candidates meet exactly once however many bands they
-   share, and no list of pairs is ever made.
-4. Homes and visitors are cut into tiles of bounded size. A tile verifies its pairs on their full
-   n-gram sets and reports one row per text: its number of links and a text it is connected to.
-   Only these candidates' texts are ever shuffled.
-
-No bucket is capped. Counting the links among m different near copies takes m² comparisons, which
-are spread evenly over the tiles.
+Exact copies collapse into one text, which stands for them from then on. The texts' band hashes are
+shuffled, and those alone in all their buckets are finished. Only the others' words are ever moved,
+to be verified on their full n-gram sets (see ``link_tiles``).
 
 Words are lower-cased runs without white space. A row with a null id, or without words, is linked to
-nothing. Repeated rows are copies. Different texts under one id are treated as one document that has
-the links of them all.
+nothing. Every other row is a document of its own, so repeated rows are copies of each other.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm.frames import readable_text
-from ledgersift.llm.minhash import Banding, band_hashes, overlaps
+from ledgersift.llm.link_tiles import LinkFinder, Similarity
+from ledgersift.llm.minhash import band_hashes
 from ledgersift.llm.shards import BlockStore
 from ledgersift.llm.words import text_slabs
 from ledgersift.operators.graph import connected_components
@@ -39,25 +27,6 @@ from ledgersift.runtime import materialize
 _SLAB_BYTES = 1 << 19
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are linked from a similarity of ``threshold`` on n-grams of ``width`` words.
-
-    A pair exactly at the threshold is found with probability ``recall`` at least, and a more
-    similar one with a higher. A tile holds about ``tile_side`` residents and as many visitors.
-    """
-
-    width: int = 5
-    threshold: float = 0.8
-    recall: float = 0.999
-    max_hashes: int = 256
-    tile_side: int = 128
-
-    @property
-    def banding(self) -> Banding:
-        return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
-
-
 def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per document: ``doc_id, class_id, n_links, copy_of``.
 
@@ -71,30 +40,32 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each class, the first with the least id, with all its columns."""
     store = BlockStore(documents)
-    surplus = _classified(store, similarity).where("class_id < doc_id OR place <> original")
+    surplus = _classified(store, similarity).where("place <> keeper")
     return store.picked(surplus, inverse=True).select("row.*")
 
 
 def _classified(store: BlockStore, similarity: Similarity) -> DataFrame:
-    """The classes, with each row's ``place`` and that of the ``original`` among its copies."""
-    digest = F.unhex(F.sha2("row.text", 256)).alias("digest")
-    signed = materialize(store.rows.select("place", "row.doc_id", digest, _buckets(similarity)))
-    first = F.min(F.struct(F.col("doc_id").cast("long").alias("node"), "place"))
+    """The classes, with each row's ``place`` and that of its class's first row as ``keeper``."""
+    text = F.col("row.text")
+    signature = F.unhex(F.sha2(text, 256)), F.octet_length(text), _buckets(similarity)
+    signed = store.rows.select("place", F.col("row.doc_id").cast("long"), *signature)
+    signed = materialize(signed.toDF("place", "doc_id", "digest", "bytes", "buckets"))
     texts = materialize(
         signed.where("doc_id IS NOT NULL AND size(buckets) > 0")
-        .groupBy("digest", "buckets")
-        .agg(first.node.alias("node"), first.place.alias("original"), F.count("*").alias("copies"))
+        .groupBy("digest", "bytes", "buckets")
+        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("copies"))
+        .withColumn("node", F.col("first.place"))
     )
-    findings = materialize(_verified(store, texts, _tiles(texts, similarity), similarity))
-    known = texts.drop("buckets").join(_classes(findings), "node", "left")
+    findings = materialize(LinkFinder(store, texts, similarity).links())
+    known = texts.drop("buckets").join(_classes(findings, texts), "node", "left")
     rows = signed.selectExpr("place", "doc_id", "nvl2(doc_id, digest, NULL) AS digest")
     return lookup(rows, known, "digest").selectExpr(
         "place",
-        "original",
+        "coalesce(head, first).place AS keeper",
         "doc_id",
-        "coalesce(class_id, node, doc_id) AS class_id",
+        "coalesce(head.doc_id, first.doc_id, doc_id) AS class_id",
         "coalesce(links, 0) + coalesce(copies, 1) - 1 AS n_links",
-        "coalesce(node, doc_id) AS copy_of",
+        "coalesce(first.doc_id, doc_id) AS copy_of",
     )
 
 
@@ -106,88 +77,13 @@ def _buckets(similarity: Similarity) -> Column:
         slabs = text_slabs(texts, _SLAB_BYTES)
         return pa.concat_arrays([band_hashes(texts[slab], width, banding) for slab in slabs])
 
-    return minhash_bands(readable_text("row.text")).alias("buckets")
-
-
-def _dealt(rows: DataFrame, group: list[str], name: str, size: int) -> tuple[DataFrame, DataFrame]:
-    """Deal each group's nodes into parts of about ``size``; also count each group's parts."""
-    parts = rows.groupBy(group).agg(F.ceil(F.count("*") / size).alias("parts"))
-    part = F.pmod(F.xxhash64(F.lit(name), "node"), F.col("parts"))
-    return lookup(rows, parts, group).withColumn(name, part), parts
-
-
-def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Where each candidate must go: ``node, home, cell, shift, visitor``."""
-    entries = texts.select("node", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("n"))
-    members = materialize(lookup(entries, buckets.where("n > 1").drop("n"), "bucket", "inner"))
-    homes = members.groupBy("node").agg(F.min("least").alias("home"))
-    residents = materialize(_dealt(homes, ["home"], "cell", similarity.tile_side)[0])
-
-    settled = members.select("node", "bucket").join(residents, "node")
-    hosts = settled.groupBy("bucket").agg(F.collect_set(F.struct("home", "parts")).alias("hosts"))
-    calls = (
-        lookup(settled, hosts, "bucket", "inner")
-        .select("node", "home", "cell", F.explode("hosts").alias("host"))
-        .where("host.home < home OR (host.home = home AND cell > 0)")
-        .selectExpr("node", "host.home", "if(host.home = home, cell, host.parts) AS cells")
-        .distinct()
-        .selectExpr("node", "home", "explode(sequence(0, cells - 1)) AS cell")
-    )
-    visitors, shifts = _dealt(calls, ["home", "cell"], "shift", similarity.tile_side)
-    hosting = lookup(residents.drop("parts"), shifts, ["home", "cell"]).selectExpr(
-        "node", "home", "cell", "explode(sequence(0, coalesce(parts, 1) - 1)) AS shift", "false"
-    )
-    return visitors.selectExpr("node", "home", "cell", "shift", "true AS visitor").union(hosting)
-
-
-def _verified(
-    store: BlockStore, texts: DataFrame, tiles: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Per tile and linked text: ``node``, its ``links`` there, and the ``root`` they lead to."""
-    stops = F.collect_list(F.struct("home", "cell", "shift", "visitor")).alias("stops")
-    routes = materialize(tiles.groupBy("node").agg(stops).join(texts.drop("buckets"), "node"))
-    routes = routes.withColumnRenamed("original", "place")
-    bodies = store.picked(routes).select("place", readable_text("row.text").alias("text"))
-
-    def verify_tile(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, similarity)
-
-    placed = bodies.join(routes, "place").select("node", "copies", "text", F.inline("stops"))
-    tiled = placed.groupBy("home", "cell", "shift")
-    return tiled.applyInArrow(verify_tile, "node long, root long, links long")
-
-
-def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    tile = tile.sort_by("node")
-    common, union = overlaps(tile["text"].combine_chunks(), similarity.width)
-    bar = Fraction(similarity.threshold).limit_denominator(10**6)
-    visitor = tile["visitor"].to_numpy()
-    # Visitors meet each other elsewhere, and residents do so in their first shift.
-    meet = ~(visitor[:, None] & visitor)
-    if tile["shift"][0].as_py() > 0:
-        meet &= visitor[:, None] | visitor
-    linked = meet & (common * bar.denominator >= union * bar.numerator)
-    np.fill_diagonal(linked, False)
-
-    nodes, links = tile["node"].to_numpy(), linked @ tile["copies"].to_numpy()
-    found = pa.table({"node": nodes, "root": nodes[_least_reachable(linked)], "links": links})
-    return found.filter(links > 0)
-
-
-def _least_reachable(linked: np.ndarray) -> np.ndarray:
-    labels = np.arange(len(linked))
-    while True:
-        lowered = np.where(linked, labels, labels[:, None]).min(axis=1)
-        if np.array_equal(lowered, labels):
-            return labels
-        labels = lowered[lowered]
-
-
-def _classes(findings: DataFrame) -> DataFrame:
-    """``node, class_id, links`` for each text that has a link to another text."""
+    return minhash_bands(readable_text("row.text"))
+
+
+def _classes(findings: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each linked text: its ``links``, and its class's first row as ``head``."""
     edges = findings.where("node <> root").selectExpr("node AS a", "root AS b")
-    components = materialize(connected_components(edges))
-    names = components.groupBy("component").agg(F.min("node").alias("class_id"))
+    members = materialize(connected_components(edges).join(texts.select("node", "first"), "node"))
+    heads = members.groupBy("component").agg(F.min("first").alias("head"))
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
-    return links.join(lookup(components, names, "component").drop("component"), "node", "left")
+    return links.join(lookup(members, heads, "component").select("node", "head"), "node", "left")

@@ -71,10 +71,7 @@ def band_hashes(texts: pa.Array, width: int, banding: Banding) -> pa.Array:
 
 def overlaps(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and of the union of every two different texts' n-gram sets."""
-    hashes, counts = ngram_hashes(texts, width)
-    size = len(texts)
-    grams = np.unique(hashes, return_inverse=True)[1]
-    grams, owners = np.divmod(distinct(grams * size + np.repeat(np.arange(size), counts)), size)
+    (grams, owners), size = _memberships(texts, width), len(texts)
     set_sizes = np.bincount(owners, minlength=size)
 
     shared = np.bincount(grams)[grams] > 1
@@ -86,3 +83,20 @@ def overlaps(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         membership[owners[part], columns[part] - first] = 1
         common += (membership @ membership.T).astype(np.int64)
     return common, set_sizes[:, None] + set_sizes - common
+
+
+def consensus_overlaps(
+    texts: pa.Array, width: int, voters: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's intersection and union with the n-grams that most of the ``voters`` have."""
+    grams, owners = _memberships(texts, width)
+    agreed = 2 * np.bincount(grams, voters[owners]) > voters.sum()
+    common = np.bincount(owners[agreed[grams]], minlength=len(texts))
+    return common, np.bincount(owners, minlength=len(texts)) + agreed.sum() - common
+
+
+def _memberships(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each different n-gram's number beside each text that has it, ordered by n-gram."""
+    hashes, counts = ngram_hashes(texts, width)
+    grams, size = np.unique(hashes, return_inverse=True)[1], len(texts)
+    return np.divmod(distinct(grams * size + np.repeat(np.arange(size), counts)), size)
