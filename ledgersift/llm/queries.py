@@ -29,10 +29,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Each document's unigram token count. The default vocabulary lies in ``$TOKENIZER_DIR``."""
+    """Each document's token count by best score and by merges, for one SentencePiece vocabulary.
+
+    The default file lies in ``$TOKENIZER_DIR``. It was trained for merges, so ``n_merge_tokens`` is
+    what its own encoder gives.
+    """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    counted = count_tokens(read_table(spark, folder, "documents"), load_vocabulary(path))
-    return counted.select("doc_id", "n_tokens")
+    documents = read_table(spark, folder, "documents")
+    counted = count_tokens(documents, load_vocabulary(path), merges=True)
+    return counted.select("doc_id", "n_tokens", "n_merge_tokens")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,10 @@ recurrence then carries only the best score and the number of pieces on that pat
 pointers. The rules are those of the public unigram encoders: among equal scores the piece that
 starts earliest wins, a character without a piece costs ten more than the rarest piece, and unknown
 characters become one token per run, or one per byte if the vocabulary has byte pieces.
+
+A vocabulary that was trained for byte-pair merges has ranks for scores, and its own encoder does
+not take the best-scoring path. Its path is the only one on which no two neighbouring pieces would
+be merged differently, so a second recurrence over the same matches counts that one exactly.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from math import inf
 from pathlib import Path
 
@@ -31,6 +36,8 @@ UNKNOWN_PENALTY = 10.0
 
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 64
+# A word's two counts are the digits of one number in this base, so that one sum adds up both.
+_BASE = 1 << 32
 
 Splitter = Callable[[str], list[str]]
 
@@ -47,49 +54,57 @@ class UnigramVocabulary:
 def load_vocabulary(path: str) -> UnigramVocabulary:
     """Read a SentencePiece ``.model`` or a unigram ``tokenizer.json`` from a local file.
 
-    Any SentencePiece file is read as a unigram vocabulary. If it was trained for byte-pair merges,
-    the counts are those of a unigram encoder given its pieces and scores, not those of the merges.
+    A SentencePiece file gives its pieces and scores, whichever way it was trained.
     """
     content = Path(path).read_bytes()
     return _from_json(content.decode()) if path.endswith(".json") else _from_sentencepiece(content)
 
 
-def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
-    """Add ``n_tokens``, or replace a column of that name, without a shuffle.
+def count_tokens(
+    documents: DataFrame, vocabulary: UnigramVocabulary, merges: bool = False
+) -> DataFrame:
+    """Add ``n_tokens`` and, with ``merges``, ``n_merge_tokens``, without a shuffle.
 
-    Every row's whole text is counted on its own. Null and empty texts have no tokens, and no
-    begin or end markers are added.
+    Columns of these names are replaced. Every row's whole text is counted on its own. Null and
+    empty texts have no tokens, and no begin or end markers are added.
     """
 
-    @F.arrow_udf("long")
-    def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(vocabulary)
+    @F.arrow_udf("array<long>")
+    def token_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = TokenCounter(vocabulary, merges)
         for texts in batches:
-            yield pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
+            yield pa.array([counter.count(text.as_py()) for text in texts], pa.list_(pa.int64()))
 
-    return documents.withColumn("n_tokens", token_count(readable_text()))
+    counts, names = token_counts(readable_text()), ["n_tokens", "n_merge_tokens"][: 1 + merges]
+    return documents.withColumns({name: counts[at] for at, name in enumerate(names)})
 
 
 class TokenCounter:
     """The automaton of one vocabulary, with a bounded memory of the words already counted."""
 
-    def __init__(self, vocabulary: UnigramVocabulary):
+    def __init__(self, vocabulary: UnigramVocabulary, merges: bool = False):
         self._automaton = ahocorasick.Automaton()
         for piece, score in vocabulary.scores.items():
             self._automaton.add_word(piece, (len(piece), score))
         self._automaton.make_automaton()
+        self._scores, self._merges = vocabulary.scores, merges
         self._alphabet = {piece for piece in vocabulary.scores if len(piece) == 1}
         self._unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = vocabulary.byte_fallback
         self._split = vocabulary.splitter()
-        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._viterbi)
+        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._both_counts)
+        self._compatible = lru_cache(_REMEMBERED_WORDS)(self._stay_apart)
 
-    def count(self, text: str) -> int:
-        words = self._split(text)
+    def count(self, text: str) -> tuple[int, int]:
+        """The pieces on the best-scoring path, and on that of the merges if it was asked for."""
+        words, short, long = self._split(text), self._remembered, self._both_counts
         if max(map(len, words), default=0) <= _LONGEST_REMEMBERED:
-            return sum(map(self._remembered, words))
-        short, long = self._remembered, self._viterbi
-        return sum((long if len(word) > _LONGEST_REMEMBERED else short)(word) for word in words)
+            return divmod(sum(map(short, words)), _BASE)
+        counts = ((long if len(word) > _LONGEST_REMEMBERED else short)(word) for word in words)
+        return divmod(sum(counts), _BASE)
+
+    def _both_counts(self, word: str) -> int:
+        return self._viterbi(word) * _BASE + (self._merged(word) if self._merges else 0)
 
     def _viterbi(self, word: str) -> int:
         best, pieces = [0.0] + [-inf] * len(word), [0] * (len(word) + 1)
@@ -107,6 +122,29 @@ class TokenCounter:
                     ends_unknown.add(end)
         return pieces[-1]
 
+    def _merged(self, word: str) -> int:
+        endings, pieces = [""] * (len(word) + 1), [0] * (len(word) + 1)
+        for last, (length, score) in self._edges(word):
+            end = last + 1
+            start = end - length
+            if not endings[end] and self._compatible(endings[start], word[start:end]):
+                endings[end], pieces[end] = word[start:end], pieces[start] + 1
+                if score is None and self._byte_fallback:
+                    pieces[end] += len(word[last].encode()) - 1
+                elif score is None:
+                    pieces[end] -= start > 0 and endings[start] not in self._scores
+        return pieces[-1]
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging their characters, best score and then leftmost first, gives the two."""
+        symbols, scores = list(left + right), self._scores
+        while True:
+            offers = [scores.get(one + other, -inf) for one, other in pairwise(symbols)]
+            if (best := max(offers, default=-inf)) == -inf:
+                return symbols == [piece for piece in (left, right) if piece]
+            at = offers.index(best)
+            symbols[at] += symbols.pop(at + 1)
+
     def _edges(self, word: str):
         """Matches by their last character, longest first. An unknown character has no score."""
         matches = self._automaton.iter(word)

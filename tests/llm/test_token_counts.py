@@ -35,10 +35,14 @@ def model_path() -> str:
 
 @pytest.fixture(scope="module")
 def encoded_length(model_path):
-    """The length of a real encoding of the whole text in one piece."""
+    """The lengths of real unigram and byte-pair encodings of the whole text in one piece."""
     encoder = unigram_encoder(dict(load_vocabulary(model_path).scores), byte_fallback=True)
-    normalize = SentencePieceProcessor(model_file=model_path).normalize
-    return lambda text: len(encoder.encode(normalize(text or "")))
+    model = SentencePieceProcessor(model_file=model_path)
+
+    def lengths(text: str | None) -> tuple[int, int]:
+        return len(encoder.encode(model.normalize(text or ""))), len(model.encode(text or ""))
+
+    return lengths
 
 
 @settings(max_examples=400, deadline=None)
@@ -49,15 +53,16 @@ def encoded_length(model_path):
 )
 def test_ties_and_unknown_characters_go_as_in_a_real_encoder(scores, text, byte_fallback):
     counter = TokenCounter(UnigramVocabulary(scores, byte_fallback, lambda: str.split))
-    assert counter.count(text) == len(unigram_encoder(scores, byte_fallback).encode(text))
+    assert counter.count(text)[0] == len(unigram_encoder(scores, byte_fallback).encode(text))
 
 
 def test_odd_texts_are_counted_whole(spark, model_path, encoded_length):
     texts = [None, "", " ", "a  b \n\n c\t", " " * 70, "ꙮ𓀀 梦", "x" * 50_000, prose(1, 20_000)] * 2
     corpus = with_clashing_columns(documents(spark, enumerate(texts)))
-    counted = count_tokens(corpus, load_vocabulary(model_path))
-    assert [row.n_tokens for row in sorted(counted.collect())] == list(map(encoded_length, texts))
-    assert counted.columns == corpus.columns
+    counted = count_tokens(corpus, load_vocabulary(model_path), merges=True)
+    found = [(row.n_tokens, row.n_merge_tokens) for row in sorted(counted.collect())]
+    assert found == list(map(encoded_length, texts))
+    assert counted.columns == [*corpus.columns, "n_merge_tokens"]
     assert count_tokens(documents(spark, []), load_vocabulary(model_path)).collect() == []
 
 
@@ -65,15 +70,16 @@ def test_the_sample_corpus_matches_a_real_encoder(spark, data_root, encoded_leng
     folder = data_root / "sf0.001"
     rows = pq.read_table(folder / "documents.parquet").to_pylist()
     counted = token_counts(spark, str(folder))
-    assert dict(counted.collect()) == {row["doc_id"]: encoded_length(row["text"]) for row in rows}
-    assert "Exchange" not in plan_of(counted)
+    expected = {(row["doc_id"], *encoded_length(row["text"])) for row in rows}
+    assert set(map(tuple, counted.collect())) == expected
+    assert "Exchange" not in plan_of(counted) and plan_of(counted).count("token_counts(") == 1
 
 
 def test_a_tokenizer_file_brings_its_own_normalisation(tmp_path, model_path):
     encoder = unigram_encoder({"▁": -2.0, "a": -2.0, "b": -2.0, "▁ab": -3.0}, byte_fallback=False)
     encoder.normalizer, encoder.pre_tokenizer = normalizers.Lowercase(), pre_tokenizers.Metaspace()
     encoder.save(path := str(tmp_path / "tokenizer.json"))
-    assert TokenCounter(load_vocabulary(path)).count("AB abb xyz") == 5
+    assert TokenCounter(load_vocabulary(path)).count("AB abb xyz")[0] == 5
     assert len(encoder.encode("AB abb xyz")) == 5
     with pytest.raises(ValueError, match="unigram"):
         load_vocabulary(str(Path(model_path).with_name("byte_bpe_50k.json")))
