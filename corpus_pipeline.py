@@ -6,6 +6,8 @@ the ``labels`` and ``benchmark`` tables. All but the last return the columns the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.llm.decontamination import drop_contaminated
@@ -14,7 +16,7 @@ from ledgersift.llm.mixing import mix_documents
 from ledgersift.llm.pii import learn_tagger, redact
 from ledgersift.llm.quality import keep_quality, learn_quality_rules
 from ledgersift.llm.tables import read_table
-from ledgersift.runtime import materialize
+from ledgersift.runtime import build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("out", help="new folder for the mixed corpus")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
