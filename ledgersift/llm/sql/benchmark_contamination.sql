@@ -10,13 +10,13 @@ WITH texts AS (
 ), windows AS (
     SELECT id AS item_id, least(len(words), 13) AS width, unnest(list_transform(
         range(1, len(words) - least(len(words), 13) + 2),
-        n -> array_to_string(words[n:n + 12], ' '))) AS phrase
+        lambda n: array_to_string(words[n:n + 12], ' '))) AS phrase
     FROM texts
     WHERE is_item AND len(words) > 0
 ), passages AS (
     SELECT id, width, unnest(range(1, len(words) - width + 2)) AS place, unnest(list_transform(
         range(1, len(words) - width + 2),
-        n -> array_to_string(words[n:n + width - 1], ' '))) AS phrase
+        lambda n: array_to_string(words[n:n + width - 1], ' '))) AS phrase
     FROM texts, (SELECT DISTINCT width FROM windows)
     WHERE NOT is_item
 ), hits AS (

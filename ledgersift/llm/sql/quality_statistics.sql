@@ -2,7 +2,8 @@
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-        list_filter(string_split(body, chr(10)), l -> regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+        list_filter(string_split(body, chr(10)),
+            lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
