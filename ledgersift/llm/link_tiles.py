@@ -19,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm.frames import readable_text
@@ -75,22 +75,29 @@ class LinkFinder:
         members = materialize(lookup(entries, shared, "bucket", "inner"))
         homes = members.groupBy("node").agg(F.min("least").alias("least"))
         sized = homes.join(self.texts.select("node", "copies", "bytes"), "node")
-        homes, most = materialize_measured(self._dealt(sized, "cell", "least")[0], F.max("parts"))
+        homes, most = materialize_measured(self._dealt(sized, "cell", ["least"])[0], F.max("parts"))
 
         cores = self._cores(homes.where("parts > 1")) if (most or 0) > 1 else homes.limit(0)
         marked = homes.join(cores.selectExpr("node", "true AS core"), "node", "left")
         divided = marked.withColumn("home", F.expr("struct(least, core IS NOT NULL AS core)"))
-        residents = materialize(self._dealt(divided.drop("parts"), "cell", "home")[0])
+        totals = F.min("node").alias("root"), F.sum("copies").alias("total")
+        residents = materialize(self._dealt(divided.drop("parts"), "cell", ["home"], *totals)[0])
         stops = self._stops(members, residents)
         verified = self._in_tiles(stops, _links_in_tile, "node long, root long, links long")
-        return verified.union(_links_in_cores(residents.where("home.core")))
+        in_cores = residents.where("home.core").selectExpr("node", "root", "total - copies")
+        return verified.union(in_cores)
 
-    def _dealt(self, rows: DataFrame, name: str, *group: str) -> tuple[DataFrame, DataFrame]:
-        """Deal each group's nodes into parts of bounded size; also count each group's ``parts``."""
+    def _dealt(
+        self, rows: DataFrame, name: str, group: list[str], *totals: Column
+    ) -> tuple[DataFrame, DataFrame]:
+        """Deal each group's nodes into parts of bounded size, numbered in column ``name``.
+
+        Also gives each group's number of ``parts`` and its ``totals``, on its own and on its rows.
+        """
         side, count = self.similarity.tile_side, F.count("*")
         size = F.least(F.greatest(count / _USUAL_PARTS, F.lit(side)), F.lit(side * _MAX_GROWTH))
         needed = F.ceil(F.greatest(count / size, F.sum("bytes") / _TILE_SIDE_BYTES))
-        parts = rows.groupBy(*group).agg(needed.alias("parts"))
+        parts = rows.groupBy(group).agg(needed.alias("parts"), *totals)
         part = F.pmod(F.xxhash64(F.lit(name), "node"), F.col("parts"))
         return lookup(rows, parts, group).withColumn(name, part), parts
 
@@ -116,7 +123,7 @@ class LinkFinder:
             .distinct()
             .selectExpr("node", "bytes", "home", "explode(sequence(0, n - 1)) AS cell")
         )
-        visitors, shifts = self._dealt(calls, "shift", "home", "cell")
+        visitors, shifts = self._dealt(calls, "shift", ["home", "cell"])
         hosts = (
             lookup(residents.drop("parts"), shifts, ["home", "cell"])
             .where("parts IS NOT NULL OR NOT home.core")
@@ -141,11 +148,6 @@ class LinkFinder:
         return placed.groupBy("tile").applyInArrow(on_tile, schema)
 
 
-def _links_in_cores(cores: DataFrame) -> DataFrame:
-    totals = cores.groupBy("least").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
-    return lookup(cores, totals, "least").selectExpr("node", "root", "total - copies AS links")
-
-
 def _reaches(bar: Fraction, common: np.ndarray, union: np.ndarray) -> np.ndarray:
     return common * bar.denominator >= union * bar.numerator
 
