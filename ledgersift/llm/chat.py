@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.llm.frames import let, text_or_empty
+from ledgersift.operators.joins import lookup
+from ledgersift.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ def format_conversations(
     rows = turns.select("conv_id", number.alias("turn"), source.alias("source"))
     rows = rows.withColumn("part", F.expr(f"turn DIV {turns_per_part}"))
     rows = rows.repartition("conv_id", "part")
-    safe = rows.select("*", F.inline(F.array(_least_escaped(F.col("source"), template))))
+    safe = rows.withColumn("safe", _least_escaped(F.col("source"), template)).select("*", "safe.*")
 
     role, text = F.col("role"), F.col("text")
     rendered = template.render(role, text)
@@ -117,7 +119,7 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
     """Read formatted parts back and fingerprint each conversation's turns and trained text.
 
     SHA-256 cannot be taken in pieces, so unlike formatting, this audit holds a conversation in
-    one row.
+    one row. Only conversations of several parts have their text shuffled for that.
     """
 
     def masked(span: Column) -> Column:
@@ -126,28 +128,40 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
     def spelled(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
+    def carried(name: str) -> Column:
+        return F.when(F.isnull("several"), F.sha2(name, 256)).otherwise(F.col(name)).alias(name)
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(f"parts.{name}", "")
+        return F.when(F.size("parts") > 1, F.sha2(joined, 256)).otherwise(joined)
+
+    counts = parts.groupBy(F.array("conv_id")).count().toDF("key", "several")
     read = parts.select(
-        "conv_id",
-        "part",
-        F.transform(template.parse(F.col("text")), spelled).alias("turns"),
+        F.array("conv_id").alias("key"),
+        "*",
+        F.transform(template.parse(F.col("text")), spelled).alias("spelled"),
         F.array_join(F.transform("loss_spans", masked), "").alias("loss"),
-        F.length("text").alias("chars"),
-        "n_escaped",
-    )
-    whole = read.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("part", "turns", "loss"))).alias("parts"),
-        F.sum("chars").alias("formatted_chars"),
-        F.sum("n_escaped").alias("n_escaped"),
-    )
-    turns, loss = F.flatten("parts.turns"), F.array_join("parts.loss", "")
-    return whole.select(
-        "conv_id",
-        F.size(turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_escaped",
+    ).withColumn("turns", F.array_join("spelled", ""))
+    piece = F.struct("part", carried("turns"), carried("loss"))
+    return (
+        lookup(read, materialize(counts.where("several > 1")), "key")
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("spelled")).alias("n_turns"),
+            F.sum(F.length("loss")).alias("loss_chars"),
+            F.sum(F.length("text")).alias("formatted_chars"),
+            F.sum("n_escaped").alias("n_escaped"),
+            F.sort_array(F.collect_list(piece)).alias("parts"),
+        )
+        .select(
+            "conv_id",
+            "n_turns",
+            digest("turns").alias("turns_sha256"),
+            "loss_chars",
+            digest("loss").alias("loss_sha256"),
+            "formatted_chars",
+            "n_escaped",
+        )
     )
 
 
