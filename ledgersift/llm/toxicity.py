@@ -57,12 +57,14 @@ _SLAB_BYTES = 4 << 20
 class Training:
     """The model is fitted on at most ``max_examples`` labelled documents.
 
-    It uses at most ``max_features`` features, those whose G-test against the label exceeds
-    ``min_evidence``. ``fairness`` weighs the penalty on the ``swaps`` copies of each text.
+    It uses at most ``max_features`` features: those that are ``min_lift`` times as common under one
+    label as under the other, with a G-test above ``min_evidence``. ``fairness`` weighs the penalty
+    on the ``swaps`` copies of each text.
     """
 
     max_examples: int = 20_000
     max_features: int = 20_000
+    min_lift: float = 3.0
     min_evidence: float = 10.0
     penalty: float = 0.1
     fairness: float = 3.0
@@ -173,7 +175,8 @@ def _telling_features(sample: DataFrame, training: Training) -> tuple[np.ndarray
     )
     prior = (toxic + 1) / (toxic + clean + 2)
     ratio = F.log((F.col("toxic") / prior + 2) / (F.col("clean") / (1 - prior) + 2))
-    best = counts.where(evidence > training.min_evidence).orderBy(evidence.desc(), "feature")
+    telling = (evidence > training.min_evidence) & (F.exp(F.abs(ratio)) >= training.min_lift)
+    best = counts.where(telling).orderBy(evidence.desc(), "feature")
     chosen = best.limit(training.max_features).select("feature", ratio).toArrow().sort_by("feature")
     return chosen[0].to_numpy(), chosen[1].to_numpy()
 
