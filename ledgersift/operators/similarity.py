@@ -69,10 +69,13 @@ def _readings(names: DataFrame, tolerance: Tolerance) -> DataFrame:
         split(name, ' '), (word, at) -> trim(substring_index(name, ' ', at) || ' '
             || substring_index(name, ' ', at + 1 - size(split(name, ' '))))))"""
     whole = "array(name, replace(name, ' ', ''))"
+    # Left to itself, Spark would size these tasks by their input, not by its many variants.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         names.toDF("name")
         .where("name <> ''")
         .distinct()
+        .repartition(tasks, F.xxhash64("name"))
         .selectExpr("name", f"posexplode(array({whole}, {shorter})) AS (dropped, words)")
         .withColumn("words", F.explode(F.array_distinct("words")))
     )

@@ -92,7 +92,7 @@ def identifier_list(entities: DataFrame, codes: CodeBook, fold_dashes: bool = Fa
         .join(codes.codes("SCREENED_ID_TYPE", "id_type"), "id_type", "left_semi")
     )
     note = F.concat("id_type", F.lit(IDENTIFIER_NOTE)).alias("address")
-    return _merge_spellings(numbers, "id_number", ["id_type"]).select(
+    return _merge_spellings(numbers, "id_number", within=["id_type"]).select(
         "entity_id", "id_type", "entry_name", "updated", note
     )
 
@@ -175,11 +175,17 @@ def _one_row_per_name(entities: DataFrame, names: Column, carried: Sequence[str]
     return _merge_spellings(rows, "alias_name", carried)
 
 
-def _merge_spellings(rows: DataFrame, name: str, carried: Sequence[str]) -> DataFrame:
-    """Reduce an entity's spellings of one name to the smallest, with their latest version."""
+def _merge_spellings(
+    rows: DataFrame, name: str, carried: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
+    """Reduce an entity's spellings of one name to the smallest, with their latest version.
+
+    Names are compared ``within`` some columns. The ``carried`` ones depend on the entity alone.
+    """
+    details = (F.any_value(column).alias(column) for column in carried)
     return (
         rows.where(F.col(name).isNotNull())
-        .groupBy("entity_id", match_key(name), *carried)
-        .agg(F.min(name).alias("entry_name"), F.max("updated").alias("updated"))
-        .select("entity_id", "entry_name", "updated", *carried)
+        .groupBy("entity_id", match_key(name), *within)
+        .agg(F.min(name).alias("entry_name"), F.max("updated").alias("updated"), *details)
+        .select("entity_id", "entry_name", "updated", *within, *carried)
     )

@@ -53,6 +53,10 @@ class Warehouse:
         self.spark, self._read_only, self._half_made = spark, read_only, False
         self.root = str(root).rstrip("/")
         self._opening, self._root = opening or {}, Location(spark, self.root)
+        self.recover()
+
+    def recover(self) -> None:
+        """Take on the latest commit, and complete it if its job was interrupted."""
         markers = (name for name in (self._root / "_commits").names() if name.endswith(".json"))
         version = max((int(name.removesuffix(".json")) for name in markers), default=0)
         self._adopt(version, json.loads(self._marker(version).read_text()) if version else {})

@@ -68,6 +68,8 @@ def for_each_batch(
         run_to_end(start(writer, warehouse.root, name, every))
     except StreamingQueryException as error:
         raise failures[0] if failures else error
+    # Stopping a running stream can interrupt its last publication.
+    warehouse.recover()
 
 
 def _days_of(batch: DataFrame, day: str) -> list[date | None]:
@@ -107,7 +109,9 @@ class DailyTable:
 
         def handle(batch: DataFrame, days: list[date], batch_id: int) -> None:
             done = self.warehouse.finished(self.name)
-            if not days or done and done["batch"] >= batch_id:
+            if done and done["batch"] > batch_id:
+                raise RuntimeError(f"table {self.name} is ahead of its stream's bookmark")
+            if not days or done == {"batch": batch_id}:
                 return
             stored = self._rows(days)
             rows = revise(batch, stored)

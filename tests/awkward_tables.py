@@ -295,7 +295,8 @@ class _Generator:
         row = self.row("code_lookup", schema, []) | {"code_set": code_set, "code": code}
         if row["kind"] and code_set in CODE_KINDS:
             row["kind"] = self.pick(CODE_KINDS[code_set])
-        return row
+        # The primary sanctions list must be a list of names for a sync to matter to screening.
+        return row | {"kind": "1"} if (code_set, code) == ("GLOBAL_GROUP", "1") else row
 
 
 def write_awkward_tables(folder: Path, seed: int | None) -> Path:

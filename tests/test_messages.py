@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from decimal import Decimal
 from pathlib import Path
 from xml.etree import ElementTree
@@ -10,6 +11,7 @@ from xml.etree import ElementTree
 import pytest
 
 from ledgersift.plans.messages import fields, manifest, requests
+from ledgersift.sources.tables import SourceTables
 from tests.support import code, mapping, rows
 
 FILES = {
@@ -116,3 +118,32 @@ def test_fields_are_parsed_from_text_and_xml(make_tables):
     ]
     parsed = fields.message_fields(make_tables(payment_message=records)["payment_message"])
     assert [row[2:] for row in rows(parsed)] == [expected for *_, expected in cases]
+
+
+def plainly_parsed(kind: str, body: str) -> list | None:
+    """Reference, currency, amount and the four texts, by Python's own parsers."""
+    if kind == "MT103":
+        _, *pieces = re.split(r"(?m)^:(\d\d[A-Z]?):", body.partition("\n-}")[0])
+        tagged = dict(zip(pieces[-2::-2], pieces[::-2]))
+        settled = tagged.get("32A", "")
+        money = [settled[6:9], settled[9:].replace(",", ".")]
+        texts = [tagged.get(tag) for tag, _ in fields.TEXT_FIELDS.values()]
+        return [texts[0], *money, *texts[1:]] if tagged else None
+    try:
+        transfer = ElementTree.fromstring(body).find(".//{*}CdtTrfTxInf")
+    except ElementTree.ParseError:
+        return None
+    paths = ("{*}" + path.replace("/", "/{*}") for _, path in fields.TEXT_FIELDS.values())
+    texts, settled = list(map(transfer.findtext, paths)), transfer.find("{*}IntrBkSttlmAmt")
+    return [texts[0], settled.get("Ccy"), settled.text, *texts[1:]]
+
+
+def test_the_sample_messages_give_what_other_parsers_find(spark, data_root):
+    messages = SourceTables(spark, data_root / "sf0.1")["payment_message"].dropna(subset="body")
+    expected = []
+    for key, kind, body in rows(messages, "message_key", "message_type", "body"):
+        parsed = plainly_parsed(kind, body)
+        values = [" ".join((value or "").split()) or None for value in parsed or [None] * 7]
+        values[2] = values[2] and Decimal(values[2])
+        expected.append((key, kind, parsed is not None, *values))
+    assert rows(fields.message_fields(messages)) == expected

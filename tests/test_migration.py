@@ -6,11 +6,12 @@ import shutil
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
 from ledgersift.operators.rows import literal_rows
-from ledgersift.plans.migration import audits, customers, queries, steps
+from ledgersift.plans.migration import audits, customers, history, queries, steps
 from ledgersift.plans.migration.context import Migration, MigrationOptions
 from ledgersift.plans.migration.modules import MODULES, RUN_LOG, run_module
 from ledgersift.plans.migration.rollback import CUSTOMER_TABLES, roll_back
@@ -19,7 +20,7 @@ from ledgersift.sources.tables import SourceTables
 from ledgersift.sqltext import plain_sql
 from ledgersift.stamp import Stamp
 from tests.comparison import bag, run_sql
-from tests.support import Stopped, code, mapping, rows, stop_after_writing
+from tests.support import Stopped, code, mapping, plan_of, rows, stop_after_writing
 
 OPTIONS = MigrationOptions(prefix="Z", stamp=Stamp("merger", datetime(2026, 7, 1, 3)))
 DECEMBER, AUGUST = date(2026, 12, 1), date(2026, 8, 1)
@@ -304,3 +305,21 @@ def test_the_sample_audit_puts_anomalies_first(spark, migrated):
     damaged = literal_rows(spark, [("K", "N", "M"), (fresh, "P", None)], schema)
     audit = audits.sample_audit(migrated.buffer, migrated.key_map, damaged, seed=0)
     assert [row.verdict for row in audit.collect()] == ["MISMATCH", "MISSING", "OK_RAISED"]
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (queries.migration_dry_run, {"customer_buffer": 2, "key_xref": 0, "customer_master": 1}),
+        (queries.combine_monthly_facts, {"txn_history": 1, "customer_buffer": 0}),
+    ],
+)
+def test_source_tables_are_not_scanned_again_and_again(spark, sample_dir, query, scans):
+    plan = plan_of(query(spark, sample_dir))
+    assert {table: plan.count(f"/{table}.parquet") for table in scans} == scans
+
+
+def test_hot_keys_are_sought_once_for_all_history_families(spark, make_tables):
+    with mock.patch.object(history, "hot_keys", wraps=history.hot_keys) as sought:
+        queries.history_load_controls(spark, make_tables().folder)
+    assert sought.call_count == 1
