@@ -7,8 +7,8 @@ text. No bucket is capped.
 
 A crowded home first gets a *core*: the texts within half the allowed distance of one consensus set
 of n-grams. Jaccard distance is a metric, so these are all linked to each other and need not meet.
-A tight group of near copies therefore costs linear work, whatever its size. Only its stragglers
-are compared with everyone.
+A core therefore costs linear work, whatever its size. It is compared only with its home's
+stragglers and with the texts of neighbouring homes.
 """
 
 from __future__ import annotations
