@@ -101,8 +101,7 @@ def _thinned(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stretches that have an equal, and one stretch of each kind."""
     content = F.concat(F.expr("binary(length(before) || ':')"), "core", "before", "after")
     named = stretches.withColumn("kind", F.unhex(F.sha2(content, 256)))
-    twice = named.groupBy("kind").count().where("count > 1")
-    equals = lookup(named, twice, "kind", "left_semi")
+    _, equals = _by_crowding(named, "kind", 1)
     return equals.drop("kind"), named.dropDuplicates(["kind"]).drop("kind")
 
 
