@@ -17,7 +17,6 @@ import json
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 from math import inf
 from pathlib import Path
@@ -79,6 +78,21 @@ def count_tokens(
     return documents.withColumns({name: counts[at] for at, name in enumerate(names)})
 
 
+class _Memory(dict):
+    """Computes what is missing and keeps it, unless the key is long. Starts afresh when full."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        value = self._compute(key)
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(key) <= _LONGEST_REMEMBERED:
+            self[key] = value
+        return value
+
+
 class TokenCounter:
     """The automaton of one vocabulary, with a bounded memory of the words already counted."""
 
@@ -92,24 +106,28 @@ class TokenCounter:
         self._unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = vocabulary.byte_fallback
         self._split = vocabulary.splitter()
-        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._both_counts)
-        self._compatible = lru_cache(_REMEMBERED_WORDS)(self._stay_apart)
+        self._bridges = {one + other for piece in self._scores for one, other in pairwise(piece)}
+        self._counted, self._compatible = _Memory(self._both_counts), _Memory(self._stay_apart)
 
     def count(self, text: str) -> tuple[int, int]:
         """The pieces on the best-scoring path, and on that of the merges if it was asked for."""
-        words, short, long = self._split(text), self._remembered, self._both_counts
-        if max(map(len, words), default=0) <= _LONGEST_REMEMBERED:
-            return divmod(sum(map(short, words)), _BASE)
-        counts = ((long if len(word) > _LONGEST_REMEMBERED else short)(word) for word in words)
-        return divmod(sum(counts), _BASE)
+        return divmod(sum(map(self._counted.__getitem__, self._split(text))), _BASE)
 
     def _both_counts(self, word: str) -> int:
-        return self._viterbi(word) * _BASE + (self._merged(word) if self._merges else 0)
+        # No piece reaches most closing punctuation, and the word without it is often known.
+        if len(word) > 1 and word[-1] in ".," and self._cuts_off_last(word):
+            return self._counted[word[:-1]] + self._counted[word[-1]]
+        edges = self._edges(word)
+        merged = self._merged(word, edges) if self._merges else 0
+        return self._viterbi(word, edges) * _BASE + merged
+
+    def _cuts_off_last(self, word: str) -> bool:
+        return word[-2].isalpha() and word[-1] in self._alphabet and word[-2:] not in self._bridges
 
-    def _viterbi(self, word: str) -> int:
+    def _viterbi(self, word: str, edges: list) -> int:
         best, pieces = [0.0] + [-inf] * len(word), [0] * (len(word) + 1)
         ends_unknown = set()
-        for last, (length, score) in self._edges(word):
+        for last, (length, score) in edges:
             end = last + 1
             start = end - length
             total = best[start] + (self._unknown_score if score is None else score)
@@ -122,12 +140,12 @@ class TokenCounter:
                     ends_unknown.add(end)
         return pieces[-1]
 
-    def _merged(self, word: str) -> int:
+    def _merged(self, word: str, edges: list) -> int:
         endings, pieces = [""] * (len(word) + 1), [0] * (len(word) + 1)
-        for last, (length, score) in self._edges(word):
+        for last, (length, score) in edges:
             end = last + 1
             start = end - length
-            if not endings[end] and self._compatible(endings[start], word[start:end]):
+            if not endings[end] and self._compatible[endings[start], word[start:end]]:
                 endings[end], pieces[end] = word[start:end], pieces[start] + 1
                 if score is None and self._byte_fallback:
                     pieces[end] += len(word[last].encode()) - 1
@@ -135,19 +153,23 @@ class TokenCounter:
                     pieces[end] -= start > 0 and endings[start] not in self._scores
         return pieces[-1]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
         """Whether merging their characters, best score and then leftmost first, gives the two."""
-        symbols, scores = list(left + right), self._scores
-        while True:
-            offers = [scores.get(one + other, -inf) for one, other in pairwise(symbols)]
-            if (best := max(offers, default=-inf)) == -inf:
-                return symbols == [piece for piece in (left, right) if piece]
+        symbols, scores = list("".join(pair)), self._scores
+        offers = [scores.get(one + other, -inf) for one, other in pairwise(symbols)]
+        while offers and (best := max(offers)) > -inf:
             at = offers.index(best)
             symbols[at] += symbols.pop(at + 1)
-
-    def _edges(self, word: str):
+            del offers[at]
+            if at < len(offers):
+                offers[at] = scores.get(symbols[at] + symbols[at + 1], -inf)
+            if at:
+                offers[at - 1] = scores.get(symbols[at - 1] + symbols[at], -inf)
+        return symbols == list(filter(None, pair))
+
+    def _edges(self, word: str) -> list:
         """Matches by their last character, longest first. An unknown character has no score."""
-        matches = self._automaton.iter(word)
+        matches = list(self._automaton.iter(word))
         if self._alphabet.issuperset(word):
             return matches
         unknown = [(at, (1, None)) for at, char in enumerate(word) if char not in self._alphabet]
