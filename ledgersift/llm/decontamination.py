@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm.frames import readable_text, whole_row
-from ledgersift.llm.phrase_index import Phrases, build_index, indexed_documents, search
+from ledgersift.llm.phrase_index import (
+    Phrases,
+    build_index,
+    document_identity,
+    indexed_documents,
+    search,
+)
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.rows import union_all
 from ledgersift.runtime import materialize
@@ -57,6 +63,20 @@ def contamination(
 
     ``item_ids`` holds the ids of the items that occur in it, as sorted strings.
     """
+    return _judged(index, benchmark, rule).drop("text_hash")
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
+    """The clean rows with all their columns, also those whose id a contaminated row shares."""
+    report = _judged(build_index(documents), benchmark, rule).where("contaminated")
+    unfit = materialize(report.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
+    rows = documents.select(F.struct(*document_identity()), whole_row(documents)).toDF("key", "row")
+    return lookup(rows, unfit, "key", "left_anti").select("row.*")
+
+
+def _judged(index: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
     hits = (
         benchmark_matches(index, benchmark, rule)
         .groupBy("segment", "row")
@@ -69,6 +89,7 @@ def contamination(
     hit = F.coalesce("n_hit", F.lit(0))
     return documents.select(
         "doc_id",
+        "text_hash",
         "n_words",
         hit.alias("n_hit"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -76,17 +97,6 @@ def contamination(
     )
 
 
-def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
-) -> DataFrame:
-    """The clean rows with all their columns. Rows that share an id, or lack one, go together."""
-    key = F.struct(F.col("doc_id").cast("long").alias("id")).alias("key")
-    report = contamination(build_index(documents), benchmark, rule)
-    unfit = materialize(report.where("contaminated").select(key).distinct())
-    rows = documents.select(key, whole_row(documents).alias("row"))
-    return lookup(rows, unfit, "key", "left_anti").select("row.*")
-
-
 def _covered(spans: Column) -> Column:
     """The length of the union of spans that are sorted by their start."""
 

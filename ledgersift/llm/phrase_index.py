@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm.frames import readable_text
@@ -33,8 +33,8 @@ from ledgersift.llm.words import (
 from ledgersift.runtime import scratch_folder
 
 _SEGMENT = (
-    "doc_ids array<long>, lengths array<long>, terms array<string>, counts array<int>,"
-    " postings binary"
+    "doc_ids array<long>, text_hashes array<long>, lengths array<long>, terms array<string>,"
+    " counts array<int>, postings binary"
 )
 _MATCH = "segment long, row long, doc_id long, item_id string, start long, end long"
 
@@ -64,19 +64,23 @@ def build_index(
             for slab in text_slabs(batch["text"], segment_bytes):
                 yield _segment(batch[slab])
 
-    texts = documents.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
+    texts = documents.select(*document_identity(), readable_text().alias("text"))
     segments = texts.mapInArrow(index_texts, _SEGMENT)
     numbered = segments.withColumn("segment", F.monotonically_increasing_id())
     numbered.write.options(**_WRITER_OPTIONS).parquet(path)
     return spark.read.schema(numbered.schema).parquet(path)
 
 
+def document_identity() -> list[Column]:
+    """The ``doc_id`` and ``text_hash`` by which an entry of the index leads back to its rows."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
+
+
 def indexed_documents(index: DataFrame) -> DataFrame:
-    """``segment, row, doc_id, n_words``; the first two tell rows with the same id apart."""
-    entries = F.posexplode(F.arrays_zip("doc_ids", "lengths")).alias("row", "entry")
-    return index.select("segment", entries).selectExpr(
-        "segment", "bigint(row) AS row", "entry.doc_ids AS doc_id", "entry.lengths AS n_words"
-    )
+    """``segment, row, doc_id, text_hash, n_words``; the first two tell repeated rows apart."""
+    entries = F.posexplode(F.arrays_zip("doc_ids", "text_hashes", "lengths")).alias("row", "entry")
+    listed = index.select("segment", entries).selectExpr("segment", "bigint(row)", "entry.*")
+    return listed.toDF("segment", "row", "doc_id", "text_hash", "n_words")
 
 
 @dataclass(frozen=True)
@@ -126,6 +130,7 @@ def _segment(texts: pa.RecordBatch) -> pa.RecordBatch:
     gaps = np.diff(keys, prepend=0).astype("<u4")
     lists = {
         "doc_ids": texts["doc_id"],
+        "text_hashes": texts["text_hash"],
         "lengths": words.counts,
         "terms": words.vocabulary.cast(pa.string()),
         "counts": np.bincount(words.codes).astype(np.int32),

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -73,6 +74,13 @@ def test_documents_go_from_a_twentieth_of_their_words(spark):
     assert kept.columns == corpus.columns
 
 
+def test_a_clean_row_stays_when_a_contaminated_one_has_its_id(spark):
+    item, clean = prose(1, 30), prose(2, 30)
+    rows = [(1, item), (1, clean), (1, None), (None, item), (None, clean), (None, clean)]
+    kept = drop_contaminated(documents(spark, rows), literal_rows(spark, [(0, item)], ITEMS))
+    assert Counter(row[:2] for row in kept.collect()) == Counter(r for r in rows if r[1] != item)
+
+
 def test_empty_tables_contaminate_nothing(spark):
     items = literal_rows(spark, [(0, "a b")], ITEMS)
     assert drop_contaminated(documents(spark, []), items).count() == 0
