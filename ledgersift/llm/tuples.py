@@ -23,20 +23,28 @@ def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch))
 
 
-def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def batches_of(
+    rows: Iterable[tuple], schema: pa.Schema, batch_rows: int = _ROWS_PER_BATCH
+) -> Iterator[pa.RecordBatch]:
     rows = iter(rows)
-    while some := list(islice(rows, _ROWS_PER_BATCH)):
+    while some := list(islice(rows, batch_rows)):
         columns = [pa.array(values, field.type) for values, field in zip(zip(*some), schema)]
         yield pa.record_batch(columns, schema)
 
 
 def map_tuples(
-    rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], ddl: str
+    rows: DataFrame,
+    convert: Callable[[Iterator[tuple]], Iterable[tuple]],
+    ddl: str,
+    batch_rows: int = _ROWS_PER_BATCH,
 ) -> DataFrame:
-    """Stream each partition's rows through ``convert``, which yields rows of the schema ``ddl``."""
+    """Stream each partition's rows through ``convert``, which yields rows of the schema ``ddl``.
+
+    A task holds ``batch_rows`` of the results at a time.
+    """
     schema = arrow_schema(ddl)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batches_of(convert(tuples_of(batches)), schema)
+        return batches_of(convert(tuples_of(batches)), schema, batch_rows)
 
     return rows.mapInArrow(on_batches, ddl)

@@ -6,6 +6,8 @@ import gzip
 import io
 import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +17,28 @@ from ledgersift.llm.tuples import map_tuples
 
 BLANK_LINE = "\r\n\r\n"
 
+# A record can take megabytes.
+_RECORDS_PER_BATCH = 32
+
 # Query parameters that say how a visitor arrived, not what was asked for.
 _TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
 _URL = r"(?is)^\s*<?https?://(?:[^/?#@]*@)?(?:www\.)?([^/?#>\s]+)([^?#>\s]*)(?:\?([^#>\s]*))?"
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed records of plain or gzipped archives, each of at most 2 GB, one file per task.
+    """The parsed records of the archives at ``path``. A damaged or cut-off one fails the job.
 
-    A damaged or cut-off archive fails the job.
+    Only a record's stated length says where the next begins, so one task reads an archive from
+    its start. Those named ``*.gz``, as crawlers write them, are streamed and may be of any size.
+    Any other is held in memory, and may have 2 GB at most.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return parse_records(map_tuples(files, _split_archives, "record binary"))
+    source, gzipped = "_metadata.file_path", F.col("_metadata.file_name").endswith(".gz")
+    # Spark's text reader unpacks as it goes, leaves the bytes alone and never splits a gzip file.
+    piece = F.concat("value", F.lit(BLANK_LINE)).cast("binary").alias("content")
+    streamed = spark.read.text(path, lineSep=BLANK_LINE).where(gzipped).select(source, piece)
+    whole = spark.read.format("binaryFile").load(path).where(~gzipped).select(source, "content")
+    pieces = streamed.union(whole)
+    return parse_records(map_tuples(pieces, _split_archives, "record binary", _RECORDS_PER_BATCH))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -102,10 +114,26 @@ def _headers(head: Column) -> Column:
     return F.transform(F.filter(lines, lambda line, at: (at > 0) & line.contains(":")), entry)
 
 
-def _split_archives(files: Iterable[tuple[str, bytes]]) -> Iterator[tuple[bytes]]:
-    for path, content in files:
-        stream = io.BytesIO(content)
-        if content.startswith(b"\x1f\x8b"):
+class _Joined(io.RawIOBase):
+    """Consecutive pieces of a file, read as one stream."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = filter(None, pieces), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if size := self._current.readinto(buffer):
+            return size
+        self._current = io.BytesIO(next(self._pieces, b""))
+        return self._current.readinto(buffer)
+
+
+def _split_archives(pieces: Iterable[tuple[str, bytes]]) -> Iterator[tuple[bytes]]:
+    for path, of_file in groupby(pieces, itemgetter(0)):
+        stream = io.BufferedReader(_Joined(map(itemgetter(1), of_file)))
+        if stream.peek(2).startswith(b"\x1f\x8b"):
             stream = gzip.GzipFile(fileobj=stream)
         while head := stream.readline():
             if head.isspace():

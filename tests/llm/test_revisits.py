@@ -13,6 +13,7 @@ from ledgersift.llm.revisits import resolve_revisits
 from ledgersift.llm.warc import canonical_url, parse_records, read_warc
 from ledgersift.operators.rows import literal_rows
 from tests.llm.support import with_clashing_columns
+from tests.support import settings
 
 BINARY = b"\xff\x00\r\n\r\nWARC/1.1\r\n\xc3"
 
@@ -105,3 +106,19 @@ def test_archives_are_split_by_length_not_by_content(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(records[2][:999])
     with pytest.raises(Exception, match="damaged record"):
         read_warc(spark, str(tmp_path / "cut.warc")).collect()
+
+
+def test_gzipped_archives_are_streamed_byte_for_byte(spark, tmp_path):
+    random, atoms = Random(3), [b"\r", b"\n", b"\r\n", b"\r\n\r\n", b"\xff", b"\xc3", b"WARC/1.1"]
+    bodies = [b"".join(random.choices(atoms, k=random.randrange(2000))) for _ in range(300)]
+    bodies.append(record("inner", "http://b", 1, 200) * 2)
+    records = [record(n, "http://a", 1, 200, body=body) for n, body in enumerate(bodies)]
+    packed = b"".join(map(gzip.compress, records))
+    (tmp_path / "crawl.warc.gz").write_bytes(packed)
+    tiny = ("spark.sql.sources.binaryFile.maxLength", "spark.sql.files.maxPartitionBytes")
+    with settings(spark, dict.fromkeys(tiny, "1000")):
+        found = read_warc(spark, str(tmp_path)).collect()
+    assert [bytes(row.payload) for row in found] == bodies
+    (tmp_path / "cut.warc.gz").write_bytes(packed[:-40])
+    with pytest.raises(Exception, match="damaged record|FAILED_READ_FILE"):
+        read_warc(spark, str(tmp_path / "cut.warc.gz")).collect()
