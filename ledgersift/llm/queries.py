@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.llm.decontamination import contamination
 from ledgersift.llm.jaccard_join import similarity_classes
+from ledgersift.llm.languages import identify_languages, learn_languages
+from ledgersift.llm.manifest import build_manifest, edited_leaves, proof_digest
 from ledgersift.llm.mixing import plan_mix
 from ledgersift.llm.phrase_index import build_index
 from ledgersift.llm.pii import find_personal_data, learn_tagger
 from ledgersift.llm.pii_patterns import PATTERN_KINDS
 from ledgersift.llm.quality import judge_quality, learn_quality_rules
+from ledgersift.llm.ranking import rank_documents
 from ledgersift.llm.repeats import remove_repeats
 from ledgersift.llm.tables import read_table
+from ledgersift.llm.term_index import build_term_index
 from ledgersift.llm.token_counts import count_tokens, load_vocabulary
 from ledgersift.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -99,10 +104,39 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, from a model that never saw the labels of a held-out fifth."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    documents = read_table(spark, folder, "documents")
+    documents, held_out = read_table(spark, folder, "documents"), _every_fifth()
     model = learn_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int")
     return score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
     )
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25."""
+    index = build_term_index(read_table(spark, folder, "documents"))
+    return rank_documents(index, read_table(spark, folder, "benchmark"))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, from a model that never saw a held-out fifth of them."""
+    documents, held_out = read_table(spark, folder, "documents"), _every_fifth()
+    predicted = identify_languages(documents, learn_languages(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place under the corpus's root hash, in a drill that alters a fifth of them.
+
+    The drill lower-cases those texts; ``verified`` is false wherever that changed anything.
+    """
+    documents = read_table(spark, folder, "documents")
+    lowered = {"text": F.translate("text", ascii_uppercase, ascii_lowercase)}
+    edits = edited_leaves(documents.where(_every_fifth()), lowered)
+    proof = proof_digest(F.col("path")).alias("proof_sha256")
+    versions = build_manifest(documents).versions(edits)
+    return versions.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def _every_fifth() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -18,6 +18,14 @@ from ledgersift.runtime import scratch_folder
 
 BLOCK_BITS = 12
 
+# Parquet must look at its buffer after every row, as a segment takes megabytes.
+_SEGMENT_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 class BlockStore:
     """A table in scratch space from which any subset can be picked without shuffling its rows.
@@ -46,6 +54,15 @@ def _block() -> Column:
     return F.shiftright("place", BLOCK_BITS)
 
 
+def write_segments(segments: DataFrame, path: str | None) -> DataFrame:
+    """Store an index's rows, each with its ``segment`` number, at a new path or in scratch space."""
+    spark = segments.sparkSession
+    path = path or f"{scratch_folder(spark, 'index')}/segments"
+    numbered = segments.withColumn("segment", F.monotonically_increasing_id())
+    numbered.write.options(**_SEGMENT_OPTIONS).parquet(path)
+    return spark.read.schema(numbered.schema).parquet(path)
+
+
 def write_shards(rows: DataFrame, path: str, key: str, shards: int) -> None:
     """Store ``rows`` at the new ``path``. Each task writes one sorted file per shard it holds."""
     with _passing_name(rows.sparkSession) as name:

@@ -140,3 +140,14 @@ def text_slabs(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
 
 def list_array(counts: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
+
+
+def packed(numbers: np.ndarray) -> pa.Array:
+    """The low 32 bits of each number in one binary value, arranged so that they compress."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return pa.array([planes.tobytes()], pa.binary())
+
+
+def unpacked(stored: pa.Array) -> np.ndarray:
+    planes = np.frombuffer(stored[0].as_py(), np.uint8).reshape(4, -1)
+    return np.frombuffer(planes.T.tobytes(), "<u4")
