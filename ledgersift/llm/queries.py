@@ -55,13 +55,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies under repeated 400-byte strings, and a digest of the rest."""
+    """How much of each document lies under repeated 400-byte strings, and a digest of the rest.
+
+    The last two columns tell of passages of over 50 words that another document has too.
+    """
     return remove_repeats(read_table(spark, folder, "documents")).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (total, p) -> total + p.end - p.start) AS n_passage_bytes",
+        "size(passages) > 0 AS has_repeated_passage",
     )
 
 

@@ -4,8 +4,13 @@ The suffix index says which suffixes share a prefix. Their surroundings are then
 stored texts and compared, which gives the exact extent of each match. All occurrences go, also
 overlapping ones and those within one document; matches never cross documents.
 
-Texts are UTF-8 bytes, and null is empty. Every row is a document of its own whatever its id, so
-repeated rows repeat each other. Other columns are ignored.
+The same index also reports the passages of over 50 words that a document shares with another, which
+are often too short in bytes to be removed.
+
+Texts are UTF-8 bytes, and null is empty. A very long text is a block of its own and is judged
+whole. Every row is a document of its own whatever its id, null included, so repeated rows repeat
+each other. No occurrence is preferred, so there are no ties. An empty table or index gives no rows.
+Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -19,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.llm.passages import RUN, passage_runs, shared_spans
 from ledgersift.llm.stretches import SPAN, STRETCH, merged, repeated_spans, split
 from ledgersift.llm.suffix_index import SuffixIndex
-from ledgersift.llm.suffixes import MatchRule
+from ledgersift.llm.suffixes import MatchRule, passages_of
 from ledgersift.llm.tuples import arrow_schema, batches_of, map_tuples, tuples_of
 from ledgersift.operators.joins import lookup, present_in
 from ledgersift.operators.rows import union_all
@@ -29,7 +35,10 @@ from ledgersift.runtime import materialize, scratch_folder
 
 MAX_GROUP = 512
 
-_CLEANED = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
+_CLEANED = (
+    "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary,"
+    " passages array<struct<start long, end long>>"
+)
 
 
 def remove_repeats(
@@ -48,33 +57,35 @@ def remove_repeats(
 
 
 def without_repeats(index: SuffixIndex, since: int = 0, max_group: int = MAX_GROUP) -> DataFrame:
-    """``doc_id, n_bytes, spans, kept`` for the documents of the batches from number ``since`` on.
+    """``doc_id, n_bytes, spans, kept, passages`` for the batches from number ``since`` on.
 
     They are judged against the whole index. ``spans`` are the maximal removed runs and ``kept`` is
-    the remaining bytes, which need not be valid UTF-8. Neither depends on ``max_group``, the most
-    stretches that one task compares with each other.
+    the remaining bytes, which need not be valid UTF-8. ``passages`` are the bytes of the maximal
+    runs of words under passages that another document has too, byte for byte. Nothing depends on
+    ``max_group``, the most suffixes that one task compares with each other.
     """
-    length, matches = index.rule.length, index.matches(since)
-    settled = matches.where("prefix IS NULL").select("block", "row", "first", matches.last + length)
+    rule, matches = index.rule, index.matches(since)
+    extent = "block", "row", "first", matches.last + rule.length
+    settled = matches.where("prefix IS NULL").select(*extent)
     seeds = index.matches().where("prefix IS NOT NULL")
     if since:
         seeds = present_in(seeds, matches, "prefix")
-    spans = _repeated(index, seeds, max_group).union(settled)
-    return _by_block(index.texts(since), spans, _cleaned, _CLEANED)
+    stretches, runs = [], []
+    for part in _by_crowding(seeds, "prefix", max_group):
+        windows, places = part.where("first <= last"), part.select("block", "row", "position")
+        stretches.append(_by_block(index.texts(), windows, partial(_stretches, rule=rule), STRETCH))
+        runs.append(_by_block(index.texts(), places, partial(passage_runs, rule=rule), RUN))
+    removed = _repeated(*stretches, rule, max_group).union(settled).selectExpr("*", "false AS words")
+    spans = removed.union(shared_spans(*runs, rule).selectExpr("*", "true"))
+    return _by_block(index.texts(since), spans, partial(_cleaned, rule=rule), _CLEANED)
 
 
-def _repeated(index: SuffixIndex, seeds: DataFrame, max_group: int) -> DataFrame:
+def _repeated(calm: DataFrame, crowd: DataFrame, rule: MatchRule, max_group: int) -> DataFrame:
     """Compare the stretches around the seeds, core by core, thinning out crowded cores first.
 
     Of equal stretches in a crowd all are repeats and one goes on. The others are split, which
     lengthens their cores and breaks the crowd up. After two splits a core is a whole window.
     """
-    rule = index.rule
-    fetch = partial(_stretches, rule=rule)
-    calm, crowd = (
-        _by_block(index.texts(), part, fetch, STRETCH)
-        for part in _by_crowding(seeds, "prefix", max_group)
-    )
     comparable, whole = [calm], []
     parts = isqrt(rule.spare) + 1
     crowd = materialize(crowd)
@@ -129,11 +140,15 @@ def _split_all(stretches: Iterable[tuple], parts: int) -> Iterator[tuple]:
     return (piece for stretch in stretches for piece in split(stretch, parts))
 
 
-def _cleaned(block: pa.Table, spans: Iterable[tuple]) -> Iterator[tuple]:
-    runs = defaultdict(list)
-    for _, row, start, end in merged(spans):
-        runs[row].append((start, end))
+def _cleaned(block: pa.Table, spans: Iterable[tuple], rule: MatchRule) -> Iterator[tuple]:
+    found = defaultdict(list)
+    for number, row, start, end, in_words in spans:
+        found[row, in_words].append((number, row, start, end))
     for row, doc_id, text in zip(*(block[name].to_pylist() for name in ("row", "doc_id", "text"))):
-        edges = [0, *(edge for run in runs[row] for edge in run), len(text)]
+        runs, shared = ([span[2:] for span in merged(found[row, kind])] for kind in (False, True))
+        edges = [0, *(edge for run in runs for edge in run), len(text)]
         kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        yield doc_id, len(text), runs[row], kept
+        if shared:
+            starts, ends = passages_of(text, rule)
+            shared = [(starts[first], ends[after - rule.words]) for first, after in shared]
+        yield doc_id, len(text), runs, kept, shared

@@ -18,6 +18,7 @@ from ledgersift.runtime import scratch_folder
 
 BLOCK_BITS = 12
 
+_TRUST_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 # Parquet must look at its buffer after every row, as a segment takes megabytes.
 _SEGMENT_OPTIONS = {
     "compression": "zstd",
@@ -55,7 +56,7 @@ def _block() -> Column:
 
 
 def write_segments(segments: DataFrame, path: str | None) -> DataFrame:
-    """Store an index's rows, each with its ``segment`` number, at a new path or in scratch space."""
+    """Store an index's rows with their ``segment`` numbers, at a new path or in scratch space."""
     spark = segments.sparkSession
     path = path or f"{scratch_folder(spark, 'index')}/segments"
     numbered = segments.withColumn("segment", F.monotonically_increasing_id())
@@ -81,6 +82,17 @@ def read_shards(spark: SparkSession, path: str, schema: str, key: str, shards: i
         return spark.table(name)
 
 
+@contextmanager
+def stored_order(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs of this block rely on shards being sorted, which Spark does only on request."""
+    before = spark.conf.get(_TRUST_ORDER)
+    spark.conf.set(_TRUST_ORDER, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_TRUST_ORDER, before)
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     name = f"shards_{uuid.uuid4().hex}"

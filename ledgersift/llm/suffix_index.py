@@ -5,36 +5,49 @@ existing levels, which records every suffix that shares its prefix with another,
 the newest level. Levels of about equal size merge, so there are only logarithmically many.
 
 All arrays are cut into the same sorted shards. Only a batch's own array is ever shuffled; scans and
-merges go shard by shard, and texts stay in the blocks in which they were first written.
+merges go shard by shard, and texts stay in the blocks in which they were first written. When the
+index outgrows its shards, all levels merge into one with four times as many.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from dataclasses import asdict
 from functools import partial
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersift.filesystem import Location
 from ledgersift.llm.frames import text_or_empty
-from ledgersift.llm.shards import BLOCK_BITS, read_shards, write_shards
+from ledgersift.llm.shards import read_shards, stored_order, write_shards
 from ledgersift.llm.suffixes import INDEXED, MATCHED, SUFFIX, MatchRule, sample_suffixes
 from ledgersift.llm.tuples import map_tuples
-from ledgersift.runtime import materialize
+from ledgersift.llm.words import slabs, text_bytes
+from ledgersift.operators.rows import literal_rows, union_all
+from ledgersift.runtime import scratch_folder
+from ledgersift.sources.folders import Storage
 
 _TEXT = "block long, row int, doc_id long, text binary"
-_BATCH_SHIFT = 44
+# A block's number is made of its batch, the task that wrote it and a count within that task.
+_BATCH_SHIFT, _TASK_SHIFT = 44, 20
+_ROW_BYTES = 100
 _MERGE_RATIO = 1.5
+_COMPACT = Storage(options={"compression": "zstd"})
 
 
 class SuffixIndex:
     """The index in ``folder``, as its last completed :meth:`add` left it, or a new one.
 
-    ``rule`` and ``shards`` apply to a new index only. ``batches`` names the stored batches, and
-    ``levels`` holds the name and size of each level, oldest first.
+    ``rule`` and ``shards`` apply to a new index only. A block holds up to ``block_bytes`` of texts,
+    or one longer text, and a shard of the arrays about ``shard_suffixes`` at most. ``batches``
+    names the stored batches, and ``levels`` holds the name and size of each level, oldest first.
     """
 
     def __init__(
@@ -43,30 +56,40 @@ class SuffixIndex:
         folder: str,
         rule: MatchRule = MatchRule(),
         shards: int | None = None,
+        block_bytes: int = 8 << 20,
+        shard_suffixes: int = 4_000_000,
     ):
         self._spark, self._folder = spark, Location(spark, folder)
+        self._block_bytes, self._shard_suffixes = block_bytes, shard_suffixes
         shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        state = {"rule": asdict(rule), "shards": shards, "batches": [], "levels": []}
+        state = {"rule": asdict(rule), "shards": [shards, shards], "batches": [], "levels": []}
         if saved := [name for name in self._folder.names() if name.endswith(".json")]:
             state = json.loads((self._folder / max(saved)).read_text())
-        self.rule, self.shards = MatchRule(**state["rule"]), state["shards"]
-        self.batches: list[str] = state["batches"]
-        self.levels: list[tuple[str, int]] = [tuple(level) for level in state["levels"]]
+        self._adopt(state)
 
     def add(self, documents: DataFrame) -> None:
         """Index a batch of ``doc_id, text``. If this fails, the index stays as it was."""
-        levels = self._merged(self.levels)
         batch = f"batch-{uuid.uuid4().hex}"
-        write_shards(self._in_blocks(documents), self._path(batch, "texts"), "block", self.shards)
+        blocks = self._in_blocks(documents)
+        write_shards(blocks, self._path(batch, "texts"), "block", self.text_shards)
         texts = self._texts(batch).select("block", "row", "text")
-        sampler = partial(sample_suffixes, rule=self.rule)
-        sampled = materialize(map_tuples(texts, sampler, f"use int, {SUFFIX}"))
-        fresh, matched = (sampled.where(f"use = {use}").drop("use") for use in (INDEXED, MATCHED))
-
-        self._write_array(fresh.repartition(self.shards, "prefix"), batch)
-        matches = matched.union(self._merge_scan(batch, [name for name, _ in levels]))
-        matches.write.parquet(self._path(batch, "matches"), compression="zstd")
-        self._save([*self.batches, batch], [*levels, (batch, self._array(batch).count())])
+        sampled = _COMPACT.write(
+            map_tuples(texts, partial(sample_suffixes, rule=self.rule), f"use int, {SUFFIX}"),
+            f"{scratch_folder(self._spark, 'suffixes')}/data",
+            size=F.count_if(F.col("use") == INDEXED),
+        )
+        fresh, matched = (sampled.rows.where(f"use = {n}").drop("use") for n in (INDEXED, MATCHED))
+
+        size, shards = sampled.measures["size"], self.array_shards
+        while size + sum(held for _, held in self.levels) > shards * self._shard_suffixes:
+            shards *= 4
+        levels = self._merged(shards)
+        self._write_array(_in_runs(fresh.repartition(shards, "prefix")), batch, shards)
+        with stored_order(self._spark):
+            older = [self._array(shards, name) for name, _ in levels]
+            matches = matched.union(merge_scan(self._array(shards, batch), older))
+            matches.write.parquet(self._path(batch, "matches"), compression="zstd")
+        self._save([*self.batches, batch], [*levels, (batch, size)], shards)
 
     def texts(self, since: int = 0) -> DataFrame:
         """``block, row, doc_id, text`` of the batches from number ``since`` on, by block."""
@@ -77,61 +100,85 @@ class SuffixIndex:
         paths = [self._path(batch, "matches") for batch in self.batches[since:]]
         return self._spark.read.schema(SUFFIX).parquet(*paths)
 
-    @property
-    def _next_block(self) -> int:
-        return len(self.batches) << _BATCH_SHIFT
-
     def _in_blocks(self, documents: DataFrame) -> DataFrame:
         """Neighbouring rows form a block, so they can be stored by block without a shuffle."""
-        numbered = documents.select(
-            F.monotonically_increasing_id().alias("number"),
-            F.col("doc_id").cast("long"),
-            text_or_empty().cast("binary").alias("text"),
-        )
-        return numbered.selectExpr(
-            f"{self._next_block}L + (number >> {BLOCK_BITS}) AS block",
-            f"int(number % {1 << BLOCK_BITS}) AS row",
-            "doc_id",
-            "text",
-        )
+        base, most = len(self.batches) << _BATCH_SHIFT, self._block_bytes
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbers = count(base + (TaskContext.get().partitionId() << _TASK_SHIFT))
+            for batch in batches:
+                for slab in slabs(np.diff(text_bytes(batch["text"])[1]) + _ROW_BYTES, most):
+                    rows = np.arange(slab.stop - slab.start, dtype=np.int32)
+                    columns = [np.full(len(rows), next(numbers)), rows, *batch[slab].columns]
+                    yield pa.record_batch(columns, ["block", "row", "doc_id", "text"])
 
-    def _merge_scan(self, batch: str, levels: list[str]) -> DataFrame:
-        """Read all arrays in suffix order; keep the runs of equal prefixes that the batch joins."""
-        run = Window.partitionBy("prefix")
-        joined = (F.count("*").over(run) > 1) & (F.max("block").over(run) >= self._next_block)
-        suffixes = self._array(*levels, batch)
-        return suffixes.withColumn("joined", joined).where("joined").drop("joined")
+        text = text_or_empty().cast("binary").alias("text")
+        return documents.select(F.col("doc_id").cast("long"), text).mapInArrow(cut, _TEXT)
 
-    def _merged(self, levels: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    def _merged(self, shards: int) -> list[tuple[str, int]]:
         """Merge the newest levels until the one before them is clearly larger than all together.
 
         Suffixes with equal prefixes are on record as matches, so one can stand for them all.
         """
-        older, merging = levels[:-1], levels[-1:]
-        while older and older[-1][1] <= _MERGE_RATIO * sum(size for _, size in merging):
+        older, merging, recut = self.levels[:-1], self.levels[-1:], shards != self.array_shards
+        while older and (recut or older[-1][1] <= _MERGE_RATIO * sum(size for _, size in merging)):
             merging.append(older.pop())
-        if len(merging) < 2:
-            return levels
+        if len(merging) < (1 if recut else 2):
+            return self.levels
         level = f"level-{uuid.uuid4().hex}"
-        suffixes = self._array(*(name for name, _ in merging))
-        self._write_array(suffixes.dropDuplicates(["prefix"]), level)
+        suffixes = self._array(self.array_shards, *(name for name, _ in merging))
+        leaders = suffixes.where("leads").dropDuplicates(["prefix"])
+        self._write_array(leaders.repartition(shards, "prefix") if recut else leaders, level, shards)
         return [*older, (level, sum(size for _, size in merging))]
 
-    def _save(self, batches: list[str], levels: list[tuple[str, int]]) -> None:
-        state = dict(rule=asdict(self.rule), shards=self.shards, batches=batches, levels=levels)
+    def _save(self, batches: list[str], levels: list[tuple[str, int]], array_shards: int) -> None:
+        shards = self.text_shards, array_shards
+        state = dict(rule=asdict(self.rule), shards=shards, batches=batches, levels=levels)
         (self._folder / f"state-{len(batches):08}.json").create_text(json.dumps(state))
-        self.batches, self.levels = batches, levels
+        self._adopt(state)
+
+    def _adopt(self, state: dict) -> None:
+        self.rule = MatchRule(**state["rule"])
+        self.text_shards, self.array_shards = state["shards"]
+        self.batches: list[str] = state["batches"]
+        self.levels: list[tuple[str, int]] = [tuple(level) for level in state["levels"]]
 
     def _path(self, name: str, part: str) -> str:
         return f"{self._folder.uri}/{name}/{part}"
 
     def _texts(self, *batches: str) -> DataFrame:
+        if not batches:
+            return literal_rows(self._spark, [], _TEXT)
         pattern = self._path("{" + ",".join(batches) + "}", "texts")
-        return read_shards(self._spark, pattern, _TEXT, "block", self.shards)
+        return read_shards(self._spark, pattern, _TEXT, "block", self.text_shards)
 
-    def _array(self, *names: str) -> DataFrame:
+    def _array(self, shards: int, *names: str) -> DataFrame:
         pattern = self._path("{" + ",".join(names) + "}", "array")
-        return read_shards(self._spark, pattern, SUFFIX, "prefix", self.shards)
+        schema = f"{SUFFIX}, leads boolean, twinned boolean"
+        return read_shards(self._spark, pattern, schema, "prefix", shards)
+
+    def _write_array(self, suffixes: DataFrame, name: str, shards: int) -> None:
+        write_shards(suffixes, self._path(name, "array"), "prefix", shards)
 
-    def _write_array(self, suffixes: DataFrame, name: str) -> None:
-        write_shards(suffixes, self._path(name, "array"), "prefix", self.shards)
+
+def merge_scan(batch: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The suffixes of a batch's array that have a twin, and their twins in the ``levels``.
+
+    Both sides of each join are read in their stored order. Only the leader of a run of equal
+    prefixes takes part, so a frequent prefix makes one pair per level.
+    """
+    suffix = F.struct(*batch.drop("leads", "twinned").columns)
+    new = batch.where("leads").select("prefix", suffix.alias("new"))
+    found = [batch.where("twinned").drop("leads", "twinned")]
+    for level in levels:
+        old = level.where("leads").select("prefix", suffix.alias("old"))
+        found.append(new.join(old.hint("merge"), "prefix").select(F.inline(F.array("new", "old"))))
+    return union_all(found)
+
+
+def _in_runs(suffixes: DataFrame) -> DataFrame:
+    """Mark which suffix ``leads`` a run of equal prefixes, and whether the run has a second."""
+    run = Window.partitionBy("prefix").orderBy("block", "row", "position")
+    leads = F.row_number().over(run) == 1
+    followed = F.lead("block").over(run).isNotNull()
+    return suffixes.withColumns({"leads": leads, "twinned": ~leads | followed})

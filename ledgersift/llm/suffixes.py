@@ -4,6 +4,9 @@ Every window of ``length`` bytes elects one of its own positions, by a hash of t
 minimizer; Roberts et al. 2004, Schleimer et al. 2003). Equal windows elect the same position, so
 the suffixes that start there share a prefix. Neighbouring windows mostly agree, which leaves about
 two suffixes per ``length`` bytes.
+
+Every passage of so many whole words elects a position by the same hash, so one array serves both
+kinds of match. Only passages that are shorter than a window can add suffixes to it.
 """
 
 from __future__ import annotations
@@ -13,8 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from ledgersift.llm.words import NOT_SPACE
+
 # The windows that start from ``first`` to ``last`` have elected the suffix at ``position``.
 SUFFIX = "prefix binary, block long, row int, position int, first int, last int"
+NO_WINDOWS = 0, -1
 
 INDEXED, MATCHED = 0, 1
 
@@ -25,14 +31,18 @@ _REMEMBERED_CONTEXTS = 100_000
 
 @dataclass(frozen=True)
 class MatchRule:
-    """A match is ``length`` equal bytes. Suffixes are ordered by their first ``prefix`` bytes."""
+    """A repeat is ``length`` equal bytes, and a shared passage is ``words`` equal words.
+
+    Suffixes are ordered by their first ``prefix`` bytes.
+    """
 
     length: int = 400
     prefix: int = 32
+    words: int = 51
 
     def __post_init__(self) -> None:
-        if not 8 <= self.prefix <= self.length:
-            raise ValueError("the prefix must have 8 bytes at least and fit in a match")
+        if not 8 <= self.prefix <= min(self.length, 2 * self.words - 1):
+            raise ValueError("the prefix must have 8 bytes at least and fit in any match")
 
     @property
     def spare(self) -> int:
@@ -44,10 +54,7 @@ def elected(text: bytes, rule: MatchRule) -> Iterator[tuple[int, int, int]]:
     windows, choices = len(text) - rule.length + 1, rule.spare + 1
     for offset in range(0, windows, _WINDOWS_AT_ONCE):
         count = min(_WINDOWS_AT_ONCE, windows - offset)
-        octets = np.ndarray(count + rule.spare, "<u8", text, offset, (1,))
-        hashes = (octets ^ (octets >> 29)) * np.uint64(0x9E3779B97F4A7C15)
-        ballots = hashes >> 32 << 32 | np.arange(len(octets), dtype=np.uint64)
-        covered = 1
+        ballots, covered = _ballots(text, offset, count + rule.spare), 1
         while covered < choices:
             step = min(covered, choices - covered)
             ballots = np.minimum(ballots[:-step], ballots[step:])
@@ -58,18 +65,50 @@ def elected(text: bytes, rule: MatchRule) -> Iterator[tuple[int, int, int]]:
         yield from zip(*((values + offset).tolist() for values in (positions, firsts, lasts)))
 
 
+def passages_of(text: bytes, rule: MatchRule) -> tuple[np.ndarray, np.ndarray]:
+    """Where each passage starts and ends. Words are runs of bytes other than ASCII white space."""
+    inside = NOT_SPACE.take(np.frombuffer(b" %b " % text, np.uint8))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    ends = edges[2 * rule.words - 1 :: 2]
+    return edges[: 2 * len(ends) : 2], ends
+
+
+def passage_votes(text: bytes, starts: np.ndarray, ends: np.ndarray, rule: MatchRule) -> np.ndarray:
+    """The position that each passage elects; that of its first window, if it holds one."""
+    stops, votes = np.minimum(ends, starts + rule.length) - rule.prefix + 1, np.empty_like(starts)
+    first = 0
+    while first < len(starts):
+        offset = int(starts[first])
+        after = starts.searchsorted(offset + _WINDOWS_AT_ONCE)
+        bounds = np.stack([starts[first:after], stops[first:after]], axis=1).ravel() - offset
+        least = np.minimum.reduceat(_ballots(text, offset, bounds[-1]), bounds[:-1])[::2]
+        votes[first:after], first = (least & 0xFFFFFFFF) + offset, after
+    return votes
+
+
+def _ballots(text: bytes, offset: int, count: int) -> np.ndarray:
+    """For each position from ``offset`` on, a hash of the bytes there above its own number."""
+    octets = np.ndarray(count, "<u8", text, offset, (1,))
+    hashes = (octets ^ (octets >> 29)) * np.uint64(0x9E3779B97F4A7C15)
+    return hashes >> 32 << 32 | np.arange(count, dtype=np.uint64)
+
+
 def sample_suffixes(texts: Iterable[tuple[int, int, bytes]], rule: MatchRule) -> Iterator[tuple]:
     """A use and a suffix for what the texts ``block, row, text`` elect, combined within the task.
 
     Only the first suffix with a prefix is ``INDEXED``, so a frequent passage adds one entry per
     task to the suffix array. Suffixes that share a prefix here are ``MATCHED`` already. Where even
-    their windows are equal, a null prefix says that nothing is left to check.
+    their windows are equal, a null prefix says that only passages are left to check.
     """
     leaders: dict[bytes, tuple | None] = {}
     contexts: dict[bytes, tuple | None] = {}
     for block, row, text in texts:
         settled: list[list[int]] = []
-        for position, first, last in elected(text, rule):
+        suffixes = list(elected(text, rule))
+        of_passages = set(passage_votes(text, *passages_of(text, rule), rule).tolist())
+        further = of_passages.difference(position for position, _, _ in suffixes)
+        suffixes += [(position, *NO_WINDOWS) for position in sorted(further)]
+        for position, first, last in suffixes:
             if len(leaders) > _REMEMBERED_PREFIXES or len(contexts) > _REMEMBERED_CONTEXTS:
                 leaders, contexts = {}, {}
             prefix = text[position : position + rule.prefix]
@@ -83,13 +122,15 @@ def sample_suffixes(texts: Iterable[tuple[int, int, bytes]], rule: MatchRule) ->
                 yield MATCHED, prefix, *leader
 
             context = text[first : last + rule.length]
-            twin = contexts.setdefault(context, place)
+            twin = place if position in further else contexts.setdefault(context, place)
             if twin is place:
                 yield MATCHED, prefix, *place
                 continue
             if twin:
                 contexts[context] = None
                 yield MATCHED, None, *twin
+            if position in of_passages:
+                yield MATCHED, prefix, block, row, position, *NO_WINDOWS
             if settled and settled[-1][1] + 1 == first:
                 settled[-1][1] = last
             else:

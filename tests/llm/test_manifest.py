@@ -71,7 +71,7 @@ def sized(**sizes: int) -> list[tuple]:
 
 ODD_ROWS = [
     *[(None,) * 5, (7, None, None, None, ""), (-3, None, "-", 0, None)] * 2,
-    *[(n, source, "en", 1, "Éa") for n in (0, 2, 3) for source in ("", "Z", "￿", "😀")],
+    *[(n, source, "en", 1, "Éa") for n in (0, 2, 3) for source in ("", "Z", chr(0xFFFF), "😀")],
     *[(2, "twice", "en", 1, text) for text in ("A", "B", "B", "c")],
     (2, "long", "en", 0, prose(1, 100_000).title()),
 ]

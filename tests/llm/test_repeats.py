@@ -1,23 +1,26 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 from hashlib import sha256
 from itertools import compress, groupby
 from random import Random
+from unittest import mock
 
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgersift.llm import suffix_index
 from ledgersift.llm.queries import repeated_passages
 from ledgersift.llm.repeats import remove_repeats, without_repeats
 from ledgersift.llm.stretches import merged, repeated_spans
-from ledgersift.llm.suffix_index import SuffixIndex
-from ledgersift.llm.suffixes import MatchRule, elected
+from ledgersift.llm.suffix_index import SuffixIndex, merge_scan
+from ledgersift.llm.suffixes import MatchRule, elected, passage_votes, passages_of
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import plan_of
 
-SHORT = MatchRule(length=24, prefix=8)
+SHORT = MatchRule(length=24, prefix=8, words=5)
 PIECES = ["a", "b", "abcdefghijk", "lmnopqrstuvwxyz"]
 
 
@@ -37,8 +40,37 @@ def by_counting(texts: list[str | None], length: int) -> list[tuple[list, bytes]
     return results
 
 
-def outcome(cleaned) -> list[tuple[list, bytes]]:
-    return [(list(map(tuple, row.spans)), bytes(row.kept)) for row in sorted(cleaned.collect())]
+def shared_by_counting(texts: list[str | None], size: int) -> list[list[tuple[int, int]]]:
+    """Each text's runs of words under passages that another has, from a count of all passages."""
+
+    def passages(words: list[re.Match]) -> list[bytes]:
+        return [one.string[one.start() : last.end()] for one, last in zip(words, words[size - 1 :])]
+
+    splits = [list(re.finditer(rb"\S+", (text or "").encode())) for text in texts]
+    holders, results = Counter(one for words in splits for one in set(passages(words))), []
+    for words in splits:
+        shared = [False] * len(words)
+        for at, passage in enumerate(passages(words)):
+            if holders[passage] > 1:
+                shared[at : at + size] = [True] * size
+        runs = (list(run) for hit, run in groupby(range(len(words)), shared.__getitem__) if hit)
+        results.append([(words[run[0]].start(), words[run[-1]].end()) for run in runs])
+    return results
+
+
+def expected_outcome(texts: list[str | None]) -> list[tuple]:
+    shared = shared_by_counting(texts, SHORT.words)
+    return [(*cleaned, own) for cleaned, own in zip(by_counting(texts, SHORT.length), shared)]
+
+
+def outcome(cleaned) -> list[tuple]:
+    return [(row.spans, bytes(row.kept), row.passages) for row in sorted(cleaned.collect())]
+
+
+def short_words(count: int) -> list[str]:
+    """Texts whose shared passages are shorter than a window."""
+    random = Random(8)
+    return [" ".join(random.choices(["a", "b", "cd", "é\n"], k=12)) for _ in range(count)]
 
 
 def patchwork(count: int) -> list[str]:
@@ -66,11 +98,23 @@ def test_stretches_around_elected_suffixes_show_every_repeat(pieces):
     assert list(merged(repeated_spans(sorted(stretches), 24))) == runs
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([*PIECES, " ", " ", " a ", "\n"]), max_size=60))
+def test_a_passage_elects_the_same_position_wherever_it_stands(pieces):
+    text = "".join(pieces).encode()
+    starts, ends = passages_of(text, SHORT)
+    for start, end, vote in zip(starts, ends, passage_votes(text, starts, ends, SHORT)):
+        alone = text[start:end]
+        assert passage_votes(alone, *passages_of(alone, SHORT), SHORT).tolist() == [vote - start]
+        assert len(alone.split()) == SHORT.words and vote + SHORT.prefix <= end
+
+
 def test_crowded_passages_and_odd_rows_are_cleaned_exactly(spark):
     long = prose(5, 14_000)
     texts = [*patchwork(250), None, "", "y" * 24, "z" * 25, long, long[59_000:60_500]]
+    texts += [*short_words(120), "only here it goes on " * 9, *["w" * 99 + " 1 2 3 4 5"] * 2]
     corpus = with_clashing_columns(documents(spark, enumerate(texts)))
-    assert outcome(remove_repeats(corpus, SHORT, batches=2, max_group=3)) == by_counting(texts, 24)
+    assert outcome(remove_repeats(corpus, SHORT, batches=2, max_group=3)) == expected_outcome(texts)
 
 
 def test_rows_repeat_each_other_whatever_their_ids(spark):
@@ -79,19 +123,43 @@ def test_rows_repeat_each_other_whatever_their_ids(spark):
     assert sorted(row.kept.decode() for row in cleaned) == ["", "", *sorted(t for _, t in rows[2:])]
 
 
-def test_an_empty_table_gives_no_rows(spark):
+def test_an_empty_table_or_index_gives_no_rows(spark, tmp_path):
     assert remove_repeats(documents(spark, []), batches=1).count() == 0
+    assert without_repeats(SuffixIndex(spark, str(tmp_path))).count() == 0
+
+
+def test_blocks_are_bounded_in_bytes_and_arrays_get_more_shards_as_they_grow(spark, tmp_path):
+    texts = [f"{prose(n, 400)} {prose(n % 7 + 99, 6)}" for n in range(40)] + [prose(50, 5000)]
+    index = SuffixIndex(spark, str(tmp_path), SHORT, 1, block_bytes=10_000, shard_suffixes=5_000)
+    rows, shards = list(enumerate(texts)), []
+    for batch in (rows[:5], rows[5:]):
+        index.add(documents(spark, batch, 1))
+        shards.append(index.array_shards)
+    assert shards == [1, 4]
+    blocks = index.texts().selectExpr("block", "length(text) AS bytes").groupBy("block").sum("bytes")
+    *usual, longest = sorted(size for _, size in blocks.collect())
+    assert max(usual) <= 10_000 and longest == len(texts[-1].encode())
+    assert outcome(without_repeats(index)) == expected_outcome(texts)
 
 
 def test_a_reopened_index_judges_new_batches_against_merged_levels(spark, tmp_path):
     texts = [f"{prose(n, 60)} {patches}" for n, patches in enumerate(patchwork(100), start=10)]
-    rows, shapes = list(enumerate(texts)), []
+    texts = list(map(" ".join, zip(texts, short_words(100))))
+    rows, shapes, plans = list(enumerate(texts)), [], []
+
+    def recorded(*arrays):
+        plans.append(plan_of(merge_scan(*arrays)))
+        return merge_scan(*arrays)
+
     for first in range(0, 100, 20):
         index = SuffixIndex(spark, str(tmp_path / "an index"), SHORT, shards=8)
-        index.add(documents(spark, rows[first : first + 20], 1))
+        with mock.patch.object(suffix_index, "merge_scan", recorded):
+            index.add(documents(spark, rows[first : first + 20], 1))
         shapes.append(len(index.levels))
     assert shapes == [1, 2, 2, 3, 2]
-    assert outcome(without_repeats(index, since=4)) == by_counting(texts, 24)[80:]
+    assert outcome(without_repeats(index, since=4)) == expected_outcome(texts)[80:]
+    assert [plan.count("SortMergeJoin") for plan in plans] == [0, 1, 1, 2, 1]
+    assert not re.search(r"Exchange|Sort \[", "".join(plans))
     assert "Exchange" not in plan_of(index.texts().groupBy("block").count())
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
@@ -103,4 +171,7 @@ def test_the_sample_corpus_matches_a_count_of_all_windows(spark, data_root):
         (len(text.encode()), len(text.encode()) - len(kept), len(runs), sha256(kept).hexdigest())
         for text, (runs, kept) in zip(texts, by_counting(texts, 400))
     ]
-    assert [row[1:] for row in sorted(repeated_passages(spark, str(folder)).collect())] == expected
+    found = sorted(repeated_passages(spark, str(folder)).collect())
+    assert [row[1:5] for row in found] == expected
+    shared = [sum(end - start for start, end in runs) for runs in shared_by_counting(texts, 51)]
+    assert [row[5:] for row in found] == [(size, size > 0) for size in shared]
