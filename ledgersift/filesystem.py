@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from copy import copy
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -30,6 +30,11 @@ class Location:
     def parent(self) -> Location:
         return Location(self._spark, self._fs.makeQualified(self._path).getParent().toString())
 
+    @property
+    def encoded_path(self) -> str:
+        """The absolute path as Spark reports it in a file's URL."""
+        return self._fs.makeQualified(self._path).toUri().getRawPath().rstrip("/")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -60,6 +65,17 @@ class Location:
         finally:
             stream.close()
 
+    def create_listing(self, scan: DataFrame) -> None:
+        """Write the URLs of a scan's files to this new file. They do not pass through Python."""
+        jvm = self._spark._jvm
+        files = getattr(jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles())
+        urls = getattr(jvm, "scala.jdk.javaapi.CollectionConverters").asJavaCollection(files)
+        stream = self._fs.create(self._path, False)
+        try:
+            getattr(jvm, "org.apache.commons.io.IOUtils").writeLines(urls, "\n", stream, "UTF-8")
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
         """Make this new file appear whole or not at all. This is no lock between writers."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")

@@ -28,7 +28,10 @@ def checked(files: DataFrame) -> DataFrame:
     joined back by file name, so a reference that is repeated without end makes no hot partition.
     """
     well_named = F.col("file_name").rlike(NAME_PATTERN)
-    parsed = files.withColumns(
+    # Measured before the join, so that a report without the bodies does not shuffle them.
+    blank = F.btrim("body", F.lit(WHITESPACE)) == ""
+    measures = {"body_chars": F.length("body"), "is_blank": blank}
+    parsed = files.withColumns(measures).withColumns(
         {
             part: F.when(well_named, F.regexp_extract("file_name", NAME_PATTERN, group))
             for group, part in enumerate(NAME_PARTS, start=1)
@@ -42,8 +45,8 @@ def checked(files: DataFrame) -> DataFrame:
     status = (
         F.when(F.isnull("reference"), "BAD_NAME")
         .when(F.isnull("is_original"), "DUPLICATE")
-        .when(F.btrim("body", F.lit(WHITESPACE)) == "", "EMPTY")
+        .when(F.col("is_blank"), "EMPTY")
         .otherwise("OK")
     )
     judged = parsed.join(originals, "file_name", "left").withColumn("status", status)
-    return judged.withColumn("body_chars", F.length("body")).drop("is_original")
+    return judged.drop("is_original", "is_blank")

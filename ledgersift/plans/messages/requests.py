@@ -124,15 +124,11 @@ def of_type(files: DataFrame, types: DataFrame, pattern: str) -> DataFrame:
 
 
 def in_batches(files: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Add ``seq_no`` in order of file name, and the ``batch_no`` of each ``size`` files.
-
-    Only the names are sorted for this. Each batch ends up whole and in order in one partition.
-    """
+    """Add ``seq_no`` in order of file name, and the ``batch_no`` of each ``size`` files."""
     if size < 1:
         raise ValueError("a batch holds at least one message")
-    numbers = number_rows(materialize(files.select("file_name")), ["file_name"], "seq_no")
-    batches = numbers.withColumn("batch_no", F.expr(f"(seq_no - 1) DIV {size:d} + 1"))
-    return files.join(batches, "file_name").repartition("batch_no").sortWithinPartitions("seq_no")
+    numbered = number_rows(files, ["file_name"], "seq_no")
+    return numbered.withColumn("batch_no", F.expr(f"(seq_no - 1) DIV {size:d} + 1"))
 
 
 def publish_requests(
@@ -143,10 +139,14 @@ def publish_requests(
 ) -> None:
     """Publish the good files' requests as JSON records by batch, and the others with a reason.
 
-    An output file holds any number of whole batches, each as consecutive lines.
+    Only the names are sorted. An output file holds any number of whole batches, each as consecutive
+    lines.
     """
-    rejected = files.where("status <> 'OK'").selectExpr("file_name", "status AS reason")
-    batched = wrap(in_batches(files.where("status = 'OK'"), batch_size))
+    statuses = materialize(files.select("file_name", "status"))
+    rejected = statuses.where("status <> 'OK'").withColumnRenamed("status", "reason")
+    numbers = in_batches(statuses.where("status = 'OK'").drop("status"), batch_size)
+    good = files.join(numbers, "file_name").repartition("batch_no")
+    batched = wrap(good.sortWithinPartitions("seq_no"))
     with warehouse.publish() as out:
         requests, set_aside = concurrently(
             warehouse.spark,

@@ -4,31 +4,66 @@ from __future__ import annotations
 
 import re
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.filesystem import Location
-from ledgersift.runtime import materialize
+from ledgersift.runtime import materialize_measured, scratch_folder, session_settings
+
+_SMALL_FILES = {
+    # List in a job on the executors, and without the block locations that small files do not need.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "0",
+    "spark.sql.sources.ignoreDataLocality": "true",
+    # By default a task would get at most 32 files.
+    "spark.sql.files.openCostInBytes": str(64 << 10),
+}
 
 
 def read_text_files(spark: SparkSession, folder: str, prefix: str, suffix: str) -> DataFrame:
     """The ``file_name`` and whole UTF-8 ``body`` of each ``<prefix>*<suffix>`` in ``folder``.
 
-    Raises FileNotFoundError if there is none. The DataFrame file sources pass over zero-byte files,
-    so this uses Spark's whole-file reader, which packs many files into a task and keeps those.
-    Small files are slow to open, so each is read once, into scratch space.
+    Zero-byte files are included, and broken UTF-8 becomes U+FFFD. Subfolders and hidden files,
+    whose names start with a dot or an underscore, are not. Raises FileNotFoundError if no file
+    matches.
+
+    The folder is listed once, and each file is opened once and copied to scratch space. Spark keeps
+    the listing on the driver while it plans the scan, so take millions of files prefix by prefix.
     """
-    if not Location(spark, folder).exists():
+    location = Location(spark, folder)
+    if not location.exists():
         raise FileNotFoundError(f"there is no folder {folder}")
-    parts = f"{folder}/{prefix}", suffix
-    pattern = "*".join(re.sub(r"[][*?{}\\]", r"\\\g<0>", part) for part in parts)
-    files = spark.sparkContext.wholeTextFiles(pattern, spark.sparkContext.defaultParallelism)
-    try:
-        files.getNumPartitions()
-    except Py4JJavaError as error:
-        if error.java_exception.getClass().getSimpleName() != "InvalidInputException":
-            raise
-        raise FileNotFoundError(f"no file in {folder} matches {prefix}*{suffix}") from None
-    rows = spark.createDataFrame(files, "path string, body string")
-    return materialize(rows.select(F.substring_index("path", "/", -1).alias("file_name"), "body"))
+    path, pattern = F.col("path"), f"{_literal(prefix)}*{_literal(suffix)}"
+    name = F.substring_index(path, "/", -1)
+    in_folder = path.endswith(F.concat(F.lit(f"{location.encoded_path}/"), name))
+
+    with session_settings(spark, _SMALL_FILES):
+        # Without recursive lookup, a subfolder named like a partition would hide all other files.
+        reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+        scan = reader.load(_literal(location.uri), "binaryFile")
+        body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
+        read = scan.select(F.col("_metadata.file_path").alias("path"), body).where(in_folder)
+        filled, found = materialize_measured(read.select(_decoded(name), "body"), F.count("*"))
+
+    # A scan passes over zero-byte files, but its listing has them.
+    listed = _listing(scan).where(in_folder).select(_decoded(name))
+    unread = listed.join(filled, "file_name", "left_anti").withColumn("body", F.lit(""))
+    empty, more = materialize_measured(unread, F.count("*"))
+    if not found + more:
+        raise FileNotFoundError(f"no file in {folder} matches {prefix}*{suffix}")
+    return filled.union(empty)
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """Each ``path`` of a scan, by way of a file, so that no plan or task carries the whole list."""
+    spark = scan.sparkSession
+    listing = Location(spark, scratch_folder(spark, "listing")) / "paths.txt"
+    listing.create_listing(scan)
+    return spark.read.text(listing.uri).toDF("path")
+
+
+def _decoded(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _literal(text: str) -> str:
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", text)

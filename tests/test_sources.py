@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import csv
+import re
 import uuid
 from collections import Counter
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -103,6 +105,24 @@ def test_text_files_include_empty_and_oddly_named_ones(spark, tmp_path):
             read_text_files(spark, folder, prefix, ".txt")
 
 
+def test_text_files_come_from_the_folder_itself_and_without_python(spark, tmp_path):
+    folder = tmp_path / "in [a] {b} 100%+é"
+    (folder / "day=1").mkdir(parents=True)
+    # The first body is deliberately broken UTF-8, and the second only has the name of an archive.
+    files = {"X王.gz": b"\xff!", "X2.gz": b"\xef\xbb\xbfplain"}
+    files |= {"day=1/X3.gz": b"no", "day=1/X4.gz": b""}
+    for name, body in files.items():
+        (folder / name).write_bytes(body)
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+    recording = property(lambda frame: plans.append(plan_of(frame)) or writer(frame))
+    with mock.patch.object(frame_type, "write", recording):
+        found = rows(read_text_files(spark, folder, "X", ".gz"))
+    assert found == [("X2.gz", "\ufeffplain"), ("X王.gz", "\ufffd!")]
+    assert "FileScan binaryFile" in plans[0]
+    assert not re.search("Python|RDD|InArrow|LocalTableScan", "".join(plans))
+
+
 @pytest.fixture
 def regions(spark, tmp_path):
     columns = {"N": "1 AS a, 2 AS b", "S": "4 AS b, 3 AS a", "E": "'5' AS a, 6 AS b, 7 AS c"}
