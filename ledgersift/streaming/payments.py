@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.dates import local_time, parse_date
 from ledgersift.functions.lists import item_count
+from ledgersift.operators.ranges import covering_ranges, within
 from ledgersift.operators.rows import literal_rows
 from ledgersift.plans.feeds.transactions import wire_feed
 from ledgersift.sources.folders import Storage
@@ -18,6 +19,9 @@ from ledgersift.streaming.sinks import for_each_batch, maintain_aggregate
 WIRES, VOLUMES = "wire_feed", "screening_volumes"
 TIMEOUT_MS = 60_000
 
+PAGE_ROWS = 2_000
+_BY_DAY = Storage(partition_by="txn_day", options={"parquet.page.row.count.limit": str(PAGE_ROWS)})
+
 
 def maintain_wire_feed(
     transactions: DataFrame, rates: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -25,18 +29,19 @@ def maintain_wire_feed(
     """Add each wire to the feed table once, however late or often it is delivered.
 
     Streaming deduplication would need either a watermark, which loses late wires, or state for
-    every wire ever seen. The table itself is the state instead. A redelivery has its original's
-    date, so a batch is compared only with the partitions of its own dates.
+    every wire ever seen. The table itself is the state instead. It is stored by day in order of id,
+    so that a batch need only read the :func:`possible_originals` of its own wires.
     """
     conformed = wire_feed(transactions, rates, run_date=None)
 
     def add_unseen(batch: DataFrame, days: list[date | None], _: int) -> None:
         unseen = batch.distinct()
         if warehouse.has(WIRES):
-            held = warehouse.read_days(WIRES, days)
-            unseen = unseen.join(held.select("txn_id"), "txn_id", "left_anti")
+            unseen = unseen.join(possible_originals(batch, days, warehouse), "txn_id", "left_anti")
+        order = "txn_day", "txn_id"
+        ordered = unseen.repartitionByRange(*order).sortWithinPartitions(*order)
         with warehouse.publish() as out:
-            out.append(WIRES, unseen, Storage(partition_by="txn_day"))
+            out.append(WIRES, ordered, _BY_DAY)
 
     dated = conformed.withColumn("txn_day", parse_date("txn_date"))
     for_each_batch(dated, "txn_day", add_unseen, warehouse, WIRES, every)
@@ -45,6 +50,19 @@ def maintain_wire_feed(
     return warehouse.read(WIRES).select(conformed.columns)
 
 
+def possible_originals(
+    batch: DataFrame, days: list[date | None], warehouse: Warehouse
+) -> DataFrame:
+    """The stored ``txn_id`` values that may be in the batch too, and no fewer.
+
+    A redelivery has its original's date, so other days are not even listed. Within those days the
+    scan skips every file, row group and page whose ids lie outside the batch's ranges. Ids that are
+    issued in sequence cost nothing when they are new, and about a page for each that returns.
+    """
+    wanted = within("txn_id", covering_ranges(batch, "txn_id"))
+    return warehouse.read_days(WIRES, days).select("txn_id").where(wanted)
+
+
 def maintain_screening_volumes(
     messages: DataFrame, warehouse: Warehouse, zone: str, every: str | None = None
 ) -> DataFrame:

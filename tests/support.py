@@ -57,6 +57,13 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a plan without a shuffle, and count the rows that its file scan had to decode."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.root)
 

@@ -12,12 +12,22 @@ from pathlib import Path
 
 import pytest
 
+from ledgersift.operators.ranges import covering_ranges, within
+from ledgersift.operators.rows import literal_rows
 from ledgersift.plans.feeds.rates import latest_rates
 from ledgersift.sources.schemas import SCHEMAS
 from ledgersift.sources.tables import read_deliveries
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming import digests, errors, payments
-from tests.support import Stopped, reopened, rows, settings, stop_at_rename, write_table
+from tests.support import (
+    Stopped,
+    reopened,
+    rows,
+    rows_scanned,
+    settings,
+    stop_at_rename,
+    write_table,
+)
 
 NOON = datetime(2024, 3, 10, 12)
 
@@ -194,6 +204,35 @@ def test_a_wire_batch_reads_only_its_own_days(spark, tmp_path, make_tables, ware
     assert rows(touched, "txn_id") == [(2024,), (2026,)]
 
 
+def test_a_wire_batch_reads_no_more_as_its_day_grows(spark, tmp_path, make_tables, warehouse):
+    inbox, rates = Inbox(spark, tmp_path / "inbox", "core_txn"), latest_rates(make_tables().codes)
+    wire = {"kind": "WIRE_IN", "record_type": "M", "status": "OK", "txn_date": "20260630"}
+    returning, scanned = [7, 9_001, 15_000], []
+    for first, size in [(0, 20_000), (20_000, 200_000)]:
+        inbox.deliver(*(wire | {"txn_id": n} for n in [*reversed(range(first, size)), *returning]))
+        assert payments.maintain_wire_feed(inbox.stream(), rates, warehouse).count() == size
+        batch = literal_rows(spark, zip([*returning, *range(size, size + 500)]), "txn_id long")
+        held = payments.possible_originals(batch, [date(2026, 6, 30)], warehouse)
+        scanned.append(rows_scanned(held))
+        assert rows(held) == list(zip(returning))
+    assert scanned[0] == scanned[1] <= len(returning) * payments.PAGE_ROWS
+
+
+@pytest.mark.parametrize(
+    ("keys", "expected"),
+    [
+        ([None], []),
+        ([5, 5, None], [(5, 5)]),
+        ([1, 2, 3, 10, 12, 50], [(1, 3), (10, 12), (50, 50)]),
+        ([-(2**63), -1, 0, 2**63 - 1], [(-(2**63),) * 2, (-1, 0), (2**63 - 1,) * 2]),
+    ],
+)
+def test_a_few_ranges_cover_all_keys(spark, keys, expected):
+    batch = literal_rows(spark, zip(keys), "key long")
+    assert covering_ranges(batch, "key", most=3) == expected
+    assert batch.where(within("key", expected)).count() == batch.dropna().count()
+
+
 def test_the_collector_neither_misses_nor_repeats(log, tmp_path):
     def collected():
         return rows(errors.collect_errors(log.stream(), str(tmp_path)), "event_id")
