@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.lists import once
-
 # Each text value's MT103 tag, and its path below a pacs.008 credit transfer.
 TEXT_FIELDS = {
     "payment_ref": ("20", "PmtId/EndToEndId"),
@@ -21,10 +21,6 @@ VALUES = "payment_ref currency amount debtor creditor_agent creditor remittance"
 
 _LINE_START = r"(?<![^\r\n])"
 _TAG = r":[0-9]{2}[A-Z]?:"
-_XML_OPTIONS = {"ignoreNamespace": "true", "columnNameOfCorruptRecord": "broken"}
-_IGNORED = r"(?:\s|<\?.*?\?>|<!--.*?-->)*+"
-_ONE_ROOT = rf"(?s)\A\uFEFF?{_IGNORED}(<([^\s/>]+)(?:[^<]*/>|(?=[\s>]).*</\2\s*>)){_IGNORED}\z"
-_FIRST_TRANSFER = r"(?s)<((?:[\w.-]+:)?CdtTrfTxInf)(?:[^<>]*/>|(?=[\s>]).*?</\1\s*>)"
 
 
 def message_fields(messages: DataFrame) -> DataFrame:
@@ -34,10 +30,10 @@ def message_fields(messages: DataFrame) -> DataFrame:
     or unreadable value is null. Malformed XML, text without any field and other message types are
     not readable and have no values.
     """
-    body, kind = F.col("body"), F.col("message_type")
-    parsed = F.when((kind == "MT103") & body.rlike(_LINE_START + _TAG), _from_text(body)).when(
-        (kind == "pacs.008") & _well_formed(body), _from_xml(body)
-    )
+    body, kind = F.make_valid_utf8("body"), F.col("message_type")
+    is_text = (kind == "MT103") & body.rlike(_LINE_START + _TAG)
+    markup = F.when(kind == "pacs.008", body)
+    parsed = F.when(is_text, _from_text(body)).otherwise(_from_xml(markup))
     rows = messages.where("body IS NOT NULL").select(
         "message_key", "message_type", F.explode(F.array(parsed)).alias("parsed")
     )
@@ -56,34 +52,34 @@ def _from_text(body: Column) -> Column:
     return _record({**texts, "currency": _tidied(currency), "amount": _amount(amount, ",")})
 
 
-def _well_formed(body: Column) -> Column:
-    """There is one root element, and Spark's parser gets through it to a field placed after it."""
-    root = F.nullif(F.regexp_extract(body, _ONE_ROOT, 1), F.lit(""))
-    wrapped = F.concat(F.lit("<all>"), root, F.lit("<reached>true</reached></all>"))
-    read = F.from_xml(wrapped, "reached boolean, broken string", _XML_OPTIONS)
-    return once(read, lambda result: result["reached"] & result["broken"].isNull())
-
-
 def _from_xml(body: Column) -> Column:
-    def declared(path: str) -> str:
-        step, _, rest = path.partition("/")
-        return f"{step} array<struct<{declared(rest) if rest else '_VALUE string, _Ccy string'}>>"
-
-    def fields(transfer: Column) -> Column:
-        def first(path: str) -> Column:
-            found = F.array(transfer)
-            for step in path.split("/"):
-                found = F.flatten(F.array_compact(found[step]))
-            return F.get(found, 0)
-
-        texts = {name: _tidied(first(path)["_VALUE"]) for name, (_, path) in TEXT_FIELDS.items()}
-        settled = first("IntrBkSttlmAmt")
-        money = {"currency": _tidied(settled["_Ccy"]), "amount": _amount(settled["_VALUE"], ".")}
-        return _record(texts | money)
-
-    paths = ["IntrBkSttlmAmt", *(path for _, path in TEXT_FIELDS.values())]
-    transfer = F.regexp_extract(body, _FIRST_TRANSFER, 0)
-    return once(F.from_xml(transfer, ", ".join(map(declared, paths)), _XML_OPTIONS), fields)
+    """The values of the first credit transfer; null unless the whole body is well-formed XML.
+
+    Spark's XPath functions fail the job on one malformed body, and ``from_xml`` neither finds an
+    element at any depth nor joins the text around a comment. So each body is parsed once, by Expat,
+    which fetches no external entity and refuses entities that expand without bound.
+    """
+    paths = {"amount": "IntrBkSttlmAmt"} | {name: path for name, (_, path) in TEXT_FIELDS.items()}
+    anywhere = ["{*}" + path.replace("/", "/{*}") for path in paths.values()]
+
+    def values_of(document: str | None) -> list[str | None] | None:
+        holder = ElementTree.Element("holder")
+        try:
+            holder.append(ElementTree.fromstring(document or ""))
+        except ElementTree.ParseError:
+            return None
+        transfer = holder.find(".//{*}CdtTrfTxInf")
+        found = [None if transfer is None else transfer.find(path) for path in anywhere]
+        texts = [None if element is None else "".join(element.itertext()) for element in found]
+        return [*texts, None if found[0] is None else found[0].get("Ccy")]
+
+    @F.arrow_udf("array<string>")
+    def xml_values(documents: pa.Array) -> pa.Array:
+        return pa.array(map(values_of, documents.to_pylist()), pa.list_(pa.string()))
+
+    found = xml_values(body)
+    values = {name: _tidied(found[at]) for at, name in enumerate([*paths, "currency"])}
+    return F.when(found.isNotNull(), _record(values | {"amount": _amount(values["amount"], ".")}))
 
 
 def _record(values: Mapping[str, Column]) -> Column:

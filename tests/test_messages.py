@@ -6,10 +6,15 @@ import json
 import re
 from decimal import Decimal
 from pathlib import Path
+from xml.dom import minidom
 from xml.etree import ElementTree
+from xml.parsers.expat import ExpatError
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from ledgersift.operators.rows import literal_rows
 from ledgersift.plans.messages import fields, manifest, requests
 from ledgersift.sources.tables import SourceTables
 from tests.support import code, mapping, rows
@@ -120,6 +125,73 @@ def test_fields_are_parsed_from_text_and_xml(make_tables):
     assert [row[2:] for row in rows(parsed)] == [expected for *_, expected in cases]
 
 
+def debtors(spark, bodies: list[str]) -> list[tuple]:
+    records = [(key, "pacs.008", body) for key, body in enumerate(bodies)]
+    messages = literal_rows(spark, records, "message_key long, message_type string, body string")
+    parsed = rows(fields.message_fields(messages), "message_key", "readable", "debtor")
+    return [row[1:] for row in parsed]
+
+
+def transfer_from(name: str) -> str:
+    return f"<CdtTrfTxInf><Dbtr><Nm>{name}</Nm></Dbtr></CdtTrfTxInf>"
+
+
+def test_markup_cannot_hide_a_name(spark, tmp_path):
+    decoy, real, entity = transfer_from("Decoy"), transfer_from("Real"), transfer_from("&e9;")
+    (tmp_path / "private").write_text("not to be read")
+    doubling = "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 10}">' for n in range(9))
+    cases = {
+        f"<D><!-- {decoy} -->{real}</D>": (True, "Real"),
+        f"<D><![CDATA[{decoy}]]>{real}</D>": (True, "Real"),
+        f"<D><?note {decoy}?>{real}</D>": (True, "Real"),
+        transfer_from("Iv<!-- x -->an <b>Soko</b>lov"): (True, "Ivan Sokolov"),
+        f"<D>{real}</D><D></D>": (False, None),
+        f"<!DOCTYPE D><D>{real}</D>": (True, "Real"),
+        f'\ufeff<?xml version="1.0" encoding="ISO-8859-1"?>{transfer_from("Zoë")}': (True, "Zoë"),
+        f'<!DOCTYPE D [<!ENTITY e9 "Named">]><D>{entity}</D>': (True, "Named"),
+        f'<!DOCTYPE D [<!ENTITY e9 SYSTEM "{tmp_path}/private">]><D>{entity}</D>': (False, None),
+        f'<!DOCTYPE D [<!ENTITY e0 "ha">{doubling}]><D>{entity}</D>': (False, None),
+        "<a>" * 50_000 + real + "</a>" * 50_000: (True, "Real"),
+    }
+    assert debtors(spark, list(cases)) == list(cases.values())
+
+
+def debtor_by_dom(body: str) -> tuple:
+    def children(nodes, name):
+        return [child for node in nodes for child in node.childNodes if child.localName == name]
+
+    def text(node) -> str:
+        is_text = node.nodeType in (node.TEXT_NODE, node.CDATA_SECTION_NODE)
+        return node.data if is_text else "".join(map(text, node.childNodes))
+
+    try:
+        transfers = minidom.parseString(body).getElementsByTagNameNS("*", "CdtTrfTxInf")
+    except ExpatError:
+        return False, None
+    found = children(children(transfers[:1], "Dbtr"), "Nm")
+    return True, " ".join("".join(map(text, found[:1])).split()) or None
+
+
+@settings(max_examples=4, deadline=None)
+@given(chance=st.randoms(use_true_random=True))
+def test_any_markup_gives_what_a_document_tree_gives(spark, chance):
+    decoy = transfer_from("Decoy")
+    noise = [decoy, f"<!--{decoy}-->", f"<![CDATA[{decoy}]]>", "<?p i?>", "&#233;", "&lt;", "\r\n"]
+    noise += ["<Nm/>", "<p:Dbtr/>", "<x a='>'/>", "<q:x/>"]
+    noise += ["&", "<b>", "</Nm>", "]]>", "<!-- -- -->"]
+
+    def body() -> str:
+        tags = [chance.choice(["", "p:"]) + name for name in ("D", "CdtTrfTxInf", "Dbtr", "Nm")]
+        opening = [f"<{tag} xmlns:p='urn:p'>" for tag in tags]
+        parts = [*opening, "Iv", "an ", "Sokolov", *(f"</{tag}>" for tag in reversed(tags))]
+        for _ in range(chance.randrange(4)):
+            parts.insert(chance.randint(0, len(parts)), chance.choice(noise))
+        return "".join(parts)
+
+    bodies = [body() for _ in range(300)]
+    assert debtors(spark, bodies) == list(map(debtor_by_dom, bodies))
+
+
 def plainly_parsed(kind: str, body: str) -> list | None:
     """Reference, currency, amount and the four texts, by Python's own parsers."""
     if kind == "MT103":

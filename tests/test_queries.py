@@ -28,7 +28,8 @@ NOT_STATED = {
 
 UNSCALABLE = {
     "a cartesian product": r"CartesianProduct|BroadcastNestedLoopJoin",
-    "Python per row": r"EvalPython|InPandas|InArrow",
+    # Spark has no XML parser that is exact and survives a malformed document.
+    "Python, other than to parse XML": r"EvalPython(?! \[xml_values)|InPandas|InArrow",
     "a window over a single partition": r"Window .*\n.*Sort .*\n.*Exchange SinglePartition",
     "a window that takes whole groups": r"Window \[.*\n(?!.*WindowGroupLimit)",
 }
