@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ _FOLDED_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00), range(0xFF10, 0x
 # Capitals with a stroke, for which Unicode defines no decomposition.
 _STROKED = {"Ð": "D", "Đ": "D", "Ħ": "H", "Ł": "L", "Ø": "O"}
 
+# The planes that hold all characters with a decomposition, and Hangul, which has it by rule.
+_DECOMPOSABLE, _SYLLABLES = range(0x80, 0x30000), range(0xAC00, 0xD7A4)
+_LEADS, _VOWELS, _TAILS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)
+
 
 def _plain_letters() -> dict[str, str]:
     letters = (chr(point) for block in _FOLDED_BLOCKS for point in block)
@@ -37,6 +42,37 @@ def exact_name(column: ColumnLike) -> Column:
     return F.trim(F.regexp_replace(F.upper(column), r"[ \t\r\n]+", " "))
 
 
+def spelled_words(column: ColumnLike) -> Column:
+    """All runs of letters and digits, in upper case, once decomposed (NFD) and rid of marks."""
+    bases = _base_characters()
+    plain = F.translate(column, "".join(bases), "".join(bases.values()))
+    bare = F.regexp_replace(plain, r"\p{M}", "")
+    return F.regexp_extract_all(F.upper(once(bare, _in_jamo)), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+
+
+@cache
+def _base_characters() -> dict[str, str]:
+    """Each composed character outside Hangul, with what is left of it without its marks."""
+    characters = (chr(point) for point in _DECOMPOSABLE if point not in _SYLLABLES)
+    bases = {character: unicodedata.normalize("NFD", character)[0] for character in characters}
+    return {character: base for character, base in bases.items() if base != character}
+
+
+def _in_jamo(text: Column) -> Column:
+    leads, vowels, tails = (list(map(chr, block)) for block in (_LEADS, _VOWELS, _TAILS))
+    endings = ["", *tails]
+
+    def spelled(character: Column) -> Column:
+        number = F.ascii(character) - _SYLLABLES[0]
+        lead, vowel = F.floor(number / len(endings) / len(vowels)), F.floor(number / len(endings))
+        parts = (leads, lead), (vowels, vowel % len(vowels)), (endings, number % len(endings))
+        jamo = F.concat(*(F.split(F.lit(",".join(names)), ",")[at] for names, at in parts))
+        return F.when(number.between(0, len(_SYLLABLES) - 1), jamo).otherwise(character)
+
+    rewritten = F.array_join(F.transform(F.split(text, ""), spelled), "")
+    return F.when(text.rlike(r"\p{InHangulSyllables}"), rewritten).otherwise(text)
+
+
 def name_words(column: ColumnLike) -> Column:
     """The words that identify a party, without case, accents, punctuation or legal form.
 

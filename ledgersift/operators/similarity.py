@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 class Tolerance:
     """When two names, given as words between single spaces, count as the same.
 
-    Their words are paired off in any order, or else the names are compared as written with the
-    spaces removed. Each of these is one error: a wrong, missing or extra character; a word with two
-    neighbouring characters swapped; one whole word too many, if two others remain.
+    Their words are paired off in any order. Each of these is one error: a wrong, missing or extra
+    character, and a word with two neighbouring characters swapped. If names may be ``reworded``,
+    they are also compared as written with the spaces removed, and one whole word too many is an
+    error like the others, as long as two remain.
 
     Names match with at most ``typos`` errors, if the mistyped characters leave a share of
     ``similarity`` of the longer name intact. The rule is the same for all lengths and scripts. By
@@ -29,6 +30,11 @@ class Tolerance:
 
     typos: int = 1
     similarity: float = 0.66
+    reworded: bool = True
+
+
+# One slip of the keyboard in one word, and nothing else.
+SPELLING = Tolerance(similarity=0.0, reworded=False)
 
 
 def similar_names(left: DataFrame, right: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -68,7 +74,8 @@ def _readings(names: DataFrame, tolerance: Tolerance) -> DataFrame:
     shorter = f"""if(size(split(name, ' ')) < 3 OR {tolerance.typos:d} = 0, array(), transform(
         split(name, ' '), (word, at) -> trim(substring_index(name, ' ', at) || ' '
             || substring_index(name, ' ', at + 1 - size(split(name, ' '))))))"""
-    whole = "array(name, replace(name, ' ', ''))"
+    reworded = f"array(name, replace(name, ' ', '')), {shorter}"
+    forms = reworded if tolerance.reworded else "array(name)"
     # Left to itself, Spark would size these tasks by their input, not by its many variants.
     tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
@@ -76,7 +83,7 @@ def _readings(names: DataFrame, tolerance: Tolerance) -> DataFrame:
         .where("name <> ''")
         .distinct()
         .repartition(tasks, F.xxhash64("name"))
-        .selectExpr("name", f"posexplode(array({whole}, {shorter})) AS (dropped, words)")
+        .selectExpr("name", f"posexplode(array({forms})) AS (dropped, words)")
         .withColumn("words", F.explode(F.array_distinct("words")))
     )
 
@@ -94,7 +101,7 @@ def _variants(names: DataFrame, tolerance: Tolerance) -> DataFrame:
         rows = rows.withColumn("cut", F.explode(cuts)).where((F.col("cut") == end) | counts)
         rows = rows.withColumn("variant", F.expr("overlay(variant, '', cut, 1)"))
     key = F.xxhash64(F.sort_array(F.split("variant", " ")))
-    return rows.withColumns({"key": key, "roomy": spent < tolerance.typos})
+    return rows.withColumns({"key": key, "roomy": (spent < tolerance.typos) & tolerance.reworded})
 
 
 def _letters(words: str) -> Column:

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.names import exact_name, name_words
+from ledgersift.functions.names import exact_name, name_words, spelled_words
 from ledgersift.operators.joins import lookup, present_in, tiled_join
 from ledgersift.operators.rows import child_rows, union_all
-from ledgersift.operators.similarity import Tolerance, similar_names
+from ledgersift.operators.similarity import SPELLING, Tolerance, similar_names
 from ledgersift.plans.feeds.transactions import beneficiary_name, originator, wires
 from ledgersift.plans.watchlist.directory import GOODS_LIST_TYPE, entry_kind, with_group
 from ledgersift.plans.watchlist.sync import live_stores
 from ledgersift.runtime import concurrently, materialize
 from ledgersift.sources.codebook import CodeBook
 
+_PARTY = ["customer_seq", "origin", "party_name"]
+
 
 def wire_party_matches(transactions: DataFrame, entries: DataFrame) -> DataFrame:
     """Every wire whose originator or beneficiary is exactly the name of a live entry."""
@@ -40,22 +42,22 @@ def screen_customers(
     aliases: DataFrame,
     entries: DataFrame,
     codes: CodeBook,
-    tolerance: Tolerance = Tolerance(),
+    tolerance: Tolerance = SPELLING,
 ) -> DataFrame:
     """The :func:`name_matches` of all customers, holders and aliases with the live watchlists."""
     parties, listed = concurrently(
         customers.sparkSession,
-        lambda: materialize(party_names(customers, aliases)),
-        lambda: materialize(listed_names(entries, codes)),
+        lambda: materialize(party_names(customers, aliases, tolerance)),
+        lambda: materialize(listed_names(entries, codes, tolerance)),
     )
-    return name_matches(parties, listed, tolerance)
+    return name_matches(parties, listed, codes, tolerance)
 
 
-def party_names(customers: DataFrame, aliases: DataFrame) -> DataFrame:
+def party_names(customers: DataFrame, aliases: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Each customer's different cleaned names, with ``origin`` CUSTOMER, HOLDER or ALIAS.
 
-    Cleaning drops case, accents, punctuation and legal forms. English and native names both count;
-    an alias of an unknown customer does not.
+    Cleaning drops case, accents and punctuation, and legal forms too if names may be reworded.
+    English and native names both count; an alias of an unknown customer does not.
     """
     spellings = ["english_name", "native_name"]
     known = present_in(aliases, customers, "customer_seq")
@@ -65,13 +67,13 @@ def party_names(customers: DataFrame, aliases: DataFrame) -> DataFrame:
         "ALIAS": (known, ["alias_name"]),
     }
     everyone = union_all(
-        rows.select("customer_seq", F.lit(origin).alias("origin"), _cleaned(names, "party_name"))
+        rows.select("customer_seq", F.lit(origin), _cleaned(names, tolerance)).toDF(*_PARTY)
         for origin, (rows, names) in sources.items()
     )
     return everyone.distinct()
 
 
-def listed_names(entries: DataFrame, codes: CodeBook) -> DataFrame:
+def listed_names(entries: DataFrame, codes: CodeBook, tolerance: Tolerance) -> DataFrame:
     """Each cleaned name on a live list of parties.
 
     It comes with the number of ``entries`` that bear it, their lowest ``entity_id`` and their
@@ -82,7 +84,7 @@ def listed_names(entries: DataFrame, codes: CodeBook) -> DataFrame:
     )
     lists = F.sort_array(F.collect_set(F.concat_ws(":", "store", "group_no")))
     return (
-        of_parties.select("*", _cleaned(["entry_name", "native_name"], "listed_name"))
+        of_parties.withColumn("listed_name", _cleaned(["entry_name", "native_name"], tolerance))
         .groupBy("listed_name")
         .agg(
             F.count("*").alias("entries"),
@@ -92,14 +94,19 @@ def listed_names(entries: DataFrame, codes: CodeBook) -> DataFrame:
     )
 
 
-def name_matches(parties: DataFrame, listed: DataFrame, tolerance: Tolerance) -> DataFrame:
+def name_matches(
+    parties: DataFrame, listed: DataFrame, codes: CodeBook, tolerance: Tolerance
+) -> DataFrame:
     """One row per party row and listed name within ``tolerance``, with their ``typos``.
 
-    Names are compared once however many parties and entries bear them. A common name's parties and
-    matches are then paired in tiles.
+    No typo is forgiven unless both names are longer than the setting SHORT_NAME_LENGTH. Names are
+    compared once however many parties and entries bear them. A common name's parties and matches
+    are then paired in tiles.
     """
     close = similar_names(parties.select("party_name"), listed.select("listed_name"), tolerance)
-    matches = materialize(lookup(close, listed, "listed_name"))
+    shorter = F.least(F.length("party_name"), F.length("listed_name"))
+    allowed = (F.col("typos") == 0) | (shorter > codes.int_setting("SHORT_NAME_LENGTH", 0))
+    matches = materialize(lookup(close.where(allowed), listed, "listed_name"))
     paired = tiled_join(parties, matches, "party_name", "customer_seq", "listed_name")
     return paired.select(*dict.fromkeys([*parties.columns, *matches.columns]))
 
@@ -108,11 +115,8 @@ def _live(entries: DataFrame) -> DataFrame:
     return live_stores(entries).where("deleted = 'N'")
 
 
-def _cleaned(spellings: list[str], name: str) -> Column:
+def _cleaned(spellings: list[str], tolerance: Tolerance) -> Column:
     """One row for each different cleaned form of the spellings that has any word."""
-    forms = F.transform(F.array_compact(F.array(*spellings)), _joined_words)
-    return F.explode(F.array_remove(F.array_distinct(forms), "")).alias(name)
-
-
-def _joined_words(spelling: Column) -> Column:
-    return F.array_join(name_words(spelling), " ")
+    words = name_words if tolerance.reworded else spelled_words
+    forms = F.transform(F.array_compact(F.array(*spellings)), lambda s: F.array_join(words(s), " "))
+    return F.explode(F.array_remove(F.array_distinct(forms), ""))

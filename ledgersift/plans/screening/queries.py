@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.dates import Period
-from ledgersift.operators.similarity import Tolerance
+from ledgersift.operators.similarity import SPELLING, Tolerance
 from ledgersift.plans.messages.fields import message_fields
 from ledgersift.plans.screening import alerts, names, replays, rescreening, scoring
 from ledgersift.plans.screening.replays import Replays
@@ -91,12 +91,13 @@ def wire_party_list_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_name_screening(
-    spark: SparkSession, data_dir: str, tolerance: Tolerance = Tolerance()
+    spark: SparkSession, data_dir: str, tolerance: Tolerance = SPELLING
 ) -> DataFrame:
     """Customers and related parties whose name resembles one on a live watchlist."""
     tables = SourceTables(spark, data_dir)
     parties = tables["core_customer"], tables["customer_alias"]
-    return names.screen_customers(*parties, tables["list_entry"], tables.codes, tolerance)
+    matches = names.screen_customers(*parties, tables["list_entry"], tables.codes, tolerance)
+    return matches.drop("entity_id", "lists")
 
 
 def watchlist_sync_rescreening(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.rows import union_all
-from ledgersift.operators.similarity import Tolerance
+from ledgersift.operators.similarity import SPELLING, Tolerance
 from ledgersift.plans.screening.names import listed_names, name_matches, party_names
-from ledgersift.plans.watchlist.sync import ListTarget, current_entries, write_sync
+from ledgersift.plans.watchlist.sync import ListTarget, current_entries, owned_by, write_sync
 from ledgersift.runtime import concurrently, materialize
 from ledgersift.sources.codebook import CodeBook
 from ledgersift.sources.tables import SourceTables
@@ -28,7 +28,7 @@ def sync_and_screen(
     targets: Sequence[ListTarget],
     stamp: Stamp,
     allow_empty: bool = False,
-    tolerance: Tolerance = Tolerance(),
+    tolerance: Tolerance = SPELLING,
 ) -> DataFrame:
     """Sync the lists, and return the matches that exist only before or only after it.
 
@@ -37,25 +37,30 @@ def sync_and_screen(
     """
     tables.check("core_customer", "customer_alias")
     before = current_entries(tables, warehouse)
+    everyone = party_names(tables["core_customer"], tables["customer_alias"], tolerance)
     with warehouse.publish() as out:
         synced, parties = concurrently(
             tables.spark,
             lambda: write_sync(tables, warehouse, out, targets, stamp, allow_empty),
-            lambda: materialize(party_names(tables["core_customer"], tables["customer_alias"])),
+            lambda: materialize(everyone),
         )
-        changed = materialize(changed_names(before, synced.rows, tables.codes))
-        matches = name_matches(parties, changed, tolerance).select(_COLUMNS)
+        owned = owned_by(targets).eqNullSafe(True)
+        after = union_all([synced.rows.where(owned), before.where(~owned)])
+        changed = materialize(changed_names(before, after, tables.codes, tolerance))
+        matches = name_matches(parties, changed, tables.codes, tolerance).select(_COLUMNS)
         load = out.append(CHANGED_MATCHES, matches.withColumns(stamp.columns("screened")))
     return load.rows.select(_COLUMNS)
 
 
-def changed_names(before: DataFrame, after: DataFrame, codes: CodeBook) -> DataFrame:
+def changed_names(
+    before: DataFrame, after: DataFrame, codes: CodeBook, tolerance: Tolerance
+) -> DataFrame:
     """The listed names of only one of two states of the entries, marked RAISED or CLEARED.
 
     A name of both states has the same matches in both, so it need not be screened at all.
     """
     states = union_all(
-        listed_names(entries, codes).withColumn("change", F.lit(change))
+        listed_names(entries, codes, tolerance).withColumn("change", F.lit(change))
         for change, entries in (("CLEARED", before), ("RAISED", after))
     )
     facts = F.min(F.struct("change", "entries", "entity_id")).alias("facts")

@@ -66,6 +66,8 @@ ACTION_CODES = {"INSERT": "01", "REVIVE": "01", "UPDATE": "02", "DELETE": "03"}
 IDENTITY = ["store", "group_no", "entity_id", "entry_name"]
 CONTENT = ["updated", "deleted", *lists.DETAILS]
 _MERGE_KEY = ["store", "group_no", "entity_id", "name_key", "type_key"]
+# Each synced group has a folder of its own. A store's hand-kept groups share one.
+_BY_GROUP = Storage(partition_by=["store", "synced_group"])
 _STAMPS = {
     "created_by": "string",
     "changed_by": "string",
@@ -131,7 +133,7 @@ def run_sync(
     with warehouse.publish() as out:
         written = write_sync(tables, warehouse, out, targets, stamp, allow_empty)
     changes = {outcome: written.measures[outcome] for outcome in ACTION_CODES}
-    log.info("watchlists hold %d entries after %s", written.count, changes)
+    log.info("wrote %d watchlist entries, with %s", written.count, changes)
     return changes
 
 
@@ -143,12 +145,26 @@ def write_sync(
     stamp: Stamp,
     allow_empty: bool,
 ) -> Load:
-    """Add a sync's entries and audit rows to a publication, and return the entries."""
+    """Add a sync's entries and audit rows to a publication, and return the entries it wrote.
+
+    These are only the targets' own groups, unless one of them is synced for the first time and has
+    yet to be parted from the rest.
+    """
     tables.check("feed_entity", "list_entry", "code_lookup")
     listed = build_lists(tables["feed_entity"], tables.codes, targets, allow_empty)
-    merged = merge_entries(current_entries(tables, warehouse), listed, targets, stamp)
+    entries = with_missing(current_entries(tables, warehouse), {"synced_group": "int"})
+    merged = merge_entries(entries, listed, targets, stamp)
+    merged = update_where(merged, owned_by(targets), {"synced_group": F.col("group_no")})
+
+    parted = (warehouse.finished(ENTRIES) or {}).get("groups", [])
+    new = [[t.store, t.group_no] for t in targets if [t.store, t.group_no] not in parted]
     tallies = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in ACTION_CODES}
-    written = out.replace(ENTRIES, merged, Storage(partition_by="store"), **tallies)
+    if new:
+        written = out.replace(ENTRIES, merged, _BY_GROUP, **tallies)
+        out.finish(ENTRIES, groups=parted + new)
+    else:
+        owned = merged.where(owned_by(targets))
+        written = out.replace_partitions(ENTRIES, owned, _BY_GROUP, **tallies)
     out.append(AUDIT, audit_rows(written.rows, stamp))
     return written
 
@@ -229,12 +245,13 @@ def stale_details(
     )
 
 
-def _in_any(targets: Iterable[ListTarget]) -> Column:
+def owned_by(targets: Iterable[ListTarget]) -> Column:
+    """True for the entries of the targets' groups."""
     return reduce(or_, (target.scope for target in targets), F.lit(False))
 
 
 def _keyed(rows: DataFrame, targets: Sequence[ListTarget]) -> DataFrame:
-    typed = _in_any(target for target in targets if target.keyed_by_id_type)
+    typed = owned_by(target for target in targets if target.keyed_by_id_type)
     type_key = F.when(typed, match_key("id_type")).otherwise("")
     return rows.withColumns({"name_key": match_key("entry_name"), "type_key": type_key})
 
@@ -246,7 +263,7 @@ def _classified(stored: DataFrame, wanted: DataFrame, targets: Sequence[ListTarg
     outcome = (
         F.when(is_listed & (deleted == "Y"), "REVIVE")
         .when(F.col("wanted.updated") != F.col("updated"), "UPDATE")
-        .when(~is_listed & _in_any(targets) & (deleted == "N"), "DELETE")
+        .when(~is_listed & owned_by(targets) & (deleted == "N"), "DELETE")
         .otherwise("KEEP")
     )
     matched = lookup(stored, first_per_key(contents, _MERGE_KEY, "wanted"), _MERGE_KEY)

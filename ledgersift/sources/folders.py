@@ -41,7 +41,7 @@ class Storage:
     """How a table's files are written and read."""
 
     format: str = "parquet"
-    partition_by: str | None = None
+    partition_by: str | list[str] | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, folder: str, **measures: Column) -> Load:

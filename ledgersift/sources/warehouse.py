@@ -160,10 +160,12 @@ class Publication:
         table = _Table(rows.schema.jsonValue(), storage, True)
         return self._write(name, rows, table, "table", measures)
 
-    def replace_partitions(self, name: str, rows: DataFrame, storage: Storage) -> Load:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, storage: Storage, **measures: Column
+    ) -> Load:
         """Make ``rows`` the whole contents of the partitions that they fall in."""
         table = _Table(rows.schema.jsonValue(), storage, True)
-        return self._write(name, rows, table, "partitions", {})
+        return self._write(name, rows, table, "partitions", measures)
 
     def rewrite(self, name: str, rows: DataFrame) -> Load:
         """Make ``rows`` the table's published rows; its opening contents still count."""
@@ -184,9 +186,7 @@ class Publication:
         root, version = self._warehouse._root, self._warehouse.version + 1
         staged = f"{self._staging}/{name}"
         load = table.storage.write(rows, (root / staged).uri, **measures)
-        parts = [""]
-        if table.storage.partition_by:
-            parts = [f"/{part}" for part in (root / staged).names() if "=" in part]
+        parts = _partitions(root / staged, table.storage.partition_by)
         arriving = {staged + part: f"{name}{part}/load={version}" for part in parts}
         self.tables[name], self.loads[name] = table, (load, list(arriving.values()))
 
@@ -201,3 +201,11 @@ class Publication:
                 self.moves.append((folder, f"{SUPERSEDED}/{version}/{folder}", successor))
         self.moves += [(source, target, source) for source, target in arriving.items()]
         return load
+
+
+def _partitions(folder: Location, columns: str | list[str] | None) -> list[str]:
+    """The paths from ``folder`` to its innermost partitions; without columns, the empty one."""
+    paths = [folder]
+    for _ in [columns] if isinstance(columns, str) else columns or []:
+        paths = [path / name for path in paths for name in path.names() if "=" in name]
+    return [path.uri.removeprefix(folder.uri) for path in paths]

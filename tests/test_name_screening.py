@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import random
+import unicodedata
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import permutations, product
 
 import pytest
+import regex
 
+from ledgersift.functions.names import spelled_words
 from ledgersift.operators.rows import literal_rows
-from ledgersift.operators.similarity import Tolerance, similar_names
+from ledgersift.operators.similarity import SPELLING, Tolerance, similar_names
 from ledgersift.plans.screening import names, queries
 from ledgersift.sources.tables import SourceTables
 from tests.support import code, rows
@@ -43,7 +47,7 @@ def test_spelling_is_forgiven_but_other_names_are_not(spark, make_tables):
         list_entry=[LISTED | entry | {"entry_id": n} for n, entry in enumerate(entries)],
         code_lookup=[code("GLOBAL_GROUP", "2", "Countries", kind="2")],
     )
-    matches = queries.customer_name_screening(spark, tables.folder)
+    matches = queries.customer_name_screening(spark, tables.folder, Tolerance())
     assert rows(matches, "customer_seq", "typos") == list(enumerate(typos.values()))
 
 
@@ -58,7 +62,8 @@ def test_every_origin_is_screened_and_each_entry_counts_once(spark, make_tables)
         ],
     )
     listing = 2, 8, "GLOBAL:1 GLOBAL:5"
-    assert rows(queries.customer_name_screening(spark, tables.folder)) == [
+    inputs = (tables[name] for name in ("core_customer", "customer_alias", "list_entry"))
+    assert rows(names.screen_customers(*inputs, tables.codes)) == [
         (1, "ALIAS", "SILVA JOSEF", "JOSE SILVA", 1, *listing),
         (1, "CUSTOMER", "JOSE SILVA", "JOSE SILVA", 0, *listing),
         (1, "HOLDER", "JOSE SILVA", "JOSE SILVA", 0, *listing),
@@ -108,7 +113,8 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark, tolerance):
 
 def test_every_planted_misspelling_of_a_listed_name_is_found(spark, sample_dir):
     chance, tables = random.Random(1), SourceTables(spark, sample_dir)
-    listed = [row[0] for row in rows(names.listed_names(tables["list_entry"], tables.codes))]
+    entries = names.listed_names(tables["list_entry"], tables.codes, Tolerance())
+    listed = [row[0] for row in rows(entries)]
 
     def misspelled(name: str) -> str:
         word, *others = sorted(name.split(), key=len, reverse=True)
@@ -146,3 +152,71 @@ def test_a_sync_raises_new_and_revived_names_and_clears_only_the_last_entry(spar
         (2, "王小明", "王小明", "RAISED", 0, 1, 2),
         (3, "DROPPED ONE", "DROPPED ONE", "CLEARED", 0, 1, 3),
     ]
+
+
+def plainly_cleaned(name: str | None) -> str:
+    bare = regex.sub(r"\p{M}", "", unicodedata.normalize("NFD", name or ""))
+    return " ".join(regex.findall(r"[\p{L}\p{Nd}]+", bare.upper()))
+
+
+def spelling_errors(one: str, other: str) -> int | None:
+    ours, theirs = Counter(one.split()), Counter(other.split())
+    left, right = list((ours - theirs).elements()), list((theirs - ours).elements())
+    if len(left) == len(right) == 1:
+        return 1 if least_errors(*left, *right, similarity=0) == 1 else None
+    return None if left or right else 0
+
+
+def test_cleaning_is_a_full_decomposition(spark):
+    spellings = ["Zoë O'Neil-Łuk Ltd.", "Zoe\u0308", "Йосиф Ёж", "Ἀθηνᾶ", "김민준 하", "がぎ", "Straße 7"]
+    spellings += ["\uf900\U0002f800\u212b", "ＡＢ\t王", "-- --", ""]
+    found = literal_rows(spark, zip(spellings), "name string").select("name", spelled_words("name"))
+    assert dict(rows(found)) == {name: plainly_cleaned(name).split() for name in spellings}
+
+
+def test_spelling_alone_equals_a_comparison_of_all_pairs(spark):
+    chance = random.Random(5)
+
+    def name() -> str:
+        sizes = chance.choices([1, 2, 3], k=chance.randint(1, 3))
+        return " ".join("".join(chance.choices("ab😀", k=size)) for size in sizes)
+
+    left, right = ({name() for _ in range(200)} for _ in range(2))
+    measured = ((a, b, spelling_errors(a, b)) for a, b in product(left, right))
+    assert matched(spark, left, right, SPELLING) == sorted(p for p in measured if p[2] is not None)
+
+
+def test_short_names_must_be_spelled_alike(spark, make_tables):
+    customers = ["Li Na", "Li Ne", "Lin Na", "Ana Ruiz", "Ana Ruiz Ltd"]
+    tables = make_tables(
+        core_customer=[{"customer_seq": n, "english_name": c} for n, c in enumerate(customers)],
+        list_entry=[LISTED | {"entry_id": 1, "entry_name": "Na Li", "native_name": "Ruiz Anna"}],
+        code_lookup=[code("SETTING", "SHORT_NAME_LENGTH", "5")],
+    )
+    found = queries.customer_name_screening(spark, tables.folder)
+    assert rows(found, "party_name", "typos") == [("ANA RUIZ", 1), ("LI NA", 0)]
+
+
+def test_the_sample_customers_give_what_all_pairs_give(spark, data_root):
+    tables = SourceTables(spark, data_root / "sf0.001")
+    codes = {(row.code_set, row.code): row for row in tables["code_lookup"].collect()}
+    short = int(codes["SETTING", "SHORT_NAME_LENGTH"].label)
+    parties, listed = set(), defaultdict(set)
+    for entry in tables["list_entry"].where("store <> 'INCOMING' AND deleted = 'N'").collect():
+        group = codes.get((f"{entry.store}_GROUP", str(entry.group_no)))
+        if not group or group.kind not in ("2", "6", "7"):
+            for spelling in (entry.entry_name, entry.native_name):
+                listed[plainly_cleaned(spelling)].add(entry.entry_id)
+    aliases = rows(tables["customer_alias"], "customer_seq", "alias_name")
+    for customer in tables["core_customer"].collect():
+        people = [("CUSTOMER", customer), *(("HOLDER", h) for h in customer.holders or [] if h)]
+        spellings = [(o, p[name]) for o, p in people for name in ("english_name", "native_name")]
+        spellings += [("ALIAS", alias) for seq, alias in aliases if seq == customer.customer_seq]
+        parties |= {(customer.customer_seq, o, plainly_cleaned(name)) for o, name in spellings}
+    expected = [
+        (seq, origin, name, other, typos, len(entries))
+        for (seq, origin, name), (other, entries) in product(parties, listed.items())
+        if name and (typos := spelling_errors(name, other)) is not None
+        if typos == 0 or min(len(name), len(other)) > short
+    ]
+    assert rows(queries.customer_name_screening(spark, tables.folder)) == sorted(expected) != []

@@ -227,3 +227,19 @@ def test_one_wrong_header_refuses_the_whole_import(tmp_path, warehouse, header):
     with pytest.raises(Exception, match="wrong.csv"):
         manual.import_manual_list(warehouse, f"{tmp_path}/*.csv")
     assert reopened(warehouse).version == 0
+
+
+def test_a_later_sync_writes_only_the_groups_it_owns(make_tables, warehouse):
+    listed = {"entity_id": 1, "aliases": [{"alias_name": "Made Up", "property_bits": 1}]}
+    groups = [("GLOBAL", 1), ("GLOBAL", None), ("BRANCH", 5), *[("GLOBAL", 9)] * 50]
+    held = [{"entry_id": n, "store": s, "group_no": g} for n, (s, g) in enumerate(groups)]
+    tables = make_tables(feed_entity=[listed], list_entry=held)
+
+    def written(store: str, group_no: int) -> int:
+        targets = sync.list_targets({"primary": (store, group_no)})
+        with warehouse.publish() as out:
+            return sync.write_sync(tables, warehouse, out, targets, Stamp(), False).count
+
+    assert [written("GLOBAL", 1), written("BRANCH", 5), written("GLOBAL", 1)] == [54, 55, 2]
+    sizes = reopened(warehouse).read(sync.ENTRIES).groupBy("store", "group_no").count()
+    assert mapping(sizes, "group_no", "count") == {None: 1, 1: 2, 5: 2, 9: 50}
