@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.catalog import QUERIES
 from ledgersift.functions.dates import Period
-from ledgersift.operators.similarity import Tolerance
-from ledgersift.plans.feeds import delivery, deposits
+from ledgersift.operators.similarity import SPELLING, Tolerance
+from ledgersift.plans.feeds import delivery, deposits, party_sync, wire_totals
 from ledgersift.plans.feeds.layouts import ACCOUNT_INTERFACES, Layout
 from ledgersift.plans.feeds.rates import latest_rates
 from ledgersift.plans.messages import manifest, requests
@@ -96,8 +96,9 @@ RUN_ID = option("--run-id", "the migration wave", default=MigrationOptions.run_i
 TABLE = option("table", "name of a published table")
 LISTS = option("--lists", "read the watchlists that sync-watchlists published to this folder")
 TOLERANCE = together(
-    option("--typos", "errors to forgive in a name", type=int, default=Tolerance.typos),
-    option("--similarity", "share that must agree", type=float, default=Tolerance.similarity),
+    option("--typos", "errors to forgive in a name", type=int, default=SPELLING.typos),
+    option("--similarity", "share that must agree", type=float, default=SPELLING.similarity),
+    option("--reworded", "forgive legal forms, spacing and an extra word", action="store_true"),
 )
 LAYOUTS = option(
     "--layouts",
@@ -239,6 +240,18 @@ def deliver_csv(spark: SparkSession, args: Namespace) -> None:
         print(f"{feed}: {load.count} rows")
 
 
+@command(DATA, OUT, ACTOR, AT)
+def sync_parties(spark: SparkSession, args: Namespace) -> None:
+    """Apply the shareholder feed to the monitored parties, and list the customers to rescore."""
+    party_sync.sync_parties(*_ends(spark, args), _stamp(args)).groupBy("outcome").count().show()
+
+
+@command(DATA, OUT)
+def total_wires(spark: SparkSession, args: Namespace) -> None:
+    """Replace customers' monthly wire records, for the months that the transactions cover."""
+    print(f"{wire_totals.publish_monthly_totals(*_ends(spark, args))} wires were left out")
+
+
 @command(
     DATA,
     OUT,
@@ -435,7 +448,7 @@ def _entries(tables: SourceTables, args: Namespace) -> DataFrame:
 
 
 def _tolerance(args: Namespace) -> Tolerance:
-    return Tolerance(args.typos, args.similarity)
+    return Tolerance(args.typos, args.similarity, args.reworded)
 
 
 def _stamp(args: Namespace) -> Stamp:

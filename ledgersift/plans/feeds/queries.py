@@ -10,11 +10,14 @@ from ledgersift.functions.dates import compact_text
 from ledgersift.operators.rows import union_all
 from ledgersift.plans.feeds import credit, customers, delivery, deposits, parties, transactions
 from ledgersift.plans.feeds.layouts import ACCOUNT_INTERFACES
+from ledgersift.plans.feeds.party_sync import sync_parties
 from ledgersift.plans.feeds.rates import latest_rates
+from ledgersift.plans.feeds.wire_totals import MONTHLY_TOTALS, publish_monthly_totals
 from ledgersift.runtime import scratch_folder
 from ledgersift.sources.csv_files import read_text_csv
 from ledgersift.sources.tables import SourceTables
-from ledgersift.stamp import DEFAULT_RUN_DATE, processing_date
+from ledgersift.sources.warehouse import Warehouse
+from ledgersift.stamp import DEFAULT_RUN_DATE, Stamp, processing_date
 
 
 def daily_feed_batch(
@@ -107,6 +110,11 @@ def stale_related_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     return parties.stale_parties(tables["customer_master"], tables["core_customer"], shareholders)
 
 
+def related_party_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monitored party after the shareholder feed has inserted, revived and deleted some."""
+    return sync_parties(SourceTables(spark, data_dir), Warehouse.scratch(spark), Stamp())
+
+
 def latest_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's latest book rate in US dollars."""
     return latest_rates(SourceTables(spark, data_dir).codes)
@@ -136,6 +144,13 @@ def wire_feed(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_D
     return _planned(spark, data_dir, run_date, "wire_feed")
 
 
+def wire_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's wires per month in US dollars: overall, domestic and foreign."""
+    warehouse = Warehouse.scratch(spark)
+    publish_monthly_totals(SourceTables(spark, data_dir), warehouse)
+    return warehouse.read(MONTHLY_TOTALS)
+
+
 def other_transaction_feed(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

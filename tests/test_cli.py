@@ -35,7 +35,9 @@ def cli(spark, data_root, tmp_path):
         ("unite-regions --pattern {root}/{{region}}/events.parquet --regions sf0.001", "events"),
         ("report-high-risk {data} --lowest 60", "overview"),
         ("extract-filings {data} --wanted {files}/wanted.csv", "filings"),
-        ("screen-names {data} --typos 2", "name_matches"),
+        ("screen-names {data} --typos 2 --similarity 0.66 --reworded", "name_matches"),
+        ("sync-parties {data}", "customers_to_rescore"),
+        ("total-wires {data}", "wire_monthly_totals"),
         ("compare-replays {data} " + REPLAYS, "one_sided_hits"),
         ("prepare-json-requests {data} --files {files} --prefix X", "requests"),
         ("prepare-soap-requests --files {files} --prefix X", "requests"),
