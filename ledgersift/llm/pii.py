@@ -1,15 +1,20 @@
 """Find and redact personal data: fixed patterns, and what a skip-chain CRF adds to them.
 
-The CRF finds names, secrets and identity numbers by their context, and carries each finding to the
-word's other mentions in the document. Tagging is one pass over whole texts without a shuffle.
-Every row is tagged on its own, so ids and repeated rows play no part. A null text has no spans and
-stays null.
+The CRF labels every word. It finds names, secrets and identity numbers by their context, and
+carries each finding to the word's other mentions in the document. Tagging is one pass without a
+shuffle, and a text of any length is one graph.
+
+Every row is tagged on its own, so ids play no part and repeated rows get the same spans. A null or
+empty text has no spans and stays as it is. A word that is as likely outside as not stays. An empty
+table gives no rows, and other columns pass through.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,93 +22,104 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm.frames import bounded_sample, readable_text, with_text
-from ledgersift.llm.pii_examples import INTRODUCTIONS, Example, planted_examples
+from ledgersift.llm.frames import readable_text, with_text
+from ledgersift.llm.pii_examples import KINDS, Echo, Example, planted_examples
 from ledgersift.llm.pii_patterns import Span, pattern_spans
-from ledgersift.llm.skip_chain import OUTSIDE, SkipChainCrf, Tokens
+from ledgersift.llm.pii_tokens import GLUE, JOINER, SPACE, read_tokens, words_of
+from ledgersift.llm.sampling import sample_texts
+from ledgersift.llm.skip_chain import SkipChainCrf
 from ledgersift.llm.tuples import arrow_schema
-from ledgersift.llm.words import (
-    ALPHANUMERIC,
-    combine,
-    hash_strings,
-    split_words,
-    text_bytes,
-    text_slabs,
-)
-
-LABELS = (None, *INTRODUCTIONS)
-
-_SPANS = "array<struct<kind string, start long, end long>>"
-_SLAB_BYTES = 2 << 20
-_WITH_DIGITS = 3
-_WORD_BYTES = ALPHANUMERIC | (np.arange(256) == ord("_"))
-
-
-def fit_tagger(examples: Sequence[Example]) -> SkipChainCrf:
-    """Fit the CRF to texts with their spans, whose kinds are among ``LABELS``."""
-    reading = _read(pa.array([text for text, _ in examples], pa.string()))
-    labels = np.full(len(reading.rows), OUTSIDE)
-    places = reading.rows << 32 | reading.starts
-    for row, (_, spans) in enumerate(examples):
-        for kind, start, end in spans:
-            inside = slice(*np.searchsorted(places, [row << 32 | start, row << 32 | end]))
-            labels[inside] = LABELS.index(kind)
-    return SkipChainCrf.fit(reading.tokens, labels, len(LABELS))
+from ledgersift.llm.words import Words, text_bytes, text_slabs
+
+_FINDINGS = "spans array<struct<kind string, start long, end long>>, converged boolean"
+_SLAB_BYTES = 1 << 19
+_BATCH_EXAMPLES = 150
+_ORDINARY_USES = 10
+
+# A secret takes in what touches it, so that no symbol or further part of it is left behind.
+_SECRET_LEADS = "!#$%&*+/?@^_~-"
+_SECRET_TAIL = re.compile(r"""(?:[^\s"'`“”‘’<>]*[^\s"'`“”‘’<>.,;:)\]}])?""")
+_QUOTED_TAIL = re.compile(r'[^"\r\n]*+(?="(?!\w))')
+
+
+@dataclass(frozen=True)
+class Tagger:
+    """The CRF, and the ``ordinary`` words, which are frequent and at times in lower case."""
+
+    crf: SkipChainCrf
+    ordinary: pa.Array
+
+
+class Findings(NamedTuple):
+    spans: list[Span]
+    converged: bool
+
+
+def fit_tagger(examples: Sequence[Example]) -> Tagger:
+    """Fit the CRF to one or more texts with their spans and echoes, of the ``KINDS``."""
+    ordinary = _ordinary_words(pa.array([text for text, _ in examples], pa.string()))
+    count = -(-len(examples) // _BATCH_EXAMPLES)
+    batches = [_labelled(examples[first::count], ordinary) for first in range(count)]
+    return Tagger(SkipChainCrf.fit(*zip(*batches)), ordinary)
 
 
 def learn_tagger(
     documents: DataFrame,
     annotated: Sequence[Example] = (),
-    max_examples: int = 3_000,
-    example_chars: int = 300,
-) -> SkipChainCrf:
+    max_examples: int = 6_000,
+    max_bytes: int = 400_000,
+) -> Tagger:
     """Fit the CRF to ``annotated`` texts and to entities planted in this corpus's own prose.
 
-    The planted examples are excerpts of ``example_chars`` from at most ``max_examples`` documents.
+    ``max_examples`` entities are planted in a sample of whole texts, which is drawn until it has
+    ``max_bytes``. No single text above that size is drawn, so the sample stays below twice as much.
     """
-    texts = documents.select("doc_id", readable_text().alias("text"))
-    room = F.greatest(F.length("text") - example_chars, F.lit(1))
-    excerpt = F.substr("text", F.pmod(F.hash("doc_id"), room) + 1, F.lit(example_chars))
-    excerpts = [row[0] for row in bounded_sample(texts, "doc_id", max_examples, excerpt).collect()]
-    return fit_tagger([*annotated, *planted_examples(excerpts, max_examples)])
+    texts = documents.select(F.lit("prose").alias("label"), readable_text().alias("text"))
+    sample = sample_texts(texts.where(F.octet_length("text") <= max_bytes), max_bytes)
+    prose = sorted(row.text for row in sample.collect())
+    return fit_tagger([*annotated, *planted_examples(prose, max_examples)])
 
 
-def find_personal_data(documents: DataFrame, tagger: SkipChainCrf) -> DataFrame:
-    """Add ``spans``, or replace a column of that name: ``kind, start, end`` in code points.
+def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
+    """Add ``spans`` and ``converged``, or replace columns of those names.
 
-    Spans are ordered by start. All pattern matches are there, and may overlap each other; the
-    tagger's spans overlap nothing.
+    Spans are ``kind, start, end`` in code points, ordered by start, and may overlap. All pattern
+    matches are there, and each of the tagger's spans that covers anything more. ``converged`` is
+    false if message passing ran out of sweeps; the words still in doubt then count as entities.
     """
-    kind = arrow_schema(f"spans {_SPANS}").types[0]
+    kind = pa.struct(arrow_schema(_FINDINGS))
 
-    @F.arrow_udf(_SPANS)
+    @F.arrow_udf(_FINDINGS)
     def personal_spans(texts: pa.Array) -> pa.Array:
-        return pa.array([spans for _, spans in tag(texts, tagger)], kind)
+        return pa.array([findings for _, findings in tag(texts, tagger)], kind)
 
-    return documents.withColumn("spans", personal_spans(readable_text()))
+    found = personal_spans(readable_text())
+    return documents.withColumns({name: found[name] for name in Findings._fields})
 
 
-def redact(documents: DataFrame, tagger: SkipChainCrf) -> DataFrame:
+def redact(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Replace each span by its kind, such as ``[EMAIL]``. Overlapping spans become one."""
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        return pa.array((_masked(*found) for found in tag(texts, tagger)), pa.string())
+        masked = (_masked(text, found.spans) for text, found in tag(texts, tagger))
+        return pa.array(masked, pa.string())
 
     return with_text(documents, F.when(F.isnotnull("text"), redacted(readable_text())))
 
 
-def tag(texts: pa.Array, tagger: SkipChainCrf) -> Iterator[tuple[str, list[Span]]]:
-    """Each text of a batch with all its spans."""
+def tag(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, Findings]]:
+    """Each text of a batch with what was found in it."""
     for slab in text_slabs(texts, _SLAB_BYTES):
-        for text, learned in zip(texts[slab].to_pylist(), _learned_spans(texts[slab], tagger)):
+        labelled = _learned(texts[slab], tagger)
+        for text, (learned, converged) in zip(texts[slab].to_pylist(), labelled):
             spans = pattern_spans(text)
             if learned:
                 taken = np.zeros(len(text), bool)
                 for _, start, end in spans:
                     taken[start:end] = True
-                spans += [span for span in learned if not taken[span.start : span.end].any()]
-            yield text, sorted(spans, key=lambda span: span.start)
+                spans += [s for s in _completed(text, learned) if not taken[s.start : s.end].all()]
+            yield text, Findings(sorted(spans, key=lambda span: span.start), converged)
 
 
 def _masked(text: str, spans: list[Span]) -> str:
@@ -115,82 +131,65 @@ def _masked(text: str, spans: list[Span]) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def _learned_spans(texts: pa.Array, tagger: SkipChainCrf) -> list[list[Span]]:
-    reading = _read(texts)
-    labels = tagger.infer(reading.tokens).labels.argmax(axis=1)
-    found: list[list[Span]] = [[] for _ in range(len(texts))]
-    for at in np.flatnonzero(labels != OUTSIDE):
-        spans, start = found[reading.rows[at]], int(reading.starts[at])
-        if reading.tokens.follows[at] and labels[at - 1] == labels[at]:
-            start = spans.pop().start
-        spans.append(Span(LABELS[labels[at]], start, int(reading.ends[at])))
+def _learned(texts: pa.Array, tagger: Tagger) -> list[Findings]:
+    reading = read_tokens(texts, tagger.ordinary)
+    beliefs = tagger.crf.infer(reading.tokens)
+    entities = np.union1d(np.flatnonzero(beliefs.scores > 0) // len(KINDS), beliefs.unsettled)
+    kinds = beliefs.scores[entities].argmax(axis=1)
+    continued = (np.diff(entities, prepend=-2) == 1) & (np.diff(kinds, prepend=-1) == 0)
+    continued &= np.isin(reading.tokens.gaps[entities], [SPACE, JOINER, GLUE])
+
+    doubtful = set(_places(texts, reading.words, beliefs.unsettled)[0].tolist())
+    found = [Findings([], row not in doubtful) for row in range(len(texts))]
+    columns = *_places(texts, reading.words, entities), kinds, continued
+    for row, start, end, kind, goes_on in zip(*(column.tolist() for column in columns)):
+        spans = found[row].spans
+        spans.append(Span(KINDS[kind], spans.pop().start if goes_on else start, end))
     return found
 
 
-@dataclass(frozen=True)
-class _Reading:
-    """The open tokens of a batch, with the text and the code points that each lies in."""
-
-    tokens: Tokens
-    rows: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
+def _completed(text: str, spans: list[Span]) -> Iterator[Span]:
+    """Widen each secret to the end of its unbroken run, or of the double quotes that it opens."""
+    done = 0
+    for kind, start, end in spans:
+        if end <= done:
+            continue
+        if kind == "secret":
+            while start > done and text[start - 1] in _SECRET_LEADS:
+                start -= 1
+            quoted = text.endswith('"', 0, start) and _QUOTED_TAIL.match(text, end)
+            end = (quoted or _SECRET_TAIL.match(text, end)).end()
+        yield Span(kind, start, done := end)
+
+
+def _ordinary_words(texts: pa.Array) -> pa.Array:
+    words = words_of(texts)
+    folded, uses = pc.utf8_lower(words.vocabulary).dictionary_encode(), np.bincount(words.codes)
+    in_lower_case = uses * np.asarray(pc.utf8_is_lower(words.vocabulary))
+    lower, total = (np.bincount(folded.indices, counted) for counted in (in_lower_case, uses))
+    return folded.dictionary.filter((total >= _ORDINARY_USES) & (20 * lower >= total))
+
+
+def _labelled(examples: Sequence[Example], ordinary: pa.Array) -> tuple:
+    """The tokens of the examples, with marks for the kind of each and for the announced ones."""
+    texts = pa.array([text for text, _ in examples], pa.string())
+    reading = read_tokens(texts, ordinary)
+    rows, starts, _ = _places(texts, reading.words, np.arange(len(reading.words.codes)))
+    places = rows << 32 | starts
+    truth, announced = np.zeros((len(rows), len(KINDS))), np.zeros((len(rows), 1))
+    for row, (_, spans) in enumerate(examples):
+        for span in spans:
+            inside = slice(*places.searchsorted([row << 32 | span.start, row << 32 | span.end]))
+            truth[inside] = np.arange(len(KINDS)) == KINDS.index(span.kind)
+            announced[inside] = not isinstance(span, Echo)
+    return reading.tokens, truth, announced
 
 
-def _read(texts: pa.Array) -> _Reading:
-    """Plain lower-case words are context only: their label is fixed to be outside."""
-    words = split_words(texts, _WORD_BYTES, wide_punctuation=True)
+def _places(texts: pa.Array, words: Words, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text that each of these words is in, and its start and end there in code points."""
     data, offsets = text_bytes(texts)
-    folded, shapes = hash_strings(pc.utf8_lower(words.vocabulary)), _shapes(words.vocabulary)
-    at = np.flatnonzero(shapes[words.codes])
-    rows, starts, ends = words.rows[at], words.starts[at], words.ends[at]
-    first, last = words.bounds[rows], words.bounds[rows + 1] - 1
-
-    def nearby(table: np.ndarray, step: int) -> np.ndarray:
-        other = np.clip(at + step, first, last)
-        return table[words.codes[other]] * (other == at + step)
-
-    def gap_before(later: np.ndarray) -> np.ndarray:
-        """The first and last byte between two words and their number, up to three."""
-        begin, end = words.ends[np.maximum(later - 1, first)], words.starts[np.minimum(later, last)]
-        edges = data.take(begin, mode="clip").astype(int) << 8 | data[end - 1]
-        return (np.minimum(end - begin, 3) << 16 | edges) * (begin < end)
-
-    shape, word = nearby(shapes, 0), nearby(folded, 0)
-    before, after = gap_before(at), gap_before(at + 1)
-    previous, earlier, numeric = nearby(folded, -1), nearby(folded, -2), shape >= _WITH_DIGITS
-    templates = [
-        (shape,),
-        (word,),
-        (before,),
-        (previous,),
-        (previous, before),
-        (previous, earlier),
-        (earlier, nearby(shapes, -1), before),
-        (nearby(folded, 1), after),
-    ]
-    features = [combine(*parts, numeric + 2 * number) for number, parts in enumerate(templates)]
-    joiners = [1 << 16 | byte << 8 | byte for byte in b" -"]
-    follows = (np.diff(at, prepend=-2) == 1) & np.isin(before, joiners)
-    tokens = Tokens(np.stack(features), follows, combine(word, rows), words.codes[at])
-
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
-
-    def code_points(places: np.ndarray) -> np.ndarray:
-        return places - np.searchsorted(continuations, places)
-
-    origin = code_points(offsets)[rows]
-    return _Reading(tokens, rows, code_points(starts) - origin, code_points(ends) - origin)
-
-
-def _shapes(vocabulary: pa.Array) -> np.ndarray:
-    """0 for lower case; else a class by capitals or, with digits, by mixture and rough length."""
-
-    def flags(test: pa.Array) -> np.ndarray:
-        return test.to_numpy(zero_copy_only=False)
-
-    digits = flags(pc.match_substring_regex(vocabulary, "[0-9]"))
-    size = np.digitize(pc.utf8_length(vocabulary).to_numpy(), [5, 14])
-    numeric = _WITH_DIGITS + 3 * flags(pc.utf8_is_digit(vocabulary)) + size
-    cases = [digits, flags(pc.utf8_is_lower(vocabulary)), flags(pc.utf8_is_upper(vocabulary))]
-    return np.select(cases, [numeric, 0, 1], 2)
+    rows = words.bounds.searchsorted(at, "right") - 1
+    edges = offsets[rows], words.starts[at], words.ends[at]
+    origins, starts, ends = (edge - continuations.searchsorted(edge) for edge in edges)
+    return rows, starts - origins, ends - origins

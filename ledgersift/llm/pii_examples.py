@@ -1,8 +1,8 @@
 """Training examples for the tagger where nobody has annotated any.
 
-Invented names, secrets and identity numbers are planted in excerpts of the corpus, in phrases that
-introduce them and again without. Decoys of the same shapes are planted unlabelled, so that the
-tagger has to learn from context and repetition, not from shape.
+Invented names, secrets and identity numbers are planted in the corpus's own prose, in phrases that
+introduce them and again without. Decoys of the same shapes and in the same phrases are planted
+unlabelled, so that the tagger has to weigh shape, context and repetition together.
 """
 
 from __future__ import annotations
@@ -13,86 +13,233 @@ from collections.abc import Iterator, Sequence
 from random import Random
 
 from ledgersift.llm.pii_patterns import Span
+from ledgersift.llm.pii_tokens import PARTICLES
 
-Example = tuple[str, Sequence[Span]]
 
-# Phrases that introduce a value of each kind, in English, French, German and Spanish.
-INTRODUCTIONS = {
-    "person": (
-        "Mr. {}|Mrs. {}|Ms. {}|Mr {}|Dr. {}|Prof. {}|my name is {}|Name: {}|Dear {},|signed by {}"
-        "|written by {}|please contact {}|Regards, {}|Sincerely, {}|the patient {}|Mme {}"
-        "|Monsieur {}|je m'appelle {}|Herr {}|Frau {}|ich heiße {}|Sr. {}|Sra. {}|me llamo {}"
-    ),
-    "secret": (
-        'password: {}|password = "{}"|my password is {}|token = "{}"|token: {}|api_key = "{}"'
-        "|API key: {}|secret={}|Bearer {}|mot de passe : {}|Passwort: {}|contraseña: {}"
-    ),
-    "id_number": (
-        "SSN {}|SSN: {}|social security number {}|passport {}|passport number {}|tax id: {}"
-        "|licence number {}|account number {}|IBAN {}|passeport {}|Ausweisnummer {}|DNI {}"
-    ),
-}
-# Phrases around harmless values that look like each kind.
-DECOYS = {
-    "person": (
-        "in {}|near {}|the {} river|the {} License|from {}|at {},|{} Ltd|{} is large.|and {}|of {}"
-        "|Title: {}|with {}|by {}|to {}|{}|Done. {}"
-    ),
-    "secret": 'commit {}|checksum: {}|build = "{}"|file {}.bin|revision {}|model {}|id={}|{}',
-    "id_number": "order {}|order number {}|ISBN {}|part no. {}|invoice: {}|from {} to|about {}|{}",
-}
+class Echo(Span):
+    """A span that is an entity only because it repeats one from elsewhere in its text."""
+
+
+Example = tuple[str, Sequence[Span]]
+# A phrase, the value for its braces, and the value's kind unless it is harmless.
+Mention = tuple[str, str, str | None]
+
+KINDS = ("person", "secret", "id_number")
+
+# What announces a value of each kind, in English, French, German and Spanish.
+_TITLES = "Mr Mrs Ms Dr Prof Professor Mme Monsieur Madame Herr Frau Sr Sra Señor".split()
+_NAMINGS = (
+    "my name is {}|his name is {}|her name is {}|name was {}|surname: {}|je m'appelle {}"
+    "|ich heiße {}|mein Name ist {}|me llamo {}"
+).split("|")
+_ADDRESSES = (
+    "Name: {}|From: {}|To: {}|Cc: {}|Author: {}|Contact: {}|Patient: {}|Attn: {}|Signed-off-by: {}"
+    "|Dear {},|Hi {},|Hello {},|signed by {}|written by {}|reviewed by {}|please contact {}"
+    "|Regards, {}|Regards,\n{}|Sincerely, {}|Sincerely,\n{}|the patient {}|my colleague {}"
+).split("|")
+_PASSWORDS = "password|passwd|pwd|passphrase|mot de passe|Passwort|contraseña".split("|")
+_KEYS = "secret|token|apikey|api_key|API key|access_key|secret_key|Bearer".split("|")
+_PAPERS = (
+    "SSN|social security number|passport|passport number|passport no.|tax id|licence number"
+    "|license number|account number|IBAN|passeport|Ausweisnummer|DNI"
+).split("|")
+_ASSIGNMENTS = (
+    """%s: {}|%s={}|%s = "{}"|%s = '{}'|"%s": "{}"|%s is {}|%s is "{}"|%s {}"""
+).split("|")
+# Phrases that often, but not only, go with a person. It takes several to make one.
+_HINTS = (
+    "{} said|{} wrote|{} replied|{} agreed|said {}|asked {}|told {}|met {}|thanked {}"
+).split("|")
+_NEUTRAL = ("{}", "{}'s", "({})")
+
+# What stands around harmless values that look like each kind.
+_PLACES = (
+    "in {}|near {}|the {} river|the {} License|from {}|at {},|{} Ltd|{} is large.|and {}|of {}"
+    "|Title: {}|Subject: {}|with {}|by {}|to {}|{}|Done. {}|{}'s"
+).split("|")
+_CODES = "commit|checksum|build|file|model|id|key|sort key|result".split("|")
+_COUNTS = "order|order number|serial number|number|ISBN|part no.|invoice|id".split("|")
+# Everyday words that follow the same phrases as an entity does.
+_ROLES = (
+    "all everyone sir madam customer customers client user users team colleague colleagues friend"
+    " friends reader readers member members manager support service sales admin staff student"
+    " students parents guest valued unknown anonymous world"
+).split()
+_EVERYDAY = (
+    "a about after again also an and are as at be because been but by can do for from has have he"
+    " here how i if in is it just my no not now of on only or our please s she so still that the"
+    " then there they this to too very was we what when which who will with you your changed"
+    " correct empty expired false incorrect invalid missing none null required reset stored strong"
+    " true used valid weak wrong"
+).split()
 
 _SYLLABLES = [onset + vowel for onset in "bcdfghjklmnprstvwz" for vowel in "aeiouéö"]
+_ALPHANUMERIC = string.ascii_letters + string.digits
 
 
-def planted_examples(excerpts: Sequence[str], count: int, seed: int = 0) -> list[Example]:
-    """``count`` annotated texts, made by going round the excerpts.
+def planted_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[Example]:
+    """Cut the texts into ``count`` passages of equal length, and plant something in each.
 
-    An excerpt with an introduction of its own is passed over, as it may hold an unlabelled entity.
+    A passage that announces a value of its own is left blank, as that entity would have no label.
     """
-    phrases = "|".join(INTRODUCTIONS.values()).split("|")
-    cues = "|".join(re.escape(phrase.partition("{}")[0]) for phrase in phrases)
-    introduces, random = re.compile(rf"(?i)\b(?:{cues})").search, Random(seed)
-    excerpts = [excerpt for excerpt in excerpts if not introduces(excerpt)] or [""]
-    return [_planted(excerpts[number % len(excerpts)], random) for number in range(count)]
-
-
-def _planted(excerpt: str, random: Random) -> Example:
-    parts = [("{}", word, None) for word in excerpt.split(" ")]
-    for insertion in _insertions(random):
-        parts.insert(random.randint(0, len(parts)), insertion)
-    text, spans = "", []
-    for phrase, value, kind in parts:
-        # Without a comma, nobody could tell where an entity ends and the next name begins.
-        if spans and spans[-1].end == len(text) - 1 and not phrase.format(value)[:1].islower():
-            text = text[:-1] + ", "
-        if kind:
-            start = len(text) + phrase.index("{}")
-            spans.append(Span(kind, start, start + len(value)))
-        text += phrase.format(value) + " "
-    return text, spans
-
-
-def _insertions(random: Random) -> Iterator[tuple[str, str, str | None]]:
-    """Phrase, value and label of each mention of one entity and of two decoys."""
-    for genuine in (True, False, False):
-        kind = random.choice(["person", *INTRODUCTIONS])
-        value, label = _invented(kind, random), kind if genuine else None
-        yield random.choice((INTRODUCTIONS if genuine else DECOYS)[kind].split("|")), value, label
-        for _ in range(random.choice([0, 0, 0, 1, 2, 4])):
-            again = random.choice([value, *value.split(" ")])
-            yield "{}", again.upper() if random.random() < 0.2 else again, label
-
-
-def _invented(kind: str, random: Random) -> str:
-    def drawn(alphabet: Sequence[str], least: int, most: int) -> str:
-        return "".join(random.choices(alphabet, k=random.randint(least, most)))
-
-    if kind == "person":
-        return " ".join(drawn(_SYLLABLES, 2, 4).title() for _ in range(random.choice([1, 2, 2, 3])))
-    if kind == "secret":
-        alphabets = "0123456789abcdef", "0123456789ABCDEF", string.ascii_letters + string.digits
-        return drawn(random.choice(alphabets), 6, 48) + drawn(string.digits, 1, 2)
-    grouped = "-".join(drawn(string.digits, 2, 4) for _ in range(3))
-    lettered = drawn(string.ascii_uppercase, 0, 2) + drawn(string.digits, 7, 20)
-    return random.choice([grouped, lettered])
+    cues = [*_TITLES, *_PASSWORDS, *_KEYS, *_PAPERS]
+    cues += [phrase.partition("{}")[0].strip() for phrase in _NAMINGS + _ADDRESSES]
+    announces = re.compile(rf"(?i)\b(?:{'|'.join(map(re.escape, cues))})(?!\w)").search
+    words, inventor, examples = " ".join(texts).split(" "), _Inventor(seed), []
+    for number in range(count):
+        passage = words[len(words) * number // count : len(words) * (number + 1) // count]
+        examples.append(inventor.example([] if announces(" ".join(passage)) else passage))
+    return examples
+
+
+class _Inventor(Random):
+    def example(self, words: Sequence[str]) -> Example:
+        """The words with one entity and some decoys among them."""
+        parts: list[Mention] = [("{}", word, None) for word in words]
+        entity = self.choice([self.person, self.person, self.secret, self.id_number])
+        decoys = *self.place(), *self.code(), *self.false_alarm(), *self.clutter()
+        for mention in (*entity(), *decoys):
+            parts.insert(self.randint(0, len(parts)), mention)
+        text, spans = "", []
+        for phrase, value, kind in parts:
+            # Without a break, nobody could tell where one name ends and the next begins.
+            piece, last_word = phrase.format(value), text[-40:-1].rpartition(" ")[2]
+            beside = kind and piece.startswith(value) or spans and spans[-1].end == len(text) - 1
+            if text and beside and not (last_word.islower() or piece[:1].islower()):
+                text = text[:-1] + self.choice([", ", ". ", "\n"])
+            if kind:
+                start, mark = len(text) + phrase.index("{}"), Echo if phrase in _NEUTRAL else Span
+                spans.append(mark(kind, start, start + len(value)))
+            planted = phrase != "{}" or bool(kind)
+            text += piece + self.choice([" "] * 8 + [". ", ", ", "\n"] * planted)
+        return text, spans
+
+    def person(self) -> Iterator[Mention]:
+        """One that is hinted at, in lower case, named by an everyday word, or plainly announced."""
+        name, title = self.name(), self.choice(_TITLES) + self.choice([". ", " "])
+        style = self.random()
+        if style < 0.12:
+            phrases = self.sample(_HINTS, self.randint(3, 4))
+        elif style < 0.25:
+            name = " ".join(self.word() for _ in range(self.randint(1, 2)))
+            phrases = [self.choice(_NAMINGS) + self.choice([",", ".", "\n", f" {self.everyday()}"])]
+        elif style < 0.3:
+            name, phrases = self.word(), [self.choice(["mr. {}", "mrs. {}", "dr. {}"])]
+        elif style < 0.35:
+            name = self.everyday().title() + self.choice(["", f" {self.surname()}"])
+            phrases = [title + self.choice(_NEUTRAL[:2])]
+        else:
+            phrases = [self.choice([title + "{}", *self.choices(_NAMINGS + _ADDRESSES, k=2)])]
+        yield from ((self.recased(phrase), name, "person") for phrase in phrases)
+        if name.lower() not in _EVERYDAY:
+            yield from self.echoes(name, "person", [name.split()[-1]])
+        if not name.islower() and self.random() < 0.2:
+            yield "the {}", self.choice(re.findall(r"\w+", name)).lower(), None
+
+    def secret(self) -> Iterator[Mention]:
+        cue, forms, value = self.choice(_KEYS + _PASSWORDS), _ASSIGNMENTS, self.scramble()
+        if self.random() < 0.3:
+            cue, forms = self.choice(_PASSWORDS[:1] * 3 + _PASSWORDS), _ASSIGNMENTS[:-1]
+            value = self.choice([str, str, str.title])(self.word())
+        yield self.choice(forms) % self.recased(cue), value, "secret"
+        yield from self.echoes(value, "secret")
+
+    def id_number(self) -> Iterator[Mention]:
+        phrase = self.choice(["%s: {}", "%s is {}", "%s {}"]) % self.recased(self.choice(_PAPERS))
+        yield phrase, (value := self.number()), "id_number"
+        yield from self.echoes(value, "id_number")
+
+    def place(self) -> Iterator[Mention]:
+        yield self.choice(self.choice([_PLACES, _PLACES, _HINTS])), (name := self.name()), None
+        yield from self.echoes(name, None, [name.split()[-1]])
+
+    def code(self) -> Iterator[Mention]:
+        label, value = self.choice(
+            [
+                (self.choice(_CODES), self.scramble()),
+                (self.choice(_COUNTS), self.number()),
+                (self.word(), self.choice([self.scramble, self.number, self.word, self.surname])()),
+            ]
+        )
+        yield self.choice(_ASSIGNMENTS) % self.recased(label), value, None
+        yield from self.echoes(value, None)
+
+    def false_alarm(self) -> Iterator[Mention]:
+        """An announcement that no entity follows."""
+        address, cue = self.choice(_ADDRESSES), self.choice(_PASSWORDS * 2 + _KEYS + _PAPERS)
+        roles = " ".join(self.sample(_ROLES, self.randint(1, 2)))
+        phrase, value = self.choice(
+            [
+                (address, roles.title()),
+                (address, self.choice([self.word(), self.everyday()])),
+                (self.choice(_NAMINGS), self.everyday()),
+                (self.choice(_ASSIGNMENTS) % cue, self.everyday()),
+                (self.choice([cue, "the name", "number"]) + " {}", self.word()),
+                (self.choice(_TITLES).lower() + " {}", self.word()),
+                (self.choice([cue, re.findall(r"\w+", address)[-1]]) + ". {}", self.surname()),
+            ]
+        )
+        yield self.recased(phrase), value, None
+        yield "the {}", roles, None
+
+    def clutter(self) -> Iterator[Mention]:
+        """Everyday words, and now and then a heading, a compound, a path or a stammer."""
+        yield "{}", self.everyday(), None
+        if self.random() < 0.4:
+            words = [self.word()[: self.randint(1, 12)] for _ in range(self.choice([1, 8, 8]))]
+            words = self.choice([words] * 7 + [PARTICLES])
+            glue = self.choice([*"   -'/._", ". ", "! "])
+            case = self.choice([str, str.title, str.upper])
+            yield "{}", case(glue.join(self.choices(words, k=self.choice([2, 2, 3, 10])))), None
+
+    def echoes(self, value: str, kind: str | None, shorter: Sequence = ()) -> Iterator[Mention]:
+        """Further mentions without any context, and a piece of the value that is mere chance."""
+        for _ in range(self.choices([0, 1, 2, 4, 12], [60, 24, 10, 5, 1])[0]):
+            again = self.choice([value, *shorter])
+            respelled = self.choice([str] * 6 + [str.upper, str.title] * bool(shorter))(again)
+            yield self.choices(_NEUTRAL, [8, 1, 1])[0], respelled, kind
+        pieces = [piece for piece in re.findall(r"[^\W_]+", value) if len(piece) < 3]
+        if pieces and self.random() < 0.5:
+            yield "about {} or", self.choice(pieces), None
+
+    def name(self) -> str:
+        first, last = self.word().title(), self.surname()
+        middle = [self.word().title(), self.choice(PARTICLES), f"{first[2].upper()}."]
+        middle.append(self.choice(["van der", "de la", "von der"]))
+        names = [last, f"{first} {last}", f"{first} {self.choice(middle)} {last}"]
+        return self.choices(names, [3, 4, 3])[0]
+
+    def surname(self) -> str:
+        prefix = self.choice([""] * 12 + ["O'", "D’", "Mc", f"{self.word().title()}-"])
+        return prefix + self.word().title()
+
+    def scramble(self) -> str:
+        alphabet = self.choice(["0123456789abcdef", "0123456789ABCDEF", _ALPHANUMERIC])
+        parts = [self.drawn(alphabet, 4, 24) + self.drawn(string.digits, 1, 2) for _ in range(3)]
+        typed = [self.choice([str, str.title])(self.word()), self.drawn(string.digits, 1, 4)]
+        typed += [self.choice("!#$%&*+/?@_-") + self.drawn(_ALPHANUMERIC, 1, 4) for _ in range(2)]
+        return self.choice(
+            [
+                "".join(parts[: self.randint(1, 3)]),
+                self.choice("._-/").join(parts[: self.randint(1, 3)]),
+                f"{self.drawn(string.ascii_letters, 1, 4)}{self.choice('_-@$')}{parts[0]}",
+                "".join(typed[: self.randint(2, 4)]),
+            ]
+        )
+
+    def number(self) -> str:
+        groups = [self.drawn(string.digits, 2, 4) for _ in range(self.randint(3, 5))]
+        letters = self.drawn(string.ascii_uppercase, 1, 2) * (self.random() < 0.4)
+        return letters + self.choice(["", "", "-", "-", " "]).join(groups)
+
+    def word(self) -> str:
+        return self.drawn(_SYLLABLES, 2, 4)
+
+    def everyday(self) -> str:
+        return self.choice(_EVERYDAY)
+
+    def recased(self, phrase: str) -> str:
+        return self.choice([phrase, phrase, phrase.lower(), phrase.capitalize(), phrase.upper()])
+
+    def drawn(self, alphabet: Sequence[str], least: int, most: int) -> str:
+        return "".join(self.choices(alphabet, k=self.randint(least, most)))

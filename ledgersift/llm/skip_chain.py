@@ -1,158 +1,230 @@
 """A skip-chain conditional random field (Sutton and McCallum 2004) with loopy belief propagation.
 
-Chain edges join neighbouring tokens. Skip edges join the mentions of one word anywhere in a
-document, so that the mention with a telling context decides for those without. They form a star
-around that mention rather than a clique, which keeps the graph linear in the document's length. A
-word that nowhere looks like an entity on its own gets none. Repeated names of several words close
-loops in the graph.
+Every token has a label: outside, or one of some kinds of entity. Scores are log-odds against
+outside, and an edge adds its *bond* where both of its ends have the same kind.
+
+Chain edges join neighbouring tokens. Skip edges join all the mentions of a word in a document. They
+form a star around the most telling mention rather than a clique, which keeps the graph linear in
+the document's length; repeated names of several words close loops in it. A skip edge's bond depends
+on the words and contexts at both ends. So one clear mention decides for any number of neutral ones,
+several doubtful ones add up, and mere repetition makes no entity.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import cycle
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from ledgersift.llm.descent import descend
-from ledgersift.llm.words import run_starts
 
-OUTSIDE = 0
-_EDGE_KINDS = 3
-NEXT, SAME, SIMILAR = range(_EDGE_KINDS)
+# How many kinds of gap and of word the tokens may tell apart.
+GAP_KINDS, WORD_KINDS = 8, 4
+# A mention is doubtful, and then clear, from these log-odds of announcing an entity on its own.
+_DOUBTFUL, _CLEAR = -2.5, 0.5
+# A skip edge has no, one or two doubtful ends, or a clear one.
+_GRADES = 4
+_EDGE_KINDS = GAP_KINDS + 2 * WORD_KINDS * _GRADES
+# Short examples hardly restrain the bond of two neutral mentions, yet a long text sums thousands.
+_NEUTRAL_EDGES, _NEUTRAL_PENALTY = slice(GAP_KINDS, GAP_KINDS + 2 * WORD_KINDS), 400.0
 
-_MAX_SWEEPS = 10
-_DAMPING = 0.1
-_TOLERANCE = 0.02
+_UNDAMPED_SWEEPS, _DAMPING = 8, 0.5
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of some documents whose label is open, in reading order."""
+    """All tokens of some documents, in reading order."""
 
-    features: np.ndarray  # one row of feature hashes per template
-    follows: np.ndarray  # whether a token comes directly after the one before it
+    features: Sequence[np.ndarray]  # for each template, each token's feature
+    gaps: np.ndarray  # the kind of gap before each token; 0 starts a document
+    words: np.ndarray  # the kind of word that each token is
     likeness: np.ndarray  # equal for similar tokens of one document
     spelling: np.ndarray  # equal for tokens that are spelled the same
 
 
+class Edges(NamedTuple):
+    heads: np.ndarray
+    tails: np.ndarray
+    kinds: np.ndarray
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """Messages are passed until none would change by ``tolerance``, for ``max_sweeps`` at most."""
+
+    tolerance: float = 0.01
+    max_sweeps: int = 500
+
+
 @dataclass(frozen=True)
 class Beliefs:
-    """Marginal probabilities of each token's label and of the label pair on each edge."""
+    """The outcome of message passing. ``unsettled`` lists the nodes where it did not converge."""
+
+    scores: np.ndarray
+    messages: np.ndarray  # along all edges from their heads, and then from their tails
+    unsettled: np.ndarray
 
-    labels: np.ndarray
-    pairs: np.ndarray
-    edges: tuple[np.ndarray, np.ndarray, np.ndarray]
+    def agreements(self, edges: Edges, bonds: np.ndarray) -> np.ndarray:
+        """For each edge and kind of entity, the probability that both ends are of that kind."""
+        forth, back = np.split(self.messages, 2)
+        both = chances(self.scores[edges.heads] - back) * chances(self.scores[edges.tails] - forth)
+        bonded = both * np.exp(bonds)[edges.kinds]
+        return bonded / (1 + _row_sums(bonded - both))[:, None]
 
 
 @dataclass(frozen=True)
 class SkipChainCrf:
-    """Log-potentials: ``weights[feature, label]`` and ``couplings[edge kind, label, label]``.
+    """Log-potentials: ``weights[feature]`` and ``bonds[edge kind, entity kind]``.
 
     ``weights`` has a row for each of the known ``features``, and a last one of zeros for the rest.
+    Its first column scores how telling a token is on its own, and the others each kind of entity.
     """
 
     features: np.ndarray
     weights: np.ndarray
-    couplings: np.ndarray
+    bonds: np.ndarray
+    schedule: Schedule = Schedule()
 
     def infer(self, tokens: Tokens) -> Beliefs:
-        return _beliefs(_numbered(tokens, self.features), self.weights, self.couplings)
+        local = _scores(_numbered(tokens, self.features), self.weights)
+        return propagate(local[:, 1:], edges_of(tokens, local[:, 0]), self.bonds, self.schedule)
 
     @classmethod
     def fit(
         cls,
-        tokens: Tokens,
-        labels: np.ndarray,
-        width: int,
-        penalty: float = 0.25,
-        steps: int = 50,
-        min_count: int = 10,
+        batches: Sequence[Tokens],
+        truths: Sequence[np.ndarray],
+        announced: Sequence[np.ndarray],
+        penalty: float = 0.1,
+        epochs: int = 9,
+        min_count: int = 8,
     ) -> SkipChainCrf:
-        """Maximise the penalised likelihood of ``labels``, with beliefs in place of marginals.
+        """Maximise the penalised likelihood of the labels, with beliefs in place of marginals.
 
-        ``width`` is the number of labels. Features seen fewer than ``min_count`` times are left
-        out, or they would let the model learn its examples by heart.
+        A truth has a 0/1 column per kind of entity. ``announced`` has a single one, for the tokens
+        that their own context shows to be entities. A model without edges is first fitted to that,
+        and fixes the stars. Features seen fewer than ``min_count`` times are left out, or they
+        would let the model learn its examples by heart.
         """
-        seen, counts = np.unique(tokens.features, return_counts=True)
-        features, truth = seen[counts >= min_count], np.eye(width)[labels]
-        tokens, size = _numbered(tokens, features), len(features) + 1
-
-        def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            weights, couplings = np.split(point, [size * width])
-            return weights.reshape(size, width), couplings.reshape(_EDGE_KINDS, width, width)
-
-        def gradient(point: np.ndarray) -> np.ndarray:
-            beliefs = _beliefs(tokens, *unpack(point))
-            heads, tails, kinds = beliefs.edges
-            surplus = np.asfortranarray(beliefs.labels - truth)
-            pair_surplus = beliefs.pairs - truth[heads, :, None] * truth[tails, None, :]
-            by_weight = sum(_sums(numbers, surplus, size) for numbers in tokens.features)
-            by_weight[-1] = 0
-            by_coupling = _sums(kinds, pair_surplus.reshape(len(kinds), width**2), _EDGE_KINDS)
-            return np.append(by_weight, by_coupling) + penalty * point
-
-        start = np.zeros((size + _EDGE_KINDS * width) * width)
-        return cls(features, *unpack(descend(gradient, start, steps, rate=0.5)))
-
-
-def _numbered(tokens: Tokens, known: np.ndarray) -> Tokens:
-    numbers = pc.index_in(tokens.features.ravel(), pa.array(known)).fill_null(len(known))
-    return replace(tokens, features=numbers.cast("int64").to_numpy().reshape(tokens.features.shape))
-
-
-def _beliefs(tokens: Tokens, weights: np.ndarray, couplings: np.ndarray) -> Beliefs:
-    local = sum(weights.take(numbers, axis=0) for numbers in tokens.features)
-    heads, tails, kinds = _edges(tokens, 1 - _softmax(local)[:, OUTSIDE])
-    return Beliefs(*propagate(local, heads, tails, couplings[kinds]), (heads, tails, kinds))
+        everything = np.concatenate([row for tokens in batches for row in tokens.features])
+        seen, counts = np.unique(everything, return_counts=True)
+        features = seen[counts >= min_count]
+        numbers, size = [_numbered(tokens, features) for tokens in batches], len(features) + 1
+
+        no_edges = [Edges(*np.zeros((3, 0), int))] * len(batches)
+        telling, _ = _fitted(numbers, no_edges, announced, size, penalty, epochs)
+        graphs = [edges_of(own, _scores(n, telling)[:, 0]) for own, n in zip(batches, numbers)]
+        weights, bonds = _fitted(numbers, graphs, truths, size, penalty, epochs)
+        return cls(features, np.hstack([telling, weights]).astype(np.float32), bonds)
+
+
+def edges_of(tokens: Tokens, telling: np.ndarray) -> Edges:
+    """The chain, and a star for every repeated word around its first most ``telling`` mention."""
+    words = pa.array(tokens.likeness).dictionary_encode()
+    word, size = words.indices.to_numpy().astype(np.intp), len(words.dictionary)
+    best, hub = np.full(size, -np.inf, telling.dtype), np.full(size, len(word))
+    np.maximum.at(best, word, telling)
+    leading = np.flatnonzero(telling == best[word])
+    np.minimum.at(hub, word[leading], leading)
+
+    spokes = np.flatnonzero(hub[word] != np.arange(len(word)))
+    hubs = hub[word[spokes]]
+    doubtful = (telling > _DOUBTFUL).astype(int)
+    grades = np.where(telling[hubs] > _CLEAR, _GRADES - 1, doubtful[hubs] + doubtful[spokes])
+    respelled = tokens.spelling[hubs] != tokens.spelling[spokes]
+    skips = GAP_KINDS + 2 * (WORD_KINDS * grades + tokens.words[spokes]) + respelled
+    later = np.flatnonzero(tokens.gaps)
+    return Edges(*map(np.append, (later - 1, later, tokens.gaps[later]), (hubs, spokes, skips)))
 
 
 def propagate(
-    local: np.ndarray, heads: np.ndarray, tails: np.ndarray, couplings: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Sum-product message passing on any graph; gives the beliefs of its nodes and of its edges.
+    local: np.ndarray, edges: Edges, bonds: np.ndarray, schedule: Schedule = Schedule()
+) -> Beliefs:
+    """Sum-product message passing on any graph, given each node's ``local`` scores.
 
-    All messages are updated side by side, with damping. One that would hardly change is left as it
-    is, so a document's result does not depend on the others that are processed with it.
+    A sweep revisits only the messages whose sender has heard news, so the work follows the places
+    in doubt. A message that would hardly change is left as it is, and a document's result therefore
+    does not depend on the others that are processed with it.
     """
-    linked, ends = np.unique(np.stack([heads, tails]), return_inverse=True)
-    own, factors = local[linked], np.exp(couplings)
-    messages = np.zeros((2, len(heads), local.shape[1]))
-    for _ in range(_MAX_SWEEPS):
-        totals = own + _sums(ends.ravel(), messages.reshape(-1, local.shape[1]), len(linked))
-        from_head, from_tail = _softmax(totals.take(ends, axis=0) - messages)
-        to_head = np.einsum("eab,eb->ea", factors, from_tail)
-        to_tail = np.einsum("eab,ea->eb", factors, from_head)
-        proposed = np.log(np.stack([to_head, to_tail]))
-        change = proposed - proposed[..., :1] - messages
-        change[np.abs(change) < _TOLERANCE] = 0
-        if not change.any():
+    senders, receivers = np.append(edges.heads, edges.tails), np.append(edges.tails, edges.heads)
+    kinds, gains = np.tile(edges.kinds, 2), np.expm1(bonds)
+    scores, messages = local.astype(float), np.zeros((len(senders), local.shape[1]))
+
+    # Messages start at zero, and this bounds the first one that a node would send.
+    reach = np.expm1(np.abs(bonds)).max(axis=1)[kinds] * _row_sums(chances(local))[senders]
+    due = np.flatnonzero(reach >= schedule.tolerance)
+    for sweep in range(schedule.max_sweeps + 1):
+        replies = messages.take(due - len(edges.kinds), axis=0)
+        unaware = chances(scores.take(senders[due], axis=0) - replies)
+        change = np.log1p(unaware * gains.take(kinds[due], axis=0)) - messages.take(due, axis=0)
+        moving = np.flatnonzero(_row_sums(np.abs(change)) >= schedule.tolerance)
+        due, change = due[moving], change.take(moving, axis=0)
+        if not len(due) or sweep == schedule.max_sweeps:
             break
-        messages += (1 - _DAMPING) * change
-    scores = local.astype(float)
-    scores[linked] = totals
-    pairs = from_head[:, :, None] * factors * from_tail[:, None, :]
-    return _softmax(scores), pairs / pairs.sum(axis=(1, 2), keepdims=True)
-
-
-def _edges(tokens: Tokens, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Head, tail and kind of each edge, given how likely each token is an entity on its own."""
-    telling = np.isin(tokens.likeness, tokens.likeness[evidence > 0.5]).nonzero()[0]
-    mentions = telling[np.lexsort((-evidence[telling], tokens.likeness[telling]))]
-    is_hub = run_starts(tokens.likeness[mentions])
-    hubs, spokes = mentions[is_hub][np.cumsum(is_hub) - 1][~is_hub], mentions[~is_hub]
-    skips = np.where(tokens.spelling[hubs] == tokens.spelling[spokes], SAME, SIMILAR)
-    later = np.flatnonzero(tokens.follows)
-    kinds = np.append(np.full(len(later), NEXT), skips)
-    return np.append(later - 1, hubs), np.append(later, spokes), kinds
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    """Over the last axis, which is too short for NumPy to reduce along it efficiently."""
-    raised = np.exp(scores.T - reduce(np.maximum, scores.T))
-    return (raised / sum(raised)).T
+        stirred = np.zeros(len(scores), bool)
+        stirred[receivers[due]] = True
+        if sweep >= _UNDAMPED_SWEEPS:
+            stirred[senders[due]], change = True, (1 - _DAMPING) * change
+        messages[due] += change
+        for kind, news in enumerate(change.T):
+            np.add.at(scores[:, kind], receivers[due], news)
+        due = np.flatnonzero(stirred[senders])
+    return Beliefs(scores, messages, np.unique(receivers[due]))
+
+
+def chances(scores: np.ndarray) -> np.ndarray:
+    """The probability of each kind of entity; what they leave is that of being outside."""
+    odds = np.exp(np.minimum(scores, 80))
+    return odds / (1 + _row_sums(odds))[:, None]
+
+
+def _fitted(
+    numbers: Sequence[np.ndarray],
+    graphs: Sequence[Edges],
+    truths: Sequence[np.ndarray],
+    size: int,
+    penalty: float,
+    epochs: int,
+) -> list[np.ndarray]:
+    """The weights of ``size`` features and the bonds, learned from one batch after another."""
+    batches, width = cycle(zip(numbers, graphs, truths)), truths[0].shape[1]
+    penalties = np.full((size + _EDGE_KINDS, width), penalty)
+    penalties[size:][_NEUTRAL_EDGES] = _NEUTRAL_PENALTY
+
+    def gradient(point: np.ndarray) -> np.ndarray:
+        (features, edges, truth), (weights, bonds) = next(batches), np.split(point, [size])
+        beliefs = propagate(_scores(features, weights), edges, bonds)
+        surplus = np.tile(chances(beliefs.scores) - truth, (len(features), 1))
+        by_weight = _sums(features.ravel(), surplus, size)
+        by_weight[-1] = 0
+        pair_surplus = beliefs.agreements(edges, bonds) - truth[edges.heads] * truth[edges.tails]
+        by_bond = _sums(edges.kinds, pair_surplus, _EDGE_KINDS)
+        return np.vstack([by_weight, by_bond]) + penalties / len(graphs) * point
+
+    start = np.zeros_like(penalties)
+    return np.split(descend(gradient, start, epochs * len(graphs), rate=0.3), [size])
+
+
+def _numbered(tokens: Tokens, known: np.ndarray) -> np.ndarray:
+    numbers = pc.index_in(pa.chunked_array(tokens.features), pa.array(known)).fill_null(len(known))
+    return numbers.to_numpy().astype(np.intp).reshape(len(tokens.features), len(tokens.gaps))
+
+
+def _scores(numbers: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    total = weights.take(numbers[0], axis=0)
+    for more in numbers[1:]:
+        total += weights.take(more, axis=0)
+    return total
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """The rows are too short for NumPy to reduce along them efficiently."""
+    return sum(values.T)
 
 
 def _sums(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:

@@ -51,7 +51,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray, wide_punctuation: bool
     data, offsets = text_bytes(texts)
     inside = word_bytes[data]
     if wide_punctuation:
-        inside[_wide_punctuation(data)] = False
+        inside[wide_marks(data)] = False
     goes_on = np.zeros(len(data) + 1, bool)
     goes_on[1:-1] = inside[1:] & inside[:-1]
     goes_on[offsets] = False
@@ -63,7 +63,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray, wide_punctuation: bool
     return Words(words.dictionary, words.indices.to_numpy(), bounds, starts, ends)
 
 
-def _wide_punctuation(data: np.ndarray) -> np.ndarray:
+def wide_marks(data: np.ndarray) -> np.ndarray:
     """The bytes of U+0080 to U+00BF, U+2000 to U+203F and U+3000 to U+303F."""
     short = np.flatnonzero(data == 0xC2)
     long = np.flatnonzero(((data[:-1] | 1) == 0xE3) & (data[1:] == 0x80))

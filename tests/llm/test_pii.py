@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import replace
 from hashlib import sha256
 from itertools import product
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from ledgersift.llm.pii import find_personal_data, fit_tagger, learn_tagger, redact, tag
 from ledgersift.llm.pii_examples import planted_examples
 from ledgersift.llm.pii_patterns import PATTERN_KINDS, pattern_spans
+from ledgersift.llm.pii_tokens import read_tokens
 from ledgersift.llm.queries import personal_data
-from ledgersift.llm.skip_chain import NEXT, propagate
+from ledgersift.llm.skip_chain import GAP_KINDS, Edges, Schedule, chances, edges_of, propagate
 from tests.llm.support import documents, prose, with_clashing_columns
+from tests.llm.written_texts import EXACT, UNSEEN, VARIED, unmarked
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -52,14 +55,24 @@ def sentences(seed: int) -> str:
 
 @pytest.fixture(scope="module")
 def tagger():
-    return fit_tagger(planted_examples([sentences(seed) for seed in range(500)], 2000))
+    return fit_tagger(planted_examples([sentences(seed) for seed in range(600)], 6000))
 
 
 def found_in(text: str, tagger) -> list[tuple[str, str]]:
-    ((_, spans),) = tag(pa.array([text]), tagger)
+    ((_, (spans, _)),) = tag(pa.array([text]), tagger)
     return [(kind, text[start:end]) for kind, start, end in spans]
 
 
+def changed(tagger, **parts):
+    return replace(tagger, crf=replace(tagger.crf, **parts))
+
+
+def without_skip_edges(tagger):
+    bonds = tagger.crf.bonds.copy()
+    bonds[GAP_KINDS:] = 0
+    return changed(tagger, bonds=bonds)
+
+
 ATOMS = [*"@..  -+()aé1", "x.org", "255", "0256", "007", "1.2.3.4", "4111 1111", "1111", "+49 30"]
 
 
@@ -78,19 +91,60 @@ def test_skip_edges_carry_a_name_to_its_distant_mentions(tagger):
     text = f"é Zorbin left. {sentences(901)} “Dr. Quila Zorbin” {sentences(902)} so ZORBIN said"
     names = [("person", name) for name in ("Zorbin", "Quila Zorbin", "ZORBIN")]
     assert found_in(text, tagger) == names
-    chain_only = tagger.couplings * (np.arange(3) == NEXT)[:, None, None]
-    assert found_in(text, replace(tagger, couplings=chain_only)) == names[1:2]
+    assert found_in(text, without_skip_edges(tagger)) == names[1:2]
     assert found_in(text.replace("Dr.", "near"), tagger) == []
 
 
+@pytest.mark.parametrize("marked", EXACT)
+def test_compound_and_lower_case_entities_are_found_whole(tagger, marked):
+    text, entities = unmarked(marked)
+    assert found_in(text, tagger) == entities
+
+
+@pytest.mark.parametrize(("texts", "recall"), [(VARIED, 0.8), (UNSEEN, 0.6)])
+def test_precision_and_recall_on_written_texts(tagger, texts, recall):
+    pairs = [(found_in(text, tagger), entities) for text, entities in map(unmarked, texts)]
+    right = sum((Counter(found) & Counter(wanted)).total() for found, wanted in pairs)
+    found, wanted = (sum(map(len, side)) for side in zip(*pairs))
+    assert right >= 0.85 * found and right >= recall * wanted
+
+
+def test_doubtful_mentions_add_up_but_neutral_ones_do_not(tagger):
+    hints = ["we asked Zorbin for it.", "then Zorbin said no.", "so I thanked Zorbin again."]
+    assert [found_in(hint, tagger) for hint in hints] == [[], [], []]
+    assert found_in(" ".join(hints), tagger) == [("person", "Zorbin")] * 3
+    assert found_in(" ".join(hints), without_skip_edges(tagger)) == []
+
+    often = " and Zorbin is there" * 2000
+    assert found_in(often, tagger) == found_in("Zorbin " * 2000, tagger) == []
+    assert found_in("Dr. Zorbin" + often, tagger) == [("person", "Zorbin")] * 2001
+
+
+def test_every_word_is_a_node_and_every_repeat_has_an_edge(tagger):
+    texts = pa.array(["the cat and The Cat and the", "", "the"])
+    tokens = read_tokens(texts, tagger.ordinary).tokens
+    assert len(tagger.crf.infer(tokens).scores) == 8
+    edges = list(zip(*edges_of(tokens, np.array([0, 0, 0, 0, 1, 0, 0, 0.0]))[:2]))
+    assert edges == [*((at, at + 1) for at in range(6)), (4, 1), (0, 3), (2, 5), (0, 6)]
+
+
+def test_running_out_of_sweeps_is_reported_and_errs_on_the_safe_side(tagger):
+    texts = pa.array(["Dr. Zorbin left and Zorbin returned", "nothing"])
+    assert [found.converged for _, found in tag(texts, tagger)] == [True, True]
+    hurried = [found for _, found in tag(texts, changed(tagger, schedule=Schedule(max_sweeps=0)))]
+    assert [found.converged for found in hurried] == [False, True]
+    assert any(start <= 20 and end >= 26 for _, start, end in hurried[0].spans)
+
+
 def test_a_name_stays_within_its_document(tagger):
     texts = pa.array(["my name is Zorbin", "Zorbin is large", "ask Dr.", "Quila"])
-    assert [len(spans) for _, spans in tag(texts, tagger)] == [1, 0, 0, 0]
+    assert [len(found.spans) for _, found in tag(texts, tagger)] == [1, 0, 0, 0]
 
 
 def test_held_out_entities_are_found_with_few_false_alarms(tagger):
     examples = planted_examples([sentences(seed) for seed in range(600, 900)], 300, seed=1)
-    tagged = tag(pa.array([text for text, _ in examples]), tagger)
+    texts = pa.array([text for text, _ in examples])
+    tagged = [(text, found.spans) for text, found in tag(texts, tagger)]
     found, wanted = (
         {(row, span) for row, (_, spans) in enumerate(texts) for span in spans}
         for texts in (tagged, examples)
@@ -98,16 +152,17 @@ def test_held_out_entities_are_found_with_few_false_alarms(tagger):
     assert len(found & wanted) > 0.9 * max(len(found), len(wanted))
 
 
-def test_beliefs_on_a_loop_come_close_to_exact_marginals():
+@pytest.mark.parametrize(("tails", "error"), [([1, 2, 3, 4], 1e-6), ([1, 2, 3, 0], 0.02)])
+def test_beliefs_are_exact_on_a_chain_and_close_on_a_loop(tails, error):
     random = np.random.default_rng(7)
-    local, couplings = random.normal(size=(5, 3)), random.normal(size=(4, 3, 3)) / 2
-    heads, tails = np.array([0, 1, 2, 3]), np.array([1, 2, 3, 0])
-    exact = np.zeros((5, 3))
-    for labels in map(np.array, product(range(3), repeat=5)):
-        edges = couplings[range(4), labels[heads], labels[tails]]
-        exact[range(5), labels] += np.exp(local[range(5), labels].sum() + edges.sum())
-    beliefs, _ = propagate(local, heads, tails, couplings)
-    assert np.allclose(beliefs, exact / exact.sum(axis=1, keepdims=True), atol=0.02)
+    local, bonds = random.normal(size=(5, 2)), random.normal(size=(4, 2))
+    edges = Edges(np.arange(4), np.array(tails), np.arange(4))
+    marks = np.eye(3)[list(product(range(3), repeat=5))][..., 1:]
+    agreed = marks[:, edges.heads] * marks[:, edges.tails]
+    weights = np.exp((marks * local).sum(axis=(1, 2)) + (agreed * bonds).sum(axis=(1, 2)))
+    beliefs = propagate(local, edges, bonds, Schedule(tolerance=1e-9))
+    assert np.allclose(chances(beliefs.scores), np.average(marks, 0, weights), atol=error)
+    assert np.allclose(beliefs.agreements(edges, bonds), np.average(agreed, 0, weights), atol=error)
 
 
 def test_redaction_replaces_spans_and_nothing_else(spark, tagger):
@@ -117,6 +172,8 @@ def test_redaction_replaces_spans_and_nothing_else(spark, tagger):
         "": "",
         "😀 a.b@c.org, +1 2.3.4.5 6789": "😀 [EMAIL], [PHONE]",
         'so token = "9f3c0a77b2e14d05c8" it is': 'so token = "[SECRET]" it is',
+        "password: p@ss.word1!x2 ok": "password: [EMAIL] ok",
+        "?!": "?!",
         f"{long} 4111-1111-1111-1111": f"{long} [CARD]",
     }
     rows = [(None, text, masked) for text, masked in cases.items()] * 2
@@ -125,7 +182,7 @@ def test_redaction_replaces_spans_and_nothing_else(spark, tagger):
     assert redacted.dtypes == corpus.dtypes
     assert redacted.where("text <=> source AND n_chars <=> length(source)").count() == len(rows)
     sizes = [len(row.spans) for row in find_personal_data(corpus, tagger).collect()]
-    assert sorted(sizes) == [0, 0, 0, 0, 1, 1, 1, 1, 3, 3]
+    assert sorted(sizes) == [0] * 6 + [1, 1, 1, 1, 2, 2, 3, 3]
 
 
 def test_an_empty_corpus_still_yields_a_tagger(spark):
@@ -142,6 +199,6 @@ def test_the_sample_corpus_gets_its_patterns_and_secrets_and_little_else(spark,
         assert row[1:5] == tuple(sum(s.startswith(kind) for s in base) for kind in PATTERN_KINDS)
         secrets = [f"secret:{m.start(1)}:{m.end(1)}" for m in re.finditer(r'token = "(\w+)"', text)]
         spans = set(row.spans.split(",")) - {""}
-        assert spans >= {*base, *secrets}
+        assert spans >= {*base, *secrets} and row.n_spans == len(spans) and row.converged
         surplus += spans != {*base, *secrets}
     assert surplus <= len(texts) / 200
