@@ -5,11 +5,15 @@ shuffled, and those alone in all their buckets are finished. Only the others' wo
 to be verified on their full n-gram sets (see ``link_tiles``).
 
 Words are lower-cased runs without white space. A row with a null id, or without words, is linked to
-nothing. Every other row is a document of its own, so repeated rows are copies of each other.
+nothing. Every other row is a document of its own, so repeated rows are copies of each other. A very
+long text is compared whole, in a tile of few others. A pair exactly at the threshold is linked. An
+empty table gives no rows, and other columns never clash.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,18 +37,21 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     ``n_links`` counts the other documents that it is linked to, copies included. ``class_id`` is
     the least id that chains of links reach, and ``copy_of`` the least id with the same text.
     """
-    classified = _classified(BlockStore(documents.select("doc_id", "text")), similarity)
+    store = BlockStore(documents.select("doc_id", "text"))
+    classified = _classified(store, similarity, LinkFinder.links)
     return classified.select("doc_id", "class_id", "n_links", "copy_of")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each class, the first with the least id, with all its columns."""
     store = BlockStore(documents)
-    surplus = _classified(store, similarity).where("place <> keeper")
+    surplus = _classified(store, similarity, LinkFinder.connections).where("place <> keeper")
     return store.picked(surplus, inverse=True).select("row.*")
 
 
-def _classified(store: BlockStore, similarity: Similarity) -> DataFrame:
+def _classified(
+    store: BlockStore, similarity: Similarity, find: Callable[[LinkFinder], DataFrame]
+) -> DataFrame:
     """The classes, with each row's ``place`` and that of its class's first row as ``keeper``."""
     text = F.col("row.text")
     signature = F.unhex(F.sha2(text, 256)), F.octet_length(text), _buckets(similarity)
@@ -56,7 +63,7 @@ def _classified(store: BlockStore, similarity: Similarity) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.col("first.place"))
     )
-    findings = materialize(LinkFinder(store, texts, similarity).links())
+    findings = materialize(find(LinkFinder(store, texts, similarity)))
     known = texts.drop("buckets").join(_classes(findings, texts), "node", "left")
     rows = signed.selectExpr("place", "doc_id", "nvl2(doc_id, digest, NULL) AS digest")
     return lookup(rows, known, "digest").selectExpr(

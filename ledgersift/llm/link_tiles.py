@@ -9,6 +9,9 @@ A crowded home first gets a *core*: the texts within half the allowed distance o
 of n-grams. Jaccard distance is a metric, so these are all linked to each other and need not meet.
 A core therefore costs linear work, whatever its size. It is compared only with its home's
 stragglers and with the texts of neighbouring homes.
+
+Where only the classes are wanted, texts that are already connected need not meet either. A crowd
+then mingles in random cells first, and each large class that this yields serves as a core.
 """
 
 from __future__ import annotations
@@ -25,11 +28,14 @@ from pyspark.sql import functions as F
 from ledgersift.llm.frames import readable_text
 from ledgersift.llm.minhash import Banding, consensus_overlaps, overlaps
 from ledgersift.llm.shards import BlockStore
+from ledgersift.operators.graph import connected_components
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.rows import top_per_key
 from ledgersift.runtime import materialize, materialize_measured
 
+_LINKS = "node long, root long, links long"
 _CONSENSUS_VOTERS = 9
+_MINGLINGS = 2
 _TILE_SIDE_BYTES = 8 << 20
 # Beyond this many parts, a group's parts grow instead, up to this many times the usual size.
 _USUAL_PARTS, _MAX_GROWTH = 16, 6
@@ -69,23 +75,67 @@ class LinkFinder:
 
     def links(self) -> DataFrame:
         """Rows ``node, root, links``: some of a text's links, and a text that they lead to."""
+        members = self._members()
+        homes = self._dealt(self._homes(members), "cell", ["least"])[0]
+        homes, most = materialize_measured(homes, F.max("parts"))
+        cores = self._cores(homes.where("parts > 1")) if (most or 0) > 1 else homes.limit(0)
+        marked = homes.join(cores.selectExpr("node", "true AS core"), "node", "left")
+        residents = self._residents(marked.drop("parts"), "least", "core IS NOT NULL")
+        verified = self._in_tiles(self._stops(members, residents), _links_in_tile, _LINKS)
+        in_cores = residents.where("home.core").selectExpr("node", "root", "total - copies")
+        return verified.union(in_cores)
+
+    def connections(self) -> DataFrame:
+        """Like :meth:`links`, with the same classes, but the numbers of links mean nothing.
+
+        A crowd whose texts are each linked to some of the others costs linear work.
+        """
+        members = self._members()
+        crowd, size = materialize_measured(self._crowded(members, "bucket"), F.count("*"))
+        mingled = members.selectExpr("node", "node AS root", "0L AS links").limit(0)
+        if size:
+            classes = materialize(connected_components(self._mingled(crowd)))
+            mingled = classes.selectExpr("node", "component AS root", "0L AS links")
+        marked = self._homes(members).join(self._crowded(mingled, "root"), "node", "left")
+        # Negative names put the cores below all other homes, so that they never do the visiting.
+        placed = marked.selectExpr("node", "copies", "bytes", "coalesce(-1 - root, least) AS name")
+        residents = self._residents(placed, "name", "name < 0")
+        verified = self._in_tiles(self._stops(members, residents), _links_in_tile, _LINKS)
+        return verified.union(mingled)
+
+    def _members(self) -> DataFrame:
+        """Each ``node`` in each ``bucket`` that it shares, with that bucket's ``least`` node."""
         entries = self.texts.select("node", F.explode("buckets").alias("bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("node"), F.count("*"))
         shared = buckets.toDF("bucket", "least", "size").where("size > 1").drop("size")
-        members = materialize(lookup(entries, shared, "bucket", "inner"))
+        return materialize(lookup(entries, shared, "bucket", "inner"))
+
+    def _homes(self, members: DataFrame) -> DataFrame:
         homes = members.groupBy("node").agg(F.min("least").alias("least"))
-        sized = homes.join(self.texts.select("node", "copies", "bytes"), "node")
-        homes, most = materialize_measured(self._dealt(sized, "cell", ["least"])[0], F.max("parts"))
+        return homes.join(self.texts.select("node", "copies", "bytes"), "node")
 
-        cores = self._cores(homes.where("parts > 1")) if (most or 0) > 1 else homes.limit(0)
-        marked = homes.join(cores.selectExpr("node", "true AS core"), "node", "left")
-        divided = marked.withColumn("home", F.expr("struct(least, core IS NOT NULL AS core)"))
+    def _residents(self, nodes: DataFrame, name: str, is_core: str) -> DataFrame:
+        """Settle nodes in the cells of their homes, which have a ``root`` and a ``total``."""
+        divided = nodes.withColumn("home", F.expr(f"struct({name} AS least, {is_core} AS core)"))
         totals = F.min("node").alias("root"), F.sum("copies").alias("total")
-        residents = materialize(self._dealt(divided.drop("parts"), "cell", ["home"], *totals)[0])
-        stops = self._stops(members, residents)
-        verified = self._in_tiles(stops, _links_in_tile, "node long, root long, links long")
-        in_cores = residents.where("home.core").selectExpr("node", "root", "total - copies")
-        return verified.union(in_cores)
+        return materialize(self._dealt(divided, "cell", ["home"], *totals)[0])
+
+    def _crowded(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose key has more of them than fit in a cell."""
+        sizes = rows.groupBy(key).count().where(F.col("count") > self.similarity.tile_side)
+        return lookup(rows, sizes, key, "left_semi")
+
+    def _mingled(self, crowd: DataFrame) -> DataFrame:
+        """Verified edges ``a, b``. For each turn, a text joins one cell of one of its buckets."""
+        turns = crowd.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(_MINGLINGS))))
+        chosen = turns.groupBy("node", "turn").agg(F.expr("min(xxhash64(turn, bucket)) AS party"))
+        sized = chosen.join(self.texts.select("node", "bytes"), "node")
+        cell = "pmod(xxhash64(party, node), parts) AS cell"
+        tile = f"struct(party, false AS core, {cell}, 0 AS shift) AS tile"
+        dealt, _ = self._dealt(sized, "cell", ["party"])
+        stops = dealt.selectExpr("node", tile, "false AS visitor")
+        found = self._in_tiles(stops, _links_in_tile, _LINKS).where("node <> root")
+        return materialize(found.selectExpr("node AS a", "root AS b"))
 
     def _dealt(
         self, rows: DataFrame, name: str, group: list[str], *totals: Column

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -39,3 +42,28 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).count() == 0
+
+
+LONG, TWICE = (3, prose(3, 60_000), "web"), (4, prose(4, 70), None)
+NO_ID, NO_WORDS = (None, prose(5, 70), "web"), [(None, None, None), (1, None, "web"), (2, "", None)]
+ODD_ROWS = [*NO_WORDS, LONG, TWICE, TWICE, NO_ID]
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("quality_rules", NO_WORDS),
+        ("near_duplicates", [TWICE]),
+        ("decontamination", []),
+        ("personal_data", []),
+        ("source_mixing", NO_WORDS),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, dropped):
+    labels, items = [(None, None), (3, 1)], [(None, None), (0, "zz")]
+    folder = write_folder(spark, tmp_path, ODD_ROWS, labels, items)
+    given = spark.read.parquet(f"{folder}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, given, folder)
+    kept = [row[:3] for row in result.collect() if row.epoch in ("own", 0)]
+    assert Counter(kept) == Counter(ODD_ROWS) - Counter(dropped)
+    assert result.columns == given.columns
