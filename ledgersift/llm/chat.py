@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from ledgersift.llm.frames import let, text_or_empty
 from ledgersift.operators.joins import lookup
-from ledgersift.runtime import materialize
+from ledgersift.operators.numbering import number_rows
+from ledgersift.runtime import materialize, materialize_measured
+
+_PIECE = ("conv_id", "part", "piece")
 
 
 @dataclass(frozen=True)
@@ -58,16 +61,24 @@ class ChatTemplate:
         return F.concat(self.head(role), text, F.lit(self.closing + "\n"))
 
     def parse(self, rendered: Column) -> Column:
-        """The ``role, text`` of each turn. Every opening starts one; any other marker ends it."""
+        """The ``role, text`` of each turn; null unless the whole text follows the grammar."""
 
         def turn(piece: Column) -> Column:
+            content = piece
             for marker in (self.closing, *self.reserved):
-                piece = F.substring_index(piece, marker, 1)
-            halves = F.split(piece, re.escape(self.separator), 2)
-            return let(halves, lambda both: _turn(*(self.unescape(F.get(both, n)) for n in (0, 1))))
+                content = F.substring_index(content, marker, 1)
+
+            def read(halves: Column) -> Column:
+                role, text = F.get(halves, 0), F.get(halves, 1)
+                whole = piece == F.concat(role, F.lit(self.separator), text, F.lit(ending))
+                return F.when(whole, _turn(self.unescape(role), self.unescape(text)))
+
+            return let(F.split(content, re.escape(self.separator), 2), read)
 
-        pieces = F.split(rendered, re.escape(self.opening))
-        return F.transform(F.filter(pieces, lambda _, at: at > 0), turn)
+        ending, pieces = self.closing + "\n", F.split(rendered, re.escape(self.opening))
+        turns = F.transform(F.filter(pieces, lambda _, at: at > 0), turn)
+        opened = rendered.startswith(self.opening) | (rendered == "")
+        return let(turns, lambda found: F.when(opened & F.forall(found, F.isnotnull), found))
 
 
 def format_conversations(
@@ -76,30 +87,31 @@ def format_conversations(
     loss_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = 256,
 ) -> DataFrame:
-    """Rows ``conv_id, turn, role, text`` as ``conv_id, part, text, loss_spans, n_escaped``.
+    """Rows ``conv_id, turn, role, text`` as ``conv_id, part, piece, text, loss_spans, n_escaped``.
 
-    A part covers ``turns_per_part`` turn numbers, so an endless conversation is spread over many
-    rows and tasks; its parts concatenate in order. ``loss_spans`` holds the code points ``start``
-    up to ``end`` of each text by one of the ``loss_roles``. ``n_escaped`` counts the turns that
-    needed escaping. The job fails rather than emit a part that does not parse back.
+    A part covers ``turns_per_part`` turn numbers, and comes in several pieces if ties give it more
+    turns than that. So an endless conversation is spread over many rows and tasks, which
+    concatenate in order of part and piece. ``loss_spans`` holds the code points ``start`` up to
+    ``end`` of each text by one of the ``loss_roles``. ``n_escaped`` counts the turns that needed
+    escaping. The job fails rather than emit a row that does not parse back.
 
     A null role or text is empty, null turn numbers come last and null ids form one conversation.
-    Every row is a turn, also a repeated one; ties go by role, then text. Other columns are ignored.
+    Every row is a turn, also a repeated or very long one; ties go by role, then text. An empty
+    table gives no rows. Other columns are ignored.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     source = _turn(text_or_empty("role"), text_or_empty("text"))
     rows = turns.select("conv_id", number.alias("turn"), source.alias("source"))
-    rows = rows.withColumn("part", F.expr(f"turn DIV {turns_per_part}"))
-    rows = rows.repartition("conv_id", "part")
+    rows = _in_pieces(rows, turns_per_part).repartition(*_PIECE)
     safe = rows.withColumn("safe", _least_escaped(F.col("source"), template)).select("*", "safe.*")
 
     role, text = F.col("role"), F.col("text")
     rendered = template.render(role, text)
-    order = Window.partitionBy("conv_id", "part").orderBy("turn", "source")
+    order = Window.partitionBy(*_PIECE).orderBy("turn", "source")
     through = F.sum(F.length(rendered)).over(order.rowsBetween(Window.unboundedPreceding, 0))
     start = through - F.length(rendered) + F.length(template.head(role))
     placed = safe.withColumns({"start": start, "end": start + F.length(text), "rendered": rendered})
-    parts = placed.groupBy("conv_id", "part").agg(
+    parts = placed.groupBy(*_PIECE).agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "rendered", "source"))).alias("turns"),
         F.count_if("escaped").alias("n_escaped"),
     )
@@ -112,7 +124,7 @@ def format_conversations(
     trained = F.filter("turns", lambda turn: turn["source"]["role"].isin(list(loss_roles)))
     spans = F.transform(trained, lambda turn: turn.dropFields("rendered", "source"))
     joined = let(F.array_join("turns.rendered", ""), verified).alias("text")
-    return parts.select("conv_id", "part", joined, spans.alias("loss_spans"), "n_escaped")
+    return parts.select(*_PIECE, joined, spans.alias("loss_spans"), "n_escaped")
 
 
 def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -142,7 +154,7 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
         F.transform(template.parse(F.col("text")), spelled).alias("spelled"),
         F.array_join(F.transform("loss_spans", masked), "").alias("loss"),
     ).withColumn("turns", F.array_join("spelled", ""))
-    piece = F.struct("part", carried("turns"), carried("loss"))
+    piece = F.struct("part", "piece", carried("turns"), carried("loss"))
     return (
         lookup(read, materialize(counts.where("several > 1")), "key")
         .groupBy("conv_id")
@@ -165,6 +177,23 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
     )
 
 
+def _in_pieces(turns: DataFrame, size: int) -> DataFrame:
+    """Add ``part`` and ``piece``. Only the turns of overfull parts are sorted and numbered."""
+    rows = turns.selectExpr("*", f"turn DIV {size} AS part", "0L AS piece")
+    keyed = rows.withColumn("key", F.struct("conv_id", "part"))
+    sizes = keyed.groupBy("conv_id", "part").count().where(F.col("count") > size)
+    keys = sizes.select(F.struct("conv_id", "part").alias("key"))
+    overfull, found = materialize_measured(keys, F.count("*"))
+    if not found:
+        return rows
+    calm, tied = (lookup(keyed, overfull, "key", how) for how in ("left_anti", "left_semi"))
+    # The serial number lets a range of the sort end among equal rows.
+    stored = materialize(tied.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = number_rows(stored, ["key", "turn", "source", "serial"], "number")
+    cut = numbered.withColumn("piece", F.expr(f"(number - 1) DIV {size}"))
+    return calm.select(rows.columns).union(cut.select(rows.columns))
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

@@ -6,6 +6,7 @@ from hashlib import sha256
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift.llm.chat import ChatTemplate, conversation_digests, format_conversations
 from ledgersift.operators.rows import literal_rows
@@ -70,6 +71,24 @@ def test_an_endless_conversation_is_cut_into_parts(spark):
     assert sizes == [232, 256, 256, 256]
 
 
+def test_turns_without_numbers_are_cut_into_pieces_in_order(spark):
+    said = [f"{n % 7}" for n in range(1000)]
+    turns = literal_rows(spark, [(None, None, "user", text) for text in said], TURNS)
+    pieces = [row.text for row in format_conversations(turns).orderBy("part", "piece").collect()]
+    assert [piece.count("user") for piece in pieces] == [256, 256, 256, 232]
+    assert "".join(pieces) == "".join(f"<turn>user\n{text}</turn>\n" for text in sorted(said))
+
+
+def test_text_outside_the_grammar_does_not_parse(spark):
+    turn = "<turn>user\nhi</turn>\n"
+    broken = ["junk" + turn, turn + "junk" + turn, turn + "junk", turn[:-1]]
+    broken += ["<turn>user\nhi" + turn]
+    broken += ["<turn>user</turn>\n", turn.replace("hi", "<|endoftext|>"), turn + "</turn>\n", "x"]
+    cases = {"": [], turn * 2: [("user", "hi")] * 2} | dict.fromkeys(broken)
+    texts = literal_rows(spark, zip(cases), "text string")
+    assert dict(texts.select("text", ChatTemplate().parse(F.col("text"))).collect()) == cases
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(format_conversations(literal_rows(spark, [], TURNS))).count() == 0
 
