@@ -6,7 +6,8 @@ difference of their logits joins the loss (counterfactual logit pairing; Garg et
 model cannot learn that a group's name is an insult merely because insults were aimed at it.
 
 Scoring is one pass over whole texts without a shuffle, and uses nothing but the text. Null and
-empty texts get the score of a text with no evidence either way.
+empty texts get the score of a text with no evidence either way. Repeated rows get the same score,
+and count once in training. An empty table gives no rows, and other columns pass through.
 """
 
 from __future__ import annotations
@@ -57,13 +58,12 @@ _SLAB_BYTES = 4 << 20
 class Training:
     """The model is fitted on at most ``max_examples`` labelled documents.
 
-    It uses at most ``max_features`` features: those that are ``min_lift`` times as common under one
-    label as under the other, with a G-test above ``min_evidence``. ``fairness`` weighs the penalty
-    on the ``swaps`` copies of each text.
+    It uses every feature that is ``min_lift`` times as common under one label as under the other,
+    with a G-test above ``min_evidence``. ``fairness`` weighs the penalty on the ``swaps`` copies of
+    each text.
     """
 
     max_examples: int = 20_000
-    max_features: int = 20_000
     min_lift: float = 3.0
     min_evidence: float = 10.0
     penalty: float = 0.1
@@ -176,8 +176,7 @@ def _telling_features(sample: DataFrame, training: Training) -> tuple[np.ndarray
     prior = (toxic + 1) / (toxic + clean + 2)
     ratio = F.log((F.col("toxic") / prior + 2) / (F.col("clean") / (1 - prior) + 2))
     telling = (evidence > training.min_evidence) & (F.exp(F.abs(ratio)) >= training.min_lift)
-    best = counts.where(telling).orderBy(evidence.desc(), "feature")
-    chosen = best.limit(training.max_features).select("feature", ratio).toArrow().sort_by("feature")
+    chosen = counts.where(telling).select("feature", ratio).toArrow().sort_by("feature")
     return chosen[0].to_numpy(), chosen[1].to_numpy()
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -35,6 +37,38 @@ def test_swapping_groups_removes_false_alarms_on_neutral_mentions(spark):
     assert (fair.scores(abuse) >= 0.5).all()
 
 
+def test_scores_equal_those_of_a_dense_fit_by_newtons_method(spark):
+    random, training = Random(3), Training(min_lift=1, min_evidence=-1, penalty=1.0)
+    words = "gay women awful awfully rotten kind kindly table".split()
+    texts = [" ".join(random.choices(words, k=4)) for _ in range(60)]
+    toxic = np.array(["awful" in text or random.random() < 0.2 for text in texts])
+    labels = literal_rows(spark, enumerate(map(int, toxic)), LABELS)
+    model = learn_toxicity(documents(spark, enumerate(texts)), labels, training)
+
+    def parts(text: str) -> Counter:
+        forms = ([word, *(word[:n] for n in (4, 5, 6, 7)), word[-5:]] for word in text.split())
+        return Counter(part for form in forms for part in enumerate(form))
+
+    def counts(some: list[str]) -> np.ndarray:
+        return np.array([[parts(text)[name] for name in names] for text in some])
+
+    def vectors(some: list[str]) -> np.ndarray:
+        return np.c_[counts(some) * ratios / 1.04**0.75, np.ones(len(some))]
+
+    names, prior = list(parts(" ".join(texts))), (toxic.sum() + 1) / (len(texts) + 2)
+    holders = [(counts(texts)[side] > 0).sum(axis=0) for side in (toxic, ~toxic)]
+    ratios = np.log((holders[0] / prior + 2) / (holders[1] / (1 - prior) + 2))
+    copies = [copy for text in texts for copy in counterfactuals(text, training.identity_terms, 3)]
+    gaps = vectors(copies) - vectors(texts).repeat(3, axis=0)
+    stiffness = training.fairness * gaps.T @ gaps + np.diag([training.penalty] * len(names) + [0])
+    inputs, wanted, weights = vectors([*texts, ""]), np.append(toxic, 0), np.zeros(len(names) + 1)
+    for _ in range(20):
+        scores = 1 / (1 + np.exp(-inputs @ weights))
+        curvature = inputs.T * scores * (1 - scores) @ inputs + stiffness
+        weights -= np.linalg.solve(curvature, inputs.T @ (scores - wanted) + stiffness @ weights)
+    assert np.allclose(model.scores(pa.array([*texts, ""])), scores, atol=0.01)
+
+
 def test_counterfactuals_touch_whole_identity_terms_only():
     copies = counterfactuals("Men mend, many men", ["men", "women"], 2)
     assert copies[0] == "some mend, many some" and " mend, many " in copies[1]
