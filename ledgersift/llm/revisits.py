@@ -41,7 +41,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``unusable``: its date or URL is null or unreadable.
 
     Among responses of the same date the greatest record id wins. Repeated revisits give repeated
-    rows, and other columns are ignored.
+    rows, a payload of any length is returned whole, and an empty table gives no rows. Other columns
+    are ignored.
     """
     revisit = F.expr("warc_type = 'revisit' OR (warc_type = 'response' AND status = 304)")
     full = F.expr("warc_type = 'response' AND status = 200 AND truncated IS NOT TRUE")

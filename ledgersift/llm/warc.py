@@ -22,6 +22,9 @@ _RECORDS_PER_BATCH = 32
 
 # Query parameters that say how a visitor arrived, not what was asked for.
 _TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
+# The escapes of letters, digits and ``-._~``, which mean the same as those characters.
+_NEEDLESS_ESCAPE = r"(?i)^%(2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
+_ESCAPE = r"%\p{XDigit}{2}"
 _URL = r"(?is)^\s*<?https?://(?:[^/?#@]*@)?(?:www\.)?([^/?#>\s]+)([^?#>\s]*)(?:\?([^#>\s]*))?"
 
 
@@ -92,13 +95,37 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the addresses of a web resource; null if ``url`` is not HTTP or HTTPS.
 
     Scheme, credentials, ``www.``, default ports, fragment and tracking parameters go. The host is
-    lower-cased, an empty path becomes ``/`` and the parameters are sorted.
+    lower-cased, an empty path becomes ``/`` and the parameters are sorted. Escapes and dot segments
+    are normalised as in RFC 3986, section 6.2.2.
     """
     host, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3))
+    path, query = let(path, _plainly_escaped), let(query, _plainly_escaped)
     parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING_PARAMETER))
     site = F.nullif(F.regexp_replace(F.lower(host), r"\.?(:80|:443)?$", ""), F.lit(""))
     tail = let(F.array_join(F.sort_array(parameters), "&"), _after_question_mark)
-    return F.concat(site, F.regexp_replace(path, "^$", "/"), tail)
+    return F.concat(site, let(path, _without_dot_segments), tail)
+
+
+def _plainly_escaped(text: Column) -> Column:
+    def plain(piece: Column) -> Column:
+        escape = F.upper(F.substring(piece, 1, 3))
+        character = F.unhex(F.substring(piece, 2, 2)).cast("string")
+        start = F.when(piece.rlike(_NEEDLESS_ESCAPE), character).otherwise(escape)
+        return F.when(piece.rlike(f"^{_ESCAPE}"), F.overlay(piece, start, 1, 3)).otherwise(piece)
+
+    rewritten = F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), plain), "")
+    return F.when(text.contains("%"), rewritten).otherwise(text)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def step(so_far: Column, segment: Column) -> Column:
+        above, below = F.regexp_replace(so_far, r"/[^/]*\z", ""), F.concat_ws("/", so_far, segment)
+        return F.when(segment == "..", above).when(segment == ".", so_far).otherwise(below)
+
+    # A dot segment at the end leaves its slash behind.
+    segments = F.split(F.substr(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit(2)), "/")
+    walked = F.aggregate(segments, F.lit(""), step)
+    return F.when(path.contains("/.") | (path == ""), walked).otherwise(path)
 
 
 def _after_question_mark(query: Column) -> Column:

@@ -90,6 +90,9 @@ def test_urls_have_one_canonical_spelling(spark):
         "<https://shop.example.:8080/A/>": "shop.example.:8080/A/",
         "https://shop.example/p?gclid=1": "shop.example/p",
         "dns:shop.example": None,
+        "http://a/%7eb/%41%2f%zz%?%62=%c3%a9": "a/~b/A%2F%zz%?b=%C3%A9",
+        "http://a/c/../x/./.y//z/%2E%2E": "a/x/.y//",
+        "http://a/../..": "a/",
         None: None,
     }
     urls = literal_rows(spark, [(url,) for url in cases], "url string")
