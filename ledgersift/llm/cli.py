@@ -11,12 +11,16 @@ from ledgersift.filesystem import Location
 from ledgersift.llm.chat import format_conversations
 from ledgersift.llm.decontamination import ContaminationRule, drop_contaminated
 from ledgersift.llm.jaccard_join import drop_near_duplicates
+from ledgersift.llm.languages import identify_languages, learn_languages
 from ledgersift.llm.link_tiles import Similarity
+from ledgersift.llm.manifest import FIELDS, Manifest, build_manifest
 from ledgersift.llm.mixing import Recipe, mix_documents
 from ledgersift.llm.pii import learn_tagger, redact
 from ledgersift.llm.quality import keep_quality, learn_quality_rules
+from ledgersift.llm.ranking import Ranking, rank_documents
 from ledgersift.llm.repeats import remove_repeats
 from ledgersift.llm.revisits import resolve_revisits
+from ledgersift.llm.term_index import build_term_index
 from ledgersift.llm.token_counts import count_tokens, load_vocabulary
 from ledgersift.llm.toxicity import learn_toxicity, score_toxicity
 from ledgersift.llm.warc import read_warc
@@ -96,6 +100,30 @@ def _decontaminate(spark: SparkSession, args: Namespace) -> DataFrame:
     return drop_contaminated(documents, benchmark, ContaminationRule(args.window, args.slop))
 
 
+def _search(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rank the documents for each query by BM25."""
+    documents, queries = map(spark.read.parquet, (args.input, args.queries))
+    return rank_documents(build_term_index(documents), queries, Ranking(args.top))
+
+
+def _identify_languages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn from the rows that have a language, and add each document's most probable one."""
+    documents, examples = map(spark.read.parquet, (args.input, args.examples or args.input))
+    return identify_languages(documents, learn_languages(examples))
+
+
+def _prove(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store a Merkle manifest of the documents, print its root and give each row's proof."""
+    manifest = build_manifest(spark.read.parquet(args.input), args.manifest, args.fields)
+    print(f"root {manifest.root}")
+    return manifest.proofs()
+
+
+def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the rows in which the documents differ from a stored manifest."""
+    return Manifest(spark, args.manifest).differences(spark.read.parquet(args.input))
+
+
 def _source_weight(argument: str) -> tuple[str, float]:
     source, weight = argument.rsplit("=", 1)
     return source, float(weight)
@@ -144,4 +172,18 @@ def _parser() -> ArgumentParser:
     option("--benchmark", required=True, help="table of item_id and text")
     option("--window", type=int, default=ContaminationRule.window, help="words in a quotation")
     option("--slop", type=int, default=ContaminationRule.slop, help="other words allowed within it")
+
+    option = command("search", _search)
+    option("--queries", required=True, help="table of item_id and text")
+    option("--top", type=int, default=Ranking.top, help="documents per query")
+
+    option = command("identify-languages", _identify_languages)
+    option("--examples", help="table of text and lang to learn from; the input if not given")
+
+    option = command("prove", _prove)
+    option("--manifest", required=True, help="new folder for the manifest")
+    option("--fields", nargs="+", default=FIELDS, help="the columns to vouch for")
+
+    option = command("verify", _verify)
+    option("--manifest", required=True, help="folder that prove has written")
     return parser

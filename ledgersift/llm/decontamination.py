@@ -2,6 +2,9 @@
 
 A null or empty text has no words, in a document or an item. Every document row is reported on its
 own. Items that share an id count as one, and an item with a null id hits words but is not named.
+A very long text is indexed whole, in a segment of its own. Exactly the stated share of hits is
+contamination. No documents give no rows, and with no items all are clean. Other columns never
+clash.
 """
 
 from __future__ import annotations

@@ -105,6 +105,13 @@ def edited_leaves(
     return documents.select(_digest(stored.values()), _digest(changed)).toDF("leaf", "new_leaf")
 
 
+def proof_report(documents: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each row's place under the table's root hash, and whether it verifies after ``edits``."""
+    proof = proof_digest(F.col("path")).alias("proof_sha256")
+    versions = build_manifest(documents).versions(edits)
+    return versions.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def proof_digest(path: Column) -> Column:
     """A fingerprint of a path: the hash of its siblings, level by level from left to right."""
     siblings = F.transform(path, lambda step: F.concat(step["left"], step["right"]))

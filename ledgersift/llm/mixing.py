@@ -6,7 +6,8 @@ table, in key ranges, so no source has to fit in a task and no text is sorted.
 
 A null text has no words and a null source is a source of its own. Rows of one source that share a
 ``doc_id``, null included, draw the same key; if the cut falls on them they share what is left in
-proportion, rounded down.
+proportion, rounded down. A very long text counts whole, and is cut like any other. An empty table
+gives no rows, and other columns pass through the mix.
 """
 
 from __future__ import annotations

@@ -2,7 +2,8 @@
 
 Judging is one pass of built-in expressions without a shuffle. Every row is judged on its own whole
 text, so repeated rows and null ids need no special care. A null or empty text has no words and
-fails the base rules.
+fails the base rules, and a very long one is measured whole. Where several rules apply, the first is
+named. An empty table gives no rules and no rows, and other columns never clash.
 """
 
 from __future__ import annotations

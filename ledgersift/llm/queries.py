@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from ledgersift.llm.decontamination import contamination
 from ledgersift.llm.jaccard_join import similarity_classes
 from ledgersift.llm.languages import identify_languages, learn_languages
-from ledgersift.llm.manifest import build_manifest, edited_leaves, proof_digest
 from ledgersift.llm.mixing import plan_mix
 from ledgersift.llm.phrase_index import build_index
 from ledgersift.llm.pii import find_personal_data, learn_tagger
@@ -104,6 +102,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+        "converged",
     )
 
 
@@ -130,18 +130,5 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place under the corpus's root hash, in a drill that alters a fifth of them.
-
-    The drill lower-cases those texts; ``verified`` is false wherever that changed anything.
-    """
-    documents = read_table(spark, folder, "documents")
-    lowered = {"text": F.translate("text", ascii_uppercase, ascii_lowercase)}
-    edits = edited_leaves(documents.where(_every_fifth()), lowered)
-    proof = proof_digest(F.col("path")).alias("proof_sha256")
-    versions = build_manifest(documents).versions(edits)
-    return versions.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
-
-
 def _every_fifth() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -9,6 +9,8 @@ characters become one token per run, or one per byte if the vocabulary has byte
 A vocabulary that was trained for byte-pair merges has ranks for scores, and its own encoder does
 not take the best-scoring path. Its path is the only one on which no two neighbouring pieces would
 be merged differently, so a second recurrence over the same matches counts that one exactly.
+
+Rows are counted one by one, on their whole texts, and an empty table gives none.
 """
 
 from __future__ import annotations

@@ -66,3 +66,21 @@ def test_an_existing_folder_is_refused_before_anything_is_read(spark, tmp_path,
     with pytest.raises(SystemExit):
         main(["deduplicate", str(tmp_path / "absent"), str(tmp_path)], spark)
     assert "exists already" in capsys.readouterr().err
+
+
+def test_the_best_documents_are_found(table, run):
+    corpus = table(doc_id=[1, 2, 3], text=["red fox", "red hen", "grey owl"])
+    queries = table(item_id=[7], text=["Red hen"])
+    assert run("doc_id", "search", corpus, "--queries", queries, "--top", "1") == [2]
+
+
+def test_missing_languages_are_filled_in(table, run):
+    corpus = table(text=["the other one", "der die das", "das der"], lang=["en", "de", None])
+    assert run("lang_pred", "identify-languages", corpus) == ["de", "de", "en"]
+
+
+def test_a_changed_row_is_named_by_a_stored_manifest(spark, table, run, tmp_path):
+    before, after = (table(doc_id=[1, 2], source=["a", "a"], text=["x", last]) for last in "yz")
+    stored = "--manifest", str(tmp_path / "manifest")
+    main(["prove", before, str(tmp_path / "proofs"), *stored, "--fields", "doc_id", "text"], spark)
+    assert run("doc_id", "verify", after, *stored) == [2, 2]

@@ -3,14 +3,22 @@ from __future__ import annotations
 from collections import Counter
 from hashlib import sha256
 from itertools import groupby
+from string import ascii_lowercase, ascii_uppercase
 from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgersift.llm.manifest import FIELDS, Manifest, build_manifest, copied_nodes, edited_leaves
-from ledgersift.llm.queries import manifest_proofs
+from ledgersift.llm.manifest import (
+    FIELDS,
+    Manifest,
+    build_manifest,
+    copied_nodes,
+    edited_leaves,
+    proof_report,
+)
+from ledgersift.llm.tables import read_table
 from ledgersift.operators.rows import literal_rows
 from tests.llm.support import assert_no_python, prose, with_clashing_columns
 from tests.support import rows
@@ -65,6 +73,12 @@ def plain_proofs(table: list[tuple]) -> Counter:
     return proofs
 
 
+def with_a_fifth_lowered(corpus):
+    lowered = {"text": F.translate("text", ascii_uppercase, ascii_lowercase)}
+    chosen = corpus.where("crc32(string(doc_id)) % 5 = 0")
+    return proof_report(corpus, edited_leaves(chosen, lowered))
+
+
 def sized(**sizes: int) -> list[tuple]:
     return [(n, name, "en", 3, f"T {n}") for name, size in sizes.items() for n in range(size)]
 
@@ -87,17 +101,16 @@ ODD_ROWS = [
         pytest.param(sized(hot=65_537, small=300), id="three tiers"),
     ],
 )
-def test_proofs_equal_those_of_a_tree_in_memory(spark, tmp_path, table):
+def test_proofs_equal_those_of_a_tree_in_memory(spark, table):
     corpus = with_clashing_columns(literal_rows(spark, table, TABLE)).repartition(3)
-    corpus.write.parquet(str(tmp_path / "documents.parquet"))
-    proofs = manifest_proofs(spark, str(tmp_path))
+    proofs = with_a_fifth_lowered(corpus)
     assert Counter(map(tuple, proofs.collect())) == plain_proofs(table)
     assert_no_python(proofs)
 
 
 def test_the_sample_corpus_is_proved_and_its_tampering_noticed(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet", columns=list(FIELDS)).to_pylist()
-    found = manifest_proofs(spark, sample_dir).collect()
+    found = with_a_fifth_lowered(read_table(spark, sample_dir, "documents")).collect()
     assert Counter(map(tuple, found)) == plain_proofs([tuple(row.values()) for row in table])
     assert 0.7 < sum(row.verified for row in found) / len(found) < 0.9
 

@@ -1,8 +1,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift.llm.mixing import Recipe, mix_documents, plan_mix
 from tests.llm.support import assert_no_python, documents, prose, with_clashing_columns
@@ -35,6 +39,32 @@ def test_sources_meet_their_targets_exactly_whatever_the_partitioning(spark):
     assert sorted(again) == sorted(rows)
 
 
+def plain_targets(supply: dict) -> dict:
+    """Cap the sources that are asked too much and share out the rest again, in exact fractions."""
+    weights = dict(zip(sorted(supply, key=lambda name: (name is None, name)), cycle([3, 1, 2])))
+    capped: dict = {}
+    while True:
+        rest = Fraction(3, 2) * sum(supply.values()) - sum(capped.values())
+        free = {name: weight for name, weight in weights.items() if name not in capped}
+        shares = {name: rest * weight / sum(free.values()) for name, weight in free.items()}
+        if not (over := [name for name in free if shares[name] > 2 * supply[name]]):
+            return capped | shares
+        capped |= {name: 2 * supply[name] for name in over}
+
+
+def test_the_plan_equals_reading_each_source_word_by_word(spark):
+    random = Random(4)
+    sources = random.choices([*"aBcé😀", "", None], [40, 1, 9, 3, 20, 2, 8], k=300)
+    rows = [(n, prose(n, random.randrange(40)), source) for n, source in enumerate(sources)]
+    corpus, queues = documents(spark, rows), {source: [] for source in sources}
+    for row in corpus.orderBy(F.expr("shiftrightunsigned(xxhash64(0, doc_id), 2)")).collect():
+        queues[row.source] += [row.doc_id] * len(row.text.split())
+    taken, supply = Counter(), {name: len(queue) for name, queue in queues.items()}
+    for source, target in plain_targets(supply).items():
+        taken.update((queues[source] * 2)[: int(target)])
+    assert Counter({row.doc_id: row.taken for row in plan_mix(corpus).collect()}) == taken
+
+
 def test_the_mixed_texts_hold_the_budget_to_the_word(spark):
     recipe = Recipe({"a": 1, None: 1}, scale=0.777, max_epochs=3)
     mixed = mix_documents(with_clashing_columns(documents(spark, ROWS)), recipe).collect()

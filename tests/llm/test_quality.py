@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import pairwise
+from math import log2
 from random import Random
 
 import numpy as np
 
-from ledgersift.llm.decision_lists import learn_rules
+from ledgersift.llm.decision_lists import first_match, learn_rules
 from ledgersift.llm.quality import judge_quality, keep_quality, learn_quality_rules
 from ledgersift.operators.rows import literal_rows
 from tests.llm.support import assert_no_python, documents, prose, with_clashing_columns
@@ -72,3 +74,47 @@ def test_covering_finds_conjunctions_and_ignores_noise():
     assert np.mean(np.any([rule.holds(fresh) for rule in rules], axis=0) == truth) > 0.98
     assert len(rules) <= 4
     assert learn_rules(examples, random.random(3000) < 0.1) == []
+
+
+def plain_covering(rows: list[tuple]) -> list[list[tuple]]:
+    """Sequential covering of rows ``a, b, c, wanted`` that tries every threshold on every row."""
+
+    def covered(rule: list[tuple], some: list[tuple]) -> list[tuple]:
+        return [row for row in some if all((row[at] > cut) == above for at, above, cut in rule)]
+
+    def right(some: list[tuple]) -> int:
+        return sum(row[-1] for row in some)
+
+    def gain(after: list[tuple], before: list[tuple]) -> float:
+        return right(after) * log2(max(right(after), 1) / len(after) * len(before) / right(before))
+
+    rules = []
+    while True:
+        pruning = [r for r in rows if r[-1]][2::3] + [r for r in rows if not r[-1]][2::3]
+        rule, growing = [], [row for row in rows if row not in pruning]
+        while 0 < right(growing) < len(growing):
+            gaps = [(n, gap) for n in range(3) for gap in pairwise(sorted(r[n] for r in growing))]
+            cuts = [(at, above, sum(gap) / 2) for at, gap in gaps for above in (False, True)]
+            rule.append(max(cuts, key=lambda cut: gain(covered([cut], growing), growing)))
+            growing = covered(rule, growing)
+        checked = [covered(rule[:length], pruning) for length in range(1, len(rule) + 1)]
+        worths = [(right(some) + 1) / (len(some) + 2) for some in checked]
+        rule = rule and rule[: worths.index(max(worths)) + 1]
+        caught, checks = covered(rule, rows), covered(rule, pruning)
+        if not rule or right(caught) < 3 or any(right(c) < 0.8 * len(c) for c in (caught, checks)):
+            return rules
+        rules.append(rule)
+        rows = [row for row in rows if row not in caught]
+
+
+def test_the_learner_and_its_case_expression_equal_a_plain_search(spark):
+    a, b, c = features = np.random.default_rng(0).random((3, 240))
+    wanted = (a > 0.6) & (b < 0.5) | (c > 0.85)
+    table = list(zip(*features.tolist(), wanted.tolist()))
+    rules = learn_rules(dict(zip("abc", features)), wanted)
+    spelled = [[("abc".index(t.feature), t.above, t.value) for t in r.thresholds] for r in rules]
+    assert spelled == plain_covering(table) and len(rules) == 2
+
+    frame = literal_rows(spark, table, "a double, b double, c double, wanted boolean")
+    for row in frame.withColumn("rule", first_match(rules, frame)).collect():
+        assert row.rule == next((str(rule) for rule in rules if rule.holds(row)), None)
