@@ -1,7 +1,8 @@
 """Turn raw documents into a training mix: filter, deduplicate, decontaminate, redact and mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder that holds
-the ``labels`` and ``benchmark`` tables. All but the last return the columns they were given.
+the ``labels`` and ``benchmark`` tables. All but the last return the columns they were given,
+whatever their names. Every stage reads whole texts, however long, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -20,27 +21,42 @@ from ledgersift.runtime import build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the base rules or the learned decision list reject."""
+    """Drop the documents that the base rules or the learned decision list reject.
+
+    Null and empty texts go. Each row is judged on its own, so repeated rows stay or go together.
+    """
     return keep_quality(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the least id.
+
+    Of repeated rows one stays. Rows without an id or without words are like no other, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is quoted from the benchmark."""
+    """Drop the documents of which a twentieth or more is quoted from the benchmark.
+
+    Null and empty texts stay. Only the text decides, so a clean row stays whatever id it shares.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses, numbers, names and secrets by placeholders."""
+    """Replace addresses, numbers, names and secrets by placeholders.
+
+    Every row stays, repeated ones too, and null and empty texts are left as they are.
+    """
     return redact(docs, learn_tagger(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and cut each source to its target; adds the columns ``epoch`` and ``taken``."""
+    """Repeat and cut each source to its target; adds the columns ``epoch`` and ``taken``.
+
+    A null source is one of its own. Rows without words go, and rows that share an id share a cut.
+    """
     return mix_documents(docs)
 
 
