@@ -1,75 +1,87 @@
 """Decide which long passages of whole words a document shares with another.
 
 Equal passages elect the same suffix, so only the passages around suffixes that the index has found
-a twin for need a look. They travel as 64-bit digests of their bytes, one *run* per suffix. All
-passages of a run overlap, so those of them that are shared cover one span of words.
+a twin for need a look. They travel as 64-bit rolling hashes of their bytes, one *run* per suffix.
+All passages of a run overlap, so those of them that are shared cover one span of words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from ledgersift.llm.stretches import SPAN, Span
+from ledgersift.llm.stretches import Span
 from ledgersift.llm.suffixes import MatchRule, passage_votes, passages_of
-from ledgersift.llm.tuples import map_tuples
-from ledgersift.operators.joins import lookup
-from ledgersift.runtime import materialize
 
-# The passages that begin at word ``first`` and the following ones have elected this prefix.
-RUN = "prefix binary, block long, row int, first int, digests array<long>"
+# ``prefix, size, block, row, first, digests``: so many passages, from the one that begins at word
+# ``first``, have elected this prefix. A run without digests is known to be shared in full.
+Run = tuple[bytes, int, int, int, int, bytes]
 
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
-def passage_runs(block: pa.Table, seeds: Iterable[tuple], rule: MatchRule) -> Iterator[tuple]:
+
+def passage_runs(texts: Mapping[int, bytes], seeds: set[tuple], rule: MatchRule) -> Iterator[Run]:
     """The runs of the suffixes ``block, row, position`` that lie in a block of texts."""
-    texts = dict(zip(block["row"].to_pylist(), block["text"]))
-    for (number, row), own in groupby(sorted(set(seeds)), itemgetter(0, 1)):
-        text, positions = texts[row].as_py(), [position for *_, position in own]
+    longest, holders = max(map(len, texts.values()), default=0), {}
+    powers, inverses = (np.full(longest, base, np.uint64).cumprod() for base in (_BASE, _INVERSE))
+    for (block, row), own in groupby(sorted(seeds), itemgetter(0, 1)):
+        text, positions = texts[row], [position for *_, position in own]
         starts, ends = passages_of(text, rule)
-        votes, starts, ends = passage_votes(text, starts, ends, rule), starts.tolist(), ends.tolist()
-        firsts, afters = (votes.searchsorted(positions, side).tolist() for side in ("left", "right"))
-        for position, first, after in zip(positions, firsts, afters):
-            if first < after:
-                extents = zip(starts[first:after], ends[first:after])
-                digests = b"".join([xxh3_64_digest(text[start:end]) for start, end in extents])
+        terms = np.frombuffer(text, np.uint8) * powers[: len(text)]
+        sums, votes = terms.cumsum(), passage_votes(text, starts, ends, rule)
+        hashes = ((sums[ends - 1] - sums[starts] + terms[starts]) * inverses[starts]).tobytes()
+        bounds = (votes.searchsorted(positions, side).tolist() for side in ("left", "right"))
+        for position, first, after in zip(positions, *bounds):
+            if digests := hashes[8 * first : 8 * after]:
+                known = holders.setdefault(digests, row) != row
                 prefix = xxh3_64_digest(text[position : position + rule.prefix])
-                yield prefix, number, row, first, np.frombuffer(digests, np.int64)
-
-
-def shared_spans(calm: DataFrame, crowded: DataFrame, rule: MatchRule) -> DataFrame:
-    """The words, as spans, under the passages of these runs that a second document holds.
-
-    The ``calm`` runs of a prefix meet in one task. The ``crowded`` ones are too many for that, and
-    are taken apart and aggregated passage by passage instead.
-    """
-    groups = calm.repartition("prefix").sortWithinPartitions("prefix", "block", "row")
-    compared = map_tuples(groups, partial(_compared, words=rule.words), SPAN)
+                # Two holders go on, which is enough to show everyone else that these are shared.
+                spare = known and holders[digests] is None
+                if known:
+                    holders[digests] = None
+                yield prefix, after - first, block, row, first, b"" if spare else digests
 
-    passages = crowded.selectExpr("block", "row", "first", "posexplode(digests) AS (at, digest)")
-    blocks, rows = ((F.min(name) != F.max(name)) for name in ("block", "row"))
-    holders = passages.groupBy("digest").agg((blocks | rows).alias("several"))
-    shared = lookup(passages, materialize(holders.where("several")), "digest", "left_semi")
-    reach = shared.groupBy("block", "row", "first").agg(F.min("at"), F.max("at"))
-    extent = "first + `min(at)`", f"first + `max(at)` + {rule.words}"
-    return compared.union(reach.selectExpr("block", "row", *extent))
 
-
-def _compared(runs: Iterable[tuple], words: int) -> Iterator[Span]:
+def shared_in_groups(runs: Iterable[Run], words: int) -> Iterator[Span]:
+    """The words under shared passages, from runs that are sorted by prefix and document."""
     for _, group in groupby(runs, itemgetter(0)):
-        group = [(block, row, first, digests.tolist()) for _, block, row, first, digests in group]
-        seen, shared = set(), set()
-        for _, own in groupby(group, itemgetter(0, 1)):
-            held = set().union(*(digests for *_, digests in own))
+        group, seen, shared = list(group), set(), set()
+        alike = group[0][2:4] != group[-1][2:4] and len({run[-1] for run in group}) == 1
+        for _, own in groupby([] if alike else group, itemgetter(2, 3)):
+            held = set(memoryview(b"".join(run[-1] for run in own)).cast("q"))
             shared |= seen & held
             seen |= held
-        for block, row, first, digests in group:
-            if hits := [word for word, digest in enumerate(digests, first) if digest in shared]:
+        for _, size, block, row, first, digests in group:
+            values = memoryview(digests).cast("q")
+            if alike or shared.issuperset(values):
+                yield block, row, first, first + size - 1 + words
+            elif hits := [word for word, value in enumerate(values, first) if value in shared]:
                 yield block, row, hits[0], hits[-1] + words
+
+
+def shared_in_crowds(runs: DataFrame, words: int) -> DataFrame:
+    """The same for prefixes with too many runs for one task, by aggregating passage by passage.
+
+    A passage that only one document holds comes out of that with its places, and is struck from
+    its runs. What is left of them is shared.
+    """
+    run = "block", "row", "first"
+    open_runs = runs.where("length(digests) > 0")
+    passages = open_runs.selectExpr("*", "explode(sequence(0, size - 1)) AS at")
+    held = passages.groupBy(F.expr("substr(digests, 8 * at + 1, 8) AS digest"), "block", "row").agg(
+        F.collect_list(F.struct(*run, "at")).alias("places")
+    )
+    holders = held.groupBy("digest").agg(F.count("*").alias("n"), F.min("places").alias("places"))
+    struck = holders.where("n = 1").select(F.inline("places"))
+    both = runs.select(*run, "size").unionByName(struck, allowMissingColumns=True)
+    left = F.array_except(F.sequence(F.lit(0), F.max("size") - 1), F.collect_list("at"))
+    shared = both.groupBy(*run).agg(left.alias("kept")).where("size(kept) > 0")
+    extent = "first + array_min(kept)", f"first + array_max(kept) + {words}"
+    return shared.selectExpr("block", "row", *extent)

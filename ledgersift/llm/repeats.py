@@ -18,13 +18,14 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby
 from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm.passages import RUN, passage_runs, shared_spans
+from ledgersift.llm.passages import passage_runs, shared_in_crowds, shared_in_groups
 from ledgersift.llm.stretches import SPAN, STRETCH, merged, repeated_spans, split
 from ledgersift.llm.suffix_index import SuffixIndex
 from ledgersift.llm.suffixes import MatchRule, passages_of
@@ -35,6 +36,8 @@ from ledgersift.runtime import materialize, scratch_folder
 
 MAX_GROUP = 512
 
+# Runs of passages travel with the stretches, in their columns. Only a run has ``digests``.
+_SURROUNDINGS = f"{STRETCH}, digests binary"
 _CLEANED = (
     "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary,"
     " passages array<struct<start long, end long>>"
@@ -70,25 +73,23 @@ def without_repeats(index: SuffixIndex, since: int = 0, max_group: int = MAX_GRO
     seeds = index.matches().where("prefix IS NOT NULL")
     if since:
         seeds = present_in(seeds, matches, "prefix")
-    stretches, runs = [], []
-    for part in _by_crowding(seeds, "prefix", max_group):
-        windows, places = part.where("first <= last"), part.select("block", "row", "position")
-        stretches.append(_by_block(index.texts(), windows, partial(_stretches, rule=rule), STRETCH))
-        runs.append(_by_block(index.texts(), places, partial(passage_runs, rule=rule), RUN))
-    removed = _repeated(*stretches, rule, max_group).union(settled).selectExpr("*", "false AS words")
-    spans = removed.union(shared_spans(*runs, rule).selectExpr("*", "true"))
+    calm, crowd = (
+        _by_block(index.texts(), part, partial(_surroundings, rule=rule), _SURROUNDINGS)
+        for part in _by_crowding(seeds, "prefix", max_group)
+    )
+    spans = _repeated(calm, crowd, rule, max_group).union(settled.selectExpr("*", "false"))
     return _by_block(index.texts(since), spans, partial(_cleaned, rule=rule), _CLEANED)
 
 
 def _repeated(calm: DataFrame, crowd: DataFrame, rule: MatchRule, max_group: int) -> DataFrame:
-    """Compare the stretches around the seeds, core by core, thinning out crowded cores first.
+    """Compare the surroundings of the seeds, core by core, thinning out crowded cores first.
 
     Of equal stretches in a crowd all are repeats and one goes on. The others are split, which
     lengthens their cores and breaks the crowd up. After two splits a core is a whole window.
     """
-    comparable, whole = [calm], []
-    parts = isqrt(rule.spare) + 1
-    crowd = materialize(crowd)
+    comparable, whole, stored = [calm], [], materialize(crowd)
+    runs = stored.where("digests IS NOT NULL").selectExpr("*", "spare AS size", "start AS first")
+    crowd, parts = stored.where("digests IS NULL").drop("digests"), isqrt(rule.spare) + 1
     for _ in range(2):
         equals, different = _thinned(crowd)
         pieces = map_tuples(different, partial(_split_all, parts=parts), STRETCH)
@@ -96,10 +97,21 @@ def _repeated(calm: DataFrame, crowd: DataFrame, rule: MatchRule, max_group: int
         comparable.append(calm)
         whole.append(equals)
 
-    groups = union_all(comparable).repartition("core").sortWithinPartitions("core", "spare")
-    compared = map_tuples(groups, partial(repeated_spans, length=rule.length), SPAN)
+    order = "core", F.when(F.isnull("digests"), F.col("spare")), "block", "row"
+    groups = union_all(comparable).repartition("core").sortWithinPartitions(*order)
+    compared = map_tuples(groups, partial(_compared, rule=rule), f"{SPAN}, in_words boolean")
     extent = "start - length(before)", f"start + {rule.length} - spare + length(after)"
-    return compared.union(union_all([*whole, crowd]).selectExpr("block", "row", *extent))
+    equal = union_all([*whole, crowd]).selectExpr("block", "row", *extent, "false")
+    return compared.union(equal).union(shared_in_crowds(runs, rule.words).selectExpr("*", "true"))
+
+
+def _compared(rows: Iterable[tuple], rule: MatchRule) -> Iterator[tuple]:
+    for in_words, own in groupby(rows, lambda row: row[-1] is not None):
+        if in_words:
+            spans = shared_in_groups((row[:2] + row[4:] for row in own), rule.words)
+        else:
+            spans = repeated_spans((row[:-1] for row in own), rule.length)
+        yield from ((*span, in_words) for span in spans)
 
 
 def _by_crowding(rows: DataFrame, key: str, most: int) -> tuple[DataFrame, DataFrame]:
@@ -127,13 +139,16 @@ def _by_block(texts: DataFrame, rows: DataFrame, work: Callable, ddl: str) -> Da
     return texts.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(on_block, ddl)
 
 
-def _stretches(block: pa.Table, seeds: Iterable[tuple], rule: MatchRule) -> Iterator[tuple]:
-    texts = dict(zip(block["row"].to_pylist(), block["text"].to_pylist()))
+def _surroundings(block: pa.Table, seeds: Iterable[tuple], rule: MatchRule) -> Iterator[tuple]:
     # Several batches may have recorded a suffix, and it must not be taken for its own twin.
-    for prefix, number, row, position, first, last in set(seeds):
-        text = texts[row]
-        flanks = text[first:position], text[position + rule.prefix : last + rule.length]
-        yield prefix, rule.spare, *flanks, number, row, position
+    seeds, texts = set(seeds), dict(zip(block["row"].to_pylist(), block["text"].to_pylist()))
+    for prefix, number, row, position, first, last in seeds:
+        if first <= last:
+            text = texts[row]
+            flanks = text[first:position], text[position + rule.prefix : last + rule.length]
+            yield prefix, rule.spare, *flanks, number, row, position, None
+    for prefix, size, *rest in passage_runs(texts, {seed[1:4] for seed in seeds}, rule):
+        yield prefix, size, None, None, *rest
 
 
 def _split_all(stretches: Iterable[tuple], parts: int) -> Iterator[tuple]:

@@ -24,6 +24,7 @@ NO_WINDOWS = 0, -1
 
 INDEXED, MATCHED = 0, 1
 
+_FOLD, _MULTIPLIER, _HIGH_HALF = map(np.uint64, (29, 0x9E3779B97F4A7C15, 0xFFFFFFFF00000000))
 _WINDOWS_AT_ONCE = 1 << 16
 _REMEMBERED_PREFIXES = 300_000
 _REMEMBERED_CONTEXTS = 100_000
@@ -88,9 +89,12 @@ def passage_votes(text: bytes, starts: np.ndarray, ends: np.ndarray, rule: Match
 
 def _ballots(text: bytes, offset: int, count: int) -> np.ndarray:
     """For each position from ``offset`` on, a hash of the bytes there above its own number."""
-    octets = np.ndarray(count, "<u8", text, offset, (1,))
-    hashes = (octets ^ (octets >> 29)) * np.uint64(0x9E3779B97F4A7C15)
-    return hashes >> 32 << 32 | np.arange(count, dtype=np.uint64)
+    hashes = np.ndarray(count, "<u8", text, offset, (1,)).copy()
+    hashes ^= hashes >> _FOLD
+    hashes *= _MULTIPLIER
+    hashes &= _HIGH_HALF
+    hashes |= np.arange(count, dtype=np.uint64)
+    return hashes
 
 
 def sample_suffixes(texts: Iterable[tuple[int, int, bytes]], rule: MatchRule) -> Iterator[tuple]:
