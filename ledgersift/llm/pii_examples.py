@@ -12,7 +12,7 @@ import string
 from collections.abc import Iterator, Sequence
 from random import Random
 
-from ledgersift.llm.pii_patterns import Span
+from ledgersift.llm.pii_patterns import Span, pattern_spans
 from ledgersift.llm.pii_tokens import PARTICLES
 
 
@@ -32,9 +32,9 @@ _NAMINGS = (
     "my name is {}|his name is {}|her name is {}|name was {}|surname: {}|je m'appelle {}"
     "|ich heiße {}|mein Name ist {}|me llamo {}"
 ).split("|")
-_ADDRESSES = (
-    "Name: {}|From: {}|To: {}|Cc: {}|Author: {}|Contact: {}|Patient: {}|Attn: {}|Signed-off-by: {}"
-    "|Dear {},|Hi {},|Hello {},|signed by {}|written by {}|reviewed by {}|please contact {}"
+_HEADERS = "Name From To Cc Author Contact Patient Attn Signed-off-by".split()
+_ADDRESSES = [f"{header}: {{}}" for header in _HEADERS] + (
+    "Dear {},|Hi {},|Hello {},|signed by {}|written by {}|reviewed by {}|please contact {}"
     "|Regards, {}|Regards,\n{}|Sincerely, {}|Sincerely,\n{}|the patient {}|my colleague {}"
 ).split("|")
 _PASSWORDS = "password|passwd|pwd|passphrase|mot de passe|Passwort|contraseña".split("|")
@@ -118,14 +118,14 @@ class _Inventor(Random):
         """One that is hinted at, in lower case, named by an everyday word, or plainly announced."""
         name, title = self.name(), self.choice(_TITLES) + self.choice([". ", " "])
         style = self.random()
-        if style < 0.12:
-            phrases = self.sample(_HINTS, self.randint(3, 4))
-        elif style < 0.25:
+        if style < 0.18:
+            phrases = self.sample(_HINTS, 3)
+        elif style < 0.3:
             name = " ".join(self.word() for _ in range(self.randint(1, 2)))
             phrases = [self.choice(_NAMINGS) + self.choice([",", ".", "\n", f" {self.everyday()}"])]
-        elif style < 0.3:
-            name, phrases = self.word(), [self.choice(["mr. {}", "mrs. {}", "dr. {}"])]
         elif style < 0.35:
+            name, phrases = self.word(), [self.choice(["mr. {}", "mrs. {}", "dr. {}"])]
+        elif style < 0.4:
             name = self.everyday().title() + self.choice(["", f" {self.surname()}"])
             phrases = [title + self.choice(_NEUTRAL[:2])]
         else:
@@ -171,6 +171,7 @@ class _Inventor(Random):
         phrase, value = self.choice(
             [
                 (address, roles.title()),
+                (self.choice(_HEADERS) + " {}", self.choice([str, str.upper])(self.surname())),
                 (address, self.choice([self.word(), self.everyday()])),
                 (self.choice(_NAMINGS), self.everyday()),
                 (self.choice(_ASSIGNMENTS) % cue, self.everyday()),
@@ -230,7 +231,8 @@ class _Inventor(Random):
     def number(self) -> str:
         groups = [self.drawn(string.digits, 2, 4) for _ in range(self.randint(3, 5))]
         letters = self.drawn(string.ascii_uppercase, 1, 2) * (self.random() < 0.4)
-        return letters + self.choice(["", "", "-", "-", " "]).join(groups)
+        number = letters + self.choice(["", "", "-", "-", " "]).join(groups)
+        return self.number() if pattern_spans(number) else number
 
     def word(self) -> str:
         return self.drawn(_SYLLABLES, 2, 4)

@@ -25,11 +25,18 @@ from ledgersift.llm.descent import descend
 
 # How many kinds of gap and of word the tokens may tell apart.
 GAP_KINDS, WORD_KINDS = 8, 4
-# A mention is doubtful, and then clear, from these log-odds of announcing an entity on its own.
-_DOUBTFUL, _CLEAR = -2.5, 0.5
-# A skip edge has no, one or two doubtful ends, or a clear one.
+# From these log-odds of announcing an entity on its own, a mention is more than neutral, then
+# doubtful, and then clear.
+_SUGGESTIVE, _DOUBTFUL, _CLEAR = -4.0, -1.8, 0.0
+# Those log-odds must be calibrated rather than sharp, so their weights are restrained more.
+_GRADING_PENALTY = 1.0
+# A skip edge's hub is less than doubtful, doubtful, doubtful with a suggestive spoke, or clear.
 _GRADES = 4
 _EDGE_KINDS = GAP_KINDS + 2 * WORD_KINDS * _GRADES
+# A missed repeat is a leak, so in training it must win by a margin (Gimpel and Smith 2010).
+_SPOKE_MARGIN = 3.0
+# The bonds are too few to learn anything by heart.
+_BOND_PENALTY = 0.002
 # Short examples hardly restrain the bond of two neutral mentions, yet a long text sums thousands.
 _NEUTRAL_EDGES, _NEUTRAL_PENALTY = slice(GAP_KINDS, GAP_KINDS + 2 * WORD_KINDS), 400.0
 
@@ -117,7 +124,7 @@ class SkipChainCrf:
         numbers, size = [_numbered(tokens, features) for tokens in batches], len(features) + 1
 
         no_edges = [Edges(*np.zeros((3, 0), int))] * len(batches)
-        telling, _ = _fitted(numbers, no_edges, announced, size, penalty, epochs)
+        telling, _ = _fitted(numbers, no_edges, announced, size, _GRADING_PENALTY, epochs)
         graphs = [edges_of(own, _scores(n, telling)[:, 0]) for own, n in zip(batches, numbers)]
         weights, bonds = _fitted(numbers, graphs, truths, size, penalty, epochs)
         return cls(features, np.hstack([telling, weights]).astype(np.float32), bonds)
@@ -134,8 +141,8 @@ def edges_of(tokens: Tokens, telling: np.ndarray) -> Edges:
 
     spokes = np.flatnonzero(hub[word] != np.arange(len(word)))
     hubs = hub[word[spokes]]
-    doubtful = (telling > _DOUBTFUL).astype(int)
-    grades = np.where(telling[hubs] > _CLEAR, _GRADES - 1, doubtful[hubs] + doubtful[spokes])
+    doubts = (telling[hubs] > _DOUBTFUL) * (1 + (telling[spokes] > _SUGGESTIVE))
+    grades = np.where(telling[hubs] > _CLEAR, _GRADES - 1, doubts)
     respelled = tokens.spelling[hubs] != tokens.spelling[spokes]
     skips = GAP_KINDS + 2 * (WORD_KINDS * grades + tokens.words[spokes]) + respelled
     later = np.flatnonzero(tokens.gaps)
@@ -194,11 +201,14 @@ def _fitted(
     """The weights of ``size`` features and the bonds, learned from one batch after another."""
     batches, width = cycle(zip(numbers, graphs, truths)), truths[0].shape[1]
     penalties = np.full((size + _EDGE_KINDS, width), penalty)
+    penalties[size:] = _BOND_PENALTY
     penalties[size:][_NEUTRAL_EDGES] = _NEUTRAL_PENALTY
 
     def gradient(point: np.ndarray) -> np.ndarray:
         (features, edges, truth), (weights, bonds) = next(batches), np.split(point, [size])
-        beliefs = propagate(_scores(features, weights), edges, bonds)
+        local, spokes = _scores(features, weights), edges.tails[edges.kinds >= _NEUTRAL_EDGES.stop]
+        local[spokes] -= _SPOKE_MARGIN * truth[spokes]
+        beliefs = propagate(local, edges, bonds)
         surplus = np.tile(chances(beliefs.scores) - truth, (len(features), 1))
         by_weight = _sums(features.ravel(), surplus, size)
         by_weight[-1] = 0

@@ -66,4 +66,4 @@ def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, dropped):
     result = dict(corpus_pipeline.STAGES)[name](spark, given, folder)
     kept = [row[:3] for row in result.collect() if row.epoch in ("own", 0)]
     assert Counter(kept) == Counter(ODD_ROWS) - Counter(dropped)
-    assert result.columns == given.columns
+    assert result.columns == given.columns + ["taken"] * (name == "source_mixing")
