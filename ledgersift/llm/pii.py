@@ -74,8 +74,8 @@ def learn_tagger(
     ``max_examples`` entities are planted in a sample of whole texts, which is drawn until it has
     ``max_bytes``. No single text above that size is drawn, so the sample stays below twice as much.
     """
-    texts = documents.select(F.lit("prose").alias("label"), readable_text().alias("text"))
-    sample = sample_texts(texts.where(F.octet_length("text") <= max_bytes), max_bytes)
+    eligible = F.when(F.octet_length("text") <= max_bytes, "prose").alias("label")
+    sample = sample_texts(documents.select(eligible, readable_text().alias("text")), max_bytes)
     prose = sorted(row.text for row in sample.collect())
     return fit_tagger([*annotated, *planted_examples(prose, max_examples)])
 
