@@ -26,21 +26,20 @@ def checked(files: DataFrame) -> DataFrame:
 
     The first file of a reference, by name, is its original. Originals are found by aggregation and
     joined back by file name, so a reference that is repeated without end makes no hot partition.
+    The reference is a join key too: Spark then knows that a file has one match at most, and leaves
+    the join out of any plan that does not ask for the status.
     """
     well_named = F.col("file_name").rlike(NAME_PATTERN)
+    parts = {
+        part: F.when(well_named, F.regexp_extract("file_name", NAME_PATTERN, group))
+        for group, part in enumerate(NAME_PARTS, start=1)
+    }
     # Measured before the join, so that a report without the bodies does not shuffle them.
     blank = F.btrim("body", F.lit(WHITESPACE)) == ""
     measures = {"body_chars": F.length("body"), "is_blank": blank}
-    parsed = files.withColumns(measures).withColumns(
-        {
-            part: F.when(well_named, F.regexp_extract("file_name", NAME_PATTERN, group))
-            for group, part in enumerate(NAME_PARTS, start=1)
-        }
-    )
-    originals = (
-        parsed.groupBy(F.upper("reference"))
-        .agg(F.min("file_name").alias("file_name"))
-        .select("file_name", F.lit(True).alias("is_original"))
+    parsed = files.withColumns({**measures, **parts, "reference_key": F.upper(parts["reference"])})
+    originals = parsed.groupBy("reference_key").agg(
+        F.min("file_name").alias("file_name"), F.lit(True).alias("is_original")
     )
     status = (
         F.when(F.isnull("reference"), "BAD_NAME")
@@ -48,5 +47,5 @@ def checked(files: DataFrame) -> DataFrame:
         .when(F.col("is_blank"), "EMPTY")
         .otherwise("OK")
     )
-    judged = parsed.join(originals, "file_name", "left").withColumn("status", status)
-    return judged.drop("is_original", "is_blank")
+    judged = parsed.join(originals, ["file_name", "reference_key"], "left")
+    return judged.withColumn("status", status).drop("reference_key", "is_original", "is_blank")

@@ -145,7 +145,8 @@ def publish_requests(
     statuses = materialize(files.select("file_name", "status"))
     rejected = statuses.where("status <> 'OK'").withColumnRenamed("status", "reason")
     numbers = in_batches(statuses.where("status = 'OK'").drop("status"), batch_size)
-    good = files.join(numbers, "file_name").repartition("batch_no")
+    # No good file is empty, and saying so spares a second search for the zero-byte ones.
+    good = files.where("body <> ''").join(numbers, "file_name").repartition("batch_no")
     batched = wrap(good.sortWithinPartitions("seq_no"))
     with warehouse.publish() as out:
         requests, set_aside = concurrently(

@@ -46,11 +46,10 @@ def read_text_files(spark: SparkSession, folder: str, prefix: str, suffix: str)
 
     # A scan passes over zero-byte files, but its listing has them.
     listed = _listing(scan).where(in_folder).select(_decoded(name))
-    unread = listed.join(filled, "file_name", "left_anti").withColumn("body", F.lit(""))
-    empty, more = materialize_measured(unread, F.count("*"))
-    if not found + more:
+    if not found and listed.isEmpty():
         raise FileNotFoundError(f"no file in {folder} matches {prefix}*{suffix}")
-    return filled.union(empty)
+    empty = listed.join(filled, "file_name", "left_anti")
+    return filled.union(empty.withColumn("body", F.lit("")))
 
 
 def _listing(scan: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 from ledgersift.operators.rows import literal_rows
 from ledgersift.plans.messages import fields, manifest, requests
 from ledgersift.sources.tables import SourceTables
-from tests.support import code, mapping, rows
+from tests.support import code, mapping, plan_of, rows
 
 FILES = {
     "XA_20240101_A_B_1.txt": ' \t{4:\r\n:59:Zoë "Z" \\ Co\r\n-}\r\n',
@@ -49,6 +49,11 @@ def test_every_file_gets_a_status(files):
     assert rows(parts, *manifest.NAME_PARTS) == [(None,) * 4, ("XA", "20240101", "A_B", "1")]
 
 
+def test_bodies_are_fetched_without_checking_the_folder_again(files):
+    assert "Join" in plan_of(files)
+    assert "Join" not in plan_of(files.where("body <> ''").drop("status"))
+
+
 def test_json_requests_are_routed_batched_and_lossless(files, make_tables, warehouse):
     codes = make_tables(code_lookup=[code("ROUTE", "XA", "0110")]).codes
     requests.publish_requests(requests.routed(files, codes), requests.JsonRequests(), warehouse, 2)
