@@ -5,7 +5,7 @@ Every pass is stored in shared scratch space, so lineage stays short and executo
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from ledgersift.operators.joins import lookup, tiled_join
 from ledgersift.operators.rows import union_all
 from ledgersift.runtime import materialize, materialize_measured
 
-_LEVELS_PER_PASS = 4
 _DOUBLINGS_BEFORE_JUMPING = 5
+# Most rows lie near the top, so the passes further down can afford more levels.
+_STORED_AT_DEPTHS = 0, 4, 16, 2**_DOUBLINGS_BEFORE_JUMPING
 
 
 def descendants(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -25,26 +26,38 @@ def descendants(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     Depth is unlimited and cycles are allowed.
 
     The walk goes down from the roots level by level and stores only rows of the result. A node has
-    one ancestor at each distance, so no level holds it twice and every step is a plain lookup.
+    one ancestor at each distance, so no level holds it twice and no step can multiply rows.
     Should the trees go on beyond 32 levels, the rest is covered in jumps of doubling length.
     """
     edges = nodes.selectExpr("parent_id AS node_id", "node_id AS end").dropna()
     frontier, found = roots.selectExpr("node_id AS root_id", "node_id", "0 AS depth"), []
-    for walked in range(0, 2**_DOUBLINGS_BEFORE_JUMPING, _LEVELS_PER_PASS):
-        levels = [frontier]
-        for _ in range(_LEVELS_PER_PASS):
-            # The only cycle that a walk down can enter is one through its own root.
-            below = lookup(edges, levels[-1], "node_id", "inner").where("end <> root_id")
-            levels.append(below.selectExpr("root_id", "end AS node_id", "depth + 1 AS depth"))
-        new = union_all(levels[1:] if walked else levels)
+    for start, stop in pairwise(_STORED_AT_DEPTHS):
+        below = _levels_below(frontier, edges, start, stop)
+        new = below if found else below.union(frontier)
         stored, deepest = materialize_measured(new, F.max("depth"))
         found.append(stored)
-        if deepest != walked + _LEVELS_PER_PASS:
+        if deepest != stop:
             return union_all(found)
         frontier = stored.where(F.col("depth") == deepest)
     return _by_jumps(union_all(found), edges)
 
 
+def _levels_below(frontier: DataFrame, edges: DataFrame, start: int, stop: int) -> DataFrame:
+    """The rows beneath a ``frontier`` at depth ``start``, down to depth ``stop``.
+
+    At each step the rows found so far stay in place, and the deepest also move to their children.
+    That takes one join per level, where a union of the levels would repeat the joins above each.
+    """
+    moves = edges.selectExpr("stack(2, node_id, 1, end, 0) AS (origin, step)", "end")
+    reached = frontier
+    for depth in range(start, stop):
+        # The only cycle that a walk down can enter is one through its own root.
+        allowed = f"if(step = 0, depth > {start}, depth = {depth} AND end <> root_id)"
+        moved = reached.join(moves, F.expr(f"origin = node_id AND {allowed}"))
+        reached = moved.selectExpr("root_id", "end AS node_id", "depth + step AS depth")
+    return reached
+
+
 def _by_jumps(paths: DataFrame, edges: DataFrame) -> DataFrame:
     """Append a jump of ``reach`` steps to all paths up to that length, until none gets longer."""
 

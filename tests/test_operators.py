@@ -161,6 +161,13 @@ def test_descendants_equal_a_walk_up_from_every_node(spark):
     assert rows(descendants(nodes, nodes.limit(0))) == []
 
 
+@pytest.mark.parametrize("depth", [4, 16, 17])
+def test_a_chain_is_whole_where_a_pass_ends_and_under_a_root_that_is_no_node(spark, depth):
+    chain = spark.range(1, depth + 1).selectExpr("id AS node_id", "id - 1 AS parent_id")
+    found = descendants(chain, spark.range(1).toDF("node_id"))
+    assert rows(found) == [(0, node, node) for node in range(depth + 1)]
+
+
 def test_components_equal_those_of_merging_sets(spark):
     chance = random.Random(5)
     edges = [(chance.randrange(150), chance.randrange(150)) for _ in range(90)]
