@@ -81,21 +81,22 @@ def hot_keys(rows: DataFrame, keys: Keys, share: float = HOT_SHARE) -> dict[str,
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: str, hot: Sequence[int], how: str = "left"
+    rows: DataFrame, table: DataFrame, on: Keys, hot: Sequence[int], how: str = "left"
 ) -> DataFrame:
     """A :func:`lookup` that spreads the keys found by :func:`hot_keys` over all partitions.
 
     The salt is the id of the row's input partition. It separates even identical rows, and unlike a
-    random number it is the same when a lost task runs again.
+    random number it is the same when a lost task runs again. Of several key columns, ``hot`` is
+    about the first.
     """
     if not hot:
         return lookup(rows, table, on, how)
-    salts = _shuffle_partitions(rows)
-    is_hot = F.expr(f"{_hash([on])} IN ({', '.join(map(str, sorted(hot)))})")
+    keys, salts = _names(on), _shuffle_partitions(rows)
+    is_hot = F.expr(f"{_hash(keys[:1])} IN ({', '.join(map(str, sorted(hot)))})")
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copied = table.withColumn("_salt", F.explode(copies))
-    return lookup(spread, copied, [on, "_salt"], how).drop("_salt")
+    return lookup(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def tiled_join(

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.joins import absent_from, flag_present, hot_keys, salted_lookup
+from ledgersift.operators.joins import hot_keys, salted_lookup
 from ledgersift.plans.migration.accounts import with_final_account, with_padded
 from ledgersift.plans.migration.customers import target_customers
 
@@ -131,22 +131,34 @@ def rekeyed(
     return rows.withColumns(cleaned).select("target_no", *staged.columns)
 
 
-def unseen(family: Family, staged: DataFrame, held: DataFrame) -> DataFrame:
+def hot_customers(family: Family, key_map: DataFrame, hot_sources: Sequence[int]) -> list[int]:
+    """The hashes of the target keys that the hot source keys become, one for each at most.
+
+    They matter for a family without accounts. There all rows of a customer fall on one identity per
+    channel and month, and the target's side is as few rows, cheap to copy for every salt.
+    """
+    if family.by_account or not hot_sources:
+        return []
+    routed = key_map.where(F.expr(f"xxhash64(source_key) IN ({', '.join(map(str, hot_sources))})"))
+    return [row[0] for row in routed.select(F.xxhash64("customer_key")).collect()]
+
+
+def unseen(family: Family, staged: DataFrame, held: DataFrame, hot: Sequence[int]) -> DataFrame:
     """The :func:`rekeyed` rows that the target has not ``held``. Repeats among them all stay."""
-    return absent_from(*_comparable(family, staged, held)).drop("occasion", "spread")
+    return _compared(family, staged, held, hot, "left_anti").select(staged.columns)
 
 
-def with_fate(family: Family, staged: DataFrame, held: DataFrame) -> DataFrame:
+def with_fate(family: Family, staged: DataFrame, held: DataFrame, hot: Sequence[int]) -> DataFrame:
     """Add what becomes of each :func:`rekeyed` row: LOADED, ALREADY_HELD or NO_CUSTOMER."""
     fate = F.when(F.isnull("customer_key"), "NO_CUSTOMER").when(F.col("is_held"), "ALREADY_HELD")
-    flagged = flag_present(*_comparable(family, staged, held), "is_held")
+    flagged = _compared(family, staged, held, hot, "left")
     return flagged.select(*staged.columns, fate.otherwise("LOADED").alias("fate"))
 
 
-def _comparable(
-    family: Family, staged: DataFrame, held: DataFrame
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides with the columns to join them on.
+def _compared(
+    family: Family, staged: DataFrame, held: DataFrame, hot: Sequence[int], how: str
+) -> DataFrame:
+    """Join the staged rows to the held identities, salted for the :func:`hot_customers`.
 
     A staged row with a null in its identity matches nothing, so it is spread out by its input
     partition instead of piling up with its like.
@@ -154,8 +166,9 @@ def _comparable(
     incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in family.identity))
     spread = F.when(incomplete, F.spark_partition_id()).otherwise(-1)
     ours = family.with_occasion(staged).withColumn("spread", spread)
-    theirs = family.with_occasion(held).where(~incomplete).withColumn("spread", spread)
-    return ours, theirs, [*family.identity, "spread"]
+    known = family.with_occasion(held).where(~incomplete).select(family.identity).distinct()
+    theirs = known.withColumns({"spread": spread, "is_held": F.lit(True)})
+    return salted_lookup(ours, theirs, [*family.identity, "spread"], hot, how)
 
 
 def combined_monthly_facts(history: DataFrame, key_map: DataFrame) -> DataFrame:

@@ -278,8 +278,7 @@ def _regrouped(spark: SparkSession, data_dir: str, *later_steps: Step) -> Migrat
 
 
 def _with_fate(run: Migration, family: history.Family) -> DataFrame:
-    staged = steps.staged_history(run, family, keep_orphans=True)
-    return history.with_fate(family, staged, run.target.read(family.table))
+    return history.with_fate(family, *steps.history_sides(run, family, keep_orphans=True))
 
 
 def _added(run: Migration, table: str) -> DataFrame:

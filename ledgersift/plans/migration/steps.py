@@ -86,15 +86,21 @@ def add_accounts(run: Migration, out: Publication) -> Counts:
     return {"accounts": load.count}
 
 
-def staged_history(run: Migration, family: history.Family, keep_orphans: bool = False) -> DataFrame:
-    """One family's staged rows under this run's keys and account numbers."""
-    staged, prefix = run.tables["txn_history"], run.options.prefix
+def history_sides(
+    run: Migration, family: history.Family, keep_orphans: bool = False
+) -> tuple[DataFrame, DataFrame, list[int]]:
+    """One family's staged rows under this run's keys, the target's rows, and the hot customers."""
+    rows, prefix, key_map = run.tables["txn_history"], run.options.prefix, run.key_map
     preparations = (
         lambda: materialize(accounts.account_mappings(run.tables["key_xref"])),
-        lambda: history.hot_history_keys(staged),
+        lambda: history.hot_history_keys(rows),
     )
     mappings, hot = run.shared("history", partial(concurrently, run.tables.spark, *preparations))
-    return history.rekeyed(family, staged, run.key_map, mappings, prefix, hot, keep_orphans)
+    return (
+        history.rekeyed(family, rows, key_map, mappings, prefix, hot, keep_orphans),
+        run.target.read(family.table),
+        history.hot_customers(family, key_map, hot["source_key"]),
+    )
 
 
 def add_monthly_facts(run: Migration, out: Publication) -> Counts:
@@ -248,7 +254,7 @@ def _append_all(run: Migration, out: Publication, parts: Mapping[str, DataFrame]
 
 
 def _add_history(run: Migration, out: Publication, family: history.Family) -> Counts:
-    rows = history.unseen(family, staged_history(run, family), run.target.read(family.table))
+    rows = history.unseen(family, *history_sides(run, family))
     load = out.append(family.table, rows, Storage(partition_by=family.kind_column))
     return {family.table: load.count}
 

@@ -9,6 +9,7 @@ from decimal import Decimal
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift.operators.rows import literal_rows
 from ledgersift.plans.migration import audits, customers, history, queries, steps
@@ -20,7 +21,7 @@ from ledgersift.sources.tables import SourceTables
 from ledgersift.sqltext import plain_sql
 from ledgersift.stamp import Stamp
 from tests.comparison import bag, run_sql
-from tests.support import Stopped, code, mapping, plan_of, rows, stop_after_writing
+from tests.support import Stopped, code, mapping, plan_of, rows, settings, stop_after_writing
 
 OPTIONS = MigrationOptions(prefix="Z", stamp=Stamp("merger", datetime(2026, 7, 1, 3)))
 DECEMBER, AUGUST = date(2026, 12, 1), date(2026, 8, 1)
@@ -323,3 +324,26 @@ def test_hot_keys_are_sought_once_for_all_history_families(spark, make_tables):
     with mock.patch.object(history, "hot_keys", wraps=history.hot_keys) as sought:
         queries.history_load_controls(spark, make_tables().folder)
     assert sought.call_count == 1
+
+
+def test_one_month_of_a_hot_customer_is_compared_in_many_tasks(spark):
+    family, same = history.MONTHLY_FACTS, ["'T' AS customer_key", "'WIRE' AS channel"]
+    month = "if(id % 10 = 0, '202601', '202602') AS yyyymm"
+    staged = spark.range(40_000, numPartitions=32).selectExpr(*same, month)
+    held = spark.range(2).selectExpr(*same, "'202601' AS yyyymm")
+    routes = literal_rows(spark, [("S", "T"), ("A", "B")], "source_key string, customer_key string")
+    sources = history.hot_keys(staged.selectExpr("'S' AS source_key"), "source_key")
+    hot = history.hot_customers(family, routes, sources["source_key"])
+    assert len(hot) == 1
+    unaided = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with settings(spark, unaided):
+        new = history.unseen(family, staged, held, hot)
+        tasks = dict(new.groupBy(F.spark_partition_id()).count().collect())
+        fates = rows(history.with_fate(family, staged, held, hot).groupBy("fate").count())
+    assert fates == [("ALREADY_HELD", 4_000), ("LOADED", 36_000)]
+    assert sum(tasks.values()) == 36_000
+    assert max(tasks.values()) <= 36_000 / 4
