@@ -5,8 +5,8 @@ date, to the latest earlier full response of its canonical URL. If their validat
 that response's payload and its headers as a cache would refresh them (RFC 9111, sections 3.2 and
 4.3.4).
 
-The as-of join sorts only addresses, dates and row numbers, in ranges of equal size, so one URL may
-hold any share of the crawl.
+The as-of join sorts only addresses, dates and row numbers, in ranges of equal size. A response is
+then sent once to each range that may revisit it, so one URL may hold any share of the crawl.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ PROTECTED_HEADERS = (
 ).split()
 
 _RECORD = "record_id", "url", "date", "profile", "payload_digest", "headers"
+# Revisits meet their response in a lane: this one if they share its range, else their range's own.
+_HOME_LANE = -1
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -55,11 +57,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("number"),
         )
     )
-    originals = stored.where("full").select(
-        F.col("number").alias("source"), F.struct(*_RECORD, "payload").alias("original")
-    )
-    revisits = stored.where("NOT full").drop("payload").join(_as_of(stored), "number", "left")
-    paired = lookup(revisits, originals, "source").withColumn("outcome", _outcome())
+    links, lanes = _as_of(stored)
+    lane = F.explode(F.array_append(F.coalesce("lanes", F.array()), F.lit(_HOME_LANE).cast("long")))
+    # There is one lane per range at most, whatever the size of the crawl.
+    originals = stored.where("full").join(F.broadcast(lanes), "number", "left")
+    originals = originals.select("number", lane, F.struct(*_RECORD, "payload"))
+    revisits = stored.where("NOT full").drop("payload").join(links, "number", "left")
+    # Revisits without a response would otherwise all meet in one task.
+    revisits = revisits.withColumn("lane", F.coalesce("lane", "number"))
+    paired = lookup(revisits, originals.toDF("source", "lane", "original"), ["source", "lane"])
+    paired = paired.withColumn("outcome", _outcome())
     resolved = F.col("outcome") == "resolved"
     return paired.select(
         "record_id",
@@ -74,10 +81,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
-def _as_of(stored: DataFrame) -> DataFrame:
-    """For each revisit's ``number``, that of the latest earlier full response as ``source``.
+def _as_of(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each revisit's ``number``, the latest earlier full response as ``source`` and a ``lane``.
 
     Each range is searched on its own, after being handed the last response of the ranges before it.
+    The second table has the ``number`` of each response that is handed on, and its ``lanes``.
     """
     order = ["canonical_url", "date", "full", "record_id", "number"]
     events = stored.select(order).dropna(subset=["canonical_url", "date"])
@@ -88,11 +96,14 @@ def _as_of(stored: DataFrame) -> DataFrame:
     # This window holds one row per range.
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     handed = lasts.select(F.max("last").over(earlier).alias("last"), "range").dropna()
+    handed = handed.selectExpr("last.*", "range", "bigint(range) AS lane")
 
     so_far = Window.partitionBy("range", "canonical_url").orderBy(order[1:])
-    latest = F.last(F.when(F.col("full"), F.col("number")), ignorenulls=True).over(so_far)
-    searched = ranged.union(handed.select("last.*", "range")).withColumn("source", latest)
-    return searched.where("NOT full").select("number", "source")
+    response = F.when(F.col("full"), F.struct(F.col("number").alias("source"), "lane"))
+    searched = ranged.withColumn("lane", F.lit(_HOME_LANE)).union(handed)
+    linked = searched.withColumn("link", F.last(response, ignorenulls=True).over(so_far))
+    lanes = handed.groupBy("number").agg(F.collect_list("lane").alias("lanes"))
+    return linked.where("NOT full").select("number", "link.*"), lanes
 
 
 def _outcome() -> Column:

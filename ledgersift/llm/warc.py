@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 
 from ledgersift.llm.frames import let
 from ledgersift.llm.tuples import map_tuples
+from ledgersift.operators.rows import literal_rows
 
-BLANK_LINE = "\r\n\r\n"
+LINE_END = "\r\n"
+BLANK_LINE = LINE_END * 2
+
+# With these, a scan neither splits a file nor gives two files to one task.
+_WHOLE_FILES = dict.fromkeys(
+    ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], str(1 << 50)
+)
 
 # A record can take megabytes.
 _RECORDS_PER_BATCH = 32
@@ -31,17 +38,15 @@ _URL = r"(?is)^\s*<?https?://(?:[^/?#@]*@)?(?:www\.)?([^/?#>\s]+)([^?#>\s]*)(?:\
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The parsed records of the archives at ``path``. A damaged or cut-off one fails the job.
 
-    Only a record's stated length says where the next begins, so one task reads an archive from
-    its start. Those named ``*.gz``, as crawlers write them, are streamed and may be of any size.
-    Any other is held in memory, and may have 2 GB at most.
+    Only a record's stated length says where the next begins, so one task streams an archive from
+    its start. It may be plain or gzipped, and of any size.
     """
-    source, gzipped = "_metadata.file_path", F.col("_metadata.file_name").endswith(".gz")
-    # Spark's text reader unpacks as it goes, leaves the bytes alone and never splits a gzip file.
-    piece = F.concat("value", F.lit(BLANK_LINE)).cast("binary").alias("content")
-    streamed = spark.read.text(path, lineSep=BLANK_LINE).where(gzipped).select(source, piece)
-    whole = spark.read.format("binaryFile").load(path).where(~gzipped).select(source, "content")
-    pieces = streamed.union(whole)
-    return parse_records(map_tuples(pieces, _split_archives, "record binary", _RECORDS_PER_BATCH))
+    # The text reader unpacks what is named as packed, and otherwise leaves the bytes alone.
+    scan = _twin_session(spark, _WHOLE_FILES).read.text(path, lineSep=LINE_END)
+    lines = scan.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value)")
+    # The union belongs to the caller's session, while the scan in it keeps the twin's settings.
+    lines = literal_rows(spark, [], "path string, size long, line binary").union(lines)
+    return parse_records(map_tuples(lines, _split_archives, "record binary", _RECORDS_PER_BATCH))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -141,6 +146,14 @@ def _headers(head: Column) -> Column:
     return F.transform(F.filter(lines, lambda line, at: (at > 0) & line.contains(":")), entry)
 
 
+def _twin_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session that differs only in ``settings``, so that other jobs are not affected by them."""
+    twin = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - twin.conf.getAll.items():
+        twin.conf.set(name, value)
+    return twin
+
+
 class _Joined(io.RawIOBase):
     """Consecutive pieces of a file, read as one stream."""
 
@@ -157,9 +170,21 @@ class _Joined(io.RawIOBase):
         return self._current.readinto(buffer)
 
 
-def _split_archives(pieces: Iterable[tuple[str, bytes]]) -> Iterator[tuple[bytes]]:
-    for path, of_file in groupby(pieces, itemgetter(0)):
-        stream = io.BufferedReader(_Joined(map(itemgetter(1), of_file)))
+def _with_line_ends(lines: Iterator[bytes], file_size: int) -> Iterator[bytes]:
+    """Put back what the text reader took out. Only the size tells if the last line had an end."""
+    end, missing = LINE_END.encode(), file_size
+    for number, line in enumerate(lines):
+        piece = end + line if number else line
+        missing -= len(piece)
+        yield piece
+    if missing == len(end):
+        yield end
+
+
+def _split_archives(lines: Iterable[tuple[str, int, bytes]]) -> Iterator[tuple[bytes]]:
+    for (path, file_size), of_file in groupby(lines, itemgetter(0, 1)):
+        pieces = _with_line_ends(map(itemgetter(2), of_file), file_size)
+        stream, whole = io.BufferedReader(_Joined(pieces)), 0
         if stream.peek(2).startswith(b"\x1f\x8b"):
             stream = gzip.GzipFile(fileobj=stream)
         while head := stream.readline():
@@ -170,5 +195,6 @@ def _split_archives(pieces: Iterable[tuple[str, bytes]]) -> Iterator[tuple[bytes
             size = re.search(rb"(?im)^Content-Length:[ \t]*([0-9]+)", head)
             block = stream.read(int(size[1])) if size else b""
             if not (head.startswith(b"WARC/") and size and len(block) == int(size[1])):
-                raise ValueError(f"{path} has a damaged record before byte {stream.tell()}")
+                raise ValueError(f"{path} has a damaged record after {whole} whole ones")
+            whole += 1
             yield (head + block,)

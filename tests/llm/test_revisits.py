@@ -80,6 +80,23 @@ def test_a_hot_url_finds_its_responses_across_ranges(spark):
     assert Counter((row.record_id, row.original_id) for row in resolved(spark, records)) == expected
 
 
+def test_the_revisits_of_one_response_or_of_none_are_spread_over_tasks(spark):
+    records = [record("full", "http://hot", 0, 200, 'ETag: "1"', body=b"page")]
+    for host in ("hot", "unknown"):
+        records += [record("again", f"http://{host}", 1, 304, 'ETag: "1"')] * 1000
+    parsed = parse_records(literal_rows(spark, [(raw,) for raw in records], "record binary"))
+    unaided = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with settings(spark, unaided):
+        found = resolve_revisits(parsed).withColumn("task", F.spark_partition_id()).collect()
+    outcomes = Counter((row.outcome, row.payload and bytes(row.payload)) for row in found)
+    assert outcomes == {("resolved", b"page"): 1000, ("no_earlier_response", None): 1000}
+    assert max(Counter(row.task for row in found).values()) < 400
+
+
 def test_an_empty_crawl_has_no_revisits(spark):
     assert resolved(spark, []) == []
 
@@ -106,22 +123,26 @@ def test_archives_are_split_by_length_not_by_content(spark, tmp_path):
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     payloads = [bytes(row.payload) for row in read_warc(spark, str(tmp_path)).collect()]
     assert sorted(payloads) == sorted(bodies * 2)
-    (tmp_path / "cut.warc").write_bytes(records[2][:999])
-    with pytest.raises(Exception, match="damaged record"):
+    (tmp_path / "cut.warc").write_bytes(b"".join(records)[:-5])
+    with pytest.raises(Exception, match="cut.warc has a damaged record after 2 whole ones"):
         read_warc(spark, str(tmp_path / "cut.warc")).collect()
 
 
-def test_gzipped_archives_are_streamed_byte_for_byte(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("suffix", "pack"), [("warc.gz", gzip.compress), ("warc", bytes), ("part", gzip.compress)]
+)
+def test_archives_are_streamed_byte_for_byte_whatever_their_name(spark, tmp_path, suffix, pack):
     random, atoms = Random(3), [b"\r", b"\n", b"\r\n", b"\r\n\r\n", b"\xff", b"\xc3", b"WARC/1.1"]
     bodies = [b"".join(random.choices(atoms, k=random.randrange(2000))) for _ in range(300)]
     bodies.append(record("inner", "http://b", 1, 200) * 2)
     records = [record(n, "http://a", 1, 200, body=body) for n, body in enumerate(bodies)]
-    packed = b"".join(map(gzip.compress, records))
-    (tmp_path / "crawl.warc.gz").write_bytes(packed)
+    packed = b"".join(map(pack, records))
+    (tmp_path / f"crawl.{suffix}").write_bytes(packed)
     tiny = ("spark.sql.sources.binaryFile.maxLength", "spark.sql.files.maxPartitionBytes")
     with settings(spark, dict.fromkeys(tiny, "1000")):
-        found = read_warc(spark, str(tmp_path)).collect()
-    assert [bytes(row.payload) for row in found] == bodies
-    (tmp_path / "cut.warc.gz").write_bytes(packed[:-40])
-    with pytest.raises(Exception, match="damaged record|FAILED_READ_FILE"):
-        read_warc(spark, str(tmp_path / "cut.warc.gz")).collect()
+        crawl = read_warc(spark, str(tmp_path))
+        assert crawl.sparkSession is spark and spark.conf.get(tiny[1]) == "1000"
+        assert [bytes(row.payload) for row in crawl.collect()] == bodies
+    (tmp_path / f"cut.{suffix}").write_bytes(packed[:-40])
+    with pytest.raises(Exception, match="damaged record|FAILED_READ_FILE|EOFError"):
+        read_warc(spark, str(tmp_path / f"cut.{suffix}")).collect()
