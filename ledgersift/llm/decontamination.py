@@ -32,14 +32,15 @@ class ContaminationRule:
     """A word is hit if it lies in an occurrence of ``window`` consecutive words of an item.
 
     ``slop`` other words may lie among them. A document is contaminated once ``min_hit_percent`` of
-    its words are hit. Items are searched in blocks of about ``block_bytes``, which bounds what is
-    sent to the executors at once.
+    its words are hit. One scan of the index searches about ``block_bytes`` of items, which bounds
+    what is sent to the executors at once. A block is several times a segment's size, so the scans
+    of a larger benchmark cost little beside the searching itself.
     """
 
     window: int = 13
     slop: int = 0
     min_hit_percent: int = 5
-    block_bytes: int = 4 << 20
+    block_bytes: int = 32 << 20
 
 
 def benchmark_matches(

@@ -45,6 +45,7 @@ _WRITER_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
 }
+_WINDOWS_AT_ONCE = 1 << 16
 _CANDIDATES_AT_ONCE = 1 << 20
 _LOW_BITS = (1 << 32) - 1
 
@@ -85,23 +86,37 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Phrases:
-    """Every window of some items. A short one is padded by naming its last word again."""
+    """Every window of some items, in four bytes a word: windows are only cut while searching."""
 
     item_ids: pa.Array
     vocabulary: pa.Array
-    items: np.ndarray
-    words: np.ndarray
-    offsets: np.ndarray
+    codes: np.ndarray
+    bounds: np.ndarray
+    width: int
 
     @classmethod
     def windows(cls, item_ids: pa.Array, texts: pa.Array, width: int) -> Phrases:
         """All runs of ``width`` words. An item with fewer words, but not none, is one window."""
         words = _words(texts)
-        counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
-        items = np.repeat(np.arange(len(texts)), counts)
-        offsets = np.minimum(np.arange(width), words.counts[items, None] - 1).astype(np.int32)
-        codes = words.codes[expand(words.bounds[:-1], counts)[:, None] + offsets]
-        return cls(item_ids, words.vocabulary, items, codes, offsets)
+        return cls(item_ids, words.vocabulary, words.codes.astype(np.int32), words.bounds, width)
+
+    def spelled_in(self, terms: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The windows that have no word outside ``terms``, a bounded number at a time.
+
+        Each has its item, and its words' places in ``terms`` and in the window. A short one is
+        padded by naming its last word again.
+        """
+        known = pc.index_in(self.vocabulary, terms).fill_null(-1).to_numpy().astype(np.int64)
+        for first in range(0, len(self.codes), _WINDOWS_AT_ONCE):
+            coded = known[self.codes[first : first + _WINDOWS_AT_ONCE + self.width]]
+            starts = np.flatnonzero(coded[:_WINDOWS_AT_ONCE] >= 0)
+            items = np.searchsorted(self.bounds, first + starts, "right") - 1
+            lengths = np.minimum(self.bounds[items + 1] - first - starts, self.width)
+            whole = (lengths == self.width) | (self.bounds[items] == first + starts)
+            missing = offsets_of(coded < 0)
+            possible = whole & (missing[starts + lengths] == missing[starts])
+            offsets = np.minimum(np.arange(self.width), lengths[possible, None] - 1)
+            yield items[possible], coded[starts[possible, None] + offsets], offsets
 
 
 def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
@@ -156,17 +171,15 @@ class _Segment:
         self.keys = np.append(keys, np.iinfo(np.int64).max)
 
     def matches(self, phrases: Phrases, slop: int) -> Iterator[pa.RecordBatch]:
-        known = pc.index_in(phrases.vocabulary, self.terms).fill_null(-1).to_numpy()
-        possible = np.flatnonzero((known[phrases.words] >= 0).all(axis=1))
-        terms, offsets = known[phrases.words[possible]].astype(np.int64), phrases.offsets[possible]
-        for slab in slabs(self.counts[terms].min(axis=1), _CANDIDATES_AT_ONCE // (slop + 1)):
-            phrase, starts = self._intersect(terms[slab], offsets[slab], slop)
-            ends = self._ends(terms[slab], offsets[slab], phrase, starts)
-            text_ends = self.bounds[np.searchsorted(self.bounds, starts, "right")]
-            found = ends <= np.minimum(text_ends, starts + offsets[slab][phrase, -1] + 1 + slop)
-            items = phrases.items[possible[slab]][phrase[found]]
-            if len(items):
-                yield self._report(phrases.item_ids, items, starts[found], ends[found])
+        for owners, terms, offsets in phrases.spelled_in(self.terms):
+            for slab in slabs(self.counts[terms].min(axis=1), _CANDIDATES_AT_ONCE // (slop + 1)):
+                phrase, starts = self._intersect(terms[slab], offsets[slab], slop)
+                ends = self._ends(terms[slab], offsets[slab], phrase, starts)
+                text_ends = self.bounds[np.searchsorted(self.bounds, starts, "right")]
+                found = ends <= np.minimum(text_ends, starts + offsets[slab][phrase, -1] + 1 + slop)
+                items = owners[slab][phrase[found]]
+                if len(items):
+                    yield self._report(phrases.item_ids, items, starts[found], ends[found])
 
     def _next(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Each term's first position from the given one on, or one beyond all texts."""

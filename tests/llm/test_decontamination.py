@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from random import Random
+from unittest import mock
 
 import pytest
 
@@ -12,7 +13,7 @@ from ledgersift.llm.decontamination import (
     contamination,
     drop_contaminated,
 )
-from ledgersift.llm.phrase_index import build_index
+from ledgersift.llm.phrase_index import build_index, search
 from ledgersift.operators.rows import literal_rows
 from tests.llm.support import documents, prose, with_clashing_columns
 
@@ -56,6 +57,19 @@ def test_the_index_finds_what_a_scan_finds(spark, slop):
     assert [row[1:] for row in sorted(found)] == [by_scanning(text, items, rule) for text in texts]
 
 
+def test_megabytes_of_items_take_one_scan_and_lose_no_window_between_slabs(spark):
+    words = [f"word{number}" for number in range(600_000)]
+    items = [(0, " ".join(words[:300_000])), (1, " ".join(words[300_000:])), (2, "two words")]
+    starts = [*range(65_520, 65_540), 299_987, 299_988, 300_000, 599_987]
+    rows = [(start, " ".join(words[start : start + 13])) for start in starts] + [(0, "Two words")]
+    index = build_index(documents(spark, rows))
+    with mock.patch("ledgersift.llm.decontamination.search", wraps=search) as scans:
+        found = benchmark_matches(index, spark.createDataFrame(items, ITEMS)).collect()
+    expected = [(start, str(start // 300_000), 0, 13) for start in starts if start != 299_988]
+    assert sorted(match[2:] for match in found) == [(0, "2", 0, 2), *expected]
+    assert scans.call_count == 1
+
+
 def test_a_stored_index_reports_positions_and_keeps_documents_apart(spark, tmp_path):
     rows = [(1, "one two"), (2, "three"), (3, "Zero, ONE two: three!"), (4, None)]
     build_index(documents(spark, rows, 1).sort("doc_id"), path := str(tmp_path / "index"))
