@@ -2,7 +2,8 @@
 
 Exact copies collapse into one text, which stands for them from then on. The texts' band hashes are
 shuffled, and those alone in all their buckets are finished. Only the others' words are ever moved,
-to be verified on their full n-gram sets (see ``link_tiles``).
+to be verified on their full n-gram sets (see ``link_tiles``), and of a crowd only those of the
+texts that can make a difference (see ``twins``).
 
 Words are lower-cased runs without white space. A row with a null id, or without words, is linked to
 nothing. Every other row is a document of its own, so repeated rows are copies of each other. A very
@@ -19,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm.frames import readable_text
-from ledgersift.llm.link_tiles import LinkFinder, Similarity
+from ledgersift.llm.link_tiles import LinkFinder, Similarity, shared_buckets
 from ledgersift.llm.minhash import band_hashes
 from ledgersift.llm.shards import BlockStore
+from ledgersift.llm.twins import thinned_links
 from ledgersift.llm.words import text_slabs
 from ledgersift.operators.graph import connected_components
 from ledgersift.operators.joins import lookup
@@ -63,7 +65,8 @@ def _classified(
         .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.col("first.place"))
     )
-    findings = materialize(find(LinkFinder(store, texts, similarity)))
+    members = shared_buckets(texts.select("node", F.explode("buckets").alias("bucket")))
+    findings = thinned_links(LinkFinder(store, texts, members, similarity), find)
     known = texts.drop("buckets").join(_classes(findings, texts), "node", "left")
     rows = signed.selectExpr("place", "doc_id", "nvl2(doc_id, digest, NULL) AS digest")
     return lookup(rows, known, "digest").selectExpr(

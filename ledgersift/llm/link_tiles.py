@@ -29,7 +29,7 @@ from ledgersift.llm.frames import readable_text
 from ledgersift.llm.minhash import Banding, consensus_overlaps, overlaps
 from ledgersift.llm.shards import BlockStore
 from ledgersift.operators.graph import connected_components
-from ledgersift.operators.joins import lookup
+from ledgersift.operators.joins import lookup, present_in
 from ledgersift.operators.rows import top_per_key
 from ledgersift.runtime import materialize, materialize_measured
 
@@ -65,53 +65,75 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
+def shared_buckets(entries: DataFrame) -> DataFrame:
+    """Each ``node`` in each ``bucket`` that it shares, with that bucket's ``least`` node."""
+    buckets = entries.groupBy("bucket").agg(F.min("node"), F.count("*"))
+    shared = buckets.toDF("bucket", "least", "size").where("size > 1").drop("size")
+    return materialize(lookup(entries.select("node", "bucket"), shared, "bucket", "inner"))
+
+
 @dataclass(frozen=True)
 class LinkFinder:
-    """``texts`` has the ``buckets, copies, bytes`` of each ``node``, a place in ``store``."""
+    """``texts`` has the ``copies, bytes`` of each ``node``, a place in ``store``.
+
+    ``members`` are the nodes' :func:`shared_buckets`.
+    """
 
     store: BlockStore
     texts: DataFrame
+    members: DataFrame
     similarity: Similarity
 
     def links(self) -> DataFrame:
         """Rows ``node, root, links``: some of a text's links, and a text that they lead to."""
-        members = self._members()
-        homes = self._dealt(self._homes(members), "cell", ["least"])[0]
+        homes = self._dealt(self._homes(), "cell", ["least"])[0]
         homes, most = materialize_measured(homes, F.max("parts"))
         cores = self._cores(homes.where("parts > 1")) if (most or 0) > 1 else homes.limit(0)
         marked = homes.join(cores.selectExpr("node", "true AS core"), "node", "left")
         residents = self._residents(marked.drop("parts"), "least", "core IS NOT NULL")
-        verified = self._in_tiles(self._stops(members, residents), _links_in_tile, _LINKS)
+        verified = self._in_tiles(self._stops(residents), _links_in_tile, _LINKS)
         in_cores = residents.where("home.core").selectExpr("node", "root", "total - copies")
         return verified.union(in_cores)
 
     def connections(self) -> DataFrame:
-        """Like :meth:`links`, with the same classes, but the numbers of links mean nothing.
+        """Like :meth:`links`, with the same classes, but ``links`` only tells some from none.
 
         A crowd whose texts are each linked to some of the others costs linear work.
         """
-        members = self._members()
-        crowd, size = materialize_measured(self._crowded(members, "bucket"), F.count("*"))
-        mingled = members.selectExpr("node", "node AS root", "0L AS links").limit(0)
+        crowd, size = materialize_measured(self._crowded(self.members, "bucket"), F.count("*"))
+        mingled = crowd.selectExpr("node", "node AS root", "0L AS links").limit(0)
         if size:
             classes = materialize(connected_components(self._mingled(crowd)))
-            mingled = classes.selectExpr("node", "component AS root", "0L AS links")
-        marked = self._homes(members).join(self._crowded(mingled, "root"), "node", "left")
+            mingled = classes.selectExpr("node", "component AS root", "1L AS links")
+        marked = self._homes().join(self._crowded(mingled, "root"), "node", "left")
         # Negative names put the cores below all other homes, so that they never do the visiting.
         placed = marked.selectExpr("node", "copies", "bytes", "coalesce(-1 - root, least) AS name")
         residents = self._residents(placed, "name", "name < 0")
-        verified = self._in_tiles(self._stops(members, residents), _links_in_tile, _LINKS)
+        verified = self._in_tiles(self._stops(residents), _links_in_tile, _LINKS)
         return verified.union(mingled)
 
-    def _members(self) -> DataFrame:
-        """Each ``node`` in each ``bucket`` that it shares, with that bucket's ``least`` node."""
-        entries = self.texts.select("node", F.explode("buckets").alias("bucket"))
-        buckets = entries.groupBy("bucket").agg(F.min("node"), F.count("*"))
-        shared = buckets.toDF("bucket", "least", "size").where("size > 1").drop("size")
-        return materialize(lookup(entries, shared, "bucket", "inner"))
+    def crowds(self) -> DataFrame | None:
+        """Each ``node`` that chains of buckets tie to an overfull one; None if none is overfull.
 
-    def _homes(self, members: DataFrame) -> DataFrame:
-        homes = members.groupBy("node").agg(F.min("least").alias("least"))
+        Texts only meet along such chains, so these nodes are never compared with any other.
+        """
+        sizes = self.members.groupBy("bucket", "least").count()
+        overfull = sizes.where(F.col("count") > self.similarity.tile_side)
+        seeds, found = materialize_measured(overfull.selectExpr("least AS node"), F.count("*"))
+        if not found:
+            return None
+        ties = self.members.where("node <> least").selectExpr("node AS a", "least AS b")
+        chains = materialize(connected_components(ties.distinct()))
+        crowded = present_in(chains, present_in(chains, seeds, "node"), "component")
+        return materialize(crowded.select("node"))
+
+    def bodies(self, nodes: DataFrame) -> DataFrame:
+        """The ``text`` of each ``node``."""
+        picked = self.store.picked(nodes.withColumnRenamed("node", "place"))
+        return picked.select("place", readable_text("row.text")).toDF("node", "text")
+
+    def _homes(self) -> DataFrame:
+        homes = self.members.groupBy("node").agg(F.min("least").alias("least"))
         return homes.join(self.texts.select("node", "copies", "bytes"), "node")
 
     def _residents(self, nodes: DataFrame, name: str, is_core: str) -> DataFrame:
@@ -161,9 +183,9 @@ class LinkFinder:
         stops = staying.union(touring.selectExpr(*stop, "true"))
         return materialize(self._in_tiles(stops, _core_in_tile, "node long"))
 
-    def _stops(self, members: DataFrame, residents: DataFrame) -> DataFrame:
+    def _stops(self, residents: DataFrame) -> DataFrame:
         """Visitors come to each cell of a home in shifts, and its residents attend them all."""
-        settled = members.select("node", "bucket").join(residents, "node")
+        settled = self.members.select("node", "bucket").join(residents, "node")
         present = F.collect_set(F.struct("home", "parts")).alias("hosts")
         calls = (
             lookup(settled, settled.groupBy("bucket").agg(present), "bucket", "inner")
@@ -192,9 +214,8 @@ class LinkFinder:
         route = F.collect_list(F.struct("tile", "visitor")).alias("stops")
         copies = self.texts.select("node", "copies")
         routes = materialize(stops.groupBy("node").agg(route).join(copies, "node"))
-        picked = self.store.picked(routes.withColumnRenamed("node", "place"))
-        bodies = picked.select("place", readable_text("row.text")).toDF("node", "text")
-        placed = bodies.join(routes, "node").select("node", "copies", "text", F.inline("stops"))
+        routed = self.bodies(routes).join(routes, "node")
+        placed = routed.select("node", "copies", "text", F.inline("stops"))
         return placed.groupBy("tile").applyInArrow(on_tile, schema)
 
 

@@ -58,6 +58,15 @@ def ngram_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return combine(*(padded[starts + step] for step in range(width))), counts
 
 
+def ngram_sets(texts: pa.Array, width: int) -> pa.Array:
+    """For each text the list of its different n-gram hashes."""
+    hashes, counts = ngram_hashes(texts, width)
+    owners = np.repeat(np.arange(len(texts)), counts)
+    hashes = hashes[np.lexsort((hashes, owners))]
+    new = run_starts(hashes) | run_starts(owners)
+    return list_array(np.bincount(owners[new], minlength=len(texts)), hashes[new].view(np.int64))
+
+
 def band_hashes(texts: pa.Array, width: int, banding: Banding) -> pa.Array:
     """For each text the list of its buckets, one per band; none if it has no words."""
     hashes, counts = ngram_hashes(texts, width)
