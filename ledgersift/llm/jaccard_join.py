@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm.frames import readable_text
-from ledgersift.llm.link_tiles import LinkFinder, Similarity, shared_buckets
+from ledgersift.llm.link_tiles import LinkFinder, Settlement, Similarity, shared_buckets
 from ledgersift.llm.minhash import band_hashes
 from ledgersift.llm.shards import BlockStore
 from ledgersift.llm.twins import thinned_links
@@ -40,19 +40,19 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     the least id that chains of links reach, and ``copy_of`` the least id with the same text.
     """
     store = BlockStore(documents.select("doc_id", "text"))
-    classified = _classified(store, similarity, LinkFinder.links)
+    classified = _classified(store, similarity, LinkFinder.for_counts)
     return classified.select("doc_id", "class_id", "n_links", "copy_of")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each class, the first with the least id, with all its columns."""
     store = BlockStore(documents)
-    surplus = _classified(store, similarity, LinkFinder.connections).where("place <> keeper")
+    surplus = _classified(store, similarity, LinkFinder.for_classes).where("place <> keeper")
     return store.picked(surplus, inverse=True).select("row.*")
 
 
 def _classified(
-    store: BlockStore, similarity: Similarity, find: Callable[[LinkFinder], DataFrame]
+    store: BlockStore, similarity: Similarity, settle: Callable[[LinkFinder], Settlement]
 ) -> DataFrame:
     """The classes, with each row's ``place`` and that of its class's first row as ``keeper``."""
     text = F.col("row.text")
@@ -66,7 +66,7 @@ def _classified(
         .withColumn("node", F.col("first.place"))
     )
     members = shared_buckets(texts.select("node", F.explode("buckets").alias("bucket")))
-    findings = thinned_links(LinkFinder(store, texts, members, similarity), find)
+    findings = thinned_links(LinkFinder(store, texts, members, similarity), settle)
     known = texts.drop("buckets").join(_classes(findings, texts), "node", "left")
     rows = signed.selectExpr("place", "doc_id", "nvl2(doc_id, digest, NULL) AS digest")
     return lookup(rows, known, "digest").selectExpr(

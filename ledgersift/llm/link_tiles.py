@@ -39,6 +39,7 @@ _MINGLINGS = 2
 _TILE_SIDE_BYTES = 8 << 20
 # Beyond this many parts, a group's parts grow instead, up to this many times the usual size.
 _USUAL_PARTS, _MAX_GROWTH = 16, 6
+_SPRAWLS = f"parts >= {_USUAL_PARTS} AND NOT home.core"
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,19 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
+@dataclass(frozen=True)
+class Settlement:
+    """Where the ``residents`` live, and the links that are ``known`` without their meeting.
+
+    ``sprawling`` tells whether a home that is no core has so many cells that each of its texts
+    would be copied to a great many tiles.
+    """
+
+    residents: DataFrame
+    known: DataFrame
+    sprawling: bool
+
+
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """Each ``node`` in each ``bucket`` that it shares, with that bucket's ``least`` node."""
     buckets = entries.groupBy("bucket").agg(F.min("node"), F.count("*"))
@@ -84,19 +98,23 @@ class LinkFinder:
     members: DataFrame
     similarity: Similarity
 
-    def links(self) -> DataFrame:
+    def links(self, settlement: Settlement) -> DataFrame:
         """Rows ``node, root, links``: some of a text's links, and a text that they lead to."""
+        verified = self._in_tiles(self._stops(settlement.residents), _links_in_tile, _LINKS)
+        return materialize(verified.union(settlement.known))
+
+    def for_counts(self) -> Settlement:
+        """Settle the texts so that every link is counted once."""
         homes = self._dealt(self._homes(), "cell", ["least"])[0]
         homes, most = materialize_measured(homes, F.max("parts"))
         cores = self._cores(homes.where("parts > 1")) if (most or 0) > 1 else homes.limit(0)
         marked = homes.join(cores.selectExpr("node", "true AS core"), "node", "left")
-        residents = self._residents(marked.drop("parts"), "least", "core IS NOT NULL")
-        verified = self._in_tiles(self._stops(residents), _links_in_tile, _LINKS)
+        residents, sprawling = self._residents(marked.drop("parts"), "least", "core IS NOT NULL")
         in_cores = residents.where("home.core").selectExpr("node", "root", "total - copies")
-        return verified.union(in_cores)
+        return Settlement(residents, in_cores, sprawling)
 
-    def connections(self) -> DataFrame:
-        """Like :meth:`links`, with the same classes, but ``links`` only tells some from none.
+    def for_classes(self) -> Settlement:
+        """Like :meth:`for_counts`, with the same classes, but ``links`` only tells some from none.
 
         A crowd whose texts are each linked to some of the others costs linear work.
         """
@@ -108,20 +126,15 @@ class LinkFinder:
         marked = self._homes().join(self._crowded(mingled, "root"), "node", "left")
         # Negative names put the cores below all other homes, so that they never do the visiting.
         placed = marked.selectExpr("node", "copies", "bytes", "coalesce(-1 - root, least) AS name")
-        residents = self._residents(placed, "name", "name < 0")
-        verified = self._in_tiles(self._stops(residents), _links_in_tile, _LINKS)
-        return verified.union(mingled)
+        residents, sprawling = self._residents(placed, "name", "name < 0")
+        return Settlement(residents, mingled, sprawling)
 
-    def crowds(self) -> DataFrame | None:
-        """Each ``node`` that chains of buckets tie to an overfull one; None if none is overfull.
+    def crowds(self, settlement: Settlement) -> DataFrame:
+        """Each ``node`` that chains of buckets tie to a sprawling home.
 
         Texts only meet along such chains, so these nodes are never compared with any other.
         """
-        sizes = self.members.groupBy("bucket", "least").count()
-        overfull = sizes.where(F.col("count") > self.similarity.tile_side)
-        seeds, found = materialize_measured(overfull.selectExpr("least AS node"), F.count("*"))
-        if not found:
-            return None
+        seeds = settlement.residents.where(_SPRAWLS)
         ties = self.members.where("node <> least").selectExpr("node AS a", "least AS b")
         chains = materialize(connected_components(ties.distinct()))
         crowded = present_in(chains, present_in(chains, seeds, "node"), "component")
@@ -136,11 +149,12 @@ class LinkFinder:
         homes = self.members.groupBy("node").agg(F.min("least").alias("least"))
         return homes.join(self.texts.select("node", "copies", "bytes"), "node")
 
-    def _residents(self, nodes: DataFrame, name: str, is_core: str) -> DataFrame:
-        """Settle nodes in the cells of their homes, which have a ``root`` and a ``total``."""
+    def _residents(self, nodes: DataFrame, name: str, is_core: str) -> tuple[DataFrame, bool]:
+        """Nodes in the cells of homes with a ``root`` and a ``total``, and whether one sprawls."""
         divided = nodes.withColumn("home", F.expr(f"struct({name} AS least, {is_core} AS core)"))
         totals = F.min("node").alias("root"), F.sum("copies").alias("total")
-        return materialize(self._dealt(divided, "cell", ["home"], *totals)[0])
+        dealt, _ = self._dealt(divided, "cell", ["home"], *totals)
+        return materialize_measured(dealt, F.expr(f"count_if({_SPRAWLS}) > 0"))
 
     def _crowded(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key has more of them than fit in a cell."""

@@ -8,7 +8,8 @@ An n-gram that no other text of a crowd has adds to its text's size, but to no o
   third text, so one leads and the rest inherit its links. Pages filled in from one template are
   twins, however many there are and whether or not they reach the threshold among themselves.
 
-Both cost one count of the crowds' n-grams, which is combined before the shuffle.
+Both cost one count of the crowds' n-grams, which is combined before the shuffle. That is more than
+the tiles of small homes and of cores cost, so it is only spent where a home sprawls.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm.link_tiles import LinkFinder, shared_buckets
+from ledgersift.llm.link_tiles import LinkFinder, Settlement, shared_buckets
 from ledgersift.llm.minhash import ngram_sets
 from ledgersift.llm.words import text_slabs
 from ledgersift.operators.joins import lookup
@@ -30,22 +31,23 @@ _PROFILE = ["fingerprint", "size", "shared"]
 _SLAB_BYTES = 1 << 19
 
 
-def thinned_links(finder: LinkFinder, find: Callable[[LinkFinder], DataFrame]) -> DataFrame:
-    """The stored rows of ``find(finder)``, got from neither loners nor more than one twin each."""
-    crowds = finder.crowds()
-    if crowds is None:
-        return materialize(find(finder))
+def thinned_links(finder: LinkFinder, settle: Callable[[LinkFinder], Settlement]) -> DataFrame:
+    """The finder's links. If a home sprawls, its crowd is thinned out and settled again first."""
+    settlement = settle(finder)
+    if not settlement.sprawling:
+        return finder.links(settlement)
     bar = finder.similarity.bar
 
     def reaches(union: Column) -> Column:
         return F.col("shared") * bar.denominator >= union * bar.numerator
 
-    twins, follows = _twins(finder, crowds), F.col("node") != F.col("leader")
-    excused = twins.where(follows | ~reaches(F.col("size")))
-    members = shared_buckets(finder.members.join(excused, "node", "left_anti"))
+    twins, follows = _twins(finder, finder.crowds(settlement)), F.col("node") != F.col("leader")
+    leaders = twins.where(~follows & reaches(F.col("size")))
+    members = shared_buckets(finder.members.join(leaders, "node", "left_semi"))
     weighed = finder.texts.join(twins.select("node", "total"), "node", "left")
     texts = materialize(weighed.selectExpr("node", "coalesce(total, copies) AS copies", "bytes"))
-    found = materialize(find(replace(finder, texts=texts, members=members)))
+    thinned = settle(replace(finder, texts=texts, members=members))
+    found = replace(finder, texts=texts).links(_resettled(settlement, twins, thinned))
 
     led = found.groupBy(F.col("node").alias("leader")).agg(F.sum("links").alias("links"))
     inherited = lookup(twins.where(follows), led, "leader", "inner")
@@ -56,6 +58,13 @@ def thinned_links(finder: LinkFinder, find: Callable[[LinkFinder], DataFrame]) -
     return found.union(materialize(added.where("links > 0")))
 
 
+def _resettled(before: Settlement, crowds: DataFrame, thinned: Settlement) -> Settlement:
+    """The ``thinned`` crowds, and all other texts where they were ``before``."""
+    residents = before.residents.join(crowds, "node", "left_anti").unionByName(thinned.residents)
+    known = before.known.join(crowds, "node", "left_anti").union(thinned.known)
+    return Settlement(materialize(residents), known, thinned.sprawling)
+
+
 def _twins(finder: LinkFinder, crowds: DataFrame) -> DataFrame:
     """Each node's profile and ``copies``, and the ``leader`` and ``total`` copies of its twins."""
     profiles = _profiles(finder.bodies(crowds), finder.similarity.width)
