@@ -17,6 +17,9 @@ from ledgersift.runtime import materialize, materialize_measured
 _DOUBLINGS_BEFORE_JUMPING = 5
 # Most rows lie near the top, so the passes further down can afford more levels.
 _STORED_AT_DEPTHS = 0, 4, 16, 2**_DOUBLINGS_BEFORE_JUMPING
+# Spark judges links by their share of the compressed files, so it would broadcast millions of them,
+# and every task would join them once per level of a pass. More links than this are shuffled.
+_MOST_EDGES_TO_BROADCAST = 100_000
 
 
 def descendants(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -30,6 +33,8 @@ def descendants(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     Should the trees go on beyond 32 levels, the rest is covered in jumps of doubling length.
     """
     edges = nodes.selectExpr("parent_id AS node_id", "node_id AS end").dropna()
+    if edges.count() > _MOST_EDGES_TO_BROADCAST:
+        edges = edges.hint("merge")
     frontier, found = roots.selectExpr("node_id AS root_id", "node_id", "0 AS depth"), []
     for start, stop in pairwise(_STORED_AT_DEPTHS):
         below = _levels_below(frontier, edges, start, stop)

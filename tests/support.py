@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgersift import runtime
 from ledgersift.filesystem import Location
 from ledgersift.sources.folders import Storage
 from ledgersift.sources.schemas import SCHEMAS
@@ -57,6 +58,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_of_passes() -> Iterator[list[str]]:
+    """The plan of every pass that an iterative job stores during the block."""
+    plans, store = [], runtime.materialize
+
+    def recorded(frame):
+        plans.append(plan_of(frame))
+        return store(frame)
+
+    with mock.patch.object(runtime, "materialize", recorded):
+        yield plans
+
+
 def rows_scanned(frame: DataFrame) -> int:
     """Run a plan without a shuffle, and count the rows that its file scan had to decode."""
     frame.collect()

@@ -14,7 +14,7 @@ from ledgersift.operators.graph import connected_components, descendants
 from ledgersift.operators.numbering import continue_sequence, number_rows
 from ledgersift.operators.rows import child_rows, conform, literal_rows, stratified_sample
 from ledgersift.sources.tables import SourceTables
-from tests.support import mapping, plan_of, rows, settings
+from tests.support import mapping, plan_of, plans_of_passes, rows, settings
 
 SHUFFLED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -168,6 +168,16 @@ def test_a_chain_is_whole_where_a_pass_ends_and_under_a_root_that_is_no_node(spa
     assert rows(found) == [(0, node, node) for node in range(depth + 1)]
 
 
+def test_the_links_of_a_large_forest_are_never_broadcast(spark):
+    chains = "id AS node_id", "if(id % 7 > 0, id - 1, NULL) AS parent_id"
+    forest = spark.range(140_000).selectExpr(*chains)
+    with plans_of_passes() as plans:
+        found = descendants(forest, forest.where("node_id % 7000 = 0").distinct())
+    roots = range(0, 140_000, 7000)
+    assert rows(found) == [(root, root + depth, depth) for root in roots for depth in range(7)]
+    assert [plan.count("BroadcastHashJoin") for plan in plans] == [0, 0]
+
+
 def test_components_equal_those_of_merging_sets(spark):
     chance = random.Random(5)
     edges = [(chance.randrange(150), chance.randrange(150)) for _ in range(90)]
