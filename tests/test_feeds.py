@@ -19,6 +19,7 @@ from tests.support import (
     mapping,
     plainly_read,
     plan_of,
+    plans_of_passes,
     rows,
     settings,
     stop_after_writing,
@@ -319,5 +320,26 @@ def test_a_line_with_many_pledges_and_loans_is_spread_over_tasks(spark, run):
     assert sum(sizes) == 4_000_000 and max(sizes) < 1_500_000
 
 
+def test_exposure_among_many_lines_is_found_without_broadcasting_their_links(run):
+    lines = [
+        {"node_id": node, "parent_id": node - 1 if node % 4 else None, "subject": "S"}
+        for node in range(140_000)
+    ]
+    pledge = {"collateral_no": "only", "collateral_type": "T", "status": "05"}
+    lines[0] |= {"status": "1", "customer_seq": 7, "collateral": [pledge]}
+    loan = {"kind": "LOAN", "balance": Decimal(5)}
+    with plans_of_passes() as plans:
+        exposure = run(
+            queries.collateral_loan_exposure,
+            facility_node=lines,
+            core_account=[loan | {"account_seq": node, "node_id": node} for node in (3, 4)],
+            core_customer=[core(7)],
+            code_lookup=[code("COLLATERAL_TYPE", "T"), code("SUBJECT", "S")],
+        )
+    assert rows(exposure, "root_id", "account_seq", "collateral_no") == [(0, 3, "only")]
+    levels = [step for plan in plans for step in plan.splitlines() if "], [origin#" in step]
+    assert len(levels) == 4 and all("SortMergeJoin" in step for step in levels)
+
+
 def test_joint_parties_are_paired_without_going_back_to_the_customers(spark, sample_dir):
     assert "core_customer" not in plan_of(queries.joint_account_parties(spark, sample_dir))
