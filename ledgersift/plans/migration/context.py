@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.plans.migration import customers
 from ledgersift.plans.migration.target import opening_tables
-from ledgersift.runtime import concurrently
+from ledgersift.runtime import concurrently, materialize
 from ledgersift.sources.tables import SourceTables
 from ledgersift.sources.warehouse import Publication, Warehouse
 from ledgersift.stamp import Stamp
@@ -31,13 +31,15 @@ class MigrationOptions:
 
     ``prefix`` marks unmapped account numbers and the descriptions of migrated lists. With
     ``shared_numbers`` both banks number their customers alike and no cross-reference is used for
-    them.
+    them. ``join_once`` joins the staged customers to the key map once for all steps, which does not
+    pay if only one or two steps are run.
     """
 
     run_id: str = "wave-1"
     prefix: str = "M"
     shared_numbers: bool = False
     stamp: Stamp = field(default_factory=Stamp)
+    join_once: bool = True
 
 
 class Migration:
@@ -66,6 +68,14 @@ class Migration:
         """The stored key map. Deciding again would find this run's new customers in the target."""
         return customers.key_map(self.recorded("decisions"))
 
+    @property
+    def staged_map(self) -> DataFrame:
+        """The stored key map, for the steps that read the staged customers through it."""
+        if not self.options.join_once:
+            return self.key_map
+        joined = partial(customers.with_staged, self.buffer, self.key_map)
+        return self.shared("staged", lambda: materialize(joined()))
+
     def decide(self) -> DataFrame:
         """What would become of each staged customer now. Nothing is published."""
         existing, namespace = self.target.read("customers"), self.options.run_id

@@ -42,6 +42,10 @@ PROFILE = (
     "time_key full_name native_name country nationality record_status segment customer_type"
 ).split()
 
+# The column in which a key map may carry its staged customers, and what it carries of them.
+_STAGED = "staged"
+_LOADED = [*PROFILE, "open_date", "products", "purposes", "accounts", "risks", "parties"]
+
 _FOLDS = f"flag <=> '{FOLD_FLAG}'"
 
 # What the batch alone says of a number that does not fold. ``contested`` is null if no other number
@@ -66,13 +70,21 @@ def sources(buffer: DataFrame, *columns: ColumnLike) -> DataFrame:
 
 def mapped_sources(buffer: DataFrame, key_map: DataFrame, *columns: ColumnLike) -> DataFrame:
     """The rows of ``key_map`` with the given columns of their staged customer."""
+    if _STAGED in key_map.columns:
+        own = key_map.drop(_STAGED).columns
+        return key_map.select(*own, f"{_STAGED}.*").select(*own, *columns)
     return sources(buffer, *columns).join(key_map, "source_key")
 
 
+def with_staged(buffer: DataFrame, key_map: DataFrame) -> DataFrame:
+    """A key map that carries its staged customers, so that :func:`mapped_sources` needs no join."""
+    return mapped_sources(buffer, key_map, F.struct(*_LOADED).alias(_STAGED))
+
+
 def mapped_items(buffer: DataFrame, key_map: DataFrame, items: str, *fields: str) -> DataFrame:
     """The rows of ``key_map`` with the ``fields`` of each item in their staged list ``items``."""
     owners = mapped_sources(buffer, key_map, only_fields(items, fields))
-    return owners.select(*key_map.columns, F.inline(items))
+    return owners.select(*key_map.drop(_STAGED).columns, F.inline(items))
 
 
 def decide_customers(
@@ -138,8 +150,8 @@ def quarantined(buffer: DataFrame, decisions: DataFrame) -> DataFrame:
 def new_profiles(buffer: DataFrame, key_map: DataFrame) -> DataFrame:
     """The typed profile of each created customer, from its smallest creating source."""
     opened = parse_mixed_date("open_date").alias("opened")
-    creating = key_map.where("action = 'INSERT'").select("source_key", "customer_key", "target_no")
-    candidates = mapped_sources(buffer, creating, *PROFILE, opened)
+    creating = mapped_sources(buffer, key_map.where("action = 'INSERT'"), *PROFILE, opened)
+    candidates = creating.select("source_key", "customer_key", "target_no", *PROFILE, "opened")
     return first_per_key(candidates, ["customer_key", "target_no"], "source_key")
 
 

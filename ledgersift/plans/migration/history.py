@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.joins import hot_keys, salted_lookup
+from ledgersift.operators.joins import hot_keys, present_in, salted_lookup
 from ledgersift.plans.migration.accounts import with_final_account, with_padded
 from ledgersift.plans.migration.customers import target_customers
 
@@ -117,18 +117,22 @@ def rekeyed(
 ) -> DataFrame:
     """The family's staged rows under the target's customer keys and final account numbers.
 
-    Rows of customers outside the key map are left out, or kept with a null key.
+    Rows of customers outside the key map are left out, or kept with a null key. Those of customers
+    that the run creates are marked ``is_created``. The key map is joined last, which leaves each
+    customer's rows together, where their keys compress well.
     """
     staged = family.of_bank(history, "SOURCE")
     rows = staged.withColumnRenamed("customer_key", "source_key")
-    routes = key_map.select("source_key", "customer_key", "target_no")
-    how = "left" if keep_orphans else "inner"
-    rows = salted_lookup(rows, routes, "source_key", hot["source_key"], how)
     if family.by_account:
         rows = with_final_account(with_padded(rows), mappings, prefix, hot["padded"])
         rows = rows.withColumn("account_no", F.col("final_account"))
+    routes = key_map.selectExpr(
+        "source_key", "customer_key", "target_no", "action <> 'UPDATE' AS is_created"
+    )
+    how = "left" if keep_orphans else "inner"
+    rows = salted_lookup(rows, routes, "source_key", hot["source_key"], how)
     cleaned = {name: F.expr(value) for name, value in family.cleaned.items()}
-    return rows.withColumns(cleaned).select("target_no", *staged.columns)
+    return rows.withColumns(cleaned).select("target_no", *staged.columns, "is_created")
 
 
 def hot_customers(family: Family, key_map: DataFrame, hot_sources: Sequence[int]) -> list[int]:
@@ -143,6 +147,22 @@ def hot_customers(family: Family, key_map: DataFrame, hot_sources: Sequence[int]
     return [row[0] for row in routed.select(F.xxhash64("customer_key")).collect()]
 
 
+def additions(
+    family: Family, staged: DataFrame, held: DataFrame, hot: Sequence[int], key_map: DataFrame
+) -> DataFrame:
+    """The :func:`unseen` rows in the target's layout, found by comparing only those that may match.
+
+    The target holds no history of the customers that the run creates, unless another wave loaded
+    some first. If it holds none, their rows are spared the comparison's shuffle, and they are
+    written to files of their own.
+    """
+    created = key_map.where("action = 'INSERT'").select("customer_key")
+    if not present_in(created, held, "customer_key").isEmpty():
+        return unseen(family, staged, held, hot).drop("is_created")
+    of_earlier = unseen(family, staged.where("NOT is_created"), held, hot)
+    return of_earlier.unionByName(staged.where("is_created")).drop("is_created")
+
+
 def unseen(family: Family, staged: DataFrame, held: DataFrame, hot: Sequence[int]) -> DataFrame:
     """The :func:`rekeyed` rows that the target has not ``held``. Repeats among them all stay."""
     return _compared(family, staged, held, hot, "left_anti").select(staged.columns)

@@ -264,7 +264,7 @@ def _trial(
 
 
 def _matched(spark: SparkSession, data_dir: str, *stages: Sequence[Step]) -> Migration:
-    run = _trial(spark, data_dir)
+    run = _trial(spark, data_dir, MigrationOptions(join_once=False))
     for stage in ([steps.match_customers], *stages):
         run.apply(*stage)
     return run

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgersift.operators.joins import hot_keys, salted_lookup
-from ledgersift.operators.rows import literal_rows
+from ledgersift.operators.rows import literal_rows, union_all
 from ledgersift.plans.migration import history
 from ledgersift.plans.migration.context import ROLLED_BACK, Migration
 from ledgersift.plans.migration.modules import row_counts
@@ -38,6 +40,8 @@ CUSTOMER_TABLES = [
     "answers",
 ]
 _HISTORY_TABLES = {family.table for family in history.FAMILIES}
+# The steps write new and earlier customers to the same files of these tables.
+_MIXED_TABLES = {"extensions", "answers", "reviews", "parties"}
 _REPORT_SCHEMA = "table_name string, rows_added bigint, rows_removed bigint, rows_kept bigint"
 
 
@@ -46,19 +50,30 @@ def roll_back(run: Migration) -> DataFrame:
 
     Rows added to earlier customers stay and their updates are not undone. The run's own records
     stay as evidence. Opening rows cannot belong to a new customer, so the old history is not
-    rewritten.
+    rewritten. Only files that mix new and earlier customers are shuffled; the others are copied or
+    left out whole.
     """
     spark, target = run.tables.spark, run.target
     created = materialize(run.key_map.where("action = 'INSERT'").select("customer_key").distinct())
+    filled = {table: target.published(table) for table in CUSTOMER_TABLES if target.has(table)}
+    apart = {table: rows for table, rows in filled.items() if table not in _MIXED_TABLES}
+    surviving = _surviving_files(apart, created) if apart else {}
 
-    def remove_created(out: Publication, table: str) -> int:
-        rows = target.published(table)
+    def in_files(table: str, mixed: bool) -> DataFrame:
+        return filled[table].where(_file().isin(surviving.get((table, mixed), [])))
+
+    def without_created(table: str, rows: DataFrame) -> DataFrame:
         hot = hot_keys(rows, "customer_key")["customer_key"] if table in _HISTORY_TABLES else []
-        kept = salted_lookup(rows, created, "customer_key", hot, "left_anti")
+        return salted_lookup(rows, created, "customer_key", hot, "left_anti")
+
+    def remove_created(out: Publication, table: str) -> int:
+        rows = filled[table]
+        kept = in_files(table, mixed=False) if table in apart else without_created(table, rows)
+        if (table, True) in surviving:
+            kept = kept.unionByName(without_created(table, in_files(table, mixed=True)))
         return rows.count() - out.rewrite(table, kept).count
 
     with target.publish() as out:
-        filled = [table for table in CUSTOMER_TABLES if target.has(table)]
         tasks = (partial(remove_created, out, table) for table in filled)
         removals = dict(zip(filled, concurrently(spark, *tasks)))
         out.finish(run.own(ROLLED_BACK))
@@ -70,3 +85,34 @@ def roll_back(run: Migration) -> DataFrame:
         log.info("%s: removed %d of %d added rows", line, removed, added)
         report.append((line, added, removed, added - removed))
     return literal_rows(spark, report, _REPORT_SCHEMA)
+
+
+def _file() -> Column:
+    """A short label of a row's file. Files that share one are judged together, like one file."""
+    return F.hash("_metadata.file_name")
+
+
+def _surviving_files(
+    tables: Mapping[str, DataFrame], created: DataFrame
+) -> dict[tuple[str, bool], list[int]]:
+    """The files in which a row stays, by table and by whether they also hold ``created`` keys.
+
+    This takes one aggregation over the keys alone, in which a hot customer is one row per task.
+    """
+    placed = (
+        rows.select("customer_key", F.array(F.lit(number), _file()).alias("place"))
+        for number, rows in enumerate(tables.values())
+    )
+    owners = (
+        union_all([*placed, created.withColumn("goes", F.lit(True))])
+        .groupBy("customer_key")
+        .agg(F.collect_set("place").alias("places"), F.expr("count(goes) > 0 AS goes"))
+    )
+    files = (
+        owners.selectExpr("explode(places) AS place", "goes")
+        .groupBy(F.expr("place[0] AS number"), F.expr("place[1] AS file"))
+        .agg(F.bool_or("goes").alias("mixed"), F.bool_and("goes").alias("emptied"))
+    )
+    listed = files.where("NOT emptied").groupBy("number", "mixed").agg(F.collect_list("file"))
+    names = list(tables)
+    return {(names[number], mixed): labels for number, mixed, labels in listed.collect()}

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.text import surrogate_key
 from ledgersift.operators.changes import replace_groups, upsert
 from ledgersift.plans.migration import accounts, customers, history, lists, parties, reviews, risk
 from ledgersift.plans.migration.context import Migration
@@ -23,6 +24,9 @@ Counts = dict[str, int]
 
 SETTING_ADDED = "01"
 
+# The large target tables are mostly hexadecimal keys, which Snappy leaves at their full size.
+_COMPACT = {"compression": "zstd"}
+
 
 def match_customers(run: Migration, out: Publication) -> Counts:
     """Store the decisions, and with them the key map."""
@@ -63,7 +67,7 @@ def add_customer_numbers(run: Migration, out: Publication) -> Counts:
 
 def add_codes(run: Migration, out: Publication) -> Counts:
     """Add the new customers' product and purpose codes."""
-    load = out.replace(run.own("codes"), customers.new_codes(run.buffer, run.key_map))
+    load = out.replace(run.own("codes"), customers.new_codes(run.buffer, run.staged_map))
     products, purposes = (
         load.rows.where(F.col("code_kind") == kind).select("customer_key", "code")
         for kind in ("PRODUCT", "PURPOSE")
@@ -75,7 +79,7 @@ def add_codes(run: Migration, out: Publication) -> Counts:
 def add_accounts(run: Migration, out: Publication) -> Counts:
     """Add the new customers' accounts, and the expected activity of exactly those."""
     held, xref = run.target.read("accounts"), run.tables["key_xref"]
-    new = accounts.new_accounts(run.buffer, run.key_map, xref, held, run.options.prefix)
+    new = accounts.new_accounts(run.buffer, run.staged_map, xref, held, run.options.prefix)
     load = out.replace(run.own("accounts"), new)
     key = ["customer_key", "final_account AS account_no"]
     parts = {
@@ -128,15 +132,22 @@ def merged_risk(run: Migration, key_map: DataFrame) -> DataFrame:
 def assess_risk(run: Migration, out: Publication) -> Counts:
     """Record the risk values before and after, for the three ``update_*`` steps to apply."""
     inserted = F.expr("count_if(operation = 'INSERT')")
-    load = out.replace(run.own("risk"), merged_risk(run, run.key_map), inserted=inserted)
+    load = out.replace(run.own("risk"), merged_risk(run, run.staged_map), inserted=inserted)
     return {"risk_profiles": load.count, "extensions": load.measures["inserted"]}
 
 
 def update_ratings(run: Migration, out: Publication) -> Counts:
-    """Write the master with the merged ratings."""
+    """Write the master with the merged ratings.
+
+    The run's new customers get files of their own, which a rollback can leave out whole.
+    """
     restricted = F.expr("CASE WHEN restricted THEN 'Y' WHEN NOT restricted THEN 'N' END")
     ratings = run.recorded("risk").select("customer_key", *risk.RATINGS)
-    _upsert(run, out, "customers", ratings.withColumn("restricted", restricted))
+    changes = ratings.withColumn("restricted", restricted)
+    revised = upsert(run.target.read("customers"), changes, ["customer_key"])
+    is_new = F.col("customer_key").eqNullSafe(surrogate_key("customer_no", run.options.run_id))
+    apart = revised.where(is_new).union(revised.where(~is_new))
+    out.replace("customers", apart, Storage(options=_COMPACT))
     return {}
 
 
@@ -164,10 +175,11 @@ def update_cases(run: Migration, out: Publication) -> Counts:
 def merge_reviews(run: Migration, out: Publication) -> Counts:
     """Must come before :func:`update_ratings`, as it compares with the levels before the merge."""
     held, levels = run.target.read("reviews"), run.target.read("customers")
-    merged = reviews.merged_reviews(run.buffer, run.key_map, levels, held, run.options.stamp)
+    merged = reviews.merged_reviews(run.buffer, run.staged_map, levels, held, run.options.stamp)
     added = F.expr("count_if(outcome IN ('SEEDED', 'ADVANCED'))")
     load = out.replace(run.own("reviews"), merged, added=added)
-    out.replace("reviews", replace_groups(held, load.rows, "customer_key"))
+    revised = replace_groups(held, load.rows, "customer_key")
+    out.replace("reviews", revised, Storage(options=_COMPACT))
     return {"reviews": load.measures["added"]}
 
 
@@ -176,11 +188,11 @@ def merge_parties(run: Migration, out: Publication) -> Counts:
     held = run.target.read("parties")
     load = out.replace(
         run.own("parties"),
-        parties.merged_parties(run.buffer, run.key_map, held, run.options.stamp),
+        parties.merged_parties(run.buffer, run.staged_map, held, run.options.stamp),
         inserted=F.expr("count_if(operation = 'INSERT')"),
         updated=F.expr("count_if(operation = 'UPDATE')"),
     )
-    by_role = Storage(partition_by="role_table")
+    by_role = Storage(partition_by="role_table", options=_COMPACT)
     known_role = F.when(F.col("party_role").isin(parties.ROLES), F.col("party_role"))
     merged = replace_groups(held, load.rows, "customer_key")
     out.replace("parties", merged.withColumn("role_table", known_role), by_role)
@@ -189,7 +201,7 @@ def merge_parties(run: Migration, out: Publication) -> Counts:
 
 def add_party_subtypes(run: Migration, out: Publication) -> Counts:
     """Add the subtype codes that the target lacks."""
-    rows = parties.new_subtypes(run.buffer, run.key_map, run.target.read("party_subtypes"))
+    rows = parties.new_subtypes(run.buffer, run.staged_map, run.target.read("party_subtypes"))
     return {"party_subtypes": out.append("party_subtypes", rows).count}
 
 
@@ -245,7 +257,7 @@ def publish_wire_settings(run: Migration, out: Publication) -> Counts:
 
 
 def _new_profiles(run: Migration) -> DataFrame:
-    profiles = partial(customers.new_profiles, run.buffer, run.key_map)
+    profiles = partial(customers.new_profiles, run.buffer, run.staged_map)
     return run.shared("profiles", lambda: materialize(profiles()))
 
 
@@ -254,10 +266,11 @@ def _append_all(run: Migration, out: Publication, parts: Mapping[str, DataFrame]
 
 
 def _add_history(run: Migration, out: Publication, family: history.Family) -> Counts:
-    rows = history.unseen(family, *history_sides(run, family))
-    load = out.append(family.table, rows, Storage(partition_by=family.kind_column))
-    return {family.table: load.count}
+    rows = history.additions(family, *history_sides(run, family), run.key_map)
+    by_kind = Storage(partition_by=family.kind_column, options=_COMPACT)
+    return {family.table: out.append(family.table, rows, by_kind).count}
 
 
 def _upsert(run: Migration, out: Publication, table: str, changes: DataFrame, *keys: str) -> None:
-    out.replace(table, upsert(run.target.read(table), changes, ["customer_key", *keys]))
+    revised = upsert(run.target.read(table), changes, ["customer_key", *keys])
+    out.replace(table, revised, Storage(options=_COMPACT))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.operators.rows import literal_rows
-from ledgersift.plans.migration import audits, customers, history, queries, steps
+from ledgersift.plans.migration import audits, customers, history, queries, rollback, steps
 from ledgersift.plans.migration.context import Migration, MigrationOptions
 from ledgersift.plans.migration.modules import MODULES, RUN_LOG, run_module
 from ledgersift.plans.migration.rollback import CUSTOMER_TABLES, roll_back
@@ -265,6 +265,52 @@ def test_a_stopped_run_resumes_and_can_be_rolled_back(tables, migrated, tmp_path
         run_module(run, "SPEC")
 
 
+def test_only_the_history_of_earlier_customers_is_compared(tables, tmp_path):
+    run = Migration(tables, tmp_path, OPTIONS)
+    run.apply(steps.match_customers)
+    with mock.patch.object(history, "unseen", wraps=history.unseen) as compared:
+        run.apply(steps.add_monthly_facts)
+    assert rows(compared.call_args.args[1], "target_no") == [("T1",)] * 3
+    assert rows(run.target.published("monthly_facts"), "target_no") == [("S2",)] * 2 + [("T1",)] * 2
+
+
+def test_history_that_a_later_wave_gave_a_new_customer_is_compared_and_rolled_back(
+    tables, tmp_path
+):
+    run = Migration(tables, tmp_path / "the target", OPTIONS)
+    run.apply(steps.match_customers)
+    family = history.MONTHLY_FACTS
+    loadable = history.additions(family, *steps.history_sides(run, family), run.key_map)
+    with run.target.publish() as out:
+        out.append(family.table, loadable.where("yyyymm IS NOT NULL").distinct().coalesce(1))
+    run.apply(steps.add_monthly_facts)
+    kept = [("T1", None), ("T1", "202602")]
+    columns = "target_no", "yyyymm"
+    assert rows(run.target.published(family.table), *columns) == [("S2", "202601"), *kept]
+    assert mapping(roll_back(run), "table_name", "rows_removed")[family.table] == 1
+    assert rows(run.target.published(family.table), *columns) == kept
+
+
+def test_a_rollback_joins_no_file_that_stays_or_goes_whole(tables, tmp_path):
+    run = Migration(tables, tmp_path, OPTIONS)
+    run.apply(steps.match_customers)
+    run.apply(steps.create_customers, steps.add_profiles, steps.assess_risk)
+    run.apply(steps.add_monthly_facts, steps.update_ratings)
+    with mock.patch.object(rollback, "salted_lookup", wraps=rollback.salted_lookup) as joined:
+        removed = mapping(roll_back(run), "table_name", "rows_removed")
+    assert (removed["customers"], removed["monthly_facts"], joined.call_count) == (1, 2, 0)
+    assert rows(run.target.published("monthly_facts"), "customer_key") == [("K",)] * 2
+    assert rows(run.target.published("profiles")) == []
+
+
+def test_the_staged_customers_are_joined_to_the_key_map_once(tables, tmp_path):
+    run = Migration(tables, tmp_path, OPTIONS)
+    run.apply(steps.match_customers)
+    with mock.patch.object(customers, "sources", wraps=customers.sources) as read:
+        run.apply(steps.add_codes, steps.add_profiles, steps.add_party_subtypes)
+    assert read.call_count == 1
+
+
 def test_a_stopped_rollback_removes_nothing(tables, migrated):
     with pytest.raises(Stopped), stop_after_writing("accounts"):
         roll_back(Migration(tables, migrated.target.root, OPTIONS))
