@@ -18,6 +18,7 @@ HOT_SHARE = 0.01
 HOT_SAMPLE = 0.05
 TILE_SIDE = 500
 TILES_PER_TASK = 4
+MOST_ROWS_TO_BROADCAST = 100_000
 
 
 def _names(keys: Keys) -> list[str]:
@@ -52,6 +53,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     return joined.drop(*renamed.values())
 
 
+def shuffled_if_large(rows: DataFrame) -> DataFrame:
+    """Have the next join of many ``rows`` sort and merge, so that a task holds only its share.
+
+    Spark judges a few columns by their share of the compressed files, and would broadcast millions
+    of rows to every task. The rows are counted, so they should come straight from a table.
+    """
+    return rows.hint("merge") if rows.count() > MOST_ROWS_TO_BROADCAST else rows
+
+
 def present_in(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key occurs in ``other``. Either side may repeat a key any number of times."""
     return lookup(rows, other.select(_names(on)).distinct(), on, "left_semi")

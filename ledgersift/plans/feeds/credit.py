@@ -11,7 +11,7 @@ from ledgersift.functions.dates import parse_date
 from ledgersift.functions.lists import greatest_item, item_count, joined_text, once
 from ledgersift.functions.text import recode
 from ledgersift.operators.graph import descendants
-from ledgersift.operators.joins import lookup, tiled_join
+from ledgersift.operators.joins import lookup, shuffled_if_large, tiled_join
 from ledgersift.operators.rows import child_rows
 from ledgersift.runtime import concurrently, materialize
 from ledgersift.sources.codebook import CodeBook
@@ -112,22 +112,22 @@ def loan_exposure(
     """One row per piece of collateral and outstanding loan drawn on a line that it secures.
 
     A line may lie under many roots and carry many loans, and a root may hold many pledges, so both
-    joins are tiled.
+    joins are tiled. Of large tables nothing is broadcast, only the codes are.
     """
     parents = facilities.selectExpr("node_id AS parent_id", "syndication AS parent_syndication")
-    placed = facilities.join(parents.where("parent_syndication IS NOT NULL"), "parent_id", "left")
+    syndicated = shuffled_if_large(parents).where("parent_syndication IS NOT NULL")
+    placed = facilities.join(syndicated, "parent_id", "left")
     lines = placed.join(codes.labels("SUBJECT", "subject", "facility_name"), "subject").selectExpr(
         "node_id", "facility_id", "facility_name", "parent_syndication = 'GEN' AS line_syndicated"
     )
-    loans = accounts.where("kind = 'LOAN' AND balance > 0").select(
-        "node_id", "account_seq", "currency", "balance"
-    )
+    outstanding = accounts.where("kind = 'LOAN' AND balance > 0")
+    loans = shuffled_if_large(outstanding.select("node_id", "account_seq", "currency", "balance"))
     terms = ["collateral_no", "pledge_rate", "allocation_rate"]
     of_root = ["node_id", "customer_seq", "parent_syndication"]
     pledges = (
         _collateral(placed.where("status = '1'"), codes, terms, keep=of_root)
         .withColumnRenamed("node_id", "root_id")
-        .join(customers.select("customer_seq", "customer_id"), "customer_seq")
+        .join(shuffled_if_large(customers.select("customer_seq", "customer_id")), "customer_seq")
     )
     tree, loans, pledges = concurrently(
         facilities.sparkSession,
@@ -135,6 +135,7 @@ def loan_exposure(
         partial(materialize, lookup(loans, lines, "node_id", "inner")),
         partial(materialize, pledges.withColumn("pledge_id", F.monotonically_increasing_id())),
     )
+    tree, pledges = shuffled_if_large(tree), shuffled_if_large(pledges)
     secured = tiled_join(tree, loans, "node_id", "root_id", "account_seq")
     return tiled_join(secured, pledges, "root_id", "account_seq", "pledge_id").selectExpr(
         "root_id",

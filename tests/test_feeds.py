@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgersift.plans.feeds import delivery, deposits, queries
+from ledgersift.plans.feeds import credit, delivery, deposits, queries
 from ledgersift.plans.feeds.layouts import Layout
 from ledgersift.sources.schemas import SchemaMismatch
 from ledgersift.sources.tables import SourceTables
@@ -341,5 +342,28 @@ def test_exposure_among_many_lines_is_found_without_broadcasting_their_links(run
     assert len(levels) == 4 and all("SortMergeJoin" in step for step in levels)
 
 
+def test_exposure_on_large_tables_broadcasts_only_the_codes(run):
+    many, plans, store = range(101_000), [], credit.materialize
+    pledge = {"collateral_no": "one", "collateral_type": "T", "status": "05"}
+    line = {"status": "1", "subject": "S", "syndication": "GEN", "collateral": [pledge]}
+    loan = {"kind": "LOAN", "balance": Decimal(5)}
+
+    def recorded(frame):
+        plans.append(plan_of(frame))
+        return store(frame)
+
+    with mock.patch.object(credit, "materialize", recorded):
+        exposure = run(
+            queries.collateral_loan_exposure,
+            facility_node=[line | {"node_id": n, "customer_seq": n} for n in many],
+            core_account=[loan | {"account_seq": n, "node_id": n} for n in many],
+            core_customer=[core(n) for n in many],
+            code_lookup=[code("COLLATERAL_TYPE", "T"), code("SUBJECT", "S")],
+        )
+    assert [plan.count("BroadcastHashJoin") for plan in [*plans, plan_of(exposure)]] == [1, 1, 0]
+    found = rows(exposure, "root_id", "account_seq", "customer_id")
+    assert found == [(n, n, f"C{n}") for n in many]
+
+
 def test_joint_parties_are_paired_without_going_back_to_the_customers(spark, sample_dir):
     assert "core_customer" not in plan_of(queries.joint_account_parties(spark, sample_dir))
