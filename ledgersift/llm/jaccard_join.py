@@ -20,12 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm.frames import readable_text
-from ledgersift.llm.link_tiles import LinkFinder, Settlement, Similarity, shared_buckets
+from ledgersift.llm.link_tiles import (
+    LinkFinder,
+    Settlement,
+    Similarity,
+    linked_classes,
+    shared_buckets,
+)
 from ledgersift.llm.minhash import band_hashes
 from ledgersift.llm.shards import BlockStore
 from ledgersift.llm.twins import thinned_links
 from ledgersift.llm.words import text_slabs
-from ledgersift.operators.graph import connected_components
 from ledgersift.operators.joins import lookup
 from ledgersift.runtime import materialize
 
@@ -93,7 +98,7 @@ def _buckets(similarity: Similarity) -> Column:
 def _classes(findings: DataFrame, texts: DataFrame) -> DataFrame:
     """For each linked text: its ``links``, and its class's first row as ``head``."""
     edges = findings.where("node <> root").selectExpr("node AS a", "root AS b")
-    members = materialize(connected_components(edges).join(texts.select("node", "first"), "node"))
+    members = materialize(linked_classes(edges).join(texts.select("node", "first"), "node"))
     heads = members.groupBy("component").agg(F.min("first").alias("head"))
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     return links.join(lookup(members, heads, "component").select("node", "head"), "node", "left")

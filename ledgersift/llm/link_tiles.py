@@ -36,6 +36,7 @@ from ledgersift.runtime import materialize, materialize_measured
 _LINKS = "node long, root long, links long"
 _CONSENSUS_VOTERS = 9
 _MINGLINGS = 2
+_MOST_EDGES_FOR_ONE_TASK = 100_000
 _TILE_SIDE_BYTES = 8 << 20
 # Beyond this many parts, a group's parts grow instead, up to this many times the usual size.
 _USUAL_PARTS, _MAX_GROWTH = 16, 6
@@ -86,6 +87,11 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     return materialize(lookup(entries.select("node", "bucket"), shared, "bucket", "inner"))
 
 
+def linked_classes(edges: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node``. The graph is contracted until one task can finish it."""
+    return connected_components(edges, finish_at=_MOST_EDGES_FOR_ONE_TASK)
+
+
 @dataclass(frozen=True)
 class LinkFinder:
     """``texts`` has the ``copies, bytes`` of each ``node``, a place in ``store``.
@@ -121,7 +127,7 @@ class LinkFinder:
         crowd, size = materialize_measured(self._crowded(self.members, "bucket"), F.count("*"))
         mingled = crowd.selectExpr("node", "node AS root", "0L AS links").limit(0)
         if size:
-            classes = materialize(connected_components(self._mingled(crowd)))
+            classes = materialize(linked_classes(self._mingled(crowd)))
             mingled = classes.selectExpr("node", "component AS root", "1L AS links")
         marked = self._homes().join(self._crowded(mingled, "root"), "node", "left")
         # Negative names put the cores below all other homes, so that they never do the visiting.
@@ -136,7 +142,7 @@ class LinkFinder:
         """
         seeds = settlement.residents.where(_SPRAWLS)
         ties = self.members.where("node <> least").selectExpr("node AS a", "least AS b")
-        chains = materialize(connected_components(ties.distinct()))
+        chains = materialize(linked_classes(ties.distinct()))
         crowded = present_in(chains, present_in(chains, seeds, "node"), "component")
         return materialize(crowded.select("node"))
 

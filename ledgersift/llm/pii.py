@@ -11,6 +11,7 @@ table gives no rows, and other columns pass through.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -73,11 +74,20 @@ def learn_tagger(
 
     ``max_examples`` entities are planted in a sample of whole texts, which is drawn until it has
     ``max_bytes``. No single text above that size is drawn, so the sample stays below twice as much.
+    The fit needs far more memory than its sample or its result, so it runs on an executor.
     """
+
+    @F.arrow_udf("binary")
+    def fitted(samples: pa.Array) -> pa.Array:
+        (prose,) = samples.to_pylist()
+        tagger = fit_tagger([*annotated, *planted_examples(sorted(prose), max_examples)])
+        crf = tagger.crf
+        return pa.array([pickle.dumps((crf.features, crf.weights, crf.bonds, tagger.ordinary))])
+
     eligible = F.when(F.octet_length("text") <= max_bytes, "prose").alias("label")
     sample = sample_texts(documents.select(eligible, readable_text().alias("text")), max_bytes)
-    prose = sorted(row.text for row in sample.collect())
-    return fit_tagger([*annotated, *planted_examples(prose, max_examples)])
+    *potentials, ordinary = pickle.loads(sample.select(fitted(F.collect_list("text"))).first()[0])
+    return Tagger(SkipChainCrf(*potentials), ordinary)
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:

@@ -5,8 +5,10 @@ Every pass is stored in shared scratch space, so lineage stays short and executo
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count, pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,12 +87,16 @@ def _by_jumps(paths: DataFrame, edges: DataFrame) -> DataFrame:
     return paths
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, finish_at: int = 0) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with one node of its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into
     the neighbour with the least hash, which shrinks the graph by a constant factor per pass
     whatever its shape. Hubs cost nothing extra, as the choice is a partial aggregate.
+
+    A pass takes the same number of tasks, plans and broadcasts however few edges are left, and the
+    driver keeps track of them all. Once no more than ``finish_at`` are left, one Python task
+    takes the place of all further passes.
     """
     merges = []
     for seed in count():
@@ -100,8 +106,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = materialize(candidates.groupBy("node").agg(F.min(ticket).other.alias("component")))
         merges.append(merge)
         edges, remaining = materialize_measured(_contract(edges, merge), F.count("*"))
-        if not remaining:
+        if remaining <= finish_at:
             break
+    if remaining:
+        merges.append(materialize(_united(edges)))
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -110,6 +118,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _united(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of a small graph with the least node of its ``component``, by union-find."""
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, parents = pa.Table.from_batches(batches), {}
+
+        def root(node):
+            while (above := parents.setdefault(node, node)) != node:
+                parents[node] = parents[above]
+                node = parents[node]
+            return node
+
+        for ends in zip(links["a"].to_pylist(), links["b"].to_pylist()):
+            low, high = sorted(map(root, ends))
+            parents[high] = low
+        nodes = list(parents)
+        yield pa.record_batch([nodes, list(map(root, nodes))], schema=links.schema)
+
+    return edges.coalesce(1).mapInArrow(unite, edges.schema).toDF("node", "component")
+
+
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
     between = moved.where("new_a <> new_b")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import cProfile
+import pstats
 import re
 from collections import Counter
 from dataclasses import replace
@@ -202,3 +204,16 @@ def test_the_sample_corpus_gets_its_patterns_and_secrets_and_little_else(spark,
         assert spans >= {*base, *secrets} and row.n_spans == len(spans) and row.converged
         surplus += spans != {*base, *secrets}
     assert surplus <= len(texts) / 200
+
+
+def test_the_tagger_is_fitted_on_an_executor_and_equals_one_fitted_here(spark):
+    texts = sorted(f"The river rose by {n} feet that spring. Nobody left." for n in range(20))
+    corpus = spark.createDataFrame([(text,) for text in texts], "text string")
+    expected = fit_tagger(planted_examples(texts, 60))
+    with cProfile.Profile() as on_driver:
+        found = learn_tagger(corpus, max_examples=60)
+    called = {name for _, _, name in pstats.Stats(on_driver).stats}
+    assert "learn_tagger" in called and "fit_tagger" not in called
+    assert found.ordinary == expected.ordinary
+    for part in "features", "weights", "bonds":
+        assert np.allclose(getattr(found.crf, part), getattr(expected.crf, part), atol=1e-4)

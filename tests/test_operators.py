@@ -191,6 +191,16 @@ def test_components_equal_those_of_merging_sets(spark):
     assert rows(connected_components(frame.limit(0))) == []
 
 
+@pytest.mark.parametrize("finish_at, most_passes", [(30, 8), (1_000, 1)])
+def test_one_task_finishes_the_components_once_few_edges_are_left(spark, finish_at, most_passes):
+    chains = spark.range(600).where("id % 200 > 0").selectExpr("id - 1 AS a", "id AS b")
+    with plans_of_passes() as plans:
+        labels = mapping(connected_components(chains, finish_at), "node", "component")
+    assert sorted(labels) == list(range(600)) and len(set(labels.values())) == 3
+    assert all(node // 200 == label // 200 for node, label in labels.items())
+    assert 1 <= len(plans) <= most_passes
+
+
 def test_trees_without_a_root_are_never_stored(spark):
     chains = "id AS node_id", "if(id % 50 > 0, id - 1, NULL) AS parent_id"
     forest = spark.range(20_000).selectExpr(*chains)
