customer_name_screening: shuffle names, not their misspellings

Symptom: Screening 17 MB of customers and lists wrote and read 342 MB of shuffle.
Evidence: 267 MB were 6.4 million one-character deletions of names, each sent with its name; short names got them too, although no typo is forgiven there.
Fix: Send a name once per word, keyed by its other words, and make and join that word's deletions where it lands, for long names only. Crowded keys are still spread by deletion, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1178 -> 904 s, shuffle 4.00 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.44 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 403 -> 239 MB; at 6 GB of input CPU 6268 -> 2879 s, shuffle 21.49 -> 9.34 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 2.72 GB, longest task 39 -> 17 s, peak JVM execution memory of a task 679 -> 679 MB; with hot keys, at 1 GB of input CPU 1147 -> 932 s, shuffle 3.95 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.44 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 369 -> 239 MB.

@@ -4,6 +4,11 @@ Each distinct name is expanded into what is left when up to the allowed number o
 deleted (Bocek, Hunt and Stiller, 2007), and the sides are joined on the sorted words of that. Names
 within the tolerance always share such a variant, and only near-identical names do, so neither a
 frequent name nor a common word makes a large bucket. Every candidate is then measured.
+
+The variants are many times the size of the names. But a single typo leaves all other words of a
+name as they are, so the name is shuffled once per word, to the *home* of those other words, and
+that word's variants are made and joined there. Only for crowded homes, or for more typos than one,
+are the variants themselves shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +18,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.operators.joins import HOT_SHARE, hot_keys
+from ledgersift.operators.rows import union_all
+from ledgersift.runtime import materialize, session_settings
+
+# Sides that are partitioned alike by one of their join keys are joined where they lie.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+# A home is crowded if its names would make up this much of an average task.
+_CROWDED_SHARE_OF_TASK = 0.1
+# Spark's search for frequent items accepts no smaller share of all rows.
+_LEAST_SHARE = 1e-4
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -37,36 +54,77 @@ class Tolerance:
 SPELLING = Tolerance(similarity=0.0, reworded=False)
 
 
-def similar_names(left: DataFrame, right: DataFrame, tolerance: Tolerance) -> DataFrame:
+def similar_names(
+    left: DataFrame, right: DataFrame, tolerance: Tolerance, short_length: Column | int = 0
+) -> DataFrame:
     """Pair the names that match, and give the least number of ``typos`` between them.
 
-    Each side has a single text column, under a name of its own, and the result has both.
+    Each side has a single text column, under a name of its own, and the result has both. No error
+    is forgiven unless both names are longer than ``short_length``. The sides are read twice, so
+    they should come straight from a table.
     """
-    # A name that has lost a word may meet only whole names.
-    ours = _variants(left, tolerance).withColumn(
-        "meets", F.expr("explode(sequence(0, if(dropped = 1 OR NOT roomy, 0, 1)))")
-    )
-    theirs = _variants(right, tolerance).withColumn("meets", F.col("dropped"))
-    lefts, rights = (
-        rows.select("key", "meets", F.struct("name", "dropped", "words", "variant").alias(side))
-        for side, rows in (("a", ours), ("b", theirs))
+    sides = [names.toDF("name").where("name <> ''") for names in (left, right)]
+    pairs = union_all(
+        _candidates(*(_variants(names, tolerance, short_length) for names in placed))
+        for placed in _placements(sides, tolerance)
     )
-    # Spark's size estimate ignores the expansion, and could pick either side for a broadcast.
-    pairs = lefts.join(rights.hint("merge"), ["key", "meets"])
-    # Equal words share all their variants, and the one without deletions speaks for them.
-    pairs = pairs.where("a.words <> b.words OR a.variant = a.words")
-
     errors = F.zip_with(_aligned("a"), _aligned("b"), _typing_errors)
     mistyped = F.explode(F.array(F.aggregate(errors, F.lit(0), lambda total, more: total + more)))
     longer = F.greatest(_letters("a.words"), _letters("b.words"))
-    return (
+    shorter = F.least(F.length("a.name"), F.length("b.name"))
+    matches = (
         pairs.withColumn("mistyped", mistyped)
         .withColumn("typos", F.expr("mistyped + a.dropped + b.dropped"))
         .where(F.col("typos") <= tolerance.typos)
+        .where((F.col("typos") == 0) | (shorter > short_length))
         .where(longer - F.col("mistyped") >= tolerance.similarity * longer)
         .groupBy(F.col("a.name").alias(*left.columns), F.col("b.name").alias(*right.columns))
         .agg(F.min("typos").alias("typos"))
     )
+    with session_settings(left.sparkSession, _JOIN_IN_PLACE):
+        return materialize(matches)
+
+
+def _placements(sides: list[DataFrame], tolerance: Tolerance) -> list[list[DataFrame]]:
+    """The distinct names of both sides, dealt out to tasks, in parts that are joined separately.
+
+    ``word_no`` is the word that may be mistyped, counted from 0, and ``home`` a hash of the others.
+    Where errors may lie in several words, ``word_no`` is null and all names have the same home.
+    """
+    # Left to itself, Spark would size these tasks by their input, not by its many variants.
+    tasks = int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    evenly = F.xxhash64("name")
+    if tolerance.typos != 1 or tolerance.reworded:
+        whole = {"word_no": F.lit(None).cast("int"), "home": F.lit(0)}
+        return [[names.distinct().repartition(tasks, evenly).withColumns(whole) for names in sides]]
+
+    words = F.split("name", " ")
+    word_no = F.explode(F.sequence(F.lit(0), F.size(words) - 1)).alias("word_no")
+    home = F.xxhash64(F.sort_array(F.filter(words, lambda _, at: at != F.col("word_no"))))
+
+    share = max(_LEAST_SHARE, min(HOT_SHARE, _CROWDED_SHARE_OF_TASK / tasks))
+    homes = union_all(sides).select("name", word_no).select(home.alias("home"))
+    crowded = F.xxhash64(home).isin(hot_keys(homes, "home", share)["home"])
+
+    by_word = [names.distinct().select("name", word_no) for names in sides]
+    return [
+        [rows.where(part).repartition(tasks, key).withColumn("home", home) for rows in by_word]
+        for part, key in ((~crowded, home), (crowded, evenly))
+    ]
+
+
+def _candidates(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """The readings ``a`` and ``b`` that share a variant in the same home."""
+    # A name that has lost a word may meet only whole names.
+    meets = F.expr("explode(sequence(0, if(dropped = 1 OR NOT roomy, 0, 1)))")
+    lefts = ours.withColumn("meets", meets).alias("a")
+    rights = theirs.withColumn("meets", F.col("dropped")).alias("b")
+    # Spark's size estimate ignores the expansion, and could pick either side for a broadcast.
+    pairs = lefts.join(rights.hint("merge"), ["key", "meets", "home"])
+    # Equal words share all their variants, and the first without deletions speaks for them.
+    pairs = pairs.where("a.words <> b.words OR (a.variant = a.words AND nvl(a.word_no, 0) = 0)")
+    fields = ["name", "dropped", "words", "variant"]
+    return pairs.select([F.struct([f"{side}.{f}" for f in fields]).alias(side) for side in "ab"])
 
 
 def _readings(names: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -76,32 +134,33 @@ def _readings(names: DataFrame, tolerance: Tolerance) -> DataFrame:
             || substring_index(name, ' ', at + 1 - size(split(name, ' '))))))"""
     reworded = f"array(name, replace(name, ' ', '')), {shorter}"
     forms = reworded if tolerance.reworded else "array(name)"
-    # Left to itself, Spark would size these tasks by their input, not by its many variants.
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        names.toDF("name")
-        .where("name <> ''")
-        .distinct()
-        .repartition(tasks, F.xxhash64("name"))
-        .selectExpr("name", f"posexplode(array({forms})) AS (dropped, words)")
-        .withColumn("words", F.explode(F.array_distinct("words")))
-    )
+    rows = names.selectExpr("*", f"posexplode(array({forms})) AS (dropped, words)")
+    return rows.withColumn("words", F.explode(F.array_distinct("words")))
 
 
-def _variants(names: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _variants(names: DataFrame, tolerance: Tolerance, short_length: Column | int) -> DataFrame:
     """``roomy`` variants have an error to spare for a word that the other name has too many."""
-    rows = _readings(names, tolerance).withColumn("variant", F.col("words"))
+    # How many characters at either end lie outside the word that may be mistyped.
+    margins = {
+        "before": F.expr("if(word_no > 0, length(substring_index(words, ' ', word_no)) + 1, 0)"),
+        "after": F.expr("nvl(length(words) - length(substring_index(words, ' ', word_no + 1)), 0)"),
+    }
+    rows = _readings(names, tolerance).withColumns({"variant": F.col("words"), **margins})
     spent = F.col("dropped") + F.length("words") - F.length("variant")
     intact = _letters("variant") - 1 >= tolerance.similarity * _letters("words")
+    may_err = (spent < tolerance.typos) & (F.length("name") > short_length)
     # The position after the end deletes nothing, and of a run of equal characters only one counts.
-    end = F.length("variant") + 1
-    cuts = F.sequence(F.when((spent < tolerance.typos) & intact, 1).otherwise(end), end)
+    end = F.length("variant") - F.col("after") + 1
+    cuts = F.sequence(F.when(may_err & intact, F.col("before") + 1).otherwise(end), end)
     counts = F.expr("substr(variant, cut, 1) NOT IN (' ', substr(variant, cut + 1, 1))")
+    shortened = F.when(F.col("cut") < end, F.expr("overlay(variant, '', cut, 1)"))
     for _ in range(tolerance.typos):
         rows = rows.withColumn("cut", F.explode(cuts)).where((F.col("cut") == end) | counts)
-        rows = rows.withColumn("variant", F.expr("overlay(variant, '', cut, 1)"))
-    key = F.xxhash64(F.sort_array(F.split("variant", " ")))
-    return rows.withColumns({"key": key, "roomy": (spent < tolerance.typos) & tolerance.reworded})
+        rows = rows.withColumn("variant", shortened.otherwise(F.col("variant")))
+    in_order = F.sort_array(F.split("variant", " "))
+    word = F.expr("substr(variant, before + 1, length(variant) - before - after)")
+    key = F.when(F.isnull("word_no"), F.xxhash64(in_order)).otherwise(F.xxhash64("home", word))
+    return rows.withColumns({"key": key, "roomy": may_err & tolerance.reworded})
 
 
 def _letters(words: str) -> Column:

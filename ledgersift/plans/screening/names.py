@@ -103,10 +103,9 @@ def name_matches(
     compared once however many parties and entries bear them. A common name's parties and matches
     are then paired in tiles.
     """
-    close = similar_names(parties.select("party_name"), listed.select("listed_name"), tolerance)
-    shorter = F.least(F.length("party_name"), F.length("listed_name"))
-    allowed = (F.col("typos") == 0) | (shorter > codes.int_setting("SHORT_NAME_LENGTH", 0))
-    matches = materialize(lookup(close.where(allowed), listed, "listed_name"))
+    sides = parties.select("party_name"), listed.select("listed_name")
+    close = similar_names(*sides, tolerance, codes.int_setting("SHORT_NAME_LENGTH", 0))
+    matches = materialize(lookup(close, listed, "listed_name"))
     paired = tiled_join(parties, matches, "party_name", "customer_seq", "listed_name")
     return paired.select(*dict.fromkeys([*parties.columns, *matches.columns]))
 

@@ -7,16 +7,19 @@ import unicodedata
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import permutations, product
+from unittest import mock
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from ledgersift.functions.names import spelled_words
+from ledgersift.operators import similarity
 from ledgersift.operators.rows import literal_rows
 from ledgersift.operators.similarity import SPELLING, Tolerance, similar_names
 from ledgersift.plans.screening import names, queries
 from ledgersift.sources.tables import SourceTables
-from tests.support import code, rows
+from tests.support import code, rows, rows_shuffled
 
 LISTED = {"store": "GLOBAL", "group_no": 1, "deleted": "N"}
 
@@ -186,6 +189,52 @@ def test_spelling_alone_equals_a_comparison_of_all_pairs(spark):
     assert matched(spark, left, right, SPELLING) == sorted(p for p in measured if p[2] is not None)
 
 
+@pytest.mark.parametrize("crowded", [slice(0), slice(0, None, 2), slice(None)])
+def test_the_matches_do_not_depend_on_which_homes_are_crowded(spark, crowded):
+    chance = random.Random(7)
+
+    def name() -> str:
+        sizes = chance.choices([1, 2, 3], k=chance.randint(1, 4))
+        return " ".join("".join(chance.choices("a😀", k=size)) for size in sizes)
+
+    def some_homes(homes, key, share):
+        return {key: [row[0] for row in rows(homes.select(F.xxhash64(key)).distinct())][crowded]}
+
+    left, right = ({name() for _ in range(200)} for _ in range(2))
+    expected = [
+        (a, b, typos)
+        for a, b in product(left, right)
+        if (typos := spelling_errors(a, b)) == 0 or (typos and min(len(a), len(b)) > 3)
+    ]
+    sides = (
+        literal_rows(spark, zip([*side, *side, None, ""]), f"{column} string")
+        for side, column in ((left, "a"), (right, "b"))
+    )
+    with mock.patch.object(similarity, "hot_keys", some_homes):
+        assert rows(similar_names(*sides, SPELLING, short_length=3)) == sorted(expected)
+
+
+def test_a_side_without_names_matches_nothing(spark):
+    assert matched(spark, [], [], SPELLING) == []
+    assert matched(spark, [None, ""], ["ANA RUIZ", None, ""], SPELLING) == []
+
+
+def test_a_name_is_shuffled_per_word_and_not_per_character(spark):
+    words = "left(md5(string(id)), 12) || ' ' || right(md5(string(id)), 12)"
+    listed = spark.range(5_000).selectExpr(f"{words} AS b")
+    sides = listed.selectExpr("substr(b, 2) AS a"), listed
+    assert similar_names(*sides, SPELLING).count() == 5_000
+    with mock.patch.object(similarity, "materialize", rows_shuffled):
+        assert similar_names(*sides, SPELLING) < 6 * 10_000
+
+
+def test_the_names_of_a_crowded_home_are_spread_over_the_tasks(spark):
+    alike = spark.range(20_000).selectExpr("md5(string(id)) || ' TRADING' AS name")
+    for ours, _ in similarity._placements([alike, alike], SPELLING):
+        tasks = dict(ours.groupBy(F.spark_partition_id()).count().collect())
+        assert max(tasks.values()) < sum(tasks.values()) / 6
+
+
 def test_short_names_must_be_spelled_alike(spark, make_tables):
     customers = ["Li Na", "Li Ne", "Lin Na", "Ana Ruiz", "Ana Ruiz Ltd"]
     tables = make_tables(
