@@ -14,8 +14,8 @@ from ledgersift.operators.rows import literal_rows, union_all
 from ledgersift.plans.migration import history
 from ledgersift.plans.migration.context import ROLLED_BACK, Migration
 from ledgersift.plans.migration.modules import row_counts
-from ledgersift.runtime import concurrently, materialize
-from ledgersift.sources.warehouse import Publication
+from ledgersift.runtime import concurrently, materialize, session_settings
+from ledgersift.sources.warehouse import Publication, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +32,9 @@ REPORTED = {
     "parties": ["parties"],
     "party_subtypes": ["party_subtypes"],
 }
+_REPORTED_TABLES = [table for tables in REPORTED.values() for table in tables]
 CUSTOMER_TABLES = [
-    *(table for tables in REPORTED.values() for table in tables),
+    *_REPORTED_TABLES,
     "profiles",
     "customer_numbers",
     "expected_activity",
@@ -41,7 +42,12 @@ CUSTOMER_TABLES = [
 ]
 _HISTORY_TABLES = {family.table for family in history.FAMILIES}
 # The steps write new and earlier customers to the same files of these tables.
-_MIXED_TABLES = {"extensions", "answers", "reviews", "parties"}
+_MIXED_TABLES = {"extensions", "answers", "reviews", "parties", "party_subtypes"}
+# Only the newer of Spark's two Parquet readers can answer a count from the files' footers.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 _REPORT_SCHEMA = "table_name string, rows_added bigint, rows_removed bigint, rows_kept bigint"
 
 
@@ -58,6 +64,7 @@ def roll_back(run: Migration) -> DataFrame:
     filled = {table: target.published(table) for table in CUSTOMER_TABLES if target.has(table)}
     apart = {table: rows for table, rows in filled.items() if table not in _MIXED_TABLES}
     surviving = _surviving_files(apart, created) if apart else {}
+    before = _sizes(target, [table for table in filled if table in _REPORTED_TABLES])
 
     def in_files(table: str, mixed: bool) -> DataFrame:
         return filled[table].where(_file().isin(surviving.get((table, mixed), [])))
@@ -71,22 +78,35 @@ def roll_back(run: Migration) -> DataFrame:
         kept = in_files(table, mixed=False) if table in apart else without_created(table, rows)
         if (table, True) in surviving:
             kept = kept.unionByName(without_created(table, in_files(table, mixed=True)))
-        return rows.count() - out.rewrite(table, kept).count
+        return out.rewrite(table, kept).count
 
     with target.publish() as out:
         tasks = (partial(remove_created, out, table) for table in filled)
-        removals = dict(zip(filled, concurrently(spark, *tasks)))
+        after = dict(zip(filled, concurrently(spark, *tasks)))
         out.finish(run.own(ROLLED_BACK))
 
     counts, report = row_counts(run), []
     for line, tables in REPORTED.items():
         added = counts.get(line, 0)
-        removed = sum(removals.get(table, 0) for table in tables)
+        removed = sum(before[table] - after[table] for table in tables if table in filled)
         log.info("%s: removed %d of %d added rows", line, removed, added)
         report.append((line, added, removed, added - removed))
     return literal_rows(spark, report, _REPORT_SCHEMA)
 
 
+def _sizes(target: Warehouse, tables: list[str]) -> dict[str, int]:
+    """The number of published rows in each table, found in one query that reads none of them."""
+    if not tables:
+        return {}
+    with session_settings(target.spark, _FROM_FOOTERS):
+        sizes = union_all(
+            target.published(table).agg(F.lit(table).alias("name"), F.count("*").alias("size"))
+            for table in tables
+        )
+        # A table without files has no footers to add up, and its size comes back as null.
+        return {name: size or 0 for name, size in sizes.collect()}
+
+
 def _file() -> Column:
     """A short label of a row's file. Files that share one are judged together, like one file."""
     return F.hash("_metadata.file_name")

@@ -71,6 +71,24 @@ def plans_of_passes() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def folders_scanned(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the location of each scan that it ran for more than the files' footers."""
+    store, found = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    before = latest()
+    yield found
+    for number in range(before + 1, latest() + 1):
+        nodes = store.planGraph(number).allNodes()
+        for node in (nodes.apply(at).desc() for at in range(nodes.size())):
+            if "PushedAggregation: [COUNT(*)]" not in node:
+                found += re.findall(r"FileIndex\(\d+ paths\)\[(.*?)\]", node)
+
+
 def rows_scanned(frame: DataFrame) -> int:
     """Run a plan without a shuffle, and count the rows that its file scan had to decode."""
     frame.collect()

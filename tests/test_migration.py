@@ -21,7 +21,16 @@ from ledgersift.sources.tables import SourceTables
 from ledgersift.sqltext import plain_sql
 from ledgersift.stamp import Stamp
 from tests.comparison import bag, run_sql
-from tests.support import Stopped, code, mapping, plan_of, rows, settings, stop_after_writing
+from tests.support import (
+    Stopped,
+    code,
+    folders_scanned,
+    mapping,
+    plan_of,
+    rows,
+    settings,
+    stop_after_writing,
+)
 
 OPTIONS = MigrationOptions(prefix="Z", stamp=Stamp("merger", datetime(2026, 7, 1, 3)))
 DECEMBER, AUGUST = date(2026, 12, 1), date(2026, 8, 1)
@@ -303,6 +312,34 @@ def test_a_rollback_joins_no_file_that_stays_or_goes_whole(tables, tmp_path):
     assert rows(run.target.published("profiles")) == []
 
 
+def test_a_rollback_reads_no_table_just_to_count_it(spark, tables, migrated, tmp_path):
+    run = Migration(tables, shutil.copytree(migrated.target.root, tmp_path / "target"), OPTIONS)
+    with folders_scanned(spark) as folders:
+        roll_back(run)
+    scans = Counter(folder.rpartition("/")[2] for folder in folders)
+    for table in ("extensions", "answers", "reviews", "parties", "party_subtypes"):
+        assert scans[table] == 1, table
+    assert max(scans[table] for table in CUSTOMER_TABLES) == 2
+
+
+@pytest.mark.parametrize("files", [1, 3, 7])
+def test_a_rollback_counts_repeated_rows_and_keeps_null_keys(spark, tables, tmp_path, files):
+    run = Migration(tables, tmp_path, OPTIONS)
+    run.apply(steps.match_customers)
+    fresh = mapping(run.key_map, "source_key", "customer_key")["FRESH"]
+    keys = F.array(*map(F.lit, [fresh, fresh, fresh, "K", "K", None, None]))
+    odd = spark.range(7, numPartitions=files).select(keys[F.col("id")].alias("customer_key"))
+    with run.target.publish() as out:
+        for table in ("products", "purposes", "transactions", "reviews", "profiles"):
+            out.append(table, odd)
+        for table in ("accounts", "parties"):
+            out.append(table, odd.limit(0))
+    removed = Counter(mapping(roll_back(run), "table_name", "rows_removed"))
+    assert removed == Counter(codes=6, transactions=3, reviews=3)
+    for table in ("products", "purposes", "transactions", "reviews", "profiles"):
+        assert rows(run.target.published(table)) == [(None,), (None,), ("K",), ("K",)], table
+
+
 def test_the_staged_customers_are_joined_to_the_key_map_once(tables, tmp_path):
     run = Migration(tables, tmp_path, OPTIONS)
     run.apply(steps.match_customers)
