@@ -31,8 +31,8 @@ class MigrationOptions:
 
     ``prefix`` marks unmapped account numbers and the descriptions of migrated lists. With
     ``shared_numbers`` both banks number their customers alike and no cross-reference is used for
-    them. ``join_once`` joins the staged customers to the key map once for all steps, which does not
-    pay if only one or two steps are run.
+    them. ``join_once`` joins the staged customers and the target's history to the key map once for
+    all steps, which does not pay if only one or two steps are run.
     """
 
     run_id: str = "wave-1"

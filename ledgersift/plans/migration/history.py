@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.joins import hot_keys, present_in, salted_lookup
+from ledgersift.operators.rows import union_all
 from ledgersift.plans.migration.accounts import with_final_account, with_padded
 from ledgersift.plans.migration.customers import target_customers
+from ledgersift.runtime import scratch_folder
+from ledgersift.sources.folders import Storage
 
 CHANNELS = "WIRE TTL CTS ACH MOI CHK ATM_CSH ATM_NCSH OTHER TRSF CCD DCD".split()
 
@@ -147,8 +150,33 @@ def hot_customers(family: Family, key_map: DataFrame, hot_sources: Sequence[int]
     return [row[0] for row in routed.select(F.xxhash64("customer_key")).collect()]
 
 
+def comparable(held: Mapping[str, DataFrame], key_map: DataFrame) -> DataFrame:
+    """The ``held`` rows that a staged row could match, stored by ``table_name`` without amounts.
+
+    They are those of the migrated customers. The rest of the target's history is passed over once.
+    """
+    identifying = union_all(
+        rows.drop("target_no", "application", *MEASURES).withColumn("table_name", F.lit(table))
+        for table, rows in held.items()
+    )
+    migrated = present_in(identifying, key_map, "customer_key")
+    folder = f"{scratch_folder(key_map.sparkSession, 'rows')}/data"
+    return Storage(partition_by="table_name").write(migrated, folder).rows
+
+
+def holds_created(held: DataFrame, key_map: DataFrame) -> bool:
+    """Whether any ``held`` row belongs to a customer that the run creates."""
+    created = key_map.where("action = 'INSERT'").select("customer_key")
+    return not present_in(created, held, "customer_key").isEmpty()
+
+
 def additions(
-    family: Family, staged: DataFrame, held: DataFrame, hot: Sequence[int], key_map: DataFrame
+    family: Family,
+    staged: DataFrame,
+    held: DataFrame,
+    hot: Sequence[int],
+    key_map: DataFrame,
+    may_hold_created: bool = True,
 ) -> DataFrame:
     """The :func:`unseen` rows in the target's layout, found by comparing only those that may match.
 
@@ -156,8 +184,7 @@ def additions(
     some first. If it holds none, their rows are spared the comparison's shuffle, and they are
     written to files of their own.
     """
-    created = key_map.where("action = 'INSERT'").select("customer_key")
-    if not present_in(created, held, "customer_key").isEmpty():
+    if may_hold_created and holds_created(held, key_map):
         return unseen(family, staged, held, hot).drop("is_created")
     of_earlier = unseen(family, staged.where("NOT is_created"), held, hot)
     return of_earlier.unionByName(staged.where("is_created")).drop("is_created")

@@ -265,8 +265,22 @@ def _append_all(run: Migration, out: Publication, parts: Mapping[str, DataFrame]
     concurrently(run.tables.spark, *(partial(out.append, *part) for part in parts.items()))
 
 
+def _comparable_history(run: Migration) -> tuple[DataFrame, bool]:
+    """The migrated customers' history in the target, and whether a new customer has any."""
+    held = {family.table: run.target.read(family.table) for family in history.FAMILIES}
+    rows = history.comparable(held, run.key_map)
+    return rows, history.holds_created(rows, run.key_map)
+
+
 def _add_history(run: Migration, out: Publication, family: history.Family) -> Counts:
-    rows = history.additions(family, *history_sides(run, family), run.key_map)
+    staged, held, hot = history_sides(run, family)
+    may_hold_created = True
+    if run.options.join_once:
+        # Any publication may add history, so only the steps of one share this.
+        name = f"history at version {run.target.version}"
+        comparable, may_hold_created = run.shared(name, partial(_comparable_history, run))
+        held = comparable.where(F.col("table_name") == family.table)
+    rows = history.additions(family, staged, held, hot, run.key_map, may_hold_created)
     by_kind = Storage(partition_by=family.kind_column, options=_COMPACT)
     return {family.table: out.append(family.table, rows, by_kind).count}
 

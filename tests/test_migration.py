@@ -11,6 +11,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from ledgersift.functions.text import surrogate_key
 from ledgersift.operators.rows import literal_rows
 from ledgersift.plans.migration import audits, customers, history, queries, rollback, steps
 from ledgersift.plans.migration.context import Migration, MigrationOptions
@@ -300,6 +301,45 @@ def test_history_that_a_later_wave_gave_a_new_customer_is_compared_and_rolled_ba
     assert rows(run.target.published(family.table), *columns) == kept
 
 
+def test_the_targets_history_is_read_once_per_family(spark, tables, tmp_path):
+    run = Migration(tables, tmp_path, OPTIONS)
+    run.apply(steps.match_customers)
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, as_if_large), folders_scanned(spark) as folders:
+        run_module(run, "TRXN")
+    # One pass for the hot keys, and one for each bank and family.
+    assert sum(folder.endswith("txn_history.parquet") for folder in folders) <= 7
+
+
+@pytest.mark.parametrize("join_once", [True, False])
+def test_odd_history_is_compared_alike_whether_or_not_steps_share_it(
+    spark, make_tables, tmp_path, join_once
+):
+    new_key = spark.range(1).select(surrogate_key(F.lit("S2"), "wave-1")).first()[0]
+    staged = [fact("SOURCE", key, month) for key in ("S", None) for month in ("01", "02", None)]
+    held = [(new_key, "01"), (new_key, None), (None, "02"), ("BYSTANDER", "02")]
+    odd = make_tables(
+        customer_buffer=[{"source_key": "S", "customer_no": "S2"}] * 2,
+        txn_history=[*staged, *(fact("TARGET", *row) for row in held)] * 2,
+    )
+    run = Migration(odd, tmp_path, MigrationOptions("wave-1", join_once=join_once))
+    run.apply(steps.match_customers)
+    run.apply(steps.add_monthly_facts, steps.add_transactions)
+    assert rows(run.target.published("monthly_facts"), "yyyymm") == [(None,)] * 2 + [("02",)] * 2
+    assert rows(run.target.published("transactions")) == []
+
+
+def test_history_is_added_to_a_target_without_any(make_tables, tmp_path):
+    staged = make_tables(
+        customer_buffer=[{"source_key": "S", "customer_no": "S2"}],
+        txn_history=[fact("SOURCE", "S", "202601")],
+    )
+    run = Migration(staged, tmp_path, OPTIONS)
+    run.apply(steps.match_customers)
+    run.apply(steps.add_monthly_facts)
+    assert rows(run.target.read("monthly_facts"), "yyyymm") == [("202601",)]
+
+
 def test_a_rollback_joins_no_file_that_stays_or_goes_whole(tables, tmp_path):
     run = Migration(tables, tmp_path, OPTIONS)
     run.apply(steps.match_customers)
